@@ -13,7 +13,7 @@ from peerwatch.functions.payments import approved_amount, indicator, is_approved
 from peerwatch.functions.times import seconds_between
 from peerwatch.operators.ordered import GroupOrder, last_known, previous, running_sum
 from peerwatch.operators.relational import filled
-from peerwatch.operators.trailing import Trailing, trailing_totals
+from peerwatch.operators.trailing import Trailing, with_trailing_totals
 from peerwatch.sources.inputs import read_table
 from peerwatch.sources.scratch import materialize
 
@@ -30,23 +30,27 @@ def recent_activity(transactions: DataFrame) -> DataFrame:
     payments = materialize(narrow.distinct(), "payments")
 
     one, hour, day = F.lit(1), timedelta(hours=1), timedelta(days=1)
-    user_totals = {
-        "user_tx_1h": Trailing(one, hour),
-        "user_tx_24h": Trailing(one, day),
-        "user_amount_24h": Trailing(F.col("paid"), day),
+    totals = {
+        "user_id": {
+            "user_tx_1h": Trailing(one, hour),
+            "user_tx_24h": Trailing(one, day),
+            "user_amount_24h": Trailing(F.col("paid"), day),
+        },
+        "merchant_id": {"merchant_tx_1h": Trailing(one, hour)},
     }
-    merchant_totals = {"merchant_tx_1h": Trailing(one, hour)}
-    of_user = trailing_totals(payments, "tx_id", "user_id", "tx_timestamp", user_totals)
-    of_merchant = trailing_totals(payments, "tx_id", "merchant_id", "tx_timestamp", merchant_totals)
-
-    times = payments.select("user_id", *TIME_ORDER)
-    lagged = GroupOrder.fit(times, ["user_id"], TIME_ORDER).with_columns(
-        times, before=previous("tx_timestamp")
-    )
+    order = GroupOrder.fit(payments, ["user_id"], TIME_ORDER)
+    rows = order.with_columns(payments, before=previous("tx_timestamp"))
+    for key, of_key in totals.items():
+        rows = with_trailing_totals(rows, key, "tx_timestamp", of_key, like=payments)
     pause = F.floor(seconds_between("before", "tx_timestamp")).cast("long")
-    pauses = lagged.select("tx_id", pause.alias("seconds_since_previous"))
-    joined = of_user.join(of_merchant, "tx_id").join(pauses, "tx_id")
-    return joined.withColumn("user_amount_24h", as_double("user_amount_24h"))
+    return rows.select(
+        "tx_id",
+        "user_tx_1h",
+        "user_tx_24h",
+        as_double("user_amount_24h"),
+        "merchant_tx_1h",
+        pause.alias("seconds_since_previous"),
+    )
 
 
 def find_decline_runs(transactions: DataFrame, min_length: int = MIN_DECLINE_RUN) -> DataFrame:

@@ -19,7 +19,7 @@ from peerwatch.incremental import (
 )
 from peerwatch.ingest import export, loading, numbering, payment_files, validation
 from peerwatch.models import merchants, payments, scorecards, users
-from peerwatch.network import devices, trade
+from peerwatch.network import communities, devices, trade
 from peerwatch.review import activity, cases, charts, explain, full_run, report, scoring, sql_jobs
 from peerwatch.streaming import arrivals, merchant_signals, user_signals
 
@@ -110,8 +110,8 @@ _JOBS = (
     devices.device_rings,
     devices.hops_to_known_case,
     trade.risk_propagation,
-    trade.user_merchant_communities,
     trade.approx_similar_users,
+    communities.user_merchant_communities,
     users.user_case_model,
     users.user_multivariate_anomaly,
     merchants.learned_peer_groups,

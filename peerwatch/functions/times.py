@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import as_column
 
+MICROS_PER_SECOND = 1_000_000
+
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The exact seconds from `start` to `end`, as a decimal with microseconds."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def epoch_seconds(time: Column | str) -> Column:
-    """The exact seconds since 1970-01-01 00:00 on the same wall clock."""
-    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+def epoch_micros(time: Column | str) -> Column:
+    """The microseconds since 1970-01-01 00:00 on the same wall clock."""
+    seconds = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    return (seconds * MICROS_PER_SECOND).cast("long")
 
 
 def as_instant(time: Column | str) -> Column:
     """The wall-clock time read as UTC, for watermarks, which need an instant."""
-    return F.timestamp_seconds(epoch_seconds(time))
+    return F.timestamp_micros(epoch_micros(time))
 
 
 def whole_second_text(time: Column | str) -> Column:

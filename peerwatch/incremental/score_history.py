@@ -12,6 +12,7 @@ from peerwatch.operators.scorecard import needs_review
 from peerwatch.plans.entities import ENTITY_KEY
 from peerwatch.plans.ledger import WINDOW_DATES, Ledger
 from peerwatch.plans.review import Review
+from peerwatch.plans.windows import AS_OF_DATE, MAX_WINDOWS
 from peerwatch.sources.scratch import materialize, output_folder
 from peerwatch.sources.snapshots import DatedTable, SnapshotTable
 
@@ -33,15 +34,16 @@ def as_of_dates(latest: date | None, count: int = BACKFILL_WEEKS, days_apart: in
 
 
 def backfill(ledger: Ledger, dates: Sequence[date], history: DatedTable) -> None:
-    """Score the windows that end on `dates`, in one scan, and replace only these in the history."""
-    queues = Review.as_of_each(ledger, dates).queue()
-    rows = queues.select("as_of_date", *ENTITY_KEY, "tx_count", "risk_score", "risk_level", "rank")
-    history.replace_dates(dates, rows)
+    """Score the windows that end on `dates` together, and replace only these in the history."""
+    columns = [AS_OF_DATE, *ENTITY_KEY, "tx_count", "risk_score", "risk_level", "rank"]
+    for start in range(0, max(len(dates), 1), MAX_WINDOWS):
+        some = dates[start : start + MAX_WINDOWS]
+        history.replace_dates(some, Review.as_of_each(ledger, some).queue().select(*columns))
 
 
 def level_migration(scored: DataFrame, current_date: date | None) -> DataFrame:
     """Count the moves between levels from the one earlier as-of date to the current one."""
-    is_current = F.col("as_of_date") == F.lit(current_date).cast("date")
+    is_current = F.col(AS_OF_DATE) == F.lit(current_date).cast("date")
 
     def value_in(run: Column, name: str) -> Column:
         return F.max(F.when(run, F.col(name)))
@@ -106,7 +108,7 @@ class CaseTable:
 def score_backfill(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and save the merchant and user queues as of each of the last eight weeks."""
     ledger = Ledger.read(spark, input_dir)
-    history = DatedTable(spark, f"{output_folder(spark, output_dir)}/score_history", "as_of_date")
+    history = DatedTable(spark, f"{output_folder(spark, output_dir)}/score_history", AS_OF_DATE)
     dates = as_of_dates(ledger.latest_date)
     backfill(ledger, dates, history)
     return history.read(dates)
@@ -130,5 +132,5 @@ def review_case_upsert(
         scored = Review.as_of_each(ledger, pending).scored()
         flagged = materialize(scored.where(needs_review()), "flagged")
         for day in pending:
-            cases.apply_run(flagged.where(F.col("as_of_date") == day), day)
+            cases.apply_run(flagged.where(F.col(AS_OF_DATE) == day), day)
     return cases.read()

@@ -21,7 +21,7 @@ from peerwatch.models.training import (
     with_features,
     with_probability,
 )
-from peerwatch.operators.trailing import Trailing, trailing_totals
+from peerwatch.operators.trailing import Trailing, with_trailing_totals
 from peerwatch.plans.ledger import WINDOW_DATES, Ledger
 from peerwatch.sources.scratch import materialize, output_folder
 
@@ -49,25 +49,25 @@ def payment_features(ledger: Ledger) -> tuple[DataFrame, list[str]]:
     )
     payments = materialize(history.distinct(), "payments")
 
-    def counts(key: str, **spans: tuple[Column, int]) -> DataFrame:
-        totals = {name: Trailing(value, timedelta(days)) for name, (value, days) in spans.items()}
-        return trailing_totals(payments, "tx_id", key, "tx_timestamp", totals)
-
-    one = F.lit(1)
-    of_user = counts(
-        "user_id",
-        user_recent=(one, 3),
-        user_nights=(F.col("night"), 3),
-        user_declines=(F.col("declined"), 3),
-        user_usual=(one, BASELINE_DAYS),
-    )
-    of_merchant = counts(
-        "merchant_id",
-        merchant_recent=(one, 7),
-        merchant_nights=(F.col("night"), 7),
-        merchant_large=(F.col("large"), 7),
-        merchant_usual=(one, BASELINE_DAYS),
-    )
+    one, usual = F.lit(1), timedelta(days=BASELINE_DAYS)
+    burst, week = timedelta(days=3), timedelta(days=7)
+    totals = {
+        "user_id": {
+            "user_recent": Trailing(one, burst),
+            "user_nights": Trailing(F.col("night"), burst),
+            "user_declines": Trailing(F.col("declined"), burst),
+            "user_usual": Trailing(one, usual),
+        },
+        "merchant_id": {
+            "merchant_recent": Trailing(one, week),
+            "merchant_nights": Trailing(F.col("night"), week),
+            "merchant_large": Trailing(F.col("large"), week),
+            "merchant_usual": Trailing(one, usual),
+        },
+    }
+    rows = payments
+    for key, of_key in totals.items():
+        rows = with_trailing_totals(rows, key, "tx_timestamp", of_key, like=payments)
     features = {
         **{name: F.col(name) for name in ("amount_factor", "night", "declined")},
         "user_recent": F.col("user_recent"),
@@ -79,13 +79,10 @@ def payment_features(ledger: Ledger) -> tuple[DataFrame, list[str]]:
         "merchant_large_share": ratio("merchant_large", "merchant_recent"),
         "merchant_surge": ratio("merchant_recent", "merchant_usual"),
     }
-    joined = (
-        payments.where(ledger.is_recent(tx_date(), WINDOW_DATES))
-        .withColumn("is_holdout", ledger.is_recent(tx_date(), HOLDOUT_DATES))
-        .join(of_user, "tx_id")
-        .join(of_merchant, "tx_id")
+    split = rows.where(ledger.is_recent(tx_date(), WINDOW_DATES)).withColumn(
+        "is_holdout", ledger.is_recent(tx_date(), HOLDOUT_DATES)
     )
-    return with_features(joined, ["tx_id", "is_planted", "is_holdout"], features), list(features)
+    return with_features(split, ["tx_id", "is_planted", "is_holdout"], features), list(features)
 
 
 def scenario_probabilities(ledger: Ledger, output_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Fitting the scorecard to labelled cases: challenger weights, and scores as probabilities."""
 
-from pyspark.ml.classification import LogisticRegression
+import operator
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.evaluation.ranking import counts_by_score
 from peerwatch.functions.numbers import as_double, ratio
-from peerwatch.models.training import assembler
 from peerwatch.operators.relational import union_all
 from peerwatch.plans.entities import ENTITY_TYPES, EntityType
 from peerwatch.plans.review import Review
@@ -19,6 +21,48 @@ from peerwatch.sources.scratch import materialize
 # The loss is the mean log loss plus this times the sum of the squared weights.
 WEIGHT_PENALTY = 0.0005
 
+# Newton's method squares its error, so a step this small leaves none that a double could show.
+_LAST_STEP = 1e-7
+_OBJECTIVE_NOISE = 1e-12
+
+
+def logistic_optimum(examples: DataFrame, features: Sequence[str], penalty: float) -> list[float]:
+    """The intercept and weights that minimise the mean log loss of `label` plus a ridge penalty.
+
+    The weights are published, so they must be the optimum itself. With a handful of features,
+    Newton's method reaches it in about ten aggregations, where L-BFGS stops short after many more.
+    """
+    terms = [F.lit(1.0), *map(F.col, features)]
+    upper = np.triu_indices(len(terms))
+    ridge = np.diag([0.0] + [2 * penalty] * len(features))
+    margin, chance, label = F.col("margin"), F.col("chance"), F.col("label")
+    log_loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
+    moments = [
+        F.avg(log_loss),
+        F.array(*[F.avg((chance - label) * term) for term in terms]),
+        F.array(*[F.avg(chance * (1 - chance) * terms[i] * terms[j]) for i, j in zip(*upper)]),
+    ]
+
+    def newton_step(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """The objective at these weights, and the step that would be exact for a quadratic."""
+        fitted = examples.withColumn("margin", sum(map(operator.mul, terms, weights.tolist())))
+        fitted = fitted.withColumn("chance", 1 / (1 + F.exp(-margin)))
+        loss, gradient, curvature = fitted.agg(*moments).first()
+        hessian = np.zeros_like(ridge)
+        hessian[upper] = hessian.T[upper] = curvature
+        step = np.linalg.solve(hessian + ridge, gradient + ridge @ weights)
+        return loss + weights @ ridge @ weights / 2, step
+
+    weights = np.zeros(len(terms))
+    objective, step = newton_step(weights)
+    while np.abs(step).max() > _LAST_STEP:
+        reached, next_step = newton_step(weights - step)
+        if reached <= objective + _OBJECTIVE_NOISE:
+            weights, objective, step = weights - step, reached, next_step
+        else:
+            step = step / 2
+    return (weights - step).tolist()
+
 
 def fit_weights(metrics: DataFrame, entity: EntityType, cases: DataFrame) -> DataFrame:
     """The logistic model of being a case on the rules' components: one row per term.
@@ -35,13 +79,7 @@ def fit_weights(metrics: DataFrame, entity: EntityType, cases: DataFrame) -> Dat
     )
 
     entities, positives = counts.first()
-    values = []
-    if 0 < positives < entities:
-        regression = LogisticRegression(
-            regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-14, maxIter=200
-        )
-        model = regression.fit(assembler(names).transform(examples))
-        values = [model.intercept, *map(float, model.coefficients)]
+    values = logistic_optimum(examples, names, WEIGHT_PENALTY) if 0 < positives < entities else []
     listed = counts.select("*", F.posexplode(F.lit(values).cast("array<double>")))
     return listed.select(
         F.lit(entity.name).alias("object_type"),

@@ -1,4 +1,4 @@
-"""The graph of who pays whom in the window: spreading risk, communities and look-alike users."""
+"""The graph of who pays whom in the window: spreading risk, and look-alike users."""
 
 import itertools
 import math
@@ -7,11 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerwatch.functions.numbers import exact_total, ratio
-from peerwatch.operators.ordered import GroupOrder, rank
-from peerwatch.operators.relational import attach, union_all, with_group_totals
+from peerwatch.operators.relational import attach, union_all
 from peerwatch.operators.similarity import similar_sets
-from peerwatch.plans.entities import ENTITY_KEY, MERCHANT, USER, EntityType
+from peerwatch.plans.entities import MERCHANT, USER, EntityType
 from peerwatch.plans.ledger import Ledger
 from peerwatch.plans.review import Review
 from peerwatch.sources.scratch import materialize
@@ -21,11 +19,6 @@ NEIGHBOUR_SHARE = 0.5
 SCORE_TOLERANCE = 1e-8
 ACCELERATED_SWEEPS = 9
 
-# The search for communities ends once an iteration adds less modularity than this.
-MIN_MODULARITY_GAIN = 0.002
-# A community is tight if more than this share of its members' payments stays inside it.
-TIGHT_SHARE = 0.5
-
 SIMILAR_MIN_MERCHANTS = 5
 SIMILAR_FROM = Fraction(3, 5)
 
@@ -80,78 +73,11 @@ def _blend(
     )
 
 
-def find_communities(links: DataFrame) -> DataFrame:
-    """Give every user and merchant a `community_id`, with its `payments` and those `inside`.
-
-    Each merchant starts alone. Users and merchants then take turns to join the community that they
-    pay most beyond what its size would lead one to expect (Barber, "Modularity and community
-    detection in bipartite networks", 2007). No turn lowers modularity, so the search ends, and a
-    merchant whom everybody pays cannot pull everybody together.
-    """
-    all_payments = links.agg(F.sum("payments")).first()[0] or 1
-    alone = links.groupBy("merchant_id").agg(F.sum("payments").alias("payments"))
-    merchants = alone.withColumn("community_id", F.col("merchant_id"))
-    modularity, gain = 0.0, 1.0
-    while gain >= MIN_MODULARITY_GAIN:
-        users = _best_communities(links, USER, merchants, MERCHANT, all_payments)
-        merchants = _best_communities(links, MERCHANT, users, USER, all_payments)
-        reached = (merchants.agg(F.sum("surplus")).first()[0] or 0.0) / all_payments
-        modularity, gain = reached, reached - modularity
-    return union_all(
-        side.select(*entity.identity(), "risk_score", "community_id", "payments", "inside")
-        for entity, side in {MERCHANT: merchants, USER: users}.items()
-    )
-
-
-def _best_communities(
-    links: DataFrame, entity: EntityType, placed: DataFrame, other: EntityType, all_payments: int
-) -> DataFrame:
-    """One side's best communities, given where the other side is `placed`."""
-    offers = with_group_totals(placed, ["community_id"], volume=F.sum("payments"))
-    joined = attach(links, offers.select(other.id_column, "community_id", "volume"), [other.id_column])
-    member = [entity.id_column, F.col(f"{entity.name}_score").alias("risk_score")]
-    ties = joined.groupBy(*member, "community_id", "volume").agg(F.sum("payments").alias("inside"))
-    degrees = links.groupBy(entity.id_column).agg(F.sum("payments").alias("payments"))
-    surplus = F.col("inside") - F.col("payments") * (F.col("volume") / all_payments)
-    best = (
-        attach(ties, degrees, [entity.id_column])
-        .groupBy(entity.id_column, "risk_score", "payments")
-        .agg(F.max(F.struct(surplus.alias("surplus"), "community_id", "inside")).alias("best"))
-    )
-    return materialize(best.select(entity.id_column, "risk_score", "payments", "best.*"), "members")
-
-
-def rank_tight_communities(members: DataFrame, tight_share: float = TIGHT_SHARE) -> DataFrame:
-    """The members of tight communities with two users or more, ranked by mean risk score."""
-    is_merchant = F.col("object_type") == MERCHANT.name
-    # Merchants chose last, so theirs are the final counts of payments inside a community.
-    inside = F.sum(F.when(is_merchant, F.col("inside")))
-    communities = members.groupBy("community_id").agg(
-        F.count_if(~is_merchant).alias("community_users"),
-        F.count_if(is_merchant).alias("community_merchants"),
-        inside.alias("internal_tx_count"),
-        ratio(2 * inside, F.sum("payments")).alias("internal_share"),
-        ratio(exact_total("risk_score"), F.count("*")).alias("mean_risk_score"),
-        F.max("risk_score").alias("max_risk_score"),
-    )
-    is_tight = (F.col("internal_share") > tight_share) & (F.col("community_users") > 1)
-    tight = materialize(communities.where(is_tight), "communities")
-    order = GroupOrder.fit(tight, [], [-F.col("mean_risk_score"), "community_id"])
-    ranked = order.with_columns(tight, community_rank=rank())
-    listed = members.select(*ENTITY_KEY, "risk_score", "community_id")
-    return attach(listed, ranked, ["community_id"])
-
-
 def risk_propagation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Spread scores between users and merchants until stable, lifting those in risky company."""
     return propagate_scores(scored_links(Ledger.read(spark, input_dir)))
 
 
-def user_merchant_communities(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The members of groups that mostly trade among themselves, riskiest group first."""
-    return rank_tight_communities(find_communities(scored_links(Ledger.read(spark, input_dir))))
-
-
 def approx_similar_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pairs of users who pay nearly the same merchants, a sign of coordinated accounts."""
     holdings = Ledger.read(spark, input_dir).enriched().select("user_id", "merchant_id")

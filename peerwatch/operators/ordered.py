@@ -15,7 +15,6 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from peerwatch.functions.numbers import as_column
 from peerwatch.operators.relational import attach
@@ -132,6 +131,7 @@ class _Cuts:
     """The sorted points at which hot groups are cut, and the hashes of those groups' keys."""
 
     points: Column
+    point_type: str
     count: int
     groups: Sequence[int]
 
@@ -174,7 +174,7 @@ class GroupOrder:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: f.within(window) for name, f in functions.items()})
 
-        sliced = rows.withColumn(_SLICE, F.when(self._is_hot(), self._slice_number()))
+        sliced = self._with_slices(rows)
         salted = sliced.withColumn(_SALT, F.when(_is_tied_slice(), F.hash(*rows.columns)))
         window = Window.partitionBy(*self.keys, _SLICE, _SALT).orderBy(*self.order)
         windowed = salted.withColumns(
@@ -188,10 +188,14 @@ class GroupOrder:
         stitched = attach(windowed, carries, [*self.keys, _SLICE], "left").withColumns(results)
         return stitched.select(*dict.fromkeys([*rows.columns, *functions]))
 
+    def is_hot(self) -> Column:
+        """Whether a row's group is cut into slices."""
+        return F.lit(False) if self.cuts is None else self._group_hash().isin(*self.cuts.groups)
+
     def _carries(self, sliced: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
         """One row per slice of a hot group: at most three for each cut."""
-        summaries = [f.summary(self._place()).alias(f"_of_{name}") for name, f in functions.items()]
-        per_slice = sliced.where(self._is_hot()).groupBy(*self.keys, _SLICE).agg(*summaries)
+        summaries = [f.summary(self._point()).alias(f"_of_{name}") for name, f in functions.items()]
+        per_slice = sliced.where(self.is_hot()).groupBy(*self.keys, _SLICE).agg(*summaries)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carries = [
             f.carry(F.col(f"_of_{name}"), slices).alias(f"_carry_{name}")
@@ -203,41 +207,39 @@ class GroupOrder:
         null_marks = [F.isnull(key) for key in self.keys]
         return F.xxhash64(F.lit(0), *self.keys, *null_marks)
 
-    def _is_hot(self) -> Column:
-        return self._group_hash().isin(*self.cuts.groups)
-
-    def _place(self) -> Column:
-        return F.struct(*[part.alias(f"part{index}") for index, part in enumerate(self.order)])
-
     def _point(self) -> Column:
-        return F.struct(self._group_hash().alias("group"), self._place().alias("place"))
+        """A row's group and place in the order, as one comparable value."""
+        parts = [part.alias(f"part{index}") for index, part in enumerate(self.order)]
+        return F.struct(self._group_hash().alias("group"), *parts)
 
     def _sample_cuts(self, rows: DataFrame, row_count: int, slices: int) -> _Cuts | None:
         """Take evenly spaced points of a sorted sample; a group that gets two or more is hot."""
         stride = min(SAMPLE_ROWS_PER_SLICE, row_count // slices)
-        points = rows.select(self._point().alias("point"))
-        sample = points.sample(slices * stride / row_count, seed=0)
+        points = rows.sample(slices * stride / row_count, seed=0).select(self._point().alias("point"))
         spaced = F.filter(F.sort_array(F.collect_list("point")), lambda _, at: at % stride == 0)
 
         def shares_group(point: Column, at: Column) -> Column:
             return point.group.isin(F.get("spaced", at - 1).group, F.get("spaced", at + 1).group)
 
-        hot = sample.agg(spaced.alias("spaced")).select(F.filter("spaced", shares_group).alias("hot"))
-        text, groups = hot.select(F.to_json("hot", _JSON_OPTIONS), "hot.group").first()
+        hot = F.filter("spaced", shares_group)
+        sampled = points.agg(spaced.alias("spaced"))
+        text, groups = sampled.select(F.to_json(hot, _JSON_OPTIONS), hot.group).first()
         if not groups:
             return None
-        cuts = F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType), _JSON_OPTIONS)
-        return _Cuts(cuts, len(groups), sorted(set(groups)))
-
-    def _slice_number(self) -> Column:
-        """Twice the number of cuts below the row, by binary search, plus 1 if it equals a cut."""
-        cuts, point = self.cuts.points, self._point()
-        steps = [1 << bit for bit in reversed(range(self.cuts.count.bit_length()))]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda below, step: F.when(F.get(cuts, below + step - 1) < point, below + step).otherwise(
-                below
-            ),
-            lambda below: 2 * below + F.get(cuts, below).eqNullSafe(point).cast("int"),
-        )
+        point_type = points.schema["point"].dataType.simpleString()
+        cuts = F.from_json(F.lit(text), f"array<{point_type}>", _JSON_OPTIONS)
+        return _Cuts(cuts, point_type, len(groups), sorted(set(groups)))
+
+    def _with_slices(self, rows: DataFrame) -> DataFrame:
+        """Number a hot row's slice: twice the cuts below the row, plus 1 if it equals a cut.
+
+        The binary search takes one projection per step, which keeps it in generated code.
+        """
+        cuts, point, below = self.cuts.points, F.col("_point"), F.col("_below")
+        own_point = F.when(self.is_hot(), self._point().cast(self.cuts.point_type))
+        searched = rows.withColumns({"_point": own_point, "_below": F.lit(0)})
+        for step in reversed([1 << bit for bit in range(self.cuts.count.bit_length())]):
+            is_beyond = point > F.get(cuts, below + (step - 1))
+            searched = searched.withColumn("_below", below + F.when(is_beyond, step).otherwise(0))
+        number = 2 * below + point.eqNullSafe(F.get(cuts, below)).cast("int")
+        return searched.select(*rows.columns, F.when(point.isNotNull(), number).alias(_SLICE))

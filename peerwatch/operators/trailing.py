@@ -1,13 +1,14 @@
 """Looking back in time from each row: trailing totals and as-of matches."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from peerwatch.operators.ordered import GroupOrder, last_known, running_sum
+from peerwatch.functions.times import epoch_micros
+from peerwatch.operators.ordered import GroupOrder, WindowFunction, last_known, running_sum
 
 
 @dataclass(frozen=True)
@@ -18,36 +19,38 @@ class Trailing:
     span: timedelta
 
 
-def trailing_totals(
-    rows: DataFrame, row_id: str, key: str, time: str, totals: Mapping[str, Trailing]
+def with_trailing_totals(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    totals: Mapping[str, Trailing],
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """For each `row_id`, totals over its key's rows with a time in (time - span, time].
+    """Add totals over the rows of the same key whose time lies in (time - span, time].
 
     A sliding frame would add up the whole span again for every row, which is quadratic for a busy
-    key. Instead each row adds its value at its own time and takes it back one span later, and a
-    single running sum over these changes gives every total.
+    key. A total is instead the running sum now less the running sum one span ago. That earlier sum
+    may lie in another slice of a hot key, so there each row also sends a copy one span ahead that
+    takes its value back. `like` is a cheaper table in which to look for hot keys.
     """
-    spans = sorted({total.span for total in totals.values()})
-    entry = F.struct(
-        F.col(row_id),
-        F.col(time).alias("_at"),
-        *[total.value.alias(name) for name, total in totals.items()],
-    )
-    exits = [
-        F.struct(
-            F.lit(None).alias(row_id),
-            (F.col(time) + F.lit(span)).alias("_at"),
-            *[
-                (-total.value if total.span == span else F.lit(None)).alias(name)
-                for name, total in totals.items()
-            ],
-        )
-        for span in spans
-    ]
-    changes = rows.select(key, F.inline(F.array(entry, *exits)))
-    order = GroupOrder.fit(rows.select(key, F.col(time).alias("_at")), [key], ["_at"])
-    summed = order.with_columns(changes, **{name: running_sum(name) for name in totals})
-    return summed.where(F.col(row_id).isNotNull()).select(row_id, *totals)
+    spans = {name: total.span // timedelta(microseconds=1) for name, total in totals.items()}
+    sampled = rows if like is None else like
+    order = GroupOrder.fit(sampled.withColumn("_at", epoch_micros(time)), [key], ["_at"])
+    delay = F.col("_delay")
+
+    def trailing_sum(value: Column, span: int) -> WindowFunction:
+        running = running_sum(F.when(delay == 0, value).when(delay == span, -value))
+
+        def within(window: WindowSpec) -> Column:
+            expired = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, -span))
+            return running.within(window) - F.coalesce(F.when(~order.is_hot(), expired), F.lit(0))
+
+        return replace(running, within=within)
+
+    delays = F.when(order.is_hot(), F.lit([0, *sorted(set(spans.values()))])).otherwise(F.lit([0]))
+    changes = rows.withColumn("_delay", F.explode(delays)).withColumn("_at", epoch_micros(time) + delay)
+    functions = {name: trailing_sum(totals[name].value, span) for name, span in spans.items()}
+    return order.with_columns(changes, **functions).where(delay == 0).drop("_delay", "_at")
 
 
 def join_as_of(

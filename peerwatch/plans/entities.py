@@ -1,6 +1,6 @@
 """The two kinds of entity under review. They share one plan and differ only in these settings."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from peerwatch.operators.scorecard import Scorecard
 from peerwatch.plans.ledger import Parties
 from peerwatch.plans.profiles import merchant_profiles, user_profiles
 from peerwatch.plans.rules import MERCHANT_SCORECARD, USER_SCORECARD
+from peerwatch.plans.windows import Windows
 from peerwatch.sources.schemas import Columns
 
 
@@ -24,7 +25,7 @@ class EntityType:
 
     name: str
     id_column: str
-    profiles: Callable[[DataFrame, Parties, Sequence[str]], DataFrame]
+    profiles: Callable[[DataFrame, Parties, Windows | None], DataFrame]
     peers: PeerScheme
     comparisons: tuple[Comparison, ...]
     peer_ranks: Mapping[str, tuple[str, ...]]

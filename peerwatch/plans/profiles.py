@@ -22,9 +22,10 @@ from peerwatch.functions.payments import (
     tx_date,
 )
 from peerwatch.plans.ledger import Parties
+from peerwatch.plans.windows import Windows, scope_of
 
 MEASURES = ("tx_count", "night_count", "declined_count", "approved_count", "approved_amount")
-_WITH_PARTIES = (*MEASURES, "away_count")
+_SUMS = (*MEASURES, "away_count")
 
 
 def activity_of(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,60 +50,39 @@ def roll_up(
     return activity.groupBy(*keys).agg(*[total(name).alias(name) for name in measures])
 
 
-def merchant_profiles(activity: DataFrame, parties: Parties, scope: Sequence[str] = ()) -> DataFrame:
-    """One unrounded row per merchant with activity by known users.
-
-    Rolling up to merchant and user first spreads a hot merchant over all tasks, shrinks the joins
-    and turns the distinct count of users into a plain count.
-    """
-    pairs = roll_up(activity, [*scope, "merchant_id", "user_id"])
-    known = _with_away_count(parties.enrich(pairs, grouped_next_by="merchant_id"))
-    keys = [*scope, "merchant_id", "category", F.col("merchant_city").alias("city")]
-    totals = known.groupBy(*keys).agg(
-        *[F.sum(name).alias(name) for name in _WITH_PARTIES], F.count("*").alias("unique_users")
-    )
-    return totals.select(
-        *scope,
+def merchant_profiles(
+    activity: DataFrame, parties: Parties, windows: Windows | None = None
+) -> DataFrame:
+    """One unrounded row per merchant with activity by known users, in each of any `windows`."""
+    totals = _totals(activity, parties, "merchant_id", windows)
+    return totals.join(parties.merchants, "merchant_id").select(
+        *scope_of(windows),
         "merchant_id",
         "category",
         "city",
         "tx_count",
         F.col("approved_amount").alias("turnover"),
         _average_ticket(),
-        "unique_users",
+        F.col("counterparties").alias("unique_users"),
         *_shares(),
     )
 
 
-def user_profiles(activity: DataFrame, parties: Parties, scope: Sequence[str] = ()) -> DataFrame:
-    """One unrounded row per user with activity at known merchants, daily peaks included.
-
-    One pass totals each user by date and by merchant. The date rows give the sums and peaks, and
-    the merchant rows are counted.
-    """
-    user = [*scope, "user_id"]
-    known = _with_away_count(parties.enrich(activity))
-    cells = known.groupingSets(
-        [[*user, "tx_date"], [*user, "merchant_id"]], *user, "tx_date", "merchant_id"
-    ).agg(*[total(name).alias(name) for name in _WITH_PARTIES])
-
-    def daily(name: str) -> Column:
-        return F.when(F.col("merchant_id").isNull(), F.col(name))
-
-    totals = cells.groupBy(*user).agg(
-        *[F.sum(daily(name)).alias(name) for name in _WITH_PARTIES],
-        F.count("merchant_id").alias("distinct_merchants"),
-        F.count("tx_date").alias("active_days"),
-        F.max(daily("tx_count")).alias("max_daily_tx_count"),
-        F.max(daily("approved_amount")).alias("max_daily_amount"),
-    )
-    return totals.join(parties.users, "user_id").select(
+def user_profiles(
+    activity: DataFrame, parties: Parties, windows: Windows | None = None
+) -> DataFrame:
+    """One unrounded row per user with activity at known merchants, in each of any `windows`."""
+    user = [*scope_of(windows), "user_id"]
+    totals = _totals(activity, parties, "user_id", windows)
+    peaks = _daily_peaks(activity.join(parties.merchants, "merchant_id", "left_semi"), windows)
+    described = totals.join(peaks, user).join(parties.users, "user_id")
+    return described.select(
         *user,
         "segment",
         "city",
         "risk_profile",
         "tx_count",
-        "distinct_merchants",
+        F.col("counterparties").alias("distinct_merchants"),
         "active_days",
         F.col("approved_amount").alias("total_amount"),
         _average_ticket(),
@@ -112,6 +92,42 @@ def user_profiles(activity: DataFrame, parties: Parties, scope: Sequence[str] =
     )
 
 
+def _totals(
+    activity: DataFrame, parties: Parties, entity: str, windows: Windows | None
+) -> DataFrame:
+    """Each entity's summed measures and its number of distinct `counterparties`.
+
+    Rolling up to merchant and user first spreads a hot entity over all tasks, shrinks the joins
+    and turns the distinct count into a plain one. With several windows, a pair only notes those in
+    which it met, and the measures are summed per set of windows.
+    """
+
+    def known(rows: DataFrame) -> DataFrame:
+        return parties.enrich(rows, grouped_next_by=entity)
+
+    pair = ["merchant_id", "user_id"]
+    if windows is None:
+        pairs = _with_away_count(known(roll_up(activity, pair)))
+        parts = pairs.withColumn("counterparties", F.lit(1))
+    else:
+        meetings = activity.groupBy(*pair).agg(F.bit_or(windows.of_date()).alias("windows"))
+        reach = known(meetings).groupBy(entity, "windows").agg(F.count("*").alias("counterparties"))
+        sums = roll_up(_with_away_count(known(activity)), [entity, windows.of_date()], _SUMS)
+        parts = windows.spread(sums.unionByName(reach, allowMissingColumns=True), entity)
+    return roll_up(parts, [*scope_of(windows), entity], [*_SUMS, "counterparties"])
+
+
+def _daily_peaks(activity: DataFrame, windows: Windows | None) -> DataFrame:
+    days = roll_up(activity, ["user_id", "tx_date"], ["tx_count", "approved_amount"])
+    if windows is not None:
+        days = windows.spread(days.select("*", windows.of_date()), "user_id")
+    return days.groupBy(*scope_of(windows), "user_id").agg(
+        F.count("*").alias("active_days"),
+        F.max("tx_count").alias("max_daily_tx_count"),
+        F.max("approved_amount").alias("max_daily_amount"),
+    )
+
+
 def _with_away_count(enriched: DataFrame) -> DataFrame:
     away = F.when(is_out_of_home_city(), F.col("tx_count")).otherwise(0)
     return enriched.withColumn("away_count", away)

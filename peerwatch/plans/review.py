@@ -12,6 +12,7 @@ from peerwatch.plans.entities import ENTITY_TYPES, EntityType
 from peerwatch.plans.ledger import WINDOW_DATES, Ledger, Parties, in_window
 from peerwatch.plans.profiles import activity_of
 from peerwatch.plans.queue import ScoreTables, scored_entities, whole_queue
+from peerwatch.plans.windows import Windows, scope_of
 from peerwatch.session import concurrently
 from peerwatch.sources.scratch import materialize
 
@@ -20,14 +21,15 @@ class Review:
     """The tables of a review, derived from the activity in its window.
 
     The activity is aggregated once per kind of entity, into a stored profile table. Everything
-    after that works on one row per entity. With `scope` columns, such as an as-of date, each of
-    their values is a separate review with its own peers and queue.
+    after that works on one row per entity. With several `windows`, each has its own peers and
+    queue, and every table starts with the column `as_of_date`.
     """
 
-    def __init__(self, activity: DataFrame, parties: Parties, scope: Sequence[str] = ()):
+    def __init__(self, activity: DataFrame, parties: Parties, windows: Windows | None = None):
         self._activity = activity
         self._parties = parties
-        self._scope = tuple(scope)
+        self._windows = windows
+        self._scope = scope_of(windows)
         self._profiles: dict[str, DataFrame] = {}
 
     @classmethod
@@ -43,19 +45,14 @@ class Review:
 
     @classmethod
     def as_of_each(cls, ledger: Ledger, as_of_dates: Collection[date]) -> "Review":
-        """Review the windows that end on several dates, in one scan, scoped by `as_of_date`."""
-        days = sorted(set(as_of_dates))
-        spread = (days[-1] - days[0]).days if days else 0
-        covered = in_window(ledger.transactions, max(days, default=None), WINDOW_DATES + spread)
-        as_of_date = F.explode(F.lit(days).cast("array<date>"))
-        is_inside = F.datediff("as_of_date", "tx_date").between(0, WINDOW_DATES - 1)
-        activity = activity_of(covered).withColumn("as_of_date", as_of_date).where(is_inside)
-        return cls(activity, ledger.parties, ["as_of_date"])
+        """Review the windows that end on each of several dates, all in the same passes."""
+        windows = Windows(tuple(sorted(set(as_of_dates))))
+        return cls(activity_of(windows.select(ledger.transactions)), ledger.parties, windows)
 
     def profiles(self, entity: EntityType) -> DataFrame:
         """One unrounded row per active entity."""
         if entity.name not in self._profiles:
-            profiles = entity.profiles(self._activity, self._parties, self._scope)
+            profiles = entity.profiles(self._activity, self._parties, self._windows)
             self._profiles[entity.name] = materialize(profiles, f"{entity.name}-profiles")
         return self._profiles[entity.name]
 

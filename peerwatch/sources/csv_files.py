@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerwatch.functions.csv_text import MISSING_TOKENS, join_record, null_if_missing
+from peerwatch.functions.csv_text import MISSING_TOKENS, null_if_missing
 from peerwatch.sources.schemas import Columns, SchemaError, ddl
 
 # The reader turns every field that equals its null marker into null, even a quoted one. A pair of
@@ -27,14 +27,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_minimal_csv(text_rows: DataFrame, path: str) -> None:
-    """Replace a CSV folder in which a field is quoted only if it has to be.
-
-    Spark's own quoting also wraps a first field that starts with `#`. The records are therefore
-    rendered beforehand and written as one unquoted column, whose name is the header line.
-    """
-    record = join_record([F.col(name) for name in text_rows.columns])
-    lines = text_rows.select(record.alias(",".join(text_rows.columns)))
-    lines.write.mode("overwrite").options(**_DIALECT).options(quote="", escape="").csv(path)
+    """Replace a CSV folder in which a field is quoted only if it has to be, and never if empty."""
+    # The writer quotes a line that starts with the comment mark, by default `#`. With the quote
+    # itself as the mark, that rule adds nothing.
+    minimal = {**_DIALECT, "emptyValue": "", "comment": '"'}
+    text_rows.write.mode("overwrite").options(**minimal).csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

@@ -13,7 +13,7 @@ from peerwatch.functions.payments import (
     is_declined,
     tx_date,
 )
-from peerwatch.functions.times import epoch_seconds, seconds_between
+from peerwatch.functions.times import MICROS_PER_SECOND, epoch_micros, seconds_between
 from peerwatch.operators.relational import attach, filled, first_rows_per_group
 from peerwatch.plans.entities import USER
 from peerwatch.plans.ledger import Parties
@@ -80,7 +80,8 @@ def merge_sessions(pieces: DataFrame) -> DataFrame:
             total("amount").cast("decimal(28,2)").alias("amount"),
         )
 
-    slots = joined(pieces, F.floor(epoch_seconds("session_start") / SESSION_GAP_SECONDS))
+    slot = F.floor(epoch_micros("session_start") / (SESSION_GAP_SECONDS * MICROS_PER_SECOND))
+    slots = joined(pieces, slot)
     in_time = Window.partitionBy("user_id").orderBy("session_start")
     reach = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = indicator(seconds_between(reach, "session_start") > SESSION_GAP_SECONDS)
