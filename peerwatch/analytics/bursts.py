@@ -30,7 +30,7 @@ def recent_against_earlier(ledger: Ledger, recent_dates: int = RECENT_DATES) ->
         change = ratio(recent * (WINDOW_DATES - recent_dates), earlier * recent_dates)
         return F.when(earlier > 0, change)
 
-    known = ledger.parties.enrich(activity_of(ledger.window()), grouped_next_by="merchant_id")
+    known = ledger.parties.enrich(activity_of(ledger.window()))
     merchants = known.groupBy("merchant_id", "category").agg(
         *[during(period, "tx_count").alias(f"{period}_tx") for period in periods],
         *[during(period, "approved_amount").alias(period) for period in periods],
@@ -98,7 +98,7 @@ def rolling_users(ledger: Ledger, dates: int = ROLLING_DATES) -> DataFrame:
             "until": F.least(F.lead("tx_date").over(own_visits), F.date_add("tx_date", dates)),
         }
     )
-    changes = ledger.parties.enrich(spans, grouped_next_by="merchant_id").unpivot(
+    changes = ledger.parties.enrich(spans).unpivot(
         ["merchant_id", "is_new"], ["tx_date", "until"], "edge", "day"
     )
     starts = F.col("edge") == "tx_date"

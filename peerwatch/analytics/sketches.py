@@ -44,7 +44,7 @@ def daily_user_sketches(ledger: Ledger) -> DataFrame:
     Theta sketches keep the smallest hashes, so neither repeats nor row order change an estimate.
     """
     return (
-        ledger.enriched(grouped_next_by="merchant_id")
+        ledger.enriched()
         .groupBy("merchant_id", tx_date())
         .agg(
             F.count("*").alias("tx_count"),

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerwatch.catalog import JOBS
 from peerwatch.session import build_session
-from peerwatch.sources.outputs import save_csv, save_parquet
-
-_SAVERS = {"parquet": save_parquet, "csv": save_csv}
+from peerwatch.sources.outputs import SAVERS
 
 
 def run_job(
@@ -19,9 +17,10 @@ def run_job(
 ) -> DataFrame:
     """Run a job. One that saves nothing by itself has its result saved under the job's name."""
     job = JOBS[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, input_dir, output_dir=output_dir)
-    return _SAVERS[file_format](job(spark, input_dir), output_dir, name)
+    offered = {"output_dir": output_dir, "file_format": file_format}
+    taken = {key: offered[key] for key in inspect.signature(job).parameters if key in offered}
+    result = job(spark, input_dir, **taken)
+    return result if taken else SAVERS[file_format](result, output_dir, name)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -60,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         help="a Spark setting; may be repeated",
     )
     run.add_argument(
-        "--format", choices=_SAVERS, default="parquet", help="for jobs with no outputs of their own"
+        "--format", choices=SAVERS, default="parquet", help="for outputs without a fixed format"
     )
     run.add_argument("--show", type=int, default=10, metavar="ROWS", help="rows to print")
     return parser

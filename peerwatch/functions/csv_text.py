@@ -16,6 +16,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _AMOUNT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
+_INFERABLE = ("bigint", "double", "timestamp")
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -56,6 +57,22 @@ def read_amount(text: Column) -> Column:
     return F.when(matches_whole(text, _AMOUNT), text.try_cast("decimal(18,2)"))
 
 
+def fitting_types(text: Column) -> Column:
+    """One bit for each inferable type that the text fits; `bit_and` combines a column's values."""
+    fits = [
+        matches_whole(text, "-?[0-9]{1,18}"),
+        matches_whole(text, r"-?[0-9]+(\.[0-9]+)?"),
+        read_timestamp(text).isNotNull(),
+    ]
+    return sum(fit.cast("int") * 2**bit for bit, fit in enumerate(fits))
+
+
+def narrowest_type(fitting: Column) -> Column:
+    """The name of the first fitting type: `string` if there is none, `empty` without values."""
+    named = [F.when(fitting.bitwiseAND(2**bit) > 0, name) for bit, name in enumerate(_INFERABLE)]
+    return F.coalesce(F.when(fitting.isNull(), "empty"), *named, F.lit("string"))
+
+
 def join_record(fields: Sequence[Column]) -> Column:
     """One record from text fields, quoting only those that need it; null is an empty field."""
 

@@ -20,7 +20,8 @@ def as_double(value: Column | str) -> Column:
 
 def zero_if_missing(value: Column | str) -> Column:
     """The value as a double, with null and NaN read as 0."""
-    return F.coalesce(F.nanvl(as_double(value), F.lit(0.0)), F.lit(0.0))
+    zero = F.lit(0.0)
+    return F.coalesce(F.nanvl(as_double(value), zero), zero)
 
 
 def total(value: Column | str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peerwatch.functions.payments import indicator, is_out_of_home_city
 from peerwatch.operators.ordered import GroupOrder, following, previous, rank
-from peerwatch.operators.relational import filled, latest_per_key
+from peerwatch.operators.relational import filled, latest_per_key, look_up
 from peerwatch.operators.trailing import join_as_of
 from peerwatch.sources.deliveries import deliveries
 from peerwatch.sources.inputs import read_table, read_tables
@@ -68,7 +68,7 @@ class UserHistory:
         self._states.append(_updated_states(updates), batch)
         if not self._versions.includes(batch):
             named = updates.select("user_id").distinct()
-            touched = self._states.read().join(named, "user_id", "left_semi")
+            touched = look_up(self._states.read(), named, "user_id", "left_semi")
             self._versions.upsert(_versions(touched), batch)
 
     def read(self) -> DataFrame:

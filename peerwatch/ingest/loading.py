@@ -10,7 +10,7 @@ from peerwatch.functions.payments import tx_date
 from peerwatch.operators.quality import column_summary
 from peerwatch.operators.relational import union_all
 from peerwatch.session import concurrently
-from peerwatch.sources.inputs import read_csv_table, read_tables
+from peerwatch.sources.inputs import read_csv_table, read_tables, table_path
 from peerwatch.sources.outputs import save_parquet
 from peerwatch.sources.schemas import RAW_TABLES, check_table
 from peerwatch.sources.scratch import output_folder
@@ -45,7 +45,7 @@ def load_csv_tables(
     """
 
     def read(name: str) -> DataFrame:
-        return read_csv_table(spark, f"{input_dir}/{name}.csv", name)
+        return read_csv_table(spark, table_path(spark, input_dir, name, ["csv"]), name)
 
     tables = dict(zip(RAW_TABLES, concurrently(spark, read, RAW_TABLES), strict=True))
     return column_summary(store_tables(spark, tables, output_folder(spark, output_dir)))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.functions.csv_text import (
-    matches_whole,
+    fitting_types,
+    narrowest_type,
     null_if_missing,
     read_amount,
     read_timestamp,
@@ -24,13 +25,6 @@ from peerwatch.sources.scratch import materialize
 EMPTY, MALFORMED, HEADER, RECORD = "empty", "malformed", "header", "record"
 LINE_COLUMNS = tuple(TABLES["tx_csv_lines"])
 
-# The types that a column's text may fit, from the narrowest; text that fits none is a string.
-_TYPE_TESTS = {
-    "bigint": lambda text: matches_whole(text, "-?[0-9]{1,18}"),
-    "double": lambda text: matches_whole(text, r"-?[0-9]+(\.[0-9]+)?"),
-    "timestamp": lambda text: read_timestamp(text).isNotNull(),
-}
-
 
 def is_kind(kind: str) -> Column:
     return F.col("kind") == kind
@@ -91,33 +85,22 @@ def audit_files(parsed: DataFrame) -> DataFrame:
 
 
 def infer_types(parsed: DataFrame) -> DataFrame:
-    """The narrowest type that fits each column, in each file and over all files.
-
-    A value is a bit mask of the types that it fits, and a column's mask is the AND of its values'.
-    """
+    """The narrowest type that fits each column, in each file and over all files."""
     cells = parsed.where(is_kind(RECORD)).unpivot(
         "file_name", list(PAYMENT_FIELDS), "column_name", "text"
     )
-    text = F.col("text")
-    bits = {name: 1 << index for index, name in enumerate(_TYPE_TESTS)}
-    mask = sum(fits(text).cast("int") * bits[name] for name, fits in _TYPE_TESTS.items())
     per_file = cells.groupBy("file_name", "column_name").agg(
-        F.count(text).alias("filled"), F.bit_and(mask).alias("mask")
+        F.count("text").alias("filled"), F.bit_and(fitting_types(F.col("text"))).alias("mask")
     )
     both = with_group_totals(
         materialize(per_file, "types"), ["column_name"], overall_mask=F.bit_and("mask")
     )
-
-    def type_of(fitting: Column) -> Column:
-        named = [F.when(fitting.bitwiseAND(bit) > 0, name) for name, bit in bits.items()]
-        return F.coalesce(F.when(fitting.isNull(), "empty"), *named, F.lit("string"))
-
     return both.select(
         "file_name",
         "column_name",
         "filled",
-        type_of(F.col("mask")).alias("inferred_type"),
-        type_of(F.col("overall_mask")).alias("overall_type"),
+        narrowest_type(F.col("mask")).alias("inferred_type"),
+        narrowest_type(F.col("overall_mask")).alias("overall_type"),
     )
 
 

@@ -40,7 +40,8 @@ def cluster_merchants(metrics: DataFrame, model_path: str, clusters: int = CLUST
     earning = metrics.where(F.col("avg_ticket") > 0)
     exact = earning.withColumn("turnover", F.col("turnover").cast("decimal(28,2)"))
     merchants = materialize(with_features(exact, ["merchant_id", "turnover"], features), "features")
-    if merchants.isEmpty():
+    varies = F.min(F.struct(*features)) != F.max(F.struct(*features))
+    if not merchants.agg(varies).first()[0]:
         placed = merchants.withColumn("cluster_id", F.lit(0))
     else:
         stages = [
@@ -64,7 +65,7 @@ def predict_categories(ledger: Ledger, output_dir: str) -> DataFrame:
     """Predict each active merchant's category from how, when and how much it is paid."""
     features = _payment_habits()
     habits = (
-        ledger.enriched(grouped_next_by="merchant_id")
+        ledger.enriched()
         .groupBy("merchant_id", "category")
         .agg(*[value.alias(name) for name, value in features.items()])
         .fillna(0, subset=list(features))

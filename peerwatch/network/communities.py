@@ -21,13 +21,19 @@ from peerwatch.sources.scratch import materialize
 
 # Only this percentage of merchants may move at once, or neighbours would swap places for ever.
 MOVING_PERCENT = 70
-# The search ends once a smaller share of merchants wants to move, or after this many iterations.
+# The search ends once a smaller share of merchants wants to move.
 SETTLED_SHARE = 0.05
-MAX_ITERATIONS = 30
+# It also ends once that share has not fallen by a tenth within this many iterations.
+PATIENCE = 4
 # A community is tight if more than this share of its members' payments stays inside it.
 TIGHT_SHARE = 0.5
 
 
+def _has_settled(unrest: list[float]) -> bool:
+    is_stalled = len(unrest) > PATIENCE and min(unrest) > 0.9 * min(unrest[:-PATIENCE])
+    return is_stalled or min(unrest, default=1.0) < SETTLED_SHARE
+
+
 class CommunitySearch:
     """Each merchant starts alone and repeatedly joins the community that its users recommend.
 
@@ -46,10 +52,10 @@ class CommunitySearch:
         """Every user and merchant with its `community_id`, its `payments` and those `inside`."""
         alone = self._links.select("merchant_id", "merchant_volume").distinct()
         merchants = alone.withColumn("community_id", F.col("merchant_id"))
-        for iteration in range(MAX_ITERATIONS):
-            merchants = materialize(self._moved(merchants, iteration), "merchants")
-            if (merchants.agg(F.avg("wants_to_move")).first()[0] or 0.0) < SETTLED_SHARE:
-                break
+        unrest: list[float] = []
+        while not _has_settled(unrest):
+            merchants = materialize(self._moved(merchants, len(unrest)), "merchants")
+            unrest.append(merchants.agg(F.avg("wants_to_move")).first()[0] or 0.0)
 
         homes = {MERCHANT: F.col("home.id"), USER: F.col("first.community.id")}
         ends = [

@@ -176,8 +176,10 @@ class GroupOrder:
 
         sliced = self._with_slices(rows)
         salted = sliced.withColumn(_SALT, F.when(_is_tied_slice(), F.hash(*rows.columns)))
-        window = Window.partitionBy(*self.keys, _SLICE, _SALT).orderBy(*self.order)
-        windowed = salted.withColumns(
+        pieces = [*self.keys, _SLICE, _SALT]
+        window = Window.partitionBy(*pieces).orderBy(*self.order)
+        # Left to itself, Spark would keep rows that are already partitioned by the keys alone.
+        windowed = salted.repartition(*pieces).withColumns(
             {f"_within_{name}": f.within(window) for name, f in functions.items()}
         )
         carries = F.broadcast(self._carries(sliced, functions))
@@ -195,8 +197,9 @@ class GroupOrder:
     def _carries(self, sliced: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
         """One row per slice of a hot group: at most three for each cut."""
         summaries = [f.summary(self._point()).alias(f"_of_{name}") for name, f in functions.items()]
-        per_slice = sliced.where(self.is_hot()).groupBy(*self.keys, _SLICE).agg(*summaries)
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        group = F.max(self._group_hash()).alias("_group")
+        per_slice = sliced.where(self.is_hot()).groupBy(*self.keys, _SLICE).agg(group, *summaries)
+        slices = Window.partitionBy("_group", *self.keys).orderBy(_SLICE)
         carries = [
             f.carry(F.col(f"_of_{name}"), slices).alias(f"_carry_{name}")
             for name, f in functions.items()

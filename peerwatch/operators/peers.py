@@ -46,14 +46,20 @@ def compare_with_peers(
     scheme: PeerScheme,
     comparisons: Sequence[Comparison],
     scope: Sequence[str] = (),
+    ranks: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Add `peer_group_level`, `peer_group_size` and each comparison's mean and ratio, unrounded.
 
     Groups are totalled once and each member subtracts itself, so the cost is linear in the size of
     a group. Entities are only peers within one value of the `scope` columns.
+
+    `ranks` names groupings in which to rank the first measure, descending, with ties sharing.
     """
     measures = [comparison.measure for comparison in comparisons]
     compared, candidates = entities, []
+    for name, keys in (ranks or {}).items():
+        order = GroupOrder.fit(entities, [*scope, *keys], [-F.col(measures[0])])
+        compared = order.with_columns(compared, **{name: rank()})
     for index, level in enumerate(scheme.levels):
         keys, name = [*scope, *level.keys], f"_level{index}"
         totals = entities.groupBy(*keys).agg(_group_totals(level, measures).alias(name))
@@ -61,7 +67,7 @@ def compare_with_peers(
         candidates.append(F.col(name))
 
     large_enough = [F.when(group.members >= scheme.min_members, group) for group in candidates[:-1]]
-    compared = compared.select(*entities.columns, F.coalesce(*large_enough, candidates[-1]).alias("_peers"))
+    compared = compared.withColumn("_peers", F.coalesce(*large_enough, candidates[-1]))
     peers = F.col("_peers")
     size = peers.members - int(scheme.exclude_self)
     added = {"peer_group_level": peers.level, "peer_group_size": size}
@@ -73,7 +79,7 @@ def compare_with_peers(
             mean = ratio(group_sum, peers[f"count_{comparison.measure}"])
         added[comparison.peer_mean] = mean
         added[comparison.peer_ratio] = ratio_or_zero(own, mean)
-    return compared.withColumns(added).drop("_peers")
+    return compared.withColumns(added).drop("_peers", *candidates)
 
 
 def _group_totals(level: PeerLevel, measures: Sequence[str]) -> Column:
@@ -83,20 +89,3 @@ def _group_totals(level: PeerLevel, measures: Sequence[str]) -> Column:
         *[F.sum(measure).alias(f"sum_{measure}") for measure in measures],
         *[F.count(measure).alias(f"count_{measure}") for measure in measures],
     )
-
-
-def with_peer_ranks(
-    entities: DataFrame,
-    measure: str,
-    groupings: Mapping[str, Sequence[str]],
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Add one rank per named grouping, by `measure` descending; ties share and leave gaps.
-
-    `like` is a cheaper table of the same entities in which to look for hot groups.
-    """
-    sampled = entities if like is None else like
-    for name, keys in groupings.items():
-        order = GroupOrder.fit(sampled, keys, [-F.col(measure)])
-        entities = order.with_columns(entities, **{name: rank()})
-    return entities

@@ -21,15 +21,20 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with one row per group, where a null key is a group of its own.
 
-    Spark broadcasts the table if it measures small. Otherwise the null-safe keys give both sides
-    a shuffle of their own, which is what adaptive execution needs to split a hot group; a plain
-    join straight onto an aggregate with the same keys cannot be split.
+    Spark broadcasts the table if it measures small, and otherwise splits a hot group between tasks.
+    It can only split a join that shares its shuffles with no neighbouring aggregate or window. The
+    null-safe keys see to that, since no other operator partitions by them.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`attach` by an id that may be hot. Rows without the id match nothing and are dropped."""
+    return attach(filled(rows, key), table, [key], how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never puts a group in one task."""
     totals = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in aggregates.items()])

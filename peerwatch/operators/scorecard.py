@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,7 +82,13 @@ class Scorecard:
 
     def apply(self, metrics: DataFrame) -> DataFrame:
         """Add the flags, `risk_score`, `risk_level` and `risk_reasons` to published metrics."""
-        scored = metrics.withColumns({**self.flags(), "risk_score": self.score()})
-        return scored.withColumns(
-            {"risk_level": self.level(F.col("risk_score")), "risk_reasons": self.reasons()}
+        numbers, words = self._columns
+        return metrics.withColumns(numbers).withColumns(words)
+
+    @cached_property
+    def _columns(self) -> tuple[dict[str, Column], dict[str, Column]]:
+        """Built once, since a stream scores every batch and each expression is a call to the JVM."""
+        return (
+            {**self.flags(), "risk_score": self.score()},
+            {"risk_level": self.level(F.col("risk_score")), "risk_reasons": self.reasons()},
         )

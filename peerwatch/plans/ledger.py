@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerwatch.operators.relational import look_up
 from peerwatch.sources.inputs import read_tables
 from peerwatch.sources.schemas import check_table
 
@@ -60,19 +61,11 @@ class Parties:
     def read(cls, spark: SparkSession, input_dir: str) -> "Parties":
         return cls(*read_tables(spark, input_dir, ["card_users", "merchants"]).values())
 
-    def enrich(self, rows: DataFrame, grouped_next_by: str = "user_id") -> DataFrame:
-        """Keep the rows whose user and merchant are known, and add the attributes of both.
-
-        The key that the caller groups by next is joined first. No operator then relies on the
-        partitioning of the last join, which leaves Spark free to split its hot keys.
-        """
-        sides = {
-            "user_id": self.users.withColumnRenamed("city", "user_city"),
-            "merchant_id": self.merchants.withColumnRenamed("city", "merchant_city"),
-        }
-        for key in sorted(sides, key=lambda name: name != grouped_next_by):
-            rows = rows.join(sides[key], key)
-        return rows
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose user and merchant are known, and add the attributes of both."""
+        with_user = look_up(rows, self.users.withColumnRenamed("city", "user_city"), "user_id")
+        merchants = self.merchants.withColumnRenamed("city", "merchant_city")
+        return look_up(with_user, merchants, "merchant_id")
 
 
 @dataclass(frozen=True)
@@ -102,9 +95,9 @@ class Ledger:
         """The transactions of the window that ends on the latest date."""
         return in_window(self.transactions, self.latest_date, dates)
 
-    def enriched(self, grouped_next_by: str = "user_id") -> DataFrame:
+    def enriched(self) -> DataFrame:
         """The window's transactions between known parties, with the attributes of both."""
-        return self.parties.enrich(self.window(), grouped_next_by)
+        return self.parties.enrich(self.window())
 
     def is_recent(self, day: Column, dates: int) -> Column:
         """Whether a date of the window is among its last `dates`."""

@@ -101,11 +101,7 @@ def _totals(
     and turns the distinct count into a plain one. With several windows, a pair only notes those in
     which it met, and the measures are summed per set of windows.
     """
-
-    def known(rows: DataFrame) -> DataFrame:
-        return parties.enrich(rows, grouped_next_by=entity)
-
-    pair = ["merchant_id", "user_id"]
+    pair, known = ["merchant_id", "user_id"], parties.enrich
     if windows is None:
         pairs = _with_away_count(known(roll_up(activity, pair)))
         parts = pairs.withColumn("counterparties", F.lit(1))

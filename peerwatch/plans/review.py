@@ -2,12 +2,13 @@
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import round_half_away
-from peerwatch.operators.peers import compare_with_peers, with_peer_ranks
+from peerwatch.operators.peers import compare_with_peers
 from peerwatch.plans.entities import ENTITY_TYPES, EntityType
 from peerwatch.plans.ledger import WINDOW_DATES, Ledger, Parties, in_window
 from peerwatch.plans.profiles import activity_of
@@ -61,11 +62,10 @@ class Review:
 
         No score depends on the peer ranks; `peer_ranks=False` saves the sorts behind them.
         """
-        profiles = self.profiles(entity)
-        metrics = compare_with_peers(profiles, entity.peers, entity.comparisons, self._scope)
-        if peer_ranks:
-            groupings = {name: [*self._scope, *keys] for name, keys in entity.peer_ranks.items()}
-            metrics = with_peer_ranks(metrics, entity.amount_column, groupings, like=profiles)
+        ranks = entity.peer_ranks if peer_ranks else None
+        metrics = compare_with_peers(
+            self.profiles(entity), entity.peers, entity.comparisons, self._scope, ranks
+        )
         published = [
             _published(name, kind)
             for name, kind in entity.metric_columns.items()
@@ -94,6 +94,7 @@ class Review:
         return whole_queue(self.score_tables(), self._scope)
 
 
+@cache
 def _published(name: str, kind: str) -> Column:
     """Shares and ratios are published to four places, other fractions to two."""
     if kind != "double":

@@ -19,8 +19,8 @@ from peerwatch.review.report import chart_tables, digest_lines, write_report
 from peerwatch.session import concurrently
 from peerwatch.sources.files import Journal, exists, fingerprint
 from peerwatch.sources.inputs import read_tables, table_path
-from peerwatch.sources.outputs import save_parquet
-from peerwatch.sources.schemas import RAW_TABLES, check_table, ddl
+from peerwatch.sources.outputs import SAVERS, read_saved
+from peerwatch.sources.schemas import RAW_TABLES, Columns, check_table
 from peerwatch.sources.scratch import output_folder
 
 logger = logging.getLogger(__name__)
@@ -54,8 +54,11 @@ class ReviewRun:
     A restart skips those and repeats the rest; changed inputs start the run afresh.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "parquet"
+    ):
         self._spark = spark
+        self._file_format = file_format
         self._output_dir = output_dir
         self._paths = {name: table_path(spark, input_dir, name) for name in RAW_TABLES}
         self.tables = read_tables(spark, input_dir, RAW_TABLES)
@@ -72,7 +75,7 @@ class ReviewRun:
             "case check": self._case_check,
         }
         journal = Journal(self._spark, f"{self._output_dir}/_journal")
-        inputs = fingerprint(self._spark, list(self._paths.values()))
+        inputs = [fingerprint(self._spark, list(self._paths.values())), self._file_format]
         earlier = journal.latest.get("stages", {}) if journal.latest.get("inputs") == inputs else {}
         finished, ran = {}, []
         for stage, outputs in stages.items():
@@ -141,32 +144,35 @@ class ReviewRun:
     def _score_tables(self) -> ScoreTables:
         return {entity: self.tables[entity.scores_output] for entity in ENTITY_TYPES}
 
-    def _save(self, outputs: Outputs) -> dict[str, str]:
-        """Save a stage's outputs and return their schemas for the journal."""
+    def _save(self, outputs: Outputs) -> dict[str, Columns]:
+        """Save a stage's outputs and return their columns for the journal."""
 
         def save(name: str) -> DataFrame:
-            return save_parquet(outputs[name](), self._output_dir, name)
+            return SAVERS[self._format_of(name)](outputs[name](), self._output_dir, name)
 
         saved = dict(zip(outputs, concurrently(self._spark, save, outputs), strict=True))
         if "review_digest" in saved:
             write_report(saved["review_digest"], self._output_dir)
         self.tables.update(saved)
-        return {name: ddl(dict(table.dtypes)) for name, table in saved.items()}
+        return {name: dict(table.dtypes) for name, table in saved.items()}
 
-    def _reopen(self, schemas: Mapping[str, str]) -> bool:
+    def _reopen(self, outputs: Mapping[str, Columns]) -> bool:
         """Continue from a finished stage's outputs, unless one of them has since gone missing."""
-        paths = {name: f"{self._output_dir}/{name}.parquet" for name in schemas}
+        paths = {name: f"{self._output_dir}/{name}.{self._format_of(name)}" for name in outputs}
         if not all(exists(self._spark, f"{path}/_SUCCESS") for path in paths.values()):
             return False
         for name, path in paths.items():
-            self.tables[name] = self._spark.read.schema(schemas[name]).parquet(path)
+            self.tables[name] = read_saved(self._spark, path, outputs[name])
         return True
 
+    def _format_of(self, name: str) -> str:
+        return "parquet" if name in RAW_TABLES else self._file_format
+
 
 def full_review_run(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Run or resume the whole review, and return control totals of its fourteen outputs."""
-    run = ReviewRun(spark, input_dir, output_folder(spark, output_dir))
+    run = ReviewRun(spark, input_dir, output_folder(spark, output_dir), file_format)
     run.run()
     return run.control_totals()

@@ -28,9 +28,9 @@ profiles AS (
     JOIN card_users u USING (user_id)
     GROUP BY ALL
 ),
--- Each merchant joins two groups. A band spans about 0.1% of turnover and keeps its order.
+-- Each merchant joins two groups. A band spans about 1% of turnover and keeps its order.
 members AS (
-    SELECT *, CAST(signum(turnover) * floor(1024 * log1p(abs(turnover))) AS BIGINT) AS band
+    SELECT *, CAST(signum(turnover) * floor(100 * log1p(abs(turnover))) AS BIGINT) AS band
     FROM profiles
     LATERAL VIEW explode(array(
         named_struct('narrow', true, 'category', category, 'city', city),

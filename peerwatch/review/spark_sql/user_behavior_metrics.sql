@@ -45,11 +45,11 @@ profiles AS (
     FROM cells
     GROUP BY user_id
 ),
--- A band spans about 0.1% of the amount and keeps its order.
+-- A band spans about 1% of the amount and keeps its order.
 members AS (
     SELECT profiles.*, risk_profile,
            struct(segment, city) AS peer_group,
-           CAST(signum(paid) * floor(1024 * log1p(abs(paid))) AS BIGINT) AS band
+           CAST(signum(paid) * floor(100 * log1p(abs(paid))) AS BIGINT) AS band
     FROM profiles
     JOIN card_users USING (user_id)
 ),

@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from peerwatch.functions.csv_text import MISSING_TOKENS, null_if_missing
+from peerwatch.functions.csv_text import (
+    MISSING_TOKENS,
+    fitting_types,
+    narrowest_type,
+    null_if_missing,
+)
 from peerwatch.sources.schemas import Columns, SchemaError, ddl
 
 # The reader turns every field that equals its null marker into null, even a quoted one. A pair of
@@ -55,23 +60,27 @@ def read_csv(
     values that do not fit their type become null. Files without quoted line breaks can be read
     with `multi_line=False`, which lets Spark split a large file between tasks.
     """
-    reader = _text_reader(spark, multi_line)
-    text = reader.csv(path)
-    if columns is None:
-        columns = dict(reader.option("inferSchema", True).option("nullValue", "").csv(path).dtypes)
+    raw = _text_reader(spark, multi_line).csv(path)
+    text = raw.select(
+        *[null_if_missing(raw[f"`{name}`"], missing_tokens).alias(name) for name in raw.columns]
+    )
+    columns = columns or _inferred_columns(text)
     lacking = [name for name in columns if name not in text.columns]
     if required := [name for name in lacking if name not in optional]:
         raise SchemaError(f"{path}: the header lacks {', '.join(required)}")
     text = text.withColumns({name: F.lit(None).cast("string") for name in lacking})
-    return text.select(
-        *[
-            null_if_missing(F.col(name), missing_tokens).try_cast(kind).alias(name)
-            for name, kind in columns.items()
-        ]
-    )
+    return text.select(*[text[f"`{name}`"].try_cast(kind) for name, kind in columns.items()])
+
+
+def _inferred_columns(text: DataFrame) -> Columns:
+    """Infer types in one scan. Spark's own inference would take `NA` among numbers for text."""
+    kinds = [narrowest_type(F.bit_and(fitting_types(text[f"`{name}`"]))) for name in text.columns]
+    stored_as = {"timestamp": "timestamp_ntz", "empty": "string"}
+    inferred = zip(text.columns, text.agg(*kinds).first(), strict=True)
+    return {name: stored_as.get(kind, kind) for name, kind in inferred}
 
 
-def _text_reader(spark: SparkSession, multi_line: bool):
+def _text_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     return spark.read.options(
         **_DIALECT, multiLine=multi_line, nullValue=_NULL_MARKER, enforceSchema=False
     )

@@ -72,25 +72,26 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self.version = self._newest_version()
-        self.latest: dict = (
-            json.loads(read_text(spark, self._entry(self.version))) if self.version else {}
-        )
+        self.version = 0
+        self.latest: dict = {}
+        self.refresh()
 
-    def record(self, entry: dict) -> None:
-        create_text(self._spark, self._entry(self.version + 1), json.dumps(entry))
-        self.version += 1
-        self.latest = entry
-
-    def _entry(self, version: int) -> str:
-        return f"{self._folder}/{version:010d}.json"
-
-    def _newest_version(self) -> int:
-        """Entries are numbered without gaps, so a few probes replace listing a long journal."""
-        version, step = 0, 1
+    def refresh(self) -> None:
+        """Move on to the newest entry. Numbers have no gaps, so a few probes replace a listing."""
+        version, step = self.version, 1
         while step:
             if exists(self._spark, self._entry(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        return version
+        if version > self.version:
+            entry = json.loads(read_text(self._spark, self._entry(version)))
+            self.version, self.latest = version, entry
+
+    def record(self, entry: dict) -> None:
+        version = self.version + 1
+        create_text(self._spark, self._entry(version), json.dumps(entry))
+        self.version, self.latest = version, entry
+
+    def _entry(self, version: int) -> str:
+        return f"{self._folder}/{version:010d}.json"

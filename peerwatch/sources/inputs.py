@@ -13,13 +13,16 @@ from peerwatch.sources.schemas import TABLES
 _OPTIONAL_IN_CSV = {"card_transactions": ("posted_at",)}
 
 
-def table_path(spark: SparkSession, folder: str, table: str) -> str:
-    """The file or folder `<table>.parquet`, else `<table>.csv`."""
-    for extension in ("parquet", "csv"):
-        path = f"{folder}/{table}.{extension}"
-        if exists(spark, path):
-            return path
-    raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv")
+def table_path(
+    spark: SparkSession, folder: str, table: str, formats: Sequence[str] = ("parquet", "csv")
+) -> str:
+    """The file or folder `<table>.parquet`, else `<table>.csv`, or either under a short name."""
+    names = dict.fromkeys([table, table.removeprefix("card_")])
+    candidates = [f"{name}.{extension}" for extension in formats for name in names]
+    for candidate in candidates:
+        if exists(spark, f"{folder}/{candidate}"):
+            return f"{folder}/{candidate}"
+    raise FileNotFoundError(f"{folder} holds none of {', '.join(candidates)}")
 
 
 def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:

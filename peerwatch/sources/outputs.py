@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from peerwatch.functions.numbers import as_double
 from peerwatch.session import concurrently
 from peerwatch.sources.csv_files import read_written_csv, write_csv
+from peerwatch.sources.schemas import Columns, ddl
 from peerwatch.sources.scratch import output_folder
 
 
@@ -52,3 +53,13 @@ def save_parquet_tables(
     folder = output_folder(spark, output_dir)
     saved = concurrently(spark, lambda name: save_parquet(tables[name], folder, name), tables)
     return dict(zip(tables, saved, strict=True))
+
+
+def read_saved(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Read a saved output, in the format that its name ends with."""
+    if path.endswith(".csv"):
+        return read_written_csv(spark, path, columns)
+    return spark.read.schema(ddl(columns)).parquet(path)
+
+
+SAVERS = {"parquet": save_parquet, "csv": save_csv}

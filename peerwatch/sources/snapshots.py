@@ -52,6 +52,7 @@ class SnapshotTable:
         return batch is not None and any(low <= batch <= high for low, high in self._batch_ranges)
 
     def read(self) -> DataFrame:
+        self._journal.refresh()
         return self._scan(self._layers).drop(_LAYER)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -112,6 +113,7 @@ class DatedTable(SnapshotTable):
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates, or of all. Layers without such dates are not opened."""
+        self._journal.refresh()
         layers = self._layers if dates is None else self._without(self.dates.difference(dates))
         day = F.col(self._date_column)
         parts = [self._scan([layer for layer in layers if layer["whole"]])]
@@ -127,7 +129,11 @@ class DatedTable(SnapshotTable):
     ) -> None:
         """Drop the stored rows of `dates` and add `rows`, in one step."""
         if not self.includes(batch):
-            self._commit([*self._without(dates), self._write(rows)], rows.schema, batch)
+            layers = [*self._without(dates), self._write(rows)]
+            self._commit([layer for layer in layers if layer["dates"]], rows.schema, batch)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        self.replace_dates((), rows, batch)
 
     def _write(self, rows: DataFrame) -> dict:
         """Cluster the layer by date, so that Parquet statistics skip the dates not asked for."""
@@ -160,6 +166,7 @@ class KeyedTable(SnapshotTable):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose key occurs in `matching`."""
+        self._journal.refresh()
         return self._resolve(self._layers, matching)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:

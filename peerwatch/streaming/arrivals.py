@@ -22,6 +22,7 @@ from peerwatch.sources.snapshots import DatedTable, KeyedTable, SnapshotTable
 from peerwatch.streaming.job import POSTED_DATE, StreamJob, is_late, unseen_payments
 
 MATCH_WITHIN = timedelta(hours=168)
+_COMPARED = ("status", "amount", "posted_at")
 
 
 class TransactionIngest(StreamJob):
@@ -81,15 +82,16 @@ class PaymentFileUpsert(StreamJob):
 class CorrectionMatch(StreamJob):
     """Joins the stream of corrections to the stream of payments, whichever arrives first.
 
-    Both streams run in about the order of `posted_at`. Spark holds a payment for the week in which
-    it can match, plus `max_disorder`: the longest that a row may lag behind both streams.
+    `max_disorder`, such as "2 days", promises that no row's `posted_at` lags further than that
+    behind both streams. Spark then forgets a payment once its week has passed. Without the promise
+    nothing is forgotten, so rows may come in any order, but the state grows with the history.
     """
 
     name = "correction_match"
     source_tables = ("card_transactions", "tx_corrections")
 
     def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, max_disorder: str = "14 days"
+        self, spark: SparkSession, output_dir: str | None = None, max_disorder: str | None = None
     ):
         super().__init__(spark, output_dir)
         self._max_disorder = max_disorder
@@ -98,12 +100,9 @@ class CorrectionMatch(StreamJob):
     def plan(self, stream: DataFrame, corrections: DataFrame) -> DataFrame:
         originals = self._side(stream, "old", "tx_id").withColumnRenamed("tx_id", "old_tx_id")
         changes = self._side(corrections, "new", "correction_id", "tx_id", "change_type")
-        deadline = F.col("old_instant") + F.lit(MATCH_WITHIN)
-        # An hour's slack covers a change of clocks in the session's zone; the exact test follows.
-        is_near = F.col("new_instant").between(
-            F.col("old_instant"), deadline + F.lit(timedelta(hours=1))
-        )
-        delay = seconds_between("old_posted_at", "new_posted_at")
+        # An hour's slack covers a change of clocks in the session's zone; `store` tests exactly.
+        deadline = F.col("old_instant") + F.lit(MATCH_WITHIN + timedelta(hours=1))
+        is_near = F.col("new_instant").between(F.col("old_instant"), deadline)
         matched = changes.join(originals, (F.col("tx_id") == F.col("old_tx_id")) & is_near)
         return matched.select(
             "correction_id",
@@ -113,7 +112,7 @@ class CorrectionMatch(StreamJob):
             "new_status",
             "old_amount",
             "new_amount",
-            delay.alias("delay_seconds"),
+            seconds_between("old_posted_at", "new_posted_at").alias("delay_seconds"),
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -126,14 +125,13 @@ class CorrectionMatch(StreamJob):
         return self._matches.read()
 
     def _side(self, stream: DataFrame, prefix: str, key: str, *others: str) -> DataFrame:
-        """One stream's compared columns under a prefix, watermarked and free of repeats."""
+        """One stream's compared columns under a prefix, free of repeats."""
         instant = f"{prefix}_instant"
-        renamed = [F.col(name).alias(f"{prefix}_{name}") for name in ("status", "amount", "posted_at")]
-        return (
-            stream.select(key, *others, *renamed, as_instant("posted_at").alias(instant))
-            .withWatermark(instant, self._max_disorder)
-            .dropDuplicates([key, instant])
-        )
+        compared = [F.col(name).alias(f"{prefix}_{name}") for name in _COMPARED]
+        rows = stream.select(key, *others, *compared, as_instant("posted_at").alias(instant))
+        if self._max_disorder:
+            rows = rows.withWatermark(instant, self._max_disorder)
+        return rows.dropDuplicates([key, instant])
 
 
 def stream_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -152,4 +150,5 @@ def stream_correction_match(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream payments and corrections, and show what changed within a week of posting."""
-    return CorrectionMatch(spark, output_dir).replay(input_dir)
+    # A replay delivers both tables in the order of posting.
+    return CorrectionMatch(spark, output_dir, max_disorder="1 hour").replay(input_dir)

@@ -1,5 +1,6 @@
 """Comparing a job's result with its SQL statement, whatever the order of the rows."""
 
+import csv
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -57,3 +58,12 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
         assert result.dtypes == columns
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def csv_records(folder: Path) -> list[dict[str, str]]:
+    """The records of a CSV folder in the order of its files, read without Spark."""
+    records = []
+    for file in sorted(folder.glob("*.csv")):
+        with file.open(encoding="utf-8", newline="") as lines:
+            records += csv.DictReader(lines)
+    return records
