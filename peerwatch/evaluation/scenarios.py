@@ -106,7 +106,9 @@ class Planter:
         }
         rows = self._with_counterparties(slots.withColumns(marks), scenario)
         values = {
-            "tx_id": F.concat_ws("-", F.lit(f"{self._last_id}-{scenario.name}"), "target_no", "seq"),
+            "tx_id": F.concat_ws(
+                "-", F.lit(f"{self._last_id}-{scenario.name}"), "target_no", "seq"
+            ),
             "tx_timestamp": self._time(scenario),
             "amount": self._amount(scenario),
             "channel": F.get(F.lit(_CHANNELS), self._draw(scenario, "channel", len(_CHANNELS))),

@@ -5,5 +5,6 @@ FROM (
     FROM current_queue
     WINDOW stratum AS (PARTITION BY object_type, risk_level)
     QUALIFY row_number() OVER (stratum ORDER BY md5('42:' || object_id), object_id)
-        <= ceil(stratum_size / CASE risk_level WHEN 'high' THEN 1 WHEN 'medium' THEN 10 ELSE 100 END)
+        <= ceil(stratum_size
+                / CASE risk_level WHEN 'high' THEN 1 WHEN 'medium' THEN 10 ELSE 100 END)
 )

@@ -6,8 +6,8 @@ WITH variants AS (
 ),
 rescored AS (
     SELECT weights, is_case,
-           round_even(sum(weights[rule_no]::INT / 4 * component ORDER BY rule_no) * 100 * 10, 0) / 10
-               AS score,
+           round_even(sum(weights[rule_no]::INT / 4 * component ORDER BY rule_no) * 100 * 10, 0)
+               / 10 AS score,
            row_number() OVER (PARTITION BY weights ORDER BY score DESC, peer_ratio DESC, object_id)
                AS place
     FROM variants, dated_rule_results JOIN labelled_queue USING (object_type, object_id)

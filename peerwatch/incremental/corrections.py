@@ -10,7 +10,7 @@ from peerwatch.plans.entities import ENTITY_KEY
 from peerwatch.plans.ledger import SCORED_COLUMNS, Ledger
 from peerwatch.plans.review import Review
 from peerwatch.session import concurrently
-from peerwatch.sources.deliveries import deliveries
+from peerwatch.sources.deliveries import Deliveries
 from peerwatch.sources.inputs import read_table
 from peerwatch.sources.schemas import TABLES, check_table
 from peerwatch.sources.scratch import materialize, output_folder
@@ -66,7 +66,8 @@ class TransactionStore:
             self._table.upsert(_original_versions(transactions))
 
     def merge(self, corrections: DataFrame, batch: int) -> None:
-        self._table.upsert(_winners(self._table.read(matching=corrections), corrections), batch)
+        if not self._table.includes(batch):
+            self._table.upsert(_winners(self._table.read(matching=corrections), corrections), batch)
 
     def read(self) -> DataFrame:
         return _surviving(self._table.read())
@@ -76,18 +77,22 @@ def merge_tx_corrections(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Store the transactions, merge the correction feed in batches, and return the final table."""
-    store = TransactionStore(spark, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    store = TransactionStore(spark, folder)
     store.start(read_table(spark, input_dir, "card_transactions"))
     feed = read_table(spark, input_dir, "tx_corrections")
-    for number, corrections in enumerate(deliveries(feed, "tx_corrections", batches)):
-        store.merge(corrections, number)
+    deliveries = Deliveries(spark, f"{folder}/corrected_transactions/deliveries", "posted_at")
+    for number, picks in enumerate(deliveries.split_evenly([feed], batches)):
+        store.merge(feed.where(picks), number)
     return store.read()
 
 
 def correction_score_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """The entities whose score changes once repeats are removed and corrections are applied."""
     ledger = Ledger.read(spark, input_dir)
-    corrected = apply_corrections(ledger.transactions, read_table(spark, input_dir, "tx_corrections"))
+    corrected = apply_corrections(
+        ledger.transactions, read_table(spark, input_dir, "tx_corrections")
+    )
 
     def standing(moment: str) -> DataFrame:
         books = ledger

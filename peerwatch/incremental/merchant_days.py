@@ -7,7 +7,7 @@ from peerwatch.functions.numbers import total
 from peerwatch.functions.payments import indicator
 from peerwatch.operators.relational import filled
 from peerwatch.plans.profiles import activity_of
-from peerwatch.sources.deliveries import deliveries
+from peerwatch.sources.deliveries import Deliveries
 from peerwatch.sources.inputs import read_table
 from peerwatch.sources.outputs import decimals_as_doubles
 from peerwatch.sources.scratch import materialize, output_folder, scratch_scope
@@ -47,7 +47,9 @@ class MerchantDays:
         )
         dates = distinct_dates(activity, "tx_date") & self._days.dates
         with scratch_scope(self._spark):
-            visits = materialize(self._with_news(_added_up(activity, _VISIT, *_SUMS), dates), "visits")
+            visits = materialize(
+                self._with_news(_added_up(activity, _VISIT, *_SUMS), dates), "visits"
+            )
             parts = visits.drop("user_id")
             if dates:
                 parts = parts.unionByName(self._days.read(dates))
@@ -71,9 +73,11 @@ class MerchantDays:
 def incremental_merchant_days(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Build the merchant-by-day summary from the transactions in their order of posting."""
-    summary = MerchantDays(spark, output_folder(spark, output_dir))
+    """Add the postings that the merchant-by-day summary lacks, in batches, and return it."""
+    folder = output_folder(spark, output_dir)
+    summary = MerchantDays(spark, folder)
     transactions = read_table(spark, input_dir, "card_transactions")
-    for number, delivery in enumerate(deliveries(transactions, "card_transactions", batches)):
-        summary.add(delivery, number)
+    deliveries = Deliveries(spark, f"{folder}/merchant_days/deliveries", "posted_at")
+    for number, picks in enumerate(deliveries.split_evenly([transactions], batches)):
+        summary.add(transactions.where(picks), number)
     return summary.read()

@@ -9,6 +9,7 @@ from peerwatch.plans.entities import USER
 from peerwatch.plans.ledger import WINDOW_DATES, Ledger, Parties, in_window, latest_date_of
 from peerwatch.plans.profiles import activity_of, roll_up
 from peerwatch.plans.review import Review
+from peerwatch.sources.deliveries import Deliveries
 from peerwatch.sources.scratch import output_folder, scratch_scope
 from peerwatch.sources.snapshots import DatedTable, SnapshotTable
 
@@ -78,10 +79,11 @@ def incremental_user_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score users as of a week ago, then refresh the scores with the last week's postings alone."""
+    folder = output_folder(spark, output_dir)
     ledger = Ledger.read(spark, input_dir)
-    last_posting = ledger.transactions.agg(F.max("posted_at").cast("string")).first()[0]
-    is_new = F.col("posted_at") > F.lit(last_posting).cast("timestamp_ntz") - F.lit(REFRESH_PERIOD)
-    scores = RollingUserScores(spark, output_folder(spark, output_dir))
-    for number, picks in enumerate([~is_new, is_new]):
+    scores = RollingUserScores(spark, folder)
+    deliveries = Deliveries(spark, f"{folder}/rolling_user_scores/deliveries", "posted_at")
+    a_week_ago = F.array(F.max("posted_at") - F.lit(REFRESH_PERIOD))
+    for number, picks in enumerate(deliveries.split([ledger.transactions], a_week_ago)):
         scores.refresh(ledger.transactions.where(picks), ledger.parties, number)
     return scores.read()

@@ -26,7 +26,9 @@ _CASE_SCHEMA = (
 )
 
 
-def as_of_dates(latest: date | None, count: int = BACKFILL_WEEKS, days_apart: int = 7) -> list[date]:
+def as_of_dates(
+    latest: date | None, count: int = BACKFILL_WEEKS, days_apart: int = 7
+) -> list[date]:
     """Evenly spaced dates that end on `latest`, oldest first; none if there is no such date."""
     if latest is None:
         return []

@@ -4,4 +4,5 @@ SELECT DISTINCT tx_id, user_id, version_no, v.city AS user_city, segment, risk_p
 FROM card_transactions
 JOIN merchants m USING (merchant_id)
 JOIN user_history_merge v USING (user_id)
-WHERE tx_timestamp >= coalesce(valid_from, '-infinity') AND tx_timestamp < coalesce(valid_to, 'infinity')
+WHERE tx_timestamp >= coalesce(valid_from, '-infinity')
+  AND tx_timestamp < coalesce(valid_to, 'infinity')

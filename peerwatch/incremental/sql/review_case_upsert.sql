@@ -5,8 +5,9 @@ SELECT object_type, object_id, min(as_of_date) AS first_flagged, max(as_of_date)
        if(last_flagged = (FROM latest_payment), 'open', 'cleared') AS case_state
 FROM (
     SELECT *,
-           as_of_date - lag(as_of_date) OVER (PARTITION BY object_type, object_id ORDER BY as_of_date)
-               AS days_since_flag
+           as_of_date - lag(as_of_date) OVER (
+               PARTITION BY object_type, object_id ORDER BY as_of_date
+           ) AS days_since_flag
     FROM score_backfill
     WHERE risk_level <> 'low'
 )

@@ -7,7 +7,7 @@ from peerwatch.functions.payments import indicator, is_out_of_home_city
 from peerwatch.operators.ordered import GroupOrder, following, previous, rank
 from peerwatch.operators.relational import filled, latest_per_key, look_up
 from peerwatch.operators.trailing import join_as_of
-from peerwatch.sources.deliveries import deliveries
+from peerwatch.sources.deliveries import Deliveries
 from peerwatch.sources.inputs import read_table, read_tables
 from peerwatch.sources.schemas import check_table
 from peerwatch.sources.scratch import materialize, output_folder
@@ -106,16 +106,18 @@ def user_history_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Store the users, merge their profile updates in batches, and return the versioned table."""
-    history = UserHistory(spark, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    history = UserHistory(spark, folder)
     history.start(read_table(spark, input_dir, "card_users"))
     feed = read_table(spark, input_dir, "user_updates")
-    for number, updates in enumerate(deliveries(feed, "user_updates", batches)):
-        history.merge(updates, number)
+    deliveries = Deliveries(spark, f"{folder}/user_history/deliveries", "update_id")
+    for number, picks in enumerate(deliveries.split_evenly([feed], batches)):
+        history.merge(feed.where(picks), number)
     return history.read()
 
 
 def point_in_time_enrichment(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give each payment its user's profile at the time, so that a move does not look like travel."""
+    """Give each payment its user's profile at the time, so a move does not look like travel."""
     names = ["card_transactions", "merchants", "card_users", "user_updates"]
     transactions, merchants, users, updates = read_tables(spark, input_dir, names).values()
     return with_profile_at_the_time(transactions, merchants, user_versions(users, updates))

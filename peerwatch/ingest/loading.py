@@ -10,6 +10,7 @@ from peerwatch.functions.payments import tx_date
 from peerwatch.operators.quality import column_summary
 from peerwatch.operators.relational import union_all
 from peerwatch.session import concurrently
+from peerwatch.sources.files import is_same_path
 from peerwatch.sources.inputs import read_csv_table, read_tables, table_path
 from peerwatch.sources.outputs import save_parquet
 from peerwatch.sources.schemas import RAW_TABLES, check_table
@@ -56,6 +57,8 @@ def table_load(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
     Reviews of the stored folder read only the partitions of their window.
     """
+    if output_dir and is_same_path(spark, input_dir, output_dir):
+        raise ValueError("the stored tables would replace the inputs that they are read from")
     tables = read_tables(spark, input_dir, RAW_TABLES)
     for name, table in tables.items():
         check_table(table, name)

@@ -75,7 +75,9 @@ def predict_categories(ledger: Ledger, output_dir: str) -> DataFrame:
     if training.isEmpty():
         predicted = merchants.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
-        labels = StringIndexer(inputCol="declared", outputCol="label", stringOrderType="alphabetAsc")
+        labels = StringIndexer(
+            inputCol="declared", outputCol="label", stringOrderType="alphabetAsc"
+        )
         training = training.withColumnRenamed("category", "declared")
         indexer = labels.fit(training)
         stages = [
@@ -83,7 +85,9 @@ def predict_categories(ledger: Ledger, output_dir: str) -> DataFrame:
             RandomForestClassifier(
                 numTrees=30, maxDepth=8, featureSubsetStrategy="0.5", seed=MODEL_SEED
             ),
-            IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
+            IndexToString(
+                inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
+            ),
         ]
         path = f"{output_dir}/merchant_category_model"
         predicted = fit_saved_model(stages, indexer.transform(training), path).transform(merchants)
@@ -133,5 +137,5 @@ def learned_peer_groups(
 def merchant_category_check(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find merchants whose payments look like another trade, and so hide in the wrong peer group."""
+    """Find merchants whose payments look like another trade, and so sit among the wrong peers."""
     return predict_categories(Ledger.read(spark, input_dir), output_folder(spark, output_dir))

@@ -1,11 +1,11 @@
-"""Models of single payments, trained on the window's earlier dates and judged on its last two weeks."""
+"""Models of single payments, judged on the window's last two weeks and trained on the rest."""
 
 from datetime import timedelta
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.evaluation.scenarios import SCENARIOS
@@ -115,7 +115,10 @@ def expected_amounts(ledger: Ledger, output_dir: str) -> DataFrame:
         "amount",
         ledger.is_recent(tx_date(), HOLDOUT_DATES).alias("is_holdout"),
         zero_if_missing(F.log("base_amount")).alias("usual_amount"),
-        *[F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in context.items()],
+        *[
+            F.coalesce(value.cast("string"), F.lit("")).alias(name)
+            for name, value in context.items()
+        ],
     )
     payments = materialize(described.distinct(), "payments")
     training = payments.where(~F.col("is_holdout")).withColumn("label", F.log("amount"))
@@ -139,7 +142,8 @@ def expected_amounts(ledger: Ledger, output_dir: str) -> DataFrame:
         ratio("amount", expected).alias("amount_ratio"),
     )
     quality = compared.where("is_holdout").agg(
-        F.count("*").alias("rows"), F.avg(F.log("amount_ratio") ** 2).alias("mean_squared_log_error")
+        F.count("*").alias("rows"),
+        F.avg(F.log("amount_ratio") ** 2).alias("mean_squared_log_error"),
     )
     report_quality(quality, output_dir, "expected_amount_model")
     return compared

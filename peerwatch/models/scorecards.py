@@ -72,7 +72,9 @@ def fit_weights(metrics: DataFrame, entity: EntityType, cases: DataFrame) -> Dat
     rules = entity.scorecard.rules
     names = [rule.metric for rule in rules]
     components = metrics.select(*entity.identity(), *[r.component().alias(r.metric) for r in rules])
-    labelled = with_case_marks(components, cases).select(*names, as_double("is_case").alias("label"))
+    labelled = with_case_marks(components, cases).select(
+        *names, as_double("is_case").alias("label")
+    )
     examples = materialize(labelled, "components")
     counts = examples.agg(
         F.count("*").alias("entities"), F.count_if(F.col("label") == 1).alias("cases")
@@ -97,7 +99,10 @@ def calibrate(scored: DataFrame, cases: DataFrame) -> DataFrame:
     """
     counts = materialize(counts_by_score(with_case_marks(scored, cases)), "score-counts")
     regression = IsotonicRegression(
-        featuresCol="risk_score", labelCol="share", weightCol="entities", predictionCol="probability"
+        featuresCol="risk_score",
+        labelCol="share",
+        weightCol="entities",
+        predictionCol="probability",
     )
 
     def fitted(entity: EntityType) -> DataFrame:

@@ -21,9 +21,13 @@ HOLDOUT_DATES = 14
 _AUC_PLACES = 4
 
 
-def with_features(rows: DataFrame, keep: Sequence[str], features: Mapping[str, Column]) -> DataFrame:
+def with_features(
+    rows: DataFrame, keep: Sequence[str], features: Mapping[str, Column]
+) -> DataFrame:
     """The `keep` columns and the named features as doubles, 0 where they are missing."""
-    return rows.select(*keep, *[zero_if_missing(value).alias(name) for name, value in features.items()])
+    return rows.select(
+        *keep, *[zero_if_missing(value).alias(name) for name, value in features.items()]
+    )
 
 
 def assembler(features: Sequence[str], output: str = "features") -> VectorAssembler:

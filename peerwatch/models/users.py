@@ -121,7 +121,9 @@ def user_case_model(
 ) -> DataFrame:
     """Learn from labelled users what marks a case, and give every active user a probability."""
     cases = read_table(spark, input_dir, "injected_cases")
-    return case_probabilities(Ledger.read(spark, input_dir), cases, output_folder(spark, output_dir))
+    return case_probabilities(
+        Ledger.read(spark, input_dir), cases, output_folder(spark, output_dir)
+    )
 
 
 def user_multivariate_anomaly(
@@ -130,7 +132,9 @@ def user_multivariate_anomaly(
     """Score how far each user lies from the joint behaviour that is usual in the segment."""
     metrics = Review.read(spark, input_dir).metrics(USER, peer_ranks=False)
     vectors, size = behaviour_vectors(metrics)
-    fitted = save_parquet(fit_gaussians(vectors, ["segment"], size), output_dir, "segment_behaviour")
+    fitted = save_parquet(
+        fit_gaussians(vectors, ["segment"], size), output_dir, "segment_behaviour"
+    )
     return with_mahalanobis(vectors, fitted, ["segment"], size).select(
         "user_id",
         "segment",

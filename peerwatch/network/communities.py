@@ -1,9 +1,9 @@
 """Groups of users and merchants that mostly trade with each other.
 
 This is label propagation towards bipartite modularity (Barber, "Modularity and community detection
-in bipartite networks", 2007). A tie to a community counts only by its *surplus*: the payments beyond
-what the community's size would lead one to expect. A merchant whom everybody pays therefore cannot
-pull everybody together.
+in bipartite networks", 2007). A tie to a community counts only by its *surplus*: the payments
+beyond what the community's size would lead one to expect. A merchant whom everybody pays therefore
+cannot pull everybody together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,14 +68,14 @@ class CommunitySearch:
         ]
         inside = F.when(homes[MERCHANT] == homes[USER], F.col("payments")).alias("inside")
         return (
-            self._with_favourites(merchants)
+            self._with_favourites(materialize(self._merged(merchants), "merchants"))
             .select(F.inline(F.array(*ends)), "payments", inside)
             .groupBy(*ENTITY_KEY, "risk_score", "community_id")
             .agg(F.sum("payments").alias("payments"), total("inside").alias("inside"))
         )
 
-    def _surplus(self, payments: Column, volume: str, other_volume: str) -> Column:
-        return payments - F.col(volume) * (F.col(other_volume) / self._all_payments)
+    def _surplus(self, payments: Column, volume: str, other_volume: Column | str) -> Column:
+        return payments - F.col(volume) * ratio(other_volume, F.lit(self._all_payments))
 
     def _with_favourites(self, merchants: DataFrame) -> DataFrame:
         """The links with the merchant's `home` and the user's `first` and `second` favourite."""
@@ -106,7 +106,9 @@ class CommunitySearch:
         )
         advice = F.when(is_only_echo, F.col("second.community")).otherwise(F.col("first.community"))
         merchant = ["merchant_id", "merchant_volume", "home"]
-        surplus = self._surplus(F.sum("payments"), "merchant_volume", "advice.volume")
+        own_part = F.when(F.col("advice.id") == F.col("home.id"), F.col("merchant_volume"))
+        others = F.col("advice.volume") - F.zeroifnull(own_part)
+        surplus = self._surplus(F.sum("payments"), "merchant_volume", others)
         chosen = (
             self._with_favourites(merchants)
             .withColumn("advice", advice)
@@ -123,6 +125,25 @@ class CommunitySearch:
             indicator(F.col("choice") != F.col("home.id")).alias("wants_to_move"),
         )
 
+    def _merged(self, merchants: DataFrame) -> DataFrame:
+        """Merge each community into a larger one with which it trades more than within itself.
+
+        Single moves cannot join the two halves of one circle, since each half holds its members.
+        """
+        ends = [F.col(name) for name in ("home", "first.community")]
+        sized = [F.struct(end.volume.alias("volume"), end.id.alias("id")) for end in ends]
+        partners = (
+            self._with_favourites(merchants)
+            .groupBy(
+                F.least(*sized).id.alias("community_id"), F.greatest(*sized).id.alias("larger")
+            )
+            .agg(F.sum("payments").alias("payments"))
+            .groupBy("community_id")
+            .agg(F.max(F.struct("payments", "larger")).larger.alias("partner"))
+        )
+        merged = attach(merchants, partners, ["community_id"], "left")
+        return merged.withColumn("community_id", F.coalesce("partner", "community_id"))
+
 
 def rank_tight_communities(members: DataFrame, tight_share: float = TIGHT_SHARE) -> DataFrame:
     """The members of tight communities with two users or more, ranked by mean risk score."""

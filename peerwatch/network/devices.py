@@ -28,7 +28,9 @@ def find_rings(transactions: DataFrame, cases: DataFrame) -> DataFrame:
     Linking each user of a device to its first user connects them all with one edge each.
     """
     shared = shared_device_users(transactions)
-    members = connected_components(shared.select("user_id", "first_user")).toDF("user_id", "ring_id")
+    members = connected_components(shared.select("user_id", "first_user")).toDF(
+        "user_id", "ring_id"
+    )
     # Each device is counted once, for its first user.
     devices = shared.where(F.col("user_id") == F.col("first_user")).groupBy("user_id").count()
     labelled = _labelled_users(cases).withColumn("is_case", F.lit(True))

@@ -2,7 +2,9 @@
 WITH RECURSIVE reach AS (
     SELECT DISTINCT user_id, user_id AS origin FROM device_links
     UNION
-    SELECT linked_user, origin FROM reach JOIN device_links USING (user_id) WHERE origin < linked_user
+    SELECT linked_user, origin
+    FROM reach JOIN device_links USING (user_id)
+    WHERE origin < linked_user
 ),
 members AS (SELECT user_id, min(origin) AS ring_id FROM reach GROUP BY user_id),
 rings AS (

@@ -1,24 +1,32 @@
-"""Graph algorithms as joins and aggregations. No neighbour list is ever collected.
+"""Graph algorithms as joins and aggregations. A hub may have any number of members.
 
 Every iteration ends in a written table, so lineage stays short and a lost executor costs only the
 current step.
 """
 
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerwatch.operators.relational import attach, union_all
+from peerwatch.operators.relational import attach, union_all, with_group_totals
 from peerwatch.sources.scratch import materialize
 
+HOPS_BETWEEN_SPLITS = 12
+MAX_TASK_MEMBERSHIPS = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` of the two-column `links` with its `component`, the smallest node connected to it.
+    """Each `node` of the two-column `links` with its `component`, the least node it is joined to.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). They never add edges and halve long chains, so the number of
     iterations grows only with the logarithm of a component's diameter. Self-links are ignored.
     """
-    ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    ends = links.select(
+        F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
+    )
     edges = materialize(ends.where(F.col("high") != F.col("low")).distinct(), "edges")
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
@@ -60,16 +68,60 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     `memberships` has the columns `node` and `hub`; nodes that share a hub are one hop apart. The
     search passes through the hubs, so a hub with n members costs n rows and not n squared.
+
+    A few hops cover the dense part of a graph. What is left are mostly thin chains, which would
+    take one job per link. The unreached part is therefore split into its components from time to
+    time, and each that is small enough is finished within one task.
     """
-    start = sources.toDF("node").distinct()
-    levels = [materialize(start.withColumn("source", F.col("node")), "frontier")]
+    node = F.col(sources.columns[0])
+    start = sources.select(node, F.lit(0).cast("long"), node).toDF("node", "hops", "source")
+    levels, found = [materialize(start.distinct(), "frontier")], []
     while not levels[-1].isEmpty():
-        nearest = F.min("source").alias("source")
-        hubs = memberships.join(levels[-1], "node").groupBy("hub").agg(nearest)
-        reached = attach(memberships, hubs, ["hub"]).groupBy("node").agg(nearest)
-        # Links run both ways, so a step can lead back only into the last two levels.
-        levels.append(materialize(reached.join(union_all(levels[-2:]), "node", "left_anti"), "frontier"))
-    return union_all(
-        level.select("node", F.lit(hops).cast("long").alias("hops"), "source")
-        for hops, level in enumerate(levels)
-    )
+        if len(levels) > HOPS_BETWEEN_SPLITS:
+            passed = materialize(union_all(levels[:-1]), "passed")
+            ahead = attach(memberships, passed.select("node"), ["node"], "left_anti")
+            small, memberships = _split_by_size(ahead)
+            found += [passed, _search_within_tasks(small, levels[-1])]
+            levels = levels[-1:]
+        levels.append(materialize(_next_level(memberships, levels), "frontier"))
+    return union_all([*found, *levels])
+
+
+def _next_level(memberships: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Links run both ways, so a step can lead back only into the last two levels."""
+    nearest = [F.min(name).alias(name) for name in ("hops", "source")]
+    hubs = attach(memberships, levels[-1], ["node"]).groupBy("hub").agg(*nearest)
+    reached = attach(memberships, hubs, ["hub"]).groupBy("node").agg(*nearest)
+    new = reached.join(union_all(levels[-2:]), "node", "left_anti")
+    return new.withColumn("hops", F.col("hops") + 1)
+
+
+def _split_by_size(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The memberships of components that fit in a task, with their `component`, and the rest."""
+    stars = with_group_totals(memberships, ["hub"], first=F.min("node")).select("node", "first")
+    placed = attach(memberships, connected_components(stars), ["node"])
+    sized = materialize(with_group_totals(placed, ["component"], size=F.count("*")), "components")
+    fits = F.col("size") <= MAX_TASK_MEMBERSHIPS
+    return sized.where(fits), sized.where(~fits).select("node", "hub")
+
+
+def _search_within_tasks(small: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The nodes beyond the frontier in each small component."""
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        hubs_of, nodes_of = defaultdict(list), defaultdict(list)
+        for node, hub in zip(rows["node"], rows["hub"]):
+            hubs_of[node].append(hub)
+            nodes_of[hub].append(node)
+        # Each level stays in the order of its sources, so the smallest source arrives first.
+        starts = rows[["node", "hops", "source"]].dropna().drop_duplicates().sort_values("source")
+        queue, seen = list(starts.itertuples(index=False)), set(starts["node"])
+        for node, hops, source in queue:
+            for hub in hubs_of[node]:
+                unseen = set(nodes_of.pop(hub, ())) - seen
+                seen.update(unseen)
+                queue.extend((other, hops + 1, source) for other in unseen)
+        return pd.DataFrame(queue[len(starts) :], columns=starts.columns)
+
+    marked = small.join(frontier, "node", "left")
+    return marked.groupBy("component").applyInPandas(search, frontier.schema)

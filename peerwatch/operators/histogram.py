@@ -6,35 +6,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import as_double
-from peerwatch.operators.relational import attach
+from peerwatch.operators.relational import attach, filled
 
 
 def histogram(
-    counts: DataFrame, value: str, weight: str, bins: int, keys: Sequence[str] = ()
+    rows: DataFrame, value: str, bins: int, keys: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Bin each group's values between their least and greatest: bin, bin_lower, bin_upper and n.
 
-    `counts` holds values with the number of times, `weight`, that each occurs. A bin includes its
-    lower edge, and the last also its upper edge. Empty bins are listed. A constant group is
-    widened by 0.5 each way.
+    A bin includes its lower edge, and the last also its upper edge. Empty bins are listed. A
+    constant group is widened by 0.5 each way. `weight` names a column with the number of times
+    that each row's value occurs.
     """
-    values = counts.select(*keys, as_double(value).alias("x"), F.col(weight).alias("n")).dropna(
-        subset=["x"]
-    )
+    occurrences = F.col(weight) if weight else F.lit(1)
+    values = filled(rows, value).select(*keys, as_double(value).alias("x"), occurrences.alias("n"))
     margin = F.when(F.min("x") == F.max("x"), 0.5).otherwise(0.0)
     extent = F.struct((F.min("x") - margin).alias("low"), (F.max("x") + margin).alias("high"))
     ranges = values.groupBy(*keys).agg(extent.alias("range"))
     placed = attach(values, ranges, keys) if keys else values.withColumn("range", ranges.scalar())
 
-    filled = placed.select(*keys, "range", _bin_of(F.col("x"), bins).alias("bin"), "n")
-    empty = ranges.where(F.col("range.low").isNotNull()).select(
-        *keys, "range", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"), F.lit(0).alias("n")
+    counts = placed.groupBy(*keys, "range", _bin_of(F.col("x"), bins).alias("bin")).agg(
+        F.sum("n").alias("n")
     )
-    totals = filled.unionByName(empty).groupBy(*keys, "range", "bin").agg(F.sum("n").alias("n"))
+    # A group has at most `bins` rows by now.
+    heights = F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("heights")
+    every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1).cast("long")))
+    listed = counts.groupBy(*keys, "range").agg(heights).withColumn("bin", every_bin)
     number = F.col("bin")
     upper = F.when(number == bins - 1, F.col("range.high")).otherwise(_edge(number + 1, bins))
-    return totals.select(
-        *keys, "bin", _edge(number, bins).alias("bin_lower"), upper.alias("bin_upper"), "n"
+    return listed.select(
+        *keys,
+        "bin",
+        _edge(number, bins).alias("bin_lower"),
+        upper.alias("bin_upper"),
+        F.zeroifnull(F.try_element_at("heights", number)).alias("n"),
     )
 
 

@@ -218,7 +218,9 @@ class GroupOrder:
     def _sample_cuts(self, rows: DataFrame, row_count: int, slices: int) -> _Cuts | None:
         """Take evenly spaced points of a sorted sample; a group that gets two or more is hot."""
         stride = min(SAMPLE_ROWS_PER_SLICE, row_count // slices)
-        points = rows.sample(slices * stride / row_count, seed=0).select(self._point().alias("point"))
+        points = rows.sample(slices * stride / row_count, seed=0).select(
+            self._point().alias("point")
+        )
         spaced = F.filter(F.sort_array(F.collect_list("point")), lambda _, at: at % stride == 0)
 
         def shares_group(point: Column, at: Column) -> Column:

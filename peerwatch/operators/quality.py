@@ -26,7 +26,9 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def summarise(name: str, table: DataFrame) -> DataFrame:
         copies = F.col("_copies")
-        missing = reduce(operator.add, [is_missing(*column).cast("long") for column in table.dtypes])
+        missing = reduce(
+            operator.add, [is_missing(*column).cast("long") for column in table.dtypes]
+        )
         return copy_counts(table).agg(
             F.lit(name).alias("table"),
             total(copies).alias("rows"),

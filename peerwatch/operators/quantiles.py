@@ -5,8 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerwatch.functions.numbers import as_double
+from peerwatch.functions.numbers import as_double, clamp
 from peerwatch.operators.ordered import GroupOrder, group_sum, running_sum
+from peerwatch.operators.relational import filled
+from peerwatch.sources.scratch import materialize
+
+_SKETCH_ACCURACY = 1000
 
 Position = Callable[[Column], Column]
 """Gives a position, counted from 1, from the number of values in a group."""
@@ -63,6 +67,22 @@ def group_medians(rows: DataFrame, keys: Sequence[str], **values: Column) -> Dat
     named = rows.select(*keys, *[as_double(value).alias(name) for name, value in values.items()])
     stacked = named.unpivot(list(keys), list(values), "_measure", "_value")
     medians = exact_quantile(stacked, [*keys, "_measure"], "_value", 0.5)
-    return medians.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_measure") == name, F.col("quantile"))).alias(name) for name in values]
-    )
+    return medians.groupBy(*keys).pivot("_measure", list(values)).max("quantile")
+
+
+def column_quantile(rows: DataFrame, value: str, fraction: float) -> DataFrame:
+    """`exact_quantile` of a whole column, from two scans and without sorting it.
+
+    A sketch gives two values that are certain to enclose the quantile. Moving all other values onto
+    these two changes no position in between, and leaves only a few distinct values to count.
+    """
+    margin = 2 / _SKETCH_ACCURACY
+    around = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
+    sketched = F.percentile_approx(value, around, _SKETCH_ACCURACY)
+    size, bounds = rows.agg(F.count(value), sketched).first()
+    near = F.col(value)
+    # The margin must span the sketch's error and the step to the interpolated neighbour.
+    if size > 2 * _SKETCH_ACCURACY:
+        near = clamp(near, *bounds).cast(rows.schema[value].dataType)
+    counts = materialize(filled(rows, value).groupBy(near.alias(value)).count(), "values")
+    return exact_quantile(counts, [], value, fraction, weight="count")

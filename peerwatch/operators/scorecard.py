@@ -87,7 +87,7 @@ class Scorecard:
 
     @cached_property
     def _columns(self) -> tuple[dict[str, Column], dict[str, Column]]:
-        """Built once, since a stream scores every batch and each expression is a call to the JVM."""
+        """Built once: a stream scores every batch, and each expression is a call to the JVM."""
         return (
             {**self.flags(), "risk_score": self.score()},
             {"risk_level": self.level(F.col("risk_score")), "risk_reasons": self.reasons()},

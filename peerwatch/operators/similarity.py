@@ -109,7 +109,9 @@ def _verified(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> D
         .agg(F.count("*").alias("shared"))
     )
     shared, either = F.col("shared"), F.col("a.size") + F.col("b.size") - F.col("shared")
-    return common.where(_reaches(shared, either, threshold)).withColumn("similarity", shared / either)
+    return common.where(_reaches(shared, either, threshold)).withColumn(
+        "similarity", shared / either
+    )
 
 
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
@@ -124,6 +126,8 @@ def _tiled_pairs(rows: DataFrame, group: str, carried=("owner", "size")) -> Data
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     member = F.struct(*carried)
     left = sized.select(group, own_tile.alias("row"), every_tile.alias("column"), member.alias("a"))
-    right = sized.select(group, every_tile.alias("row"), own_tile.alias("column"), member.alias("b"))
+    right = sized.select(
+        group, every_tile.alias("row"), own_tile.alias("column"), member.alias("b")
+    )
     paired = left.join(right, [group, "row", "column"])
     return paired.where(F.col("a.owner") < F.col("b.owner")).select("a", "b")

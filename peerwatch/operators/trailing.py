@@ -48,7 +48,9 @@ def with_trailing_totals(
         return replace(running, within=within)
 
     delays = F.when(order.is_hot(), F.lit([0, *sorted(set(spans.values()))])).otherwise(F.lit([0]))
-    changes = rows.withColumn("_delay", F.explode(delays)).withColumn("_at", epoch_micros(time) + delay)
+    changes = rows.withColumn("_delay", F.explode(delays)).withColumn(
+        "_at", epoch_micros(time) + delay
+    )
     functions = {name: trailing_sum(totals[name].value, span) for name, span in spans.items()}
     return order.with_columns(changes, **functions).where(delay == 0).drop("_delay", "_at")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerwatch.functions.numbers import as_double, total
 from peerwatch.functions.payments import is_approved, tx_date
 from peerwatch.operators.histogram import histogram
-from peerwatch.operators.quantiles import exact_quantile
+from peerwatch.operators.quantiles import column_quantile
 from peerwatch.operators.relational import filled
 from peerwatch.plans.entities import MERCHANT
 from peerwatch.plans.queue import ScoreTables, head_of_queue, scored_entities
@@ -21,31 +21,19 @@ SCORE_BINS = 30
 CHARTED_MERCHANTS = 15
 
 
-class ApprovedAmounts:
-    """The distribution of approved amounts over the whole history.
+def approved_payments(transactions: DataFrame) -> DataFrame:
+    return filled(transactions.where(is_approved()), "amount")
 
-    One scan reduces the payments to a count per distinct amount, which is all that the exact
-    quantile and the histogram need.
-    """
 
-    def __init__(self, transactions: DataFrame):
-        self._payments = filled(transactions.where(is_approved()), "amount")
-        self._counts = materialize(self._payments.groupBy("amount").count(), "amounts")
+def trim_amounts(payments: DataFrame, fraction: float = TRIM_QUANTILE) -> DataFrame:
+    """Drop the payments above the exact quantile of the amounts, and add it as `upper_bound`."""
+    bound = column_quantile(payments, "amount", fraction).first()
+    kept = payments.where(F.col("amount") <= F.lit(bound.floor_value))
+    return kept.withColumn("upper_bound", as_double(F.lit(bound.quantile)))
 
-    def quantile(self, fraction: float = TRIM_QUANTILE) -> DataFrame:
-        return exact_quantile(self._counts, [], "amount", fraction, weight="count")
 
-    def trimmed_payments(self, fraction: float = TRIM_QUANTILE) -> DataFrame:
-        return self._trim(self._payments, fraction)
-
-    def histogram(self, bins: int = AMOUNT_BINS, fraction: float = TRIM_QUANTILE) -> DataFrame:
-        return histogram(self._trim(self._counts, fraction), "amount", "count", bins)
-
-    def _trim(self, rows: DataFrame, fraction: float) -> DataFrame:
-        """Drop amounts above the quantile, which is added as `upper_bound`."""
-        bound = self.quantile(fraction).first()
-        kept = rows.where(F.col("amount") <= F.lit(bound.floor_value))
-        return kept.withColumn("upper_bound", as_double(F.lit(bound.quantile)))
+def amount_distribution(transactions: DataFrame, bins: int = AMOUNT_BINS) -> DataFrame:
+    return histogram(trim_amounts(approved_payments(transactions)), "amount", bins)
 
 
 def turnover_by_date(transactions: DataFrame) -> DataFrame:
@@ -55,7 +43,7 @@ def turnover_by_date(transactions: DataFrame) -> DataFrame:
 
 def score_distribution(scores: ScoreTables, bins: int = SCORE_BINS) -> DataFrame:
     counts = scored_entities(scores).groupBy("object_type", "risk_score").count()
-    return histogram(materialize(counts, "scores"), "risk_score", "count", bins, ["object_type"])
+    return histogram(materialize(counts, "scores"), "risk_score", bins, ["object_type"], "count")
 
 
 def labelled_merchants(scores: DataFrame, length: int = CHARTED_MERCHANTS) -> DataFrame:
@@ -66,24 +54,24 @@ def labelled_merchants(scores: DataFrame, length: int = CHARTED_MERCHANTS) -> Da
 
 def daily_turnover(spark: SparkSession, input_dir: str) -> DataFrame:
     """The approved amount of every calendar date in the history, whoever paid."""
-    return turnover_by_date(read_table(spark, input_dir, "card_transactions"))
+    return turnover_by_date(_history(spark, input_dir))
 
 
 def amount_quantile(spark: SparkSession, input_dir: str) -> DataFrame:
     """The exact 99th percentile of all approved amounts."""
-    found = _amounts(spark, input_dir).quantile()
+    found = column_quantile(approved_payments(_history(spark, input_dir)), "amount", TRIM_QUANTILE)
     return found.select("n", F.col("quantile").alias("amount_p99"))
 
 
 def quantile_trim(spark: SparkSession, input_dir: str) -> DataFrame:
     """The approved payments that do not exceed the 99th percentile."""
-    payments = _amounts(spark, input_dir).trimmed_payments()
+    payments = trim_amounts(approved_payments(_history(spark, input_dir)))
     return payments.select("tx_id", "merchant_id", "amount", "upper_bound")
 
 
 def amount_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approved amounts up to their 99th percentile, in 50 bins of equal width."""
-    return _amounts(spark, input_dir).histogram()
+    return amount_distribution(_history(spark, input_dir))
 
 
 def score_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -96,5 +84,5 @@ def top_merchants_labelled(spark: SparkSession, input_dir: str) -> DataFrame:
     return labelled_merchants(Review.read(spark, input_dir).scores(MERCHANT, peer_ranks=False))
 
 
-def _amounts(spark: SparkSession, input_dir: str) -> ApprovedAmounts:
-    return ApprovedAmounts(read_table(spark, input_dir, "card_transactions"))
+def _history(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "card_transactions")

@@ -172,7 +172,10 @@ def _components(spark: SparkSession, input_dir: str, wanted: Callable[[Rule], bo
     return union_all(
         scores.unpivot(
             entity.identity(),
-            [rule.component().alias(rule.metric) for rule in filter(wanted, entity.scorecard.rules)],
+            [
+                rule.component().alias(rule.metric)
+                for rule in filter(wanted, entity.scorecard.rules)
+            ],
             "metric",
             "component",
         )

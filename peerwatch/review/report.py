@@ -12,12 +12,13 @@ from peerwatch.plans.ledger import Ledger
 from peerwatch.plans.queue import ScoreTables, head_of_queue
 from peerwatch.plans.review import Review
 from peerwatch.review.charts import (
-    ApprovedAmounts,
+    amount_distribution,
     labelled_merchants,
     score_distribution,
     turnover_by_date,
 )
 from peerwatch.session import concurrently
+from peerwatch.sources.files import write_text
 from peerwatch.sources.inputs import read_tables
 from peerwatch.sources.outputs import save_short_csv
 from peerwatch.sources.schemas import RAW_TABLES
@@ -65,7 +66,7 @@ def chart_tables(
 ) -> dict[str, Callable[[], DataFrame]]:
     """For each chart, its output name and a function that computes its data."""
     return {
-        "amount_histogram": lambda: ApprovedAmounts(transactions).histogram(),
+        "amount_histogram": lambda: amount_distribution(transactions),
         "daily_turnover": lambda: turnover_by_date(transactions),
         "score_histogram": lambda: score_distribution(scores),
         "top_merchants_labelled": lambda: labelled_merchants(scores[MERCHANT]),
@@ -73,10 +74,10 @@ def chart_tables(
 
 
 def write_report(digest: DataFrame, output_dir: str) -> None:
-    """Replace the text report. Its few lines, a fixed number per section, make one file."""
-    order = [_position_in(_SECTIONS, "section"), "position"]
-    lines = digest.repartition(1).sortWithinPartitions(*order).select("line")
-    lines.write.mode("overwrite").text(f"{output_dir}/{REPORT_NAME}")
+    """Replace the text report, which has a fixed few lines in each section."""
+    rows = sorted(digest.collect(), key=lambda row: (_SECTIONS.index(row.section), row.position))
+    text = "".join(f"{row.line}\n" for row in rows)
+    write_text(digest.sparkSession, f"{output_dir}/{REPORT_NAME}", text)
 
 
 def review_digest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,5 +15,6 @@ FROM (
            rank() OVER (in_city ORDER BY turnover DESC) AS turnover_rank_in_category_city,
            rank() OVER (in_category ORDER BY turnover DESC) AS turnover_rank_in_category
     FROM dated_merchant_profiles JOIN dated_chosen_peers USING (lag, merchant_id)
-    WINDOW in_city AS (PARTITION BY lag, category, city), in_category AS (PARTITION BY lag, category)
+    WINDOW in_city AS (PARTITION BY lag, category, city),
+           in_category AS (PARTITION BY lag, category)
 )

@@ -8,7 +8,8 @@ SELECT own.lag, own.merchant_id, peer_group_level, count(*) FILTER (is_peer) AS
 FROM dated_merchant_profiles own
 JOIN dated_merchant_profiles other
     ON own.lag = other.lag AND own.category IS NOT DISTINCT FROM other.category,
-     (VALUES ('category_city_excluding_self'), ('category_excluding_self')) levels(peer_group_level),
+     (VALUES ('category_city_excluding_self'), ('category_excluding_self'))
+         levels(peer_group_level),
      (VALUES (true), (false)) roles(is_peer)
 WHERE is_peer = (own.merchant_id <> other.merchant_id)
   AND (peer_group_level = 'category_excluding_self' OR own.city IS NOT DISTINCT FROM other.city)

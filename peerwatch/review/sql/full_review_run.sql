@@ -4,12 +4,14 @@ SELECT output_name, row_count, round(coalesce(total, 0), 2) AS control_total
 FROM (
     SELECT 'merchant_risk_metrics' AS output_name, count(*) AS row_count, fsum(turnover) AS total
     FROM merchant_risk_metrics
-    UNION ALL SELECT 'user_behavior_metrics', count(*), fsum(total_amount) FROM user_behavior_metrics
+    UNION ALL SELECT 'user_behavior_metrics', count(*), fsum(total_amount)
+              FROM user_behavior_metrics
     UNION ALL SELECT 'merchant_risk_scores', count(*), fsum(risk_score) FROM merchant_risk_scores
     UNION ALL SELECT 'user_risk_scores', count(*), fsum(risk_score) FROM user_risk_scores
     UNION ALL SELECT 'top_risky_merchants', count(*), fsum(risk_score) FROM top_risky_merchants
     UNION ALL SELECT 'top_risky_users', count(*), fsum(risk_score) FROM top_risky_users
-    UNION ALL SELECT 'top_merchants_labelled', count(*), fsum(risk_score) FROM top_merchants_labelled
+    UNION ALL SELECT 'top_merchants_labelled', count(*), fsum(risk_score)
+              FROM top_merchants_labelled
     UNION ALL SELECT 'data_quality_summary', count(*), fsum("rows") FROM data_quality_summary
     UNION ALL SELECT 'daily_turnover', count(*), fsum(amount) FROM daily_turnover
     UNION ALL SELECT 'amount_histogram', count(*), fsum(n) FROM amount_histogram

@@ -1,29 +1,49 @@
-"""Cutting a table's history into the batches in which it arrived, to fill a stored table from it."""
+"""Cutting a growing table into numbered batches, in the order in which its rows arrived."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The column that gives the order of arrival in each table that is delivered in batches.
-ARRIVAL_COLUMNS = {
-    "card_transactions": "posted_at",
-    "tx_corrections": "posted_at",
-    "user_updates": "update_id",
-    "tx_csv_lines": "line_id",
-}
-
-
-def delivery_conditions(rows: DataFrame, arrival: str, count: int) -> list[Column]:
-    """Conditions on the non-null `arrival` column that pick `count` consecutive, similar batches."""
-    fractions = [index / count for index in range(1, count)]
-    cuts = F.percentile_approx(arrival, F.lit(fractions).cast("array<double>"), 1000)
-    # As text, a cut of any type comes back unchanged, whatever the local time zone.
-    texts = rows.agg(cuts.cast("array<string>")).first()[0] or [None] * len(fractions)
-    bounds = [F.lit(text).cast(rows.schema[arrival].dataType) for text in texts]
-    afters = [F.lit(True), *[F.col(arrival) > bound for bound in bounds]]
-    untils = [*[F.col(arrival) <= bound for bound in bounds], F.lit(True)]
-    return [after & until for after, until in zip(afters, untils, strict=True)]
-
-
-def deliveries(rows: DataFrame, table: str, count: int) -> list[DataFrame]:
-    """All rows of an input table as `count` batches in their order of arrival."""
-    return [rows.where(picks) for picks in delivery_conditions(rows, ARRIVAL_COLUMNS[table], count)]
+from peerwatch.operators.relational import union_all
+from peerwatch.sources.files import Journal
+
+
+class Deliveries:
+    """The batches of one job, as ranges of a non-null column that rises as rows arrive.
+
+    The ranges are recorded before any batch is used. A batch number therefore means the same rows
+    after a restart, and a later run adds batches only for the rows that have arrived since.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, arrival: str):
+        self._journal = Journal(spark, folder)
+        self._arrival = arrival
+
+    def split_evenly(self, tables: Iterable[DataFrame], count: int) -> list[Column]:
+        """`split`, with the new rows in `count` batches of about the same size."""
+        fractions = F.lit([index / count for index in range(1, count)]).cast("array<double>")
+        return self.split(tables, F.percentile_approx(self._arrival, fractions, 1000))
+
+    def split(self, tables: Iterable[DataFrame], cuts: Column) -> list[Column]:
+        """The condition that picks each batch so far, in order.
+
+        `cuts` aggregates the new rows into a rising array of the points at which to divide them.
+        """
+        arrivals = union_all(table.select(self._arrival) for table in tables)
+
+        def up_to(end: str | None) -> Column:
+            bound = F.lit(end).cast(arrivals.schema[self._arrival].dataType)
+            return F.lit(False) if end is None else F.col(self._arrival) <= bound
+
+        ends = self._journal.latest.get("ends", [])
+        new = arrivals.where(~up_to(ends[-1] if ends else None)).agg(
+            cuts.alias("cuts"), F.min(self._arrival).alias("min"), F.max(self._arrival).alias("max")
+        )
+        inside = F.filter("cuts", lambda cut: cut >= F.col("min"))
+        # As text, a value of any type comes back unchanged, whatever the local time zone.
+        inner, newest = new.select(inside.cast("array<string>"), new["max"].cast("string")).first()
+        if newest is not None or not ends:
+            ends = [*ends, *(inner or []), newest]
+            self._journal.record({"ends": ends})
+        return [~up_to(start) & up_to(end) for start, end in zip([None, *ends], ends)]

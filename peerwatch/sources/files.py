@@ -29,19 +29,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all."""
-    file_system, target = _locate(spark, path)
-    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small UTF-8 file."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.create(located, True)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new small UTF-8 file that appears whole or not at all."""
+    file_system, target = _locate(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    write_text(spark, draft.toString(), text)
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(f"another writer has created {path}")
 
 
+def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
+    located = [_locate(spark, path) for path in (one, other)]
+    return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
     """A number that changes when a file under `paths` does. No file's content is read."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

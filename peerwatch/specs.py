@@ -23,7 +23,9 @@ def _statements() -> dict[str, str]:
 def _with_dependencies(name: str) -> list[str]:
     """The statement's name after the names of all that it needs."""
     used = [part.strip() for line in _USES.findall(_statements()[name]) for part in line.split(",")]
-    return list(dict.fromkeys([*(step for part in used for step in _with_dependencies(part)), name]))
+    return list(
+        dict.fromkeys([*(step for part in used for step in _with_dependencies(part)), name])
+    )
 
 
 def has_spec(name: str) -> bool:

@@ -50,6 +50,7 @@ class PaymentFileUpsert(StreamJob):
 
     name = "payment_file_upsert"
     source_tables = ("tx_csv_lines",)
+    arrival_column = "line_id"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerwatch.functions.times import seconds_between
-from peerwatch.sources.deliveries import ARRIVAL_COLUMNS, delivery_conditions
+from peerwatch.sources.deliveries import Deliveries
 from peerwatch.sources.files import exists
 from peerwatch.sources.inputs import read_tables
 from peerwatch.sources.schemas import TABLES, check_table, ddl
@@ -37,10 +37,10 @@ def unseen_payments(payments: DataFrame, seen: DatedTable) -> DataFrame:
     return rows.distinct().join(earlier, "tx_id", "left_anti")
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, inbox: str, table: str, **options: object) -> DataFrame:
     """The Parquet files that arrive under `<inbox>/<table>`, as a stream of the declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
-    return reader.parquet(f"{inbox}/{table}")
+    reader = spark.readStream.options(recursiveFileLookup=True, **options)
+    return reader.schema(ddl(TABLES[table])).parquet(f"{inbox}/{table}")
 
 
 class StreamJob(ABC):
@@ -55,6 +55,7 @@ class StreamJob(ABC):
 
     name: str
     source_tables: tuple[str, ...] = ("card_transactions",)
+    arrival_column = "posted_at"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
@@ -90,24 +91,34 @@ class StreamJob(ABC):
             .start()
         )
 
-    def watch(self, inbox: str | None = None, interval: str | None = None) -> StreamingQuery:
-        """`start` on the files that arrive in an inbox, by default the job's own."""
+    def watch(
+        self, inbox: str | None = None, interval: str | None = None, **options: object
+    ) -> StreamingQuery:
+        """`start` on the files that arrive in an inbox, by default the job's own.
+
+        `options` go to the file source; `maxBytesPerTrigger` divides a backlog into batches.
+        """
         folder = inbox or f"{self.folder}/inbox"
-        streams = [read_arrivals(self.spark, folder, table) for table in self.source_tables]
+        streams = [
+            read_arrivals(self.spark, folder, name, **options) for name in self.source_tables
+        ]
         return self.start(*streams, interval=interval)
 
     def replay(self, input_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
         """Deliver the tables' whole history to the job's inbox in order, and return the result.
 
-        This fills a new job before it goes live. Deliveries made by an earlier attempt are kept.
+        This fills a new job before it goes live. Rows that an earlier call delivered are skipped.
         """
         history = read_tables(self.spark, input_dir, self.source_tables)
-        leading = self.source_tables[0]
-        conditions = delivery_conditions(history[leading], ARRIVAL_COLUMNS[leading], batches)
-        for number, picks in enumerate(conditions):
-            for table, rows in history.items():
-                path = f"{self.folder}/inbox/{table}/history-{number:05d}"
-                if not exists(self.spark, f"{path}/_SUCCESS"):
-                    check_table(rows, table).where(picks).write.mode("overwrite").parquet(path)
-            self.watch().awaitTermination()
+        for table, rows in history.items():
+            check_table(rows, table)
+        deliveries = Deliveries(self.spark, f"{self.folder}/deliveries", self.arrival_column)
+        conditions = deliveries.split_evenly(history.values(), batches)
+        for number, picks in enumerate(conditions, start=1):
+            paths = {table: f"{self.folder}/inbox/{table}/history-{number}" for table in history}
+            due = [table for table in history if not exists(self.spark, f"{paths[table]}/_SUCCESS")]
+            for table in due:
+                history[table].where(picks).write.mode("overwrite").parquet(paths[table])
+            if due or number == len(conditions):
+                self.watch().awaitTermination()
         return self.read()

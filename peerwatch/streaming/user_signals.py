@@ -45,9 +45,11 @@ class BurstAlerts(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._payments.append(self._parties.enrich(rows).select(*rows.columns), batch)
+        touched = rows.select(*self._DAY).distinct()
         of_dates = self._payments.read(distinct_dates(rows, "tx_date"))
-        counts = of_dates.groupBy(*self._DAY).count()
-        bursts = attach(of_dates, counts.where(F.col("count") >= BURST_PAYMENTS), self._DAY)
+        counts = attach(of_dates, touched, self._DAY, "left_semi").groupBy(*self._DAY).count()
+        busy_days = counts.where(F.col("count") >= BURST_PAYMENTS)
+        bursts = materialize(attach(of_dates, busy_days, self._DAY, "left_semi"), "bursts")
 
         totals = bursts.groupBy(*self._DAY).agg(
             F.count("*").alias("daily_tx_count"),
@@ -157,7 +159,9 @@ class SharedDevices(StreamJob):
         if self._devices.exists:
             stored = self._devices.read(matching=uses).select("*", F.posexplode("earliest"))
             counted_once = F.when(F.col("pos") == 0, F.col("user_count")).alias("user_count")
-            sightings = uses.unionByName(stored.select("device_id", "col.*", "last_seen", counted_once))
+            sightings = uses.unionByName(
+                stored.select("device_id", "col.*", "last_seen", counted_once)
+            )
 
         users = sightings.groupBy(*self._USE).agg(F.min("since").alias("since"))
         first_two = first_rows_per_group(users, ["device_id"], ["since", "user_id"], 2, "no")

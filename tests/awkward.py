@@ -8,6 +8,7 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+from peerwatch.sources.schemas import PAYMENT_FIELDS
 from tests.builders import merchant, payment, user
 
 LAST_TIME = datetime(2026, 3, 20, 0, 5)
@@ -21,7 +22,8 @@ _AMOUNTS = ["10", "10", "10.01", "0", "-5.55", "0.03", "999999.99", None]
 _TICK = timedelta(microseconds=1)
 _LIMITS = [timedelta(seconds=seconds) for seconds in (0, 60, 1800, 3600, 86400)]
 _GAPS = [limit + slip for limit in _LIMITS for slip in (-_TICK, timedelta(), timedelta(), _TICK)]
-_USER_IDS = [f"u{number}" for number in range(36)] + ["both", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
+_USER_IDS = [f"u{number}" for number in range(36)]
+_USER_IDS += ["both", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
 _MERCHANT_IDS = [f"m{number}" for number in range(26)] + ["both", "#hash"]
 
 
@@ -99,7 +101,8 @@ def _payments(chance: random.Random) -> list[dict]:
 def _corrections(chance: random.Random, payments: list[dict]) -> list[dict]:
     week = timedelta(hours=168)
     delays = [-_TICK, timedelta(), timedelta(seconds=1.5), week, week + _TICK, 2 * week]
-    targets = chance.sample(payments, 45) + [payment("2026-03-25", tx_id=f"new{n}") for n in range(5)]
+    targets = chance.sample(payments, 45)
+    targets += [payment("2026-03-25", tx_id=f"new{n}") for n in range(5)]
     rows = []
     for number in chance.sample(range(500), 120):
         target = chance.choice(targets)
@@ -129,12 +132,13 @@ def _updates(chance: random.Random, payments: list[dict]) -> list[dict]:
 
 def _lines(chance: random.Random) -> list[dict]:
     times = ["2026-03-08 02:30:00"] * 4 + ["2026-02-30 10:00:00", "2026-03-01 24:00:00", "NA", ""]
-    times += ["2026-3-1 10:00:00", "01.03.2026 10:00", '"2026-03-01 10:00:00\n"', "2026-03-01 23:59:60"]
-    amounts = ["12.5", "-3", "7", '"1,5"', "1.234", "1e3", " 4", "9" * 16, "9" * 17, "9" * 19, "None"]
-    amounts += ["\N{ARABIC-INDIC DIGIT THREE}", ".5"]
+    times += ["2026-3-1 10:00:00", "01.03.2026 10:00", '"2026-03-01 10:00:00\n"']
+    times += ["2026-03-01 23:59:60"]
+    amounts = ["12.5", "-3", "7", '"1,5"', "1.234", "1e3", " 4", "9" * 16, "9" * 17]
+    amounts += ["9" * 19, "None", "\N{ARABIC-INDIC DIGIT THREE}", ".5"]
     texts = ["x", '"x"', '"a,b"', '"say ""hi"""', '""', '"NA"', '""""', '"two\nlines"', " x ", "\\"]
     texts = texts * 4 + ['bad"quote', '"open', '"a"b', "one,too many"]
-    header = "tx_id,user_id,merchant_id,tx_timestamp,amount,channel,status,device_id,injected_scenario"
+    header = ",".join(PAYMENT_FIELDS)
     rows = []
     for number in range(240):
         tx_id = chance.choice(["hot"] * 10 + [f"p{n}" for n in range(20)] + ["", "null", '"p1"'])
@@ -144,5 +148,7 @@ def _lines(chance: random.Random) -> list[dict]:
         start = chance.choice([""] * 8 + ["\N{BOM}", "\N{BOM}\N{BOM}"])
         line = start + text + chance.choice(["", "", "\r", "\r\r"])
         file_name = chance.choice(["big.csv"] * 20 + [f"{n}.csv" for n in range(40)])
-        rows.append({"line_id": number, "file_name": file_name, "line_no": number, "line_text": line})
+        rows.append(
+            {"line_id": number, "file_name": file_name, "line_no": number, "line_text": line}
+        )
     return rows

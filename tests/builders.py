@@ -53,8 +53,8 @@ def user(user_id="u1", **others) -> dict:
 
 def merchant(merchant_id="m1", **others) -> dict:
     usual = {"category": "food", "mcc": 1, "city": "Alton", "merchant_size": "small"}
-    since = date(2020, 1, 1)
-    return {"merchant_id": merchant_id, "registration_date": since, "base_amount": 10} | usual | others
+    usual |= {"registration_date": date(2020, 1, 1), "base_amount": 10}
+    return {"merchant_id": merchant_id, **usual, **others}
 
 
 def _arrow(columns: Mapping[str, str], rows: Iterable[dict]) -> pa.Table:

@@ -55,7 +55,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        columns = [
+            (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)
+        ]
         assert result.dtypes == columns
         assert_same_rows(result.collect(), expected.fetchall())
 

@@ -49,7 +49,9 @@ def test_the_saved_table_holds_every_original_row(spark, awkward_dir, tmp_path):
 
 
 def test_targets_rise_to_where_the_saved_table_puts_them(spark, sample_dir, tmp_path):
-    results = by(planted_case_backtest(spark, sample_dir, str(tmp_path)), "object_type", "object_id")
+    results = by(
+        planted_case_backtest(spark, sample_dir, str(tmp_path)), "object_type", "object_id"
+    )
     saved = spark.read.parquet(f"{tmp_path}/planted_transactions.parquet")
     planted = replace(Ledger.read(spark, sample_dir), transactions=saved)
     queue = by(Review.of(planted).queue(), "object_type", "object_id")

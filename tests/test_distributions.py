@@ -1,4 +1,5 @@
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerwatch.operators.histogram import histogram
 from peerwatch.operators.quality import column_summary, quality_summary
-from peerwatch.operators.quantiles import exact_quantile, group_medians
+from peerwatch.operators.quantiles import column_quantile, exact_quantile, group_medians
 from tests.builders import by, frame
 
 
@@ -20,6 +21,16 @@ def test_quantile_of_weighted_values_equals_numpy(spark, tiny_slices, fraction):
     assert found.quantile == pytest.approx(np.quantile(values, fraction))
 
 
+@pytest.mark.parametrize("size", [2, 2001, 30_000])
+@pytest.mark.parametrize("fraction", [0, 0.5, 0.99])
+def test_a_sketch_narrows_the_search_and_keeps_it_exact(spark, size, fraction):
+    chance = random.Random(size)
+    amounts = [Decimal(chance.choice([1, chance.randrange(10**9)])) / 100 for _ in range(size)]
+    found = column_quantile(frame(spark, "x decimal(18,2)", zip(amounts)), "x", fraction).first()
+    assert found.n == size
+    assert found.quantile == pytest.approx(np.quantile(np.array(amounts, float), fraction), 1e-12)
+
+
 def test_medians_average_the_middle_two(spark):
     rows = frame(spark, "key string, x int", [("a", 1), ("a", 9), ("a", 2), (None, 4), (None, 7)])
     medians = by(group_medians(rows, ["key"], middle=F.col("x"), negated=-F.col("x")), "key")
@@ -31,8 +42,7 @@ def test_medians_average_the_middle_two(spark):
     [([0.0, 5.0, 10.0], 2), ([1.0, 1.0], 4), ([tenths / 10 for tenths in range(7, 908)], 30)],
 )
 def test_histogram_equals_numpy(spark, values, bins):
-    counts = frame(spark, "x double, weight int", [(x, 1) for x in values])
-    found = sorted(histogram(counts, "x", "weight", bins).collect())
+    found = sorted(histogram(frame(spark, "x double", zip([*values, None])), "x", bins).collect())
     heights, edges = np.histogram(values, bins)
     assert [row.n for row in found] == heights.tolist()
     assert [row.bin_lower for row in found] + [found[-1].bin_upper] == edges.tolist()

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerwatch.incremental.corrections import TransactionStore
-from peerwatch.incremental.merchant_days import MerchantDays
+from peerwatch.incremental.merchant_days import MerchantDays, incremental_merchant_days
 from peerwatch.incremental.rolling_scores import RollingUserScores
 from peerwatch.incremental.score_history import CaseTable, backfill
 from peerwatch.incremental.user_history import UserHistory
 from peerwatch.sources.snapshots import DatedTable
-from tests.builders import at, by, frame, ledger, parties, payment, table, user
+from tests.builders import at, frame, ledger, parties, payment, table, user, write_inputs
 from tests.faults import Stopped, stop_after_one_commit
 
 
@@ -21,7 +21,9 @@ def test_an_older_correction_never_revives_a_deleted_payment(spark, tmp_path):
         return table(spark, "tx_corrections", [row])
 
     store = TransactionStore(spark, str(tmp_path))
-    store.start(table(spark, "card_transactions", [payment(tx_id="gone"), payment(tx_id="kept")] * 2))
+    store.start(
+        table(spark, "card_transactions", [payment(tx_id="gone"), payment(tx_id="kept")] * 2)
+    )
     store.merge(change(1, "delete", "2026-03-09"), batch=0)
     store.merge(change(2, "upsert", "2026-03-05"), batch=1)
     store.merge(change(3, "delete", "2026-03-09", tx_id="kept"), batch=1)
@@ -30,7 +32,9 @@ def test_an_older_correction_never_revives_a_deleted_payment(spark, tmp_path):
 
 def test_a_backdated_update_brings_back_one_that_changed_nothing(spark, tmp_path):
     def move(number, time, city):
-        return table(spark, "user_updates", [user(update_id=number, effective_at=at(time), city=city)])
+        return table(
+            spark, "user_updates", [user(update_id=number, effective_at=at(time), city=city)]
+        )
 
     def cities():
         return [row.city for row in history.read().orderBy("version_no").collect()]
@@ -61,6 +65,15 @@ def test_late_rows_correct_a_day_once_despite_a_stop(spark, tmp_path):
     assert days.select("tx_count", "turnover", "unique_users").collect() == [(4, 40, 2), (1, 10, 1)]
 
 
+def test_a_later_run_adds_only_the_new_postings(spark, tmp_path):
+    payments = []
+    for arrived in ([], ["2026-03-01", "2026-03-02"], [], ["2026-03-03"]):
+        payments += [payment("2026-03-01", posted_at=time) for time in arrived]
+        inputs = write_inputs(tmp_path / "in", card_transactions=payments)
+        days = incremental_merchant_days(spark, inputs, str(tmp_path), batches=2)
+        assert sum(row.tx_count for row in days.collect()) == len(payments)
+
+
 def test_a_refresh_expires_old_dates_and_remembers_the_last_score(spark, tmp_path):
     known = parties(spark, [user("leaves"), user("stays"), user("joins")])
     loads = [

@@ -12,10 +12,12 @@ from peerwatch.ingest.validation import transaction_validation
 from peerwatch.sources.csv_files import read_csv, write_csv
 from peerwatch.sources.outputs import save_csv
 from peerwatch.sources.schemas import PAYMENT_FIELDS, RAW_TABLES, SchemaError
-from tests.builders import by, frame, merchant, payment, table, user, write_inputs
+from tests.builders import by, frame, payment, table, write_inputs
 from tests.compare import assert_same_rows, csv_records
 
-HOSTILE_TEXTS = [" padded ", "a,b", 'say "hi"', '"', "back\\", 'a\\"b', "a\nb", "a\r\nb", "\r", "#x"]
+HOSTILE_TEXTS = [
+    " padded ", "a,b", 'say "hi"', '"', "back\\", 'a\\"b', "a\nb", "a\r\nb", "\r", "#x"
+]
 
 
 def test_saved_csv_reads_back_exactly(spark, tmp_path):
@@ -44,7 +46,9 @@ def test_loading_keeps_every_value_but_the_missing_tokens(spark, tmp_path):
         rows = kept + blanked if name == "card_transactions" else []
         write_csv(table(spark, name, rows), f"{tmp_path}/{name}.csv")
     for _ in range(2):
-        report = by(load_csv_tables(spark, str(tmp_path), f"{tmp_path}/db"), "table_name", "column_name")
+        report = by(
+            load_csv_tables(spark, str(tmp_path), f"{tmp_path}/db"), "table_name", "column_name"
+        )
     assert tuple(report["card_transactions", "device_id"])[2:] == (24, 4, 10)
     expected = kept + [{**row, "device_id": None} for row in blanked]
     stored = spark.sql("SELECT * FROM card_transactions")
@@ -64,7 +68,9 @@ def test_types_are_inferred_past_missing_tokens(spark, tmp_path):
     file = tmp_path / "t.csv"
     file.write_text("n,x,at,name,none\n1,2,2026-03-08 02:30:00,a,\nNA,2.5,null,3,\n")
     rows = read_csv(spark, str(file))
-    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "timestamp_ntz", "string", "string"]
+    assert [kind for _, kind in rows.dtypes] == [
+        "bigint", "double", "timestamp_ntz", "string", "string"
+    ]
     assert rows.agg(F.sum("n"), F.sum("x"), F.count("at")).first() == (1, 4.5, 1)
 
 
@@ -78,6 +84,11 @@ def test_a_loaded_folder_is_read_by_partition(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(tx_date" in window._jdf.queryExecution().toString()
 
 
+def test_loading_never_replaces_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="replace the inputs"):
+        table_load(spark, write_inputs(tmp_path), f"{tmp_path}/.")
+
+
 def test_malformed_lines_are_quarantined_as_received(spark, tmp_path):
     texts = ["t1,u,m,2026-02-30 10:00:00,1.5,,approved,d,", '\N{BOM}t2,u,m,,1,"c"x,,,\r', ""]
     lines = [

@@ -100,7 +100,9 @@ def test_clusters_are_compact_and_their_model_is_saved(spark, sample_dir, tmp_pa
     metrics = Review.read(spark, sample_dir).metrics(MERCHANT)
     clusters = cluster_merchants(metrics, f"{tmp_path}/model").toPandas()
     rows = clusters.merge(metrics.toPandas(), on="merchant_id", suffixes=("", "_declared"))
-    points = np.column_stack([np.log(rows[["tx_count", "avg_ticket"]]), rows.filter(regex="_share$")])
+    points = np.column_stack(
+        [np.log(rows[["tx_count", "avg_ticket"]]), rows.filter(regex="_share$")]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[rows.cluster_id == number].mean(axis=0) for number in range(8)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)

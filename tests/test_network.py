@@ -10,11 +10,13 @@ import pytest
 from peerwatch import Ledger
 from peerwatch.network.communities import CommunitySearch, rank_tight_communities
 from peerwatch.network.trade import approx_similar_users, propagate_scores, scored_links
-from peerwatch.operators import similarity
+from peerwatch.operators import graph, similarity
 from peerwatch.operators.graph import connected_components, nearest_sources
 from tests.builders import by, frame
 
-LINKS = "user_id string, merchant_id string, payments bigint, merchant_score double, user_score double"
+LINKS = (
+    "user_id string, merchant_id string, payments bigint, merchant_score double, user_score double"
+)
 
 
 def similar_pairs(holdings):
@@ -30,7 +32,7 @@ def similar_pairs(holdings):
 
 
 def assert_finds_similar_pairs(result, holdings):
-    found, expected = set(map(tuple, by(result, *result.columns[:2]).values())), similar_pairs(holdings)
+    found, expected = set(by(result, *result.columns[:2]).values()), similar_pairs(holdings)
     assert expected and found <= expected
     assert len(found) >= 0.95 * len(expected)
     assert all(pair in found for pair in expected if pair[3] == 1)
@@ -58,6 +60,20 @@ def test_nearest_source_breaks_ties_by_id(spark):
     }
 
 
+def test_long_chains_are_finished_whole_once_they_fit_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HOPS_BETWEEN_SPLITS", 2)
+    monkeypatch.setattr(graph, "MAX_TASK_MEMBERSHIPS", 990)
+    chain = [(f"n{end:03d}", f"h{link}") for link in range(500) for end in (link, link + 1)]
+    spur = [(f"s{end}", f"g{link}") for link in range(8) for end in (link, link + 1)]
+    found = nearest_sources(
+        frame(spark, "node string, hub string", [*chain, *spur, ("x", "apart"), ("y", "apart")]),
+        frame(spark, "node string", zip(["n500", "n000", "s0"])),
+    )
+    expected = {f"n{at:03d}": min((at, "n000"), (500 - at, "n500")) for at in range(501)}
+    expected |= {f"s{at}": (at, "s0") for at in range(9)}
+    assert {node: (row.hops, row.source) for node, row in by(found, "node").items()} == expected
+
+
 def test_propagation_solves_its_linear_system(spark, awkward_dir):
     links = scored_links(Ledger.read(spark, awkward_dir))
     found = by(propagate_scores(links), "object_type", "object_id")
@@ -83,7 +99,9 @@ def test_closed_circles_are_found_despite_a_merchant_that_everyone_pays(spark):
     members = rank_tight_communities(CommunitySearch(frame(spark, LINKS, links)).members())
     rows = [row for row in members.collect() if row.object_id != "giant"]
     assert len(rows) == 45
-    circles = {(row.object_id.split("-")[0], row.community_rank, row.community_users) for row in rows}
+    circles = {
+        (row.object_id.split("-")[0], row.community_rank, row.community_users) for row in rows
+    }
     assert circles == {("risky", 1, 10), ("usual", 2, 10), ("calm", 3, 10)}
     assert min(row.internal_share for row in rows) > 0.9
 
@@ -95,7 +113,9 @@ def test_similar_sets_in_crowded_buckets_and_tiles(spark, tiny_slices, monkeypat
     sets += [list(range(6))] * 15 + [list(range(100, 700)), list(range(150, 750))]
     holdings = [(f"o{number}", str(item)) for number, items in enumerate(sets) for item in items]
     table = frame(spark, "owner string, item string", holdings + holdings[:20])
-    assert_finds_similar_pairs(similarity.similar_sets(table, 5, Fraction(3, 5), crowded=3), holdings)
+    assert_finds_similar_pairs(
+        similarity.similar_sets(table, 5, Fraction(3, 5), crowded=3), holdings
+    )
 
 
 def test_similar_users_of_the_sample(spark, sample_dir):

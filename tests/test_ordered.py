@@ -93,16 +93,12 @@ def test_trailing_totals_equal_a_brute_force_count(spark):
         for number in range(400)
     ]
     spans = {"short": timedelta(minutes=10), "long": timedelta(hours=3)}
-    expected = [
-        (
-            *event,
-            *[
-                sum(n for n, key, time in events if key == event[1] and -span < time - event[2] <= span * 0)
-                for span in spans.values()
-            ],
-        )
-        for event in events
-    ]
+
+    def brute_force(key, end):
+        own = [(number, time) for number, other, time in events if other == key]
+        return [sum(n for n, time in own if end - span < time <= end) for span in spans.values()]
+
+    expected = [(number, key, time, *brute_force(key, time)) for number, key, time in events]
     totals = {name: Trailing(F.col("id"), span) for name, span in spans.items()}
     table = frame(spark, "id bigint, key string, time timestamp_ntz", events)
     assert_same_rows(with_trailing_totals(table, "key", "time", totals).collect(), expected)
@@ -111,7 +107,9 @@ def test_trailing_totals_equal_a_brute_force_count(spark):
 def test_as_of_join_takes_the_version_in_force(spark):
     events = frame(spark, "key string, at int", [("a", 1), ("a", 5), ("a", 9), ("b", 1), ("b", 2)])
     versions = frame(
-        spark, "key string, since int, name string", [("a", None, "old"), ("a", 5, None), ("b", 2, "x")]
+        spark,
+        "key string, since int, name string",
+        [("a", None, "old"), ("a", 5, None), ("b", 2, "x")],
     )
     assert_same_rows(
         join_as_of(events, versions, "key", "at", "since").collect(),

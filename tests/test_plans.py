@@ -36,7 +36,9 @@ def test_parties_are_never_broadcast_by_force(spark, awkward_dir, plan_of):
 
 
 def test_evidence_is_limited_before_the_shuffle(spark, awkward_dir, plan_of):
-    assert re.search(r"row_number\(\), 5, Partial", plan_of(JOBS["case_evidence"](spark, awkward_dir)))
+    assert re.search(
+        r"row_number\(\), 5, Partial", plan_of(JOBS["case_evidence"](spark, awkward_dir))
+    )
 
 
 @pytest.mark.parametrize(

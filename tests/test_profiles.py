@@ -71,5 +71,7 @@ def test_overlapping_windows_equal_separate_reviews(spark, awkward_dir):
 def test_missing_and_mistyped_columns_are_named(spark):
     transactions = table(spark, "card_transactions", [payment()])
     broken = transactions.drop("status").withColumn("amount", transactions.amount.cast("double"))
-    with pytest.raises(SchemaError, match=r"amount is double, not decimal\(18,2\); status is missing"):
+    with pytest.raises(
+        SchemaError, match=r"amount is double, not decimal\(18,2\); status is missing"
+    ):
         Ledger(broken, parties(spark))

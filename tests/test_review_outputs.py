@@ -37,7 +37,9 @@ def test_each_step_can_start_from_the_files_of_the_one_before(spark, awkward_dir
 
 def test_the_sql_editions_give_the_same_metrics(spark, awkward_dir, tmp_path):
     files = {file.stem: file for file in BUNDLED_SQL.glob("*.sql")}
-    outputs = run_sql_files(spark, read_tables(spark, awkward_dir, RAW_TABLES), files, str(tmp_path))
+    outputs = run_sql_files(
+        spark, read_tables(spark, awkward_dir, RAW_TABLES), files, str(tmp_path)
+    )
     assert len(outputs) == 2
     for name, saved in outputs.items():
         assert_matches_sql(saved, spec_sql(name), awkward_dir)
@@ -62,7 +64,7 @@ def test_a_stopped_run_resumes_and_equals_a_clean_one(spark, awkward_dir, tmp_pa
     for name in CONTROL_COLUMNS:
         assert_matches_sql(run.tables[name], spec_sql(name), awkward_dir)
 
-    (report,) = (tmp_path / "summary_report.md").glob("part-*")
+    report = tmp_path / "summary_report.md"
     lines = {(row.section, row.position): row.line for row in run.tables["review_digest"].collect()}
     sections = ["quality", "merchants", "users"]
     in_order = sorted(lines, key=lambda key: (sections.index(key[0]), key[1]))
@@ -74,8 +76,9 @@ def test_csv_inputs_are_loaded_and_a_change_starts_the_run_afresh(spark, tmp_pat
         short_name = name.removeprefix("card_")
         write_csv(table(spark, name, rows).drop("posted_at"), f"{tmp_path}/in/{short_name}.csv")
 
-    for name, rows in {"card_users": [user()], "merchants": [merchant()], "injected_cases": []}.items():
-        deliver(name, rows)
+    deliver("card_users", [user()])
+    deliver("merchants", [merchant()])
+    deliver("injected_cases", [])
     for amount in ("10", "25"):
         deliver("card_transactions", [payment(amount=amount)])
         run = ReviewRun(spark, f"{tmp_path}/in", f"{tmp_path}/out", "csv")

@@ -23,8 +23,12 @@ NARROW, BROAD = (level.name for level in MERCHANT.peers.levels)
 
 
 def compared(spark, profiles, scheme=MERCHANT.peers):
-    rows = frame(spark, "id string, category string, city string, sales double, ticket double", profiles)
-    comparisons = [Comparison(name, f"{name}_mean", f"{name}_ratio") for name in ("sales", "ticket")]
+    rows = frame(
+        spark, "id string, category string, city string, sales double, ticket double", profiles
+    )
+    comparisons = [
+        Comparison(name, f"{name}_mean", f"{name}_ratio") for name in ("sales", "ticket")
+    ]
     result = compare_with_peers(rows, scheme, comparisons, ranks={"place": ["category"]})
     return {key: tuple(row)[5:] for key, row in by(result, "id").items()}
 
@@ -41,7 +45,9 @@ def merchant_scores(spark, rows):
 
 
 def labels(spark, *names):
-    return table(spark, "injected_cases", [{"object_type": "merchant", "object_id": n} for n in names])
+    return table(
+        spark, "injected_cases", [{"object_type": "merchant", "object_id": n} for n in names]
+    )
 
 
 def test_merchants_are_left_out_of_their_own_benchmark(spark):
@@ -95,7 +101,9 @@ def test_missing_metrics_score_nothing(spark, missing):
 
 
 def test_each_cutoff_belongs_to_the_higher_level(spark):
-    scores = frame(spark, "score double", [(x,) for x in (39.9, 40.0, 64.9, 65.0, 69.9, 70.0, None)])
+    scores = frame(
+        spark, "score double", [(x,) for x in (39.9, 40.0, 64.9, 65.0, 69.9, 70.0, None)]
+    )
     levels = scores.select(*[kind.scorecard.level(F.col("score")) for kind in ENTITY_TYPES])
     of_merchants, of_users = zip(*levels.collect())
     assert of_merchants == ("low", "medium", "medium", "high", "high", "high", None)
@@ -103,7 +111,9 @@ def test_each_cutoff_belongs_to_the_higher_level(spark):
 
 
 def test_queue_ties_go_by_ratio_and_then_id(spark):
-    scores = merchant_scores(spark, [("c", 9.0, 1.0), ("b", 9.0, 1.0), ("d", 9.0, 2.0), ("a", 5.0, 7.0)])
+    scores = merchant_scores(
+        spark, [("c", 9.0, 1.0), ("b", 9.0, 1.0), ("d", 9.0, 2.0), ("a", 5.0, 7.0)]
+    )
     expected = {"d": 1, "b": 2, "c": 3, "a": 4}
     assert dict(whole_queue(scores).select("object_id", "rank").collect()) == expected
     head = head_of_queue(scores[MERCHANT], MERCHANT, 2)

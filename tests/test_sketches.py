@@ -22,7 +22,9 @@ from tests.builders import by, ledger, payment
 
 def test_quantiles_are_amounts_near_their_position(spark, sample_dir):
     books = Ledger.read(spark, sample_dir)
-    approved = books.transactions.where("status = 'approved'").join(books.parties.merchants, "merchant_id")
+    approved = books.transactions.where("status = 'approved'").join(
+        books.parties.merchants, "merchant_id"
+    )
     amounts = dict(
         approved.groupBy("category").agg(F.collect_list(F.col("amount").cast("double"))).collect()
     )
@@ -30,7 +32,8 @@ def test_quantiles_are_amounts_near_their_position(spark, sample_dir):
     assert len(estimates) == 4 * len(amounts)
     for (category, percent), row in estimates.items():
         ordered = sorted(amounts[category])
-        first, last = bisect.bisect_left(ordered, row.amount) + 1, bisect.bisect(ordered, row.amount)
+        first = bisect.bisect_left(ordered, row.amount) + 1
+        last = bisect.bisect(ordered, row.amount)
         slack = 0.001 * row.n + 1
         assert row.n == len(ordered) and first <= last
         assert first - slack <= row.n * percent / 100 <= last + slack
@@ -42,7 +45,9 @@ def test_heavy_keys_equal_an_exact_count(spark, sample_dir):
     for column in HEAVY_KEY_COLUMNS:
         counts = Counter(row[column] for row in rows if row[column] is not None)
         cells = counts.total()
-        expected |= {(column, key, n, cells) for key, n in counts.items() if n >= HEAVY_SHARE * cells}
+        expected |= {
+            (column, key, n, cells) for key, n in counts.items() if n >= HEAVY_SHARE * cells
+        }
     assert set(approx_heavy_keys(spark, sample_dir).collect()) == expected
 
 

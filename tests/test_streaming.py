@@ -66,7 +66,9 @@ def test_a_late_payment_joins_two_sessions_across_midnight(spark, tmp_path):
     deliver(job, tmp_path / "inbox", 0, card_transactions=apart)
     assert job.read().count() == 2
     deliver(job, tmp_path / "inbox", 1, card_transactions=[payment("2026-03-02 00:10"), apart[0]])
-    assert job.read().collect() == [("u1", at("2026-03-01 23:40"), at("2026-03-02 00:40"), 3, 0, 30)]
+    assert job.read().collect() == [
+        ("u1", at("2026-03-01 23:40"), at("2026-03-02 00:40"), 3, 0, 30)
+    ]
 
 
 def test_replaying_again_changes_nothing(spark, awkward_dir, tmp_path):
