@@ -59,7 +59,7 @@ def measure_agreement(scored: DataFrame, anomalies: DataFrame) -> DataFrame:
     ranked = paired
     for name, score in {"rule_rank": "risk_score", "anomaly_rank": "anomaly_score"}.items():
         order = GroupOrder.fit(paired, ["object_type"], [score])
-        ranked = order.with_columns(ranked, first=rank(), last=running_sum(F.lit(1)))
+        ranked = order.with_columns(ranked, paired, first=rank(), last=running_sum(F.lit(1)))
         ranked = ranked.withColumn(name, (F.col("first") + F.col("last")) / 2).drop("first", "last")
     spread = F.stddev_pop("rule_rank") * F.stddev_pop("anomaly_rank")
     by_rules, by_anomaly = needs_review(), F.col("anomaly_score") >= ANOMALY_ALERT_FROM

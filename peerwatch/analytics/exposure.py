@@ -8,8 +8,6 @@ from peerwatch.operators.relational import attach, filled, first_rows_per_group
 from peerwatch.operators.scorecard import HIGH, needs_review
 from peerwatch.plans.entities import ENTITY_KEY, MERCHANT, USER
 from peerwatch.plans.ledger import Ledger
-from peerwatch.plans.profiles import activity_of, roll_up
-from peerwatch.plans.queue import ScoreTables
 from peerwatch.plans.review import Review
 from peerwatch.sources.scratch import materialize
 
@@ -43,9 +41,9 @@ def largest_payments(
     )
 
 
-def user_exposure(ledger: Ledger, scores: ScoreTables) -> DataFrame:
+def user_exposure(review: Review) -> DataFrame:
     """How much of each user's activity in the window goes to high risk merchants."""
-    pairs = roll_up(activity_of(ledger.window()), ["user_id", "merchant_id"])
+    scores, pairs = review.score_tables(), review.activity.pairs()
     merchants = scores[MERCHANT].select("merchant_id", "risk_score", "risk_level")
     users = scores[USER].select("user_id", F.col("risk_score").alias("user_score"))
 
@@ -74,5 +72,4 @@ def case_evidence(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def risky_merchant_exposure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's payments to high risk merchants, beside the user's own score."""
-    ledger = Ledger.read(spark, input_dir)
-    return user_exposure(ledger, Review.of(ledger).score_tables())
+    return user_exposure(Review.read(spark, input_dir))

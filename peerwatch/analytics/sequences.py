@@ -41,7 +41,7 @@ def recent_activity(transactions: DataFrame) -> DataFrame:
     order = GroupOrder.fit(payments, ["user_id"], TIME_ORDER)
     rows = order.with_columns(payments, before=previous("tx_timestamp"))
     for key, of_key in totals.items():
-        rows = with_trailing_totals(rows, key, "tx_timestamp", of_key, like=payments)
+        rows = with_trailing_totals(rows, key, "tx_timestamp", of_key, source=payments)
     pause = F.floor(seconds_between("before", "tx_timestamp")).cast("long")
     return rows.select(
         "tx_id",

@@ -1,5 +1,8 @@
 """Portfolio trends by month, by merchant cohort and by dashboard dimension."""
 
+import itertools
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from peerwatch.functions.numbers import as_double, ratio, total
 from peerwatch.operators.relational import filled
 from peerwatch.plans.entities import MERCHANT
 from peerwatch.plans.ledger import Ledger
-from peerwatch.plans.profiles import activity_of, roll_up
+from peerwatch.plans.profiles import MEASURES, activity_of, roll_up
 from peerwatch.plans.review import Review
 from peerwatch.sources.inputs import read_tables
 from peerwatch.sources.scratch import materialize
@@ -64,7 +67,8 @@ def cohort_months(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
 def dashboard_cube(ledger: Ledger, merchant_scores: DataFrame) -> DataFrame:
     """The window's totals for every subset of the dashboard's dimensions.
 
-    Rows are reduced to one per user and finest cell before the cube multiplies them by sixteen.
+    Rows are reduced to one per user and finest cell, and each user's cells are brought together.
+    Their sixteenfold repeats are then reduced in place, where `cube` would shuffle them all.
     """
     levels = merchant_scores.select(
         "merchant_id", "category", F.col("city").alias("merchant_city"), "risk_level"
@@ -75,16 +79,31 @@ def dashboard_cube(ledger: Ledger, merchant_scores: DataFrame) -> DataFrame:
         .join(materialize(levels, "levels"), "merchant_id")
     )
     cells = roll_up(payments, [*DASHBOARD_DIMENSIONS, "user_id"])
-    grouped = [F.when(F.grouping(name) == 0, name) for name in DASHBOARD_DIMENSIONS]
-    totals = cells.cube(*DASHBOARD_DIMENSIONS).agg(
-        F.concat_ws(",", *grouped).alias("names"),
-        F.sum("tx_count").alias("tx_count"),
-        _turnover(),
-        F.count_distinct("user_id").alias("unique_users"),
-        _share("declined_count").alias("declined_share"),
+    coarser = F.inline(F.array(*_cube_cells(DASHBOARD_DIMENSIONS)))
+    repeated = cells.repartition("user_id").select("user_id", *MEASURES, coarser)
+    cell = ["grouped_by", *DASHBOARD_DIMENSIONS]
+    return (
+        roll_up(repeated, [*cell, "user_id"])
+        .groupBy(*cell)
+        .agg(
+            F.sum("tx_count").alias("tx_count"),
+            _turnover(),
+            F.count("*").alias("unique_users"),
+            _share("declined_count").alias("declined_share"),
+        )
     )
-    grouped_by = F.when(F.col("names") == "", "all").otherwise(F.col("names"))
-    return totals.select(grouped_by.alias("grouped_by"), "*").drop("names")
+
+
+def _cube_cells(dimensions: Sequence[str]) -> list[Column]:
+    """For each subset of the dimensions, its name and a row's values with the others blanked."""
+    return [
+        F.struct(
+            F.lit(",".join(subset) or "all").alias("grouped_by"),
+            *[(F.col(name) if name in subset else F.lit(None)).alias(name) for name in dimensions],
+        )
+        for size in range(len(dimensions) + 1)
+        for subset in itertools.combinations(dimensions, size)
+    ]
 
 
 def monthly_trends(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -26,14 +26,17 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def without_line_marks(line: Column) -> Column:
     """The line less one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")
+    is_marked = line.startswith("\N{BOM}") | line.endswith("\r")
+    return F.when(is_marked, F.regexp_replace(line, r"\A\x{FEFF}|\r\z", "")).otherwise(line)
 
 
 def split_record(record: Column, width: int) -> Column:
     """The record's `width` fields, still quoted; null if it is malformed."""
     well_formed = matches_whole(record, rf"{_FIELD}(?:,{_FIELD}){{{width - 1}}}")
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(well_formed, fields)
+    plain_fields = F.split(record, ",")
+    without_quotes = F.when(F.size(plain_fields) == width, plain_fields)
+    return F.when(~record.contains('"'), without_quotes).when(well_formed, fields)
 
 
 def unquoted(field: Column) -> Column:
@@ -64,7 +67,9 @@ def fitting_types(text: Column) -> Column:
         matches_whole(text, r"-?[0-9]+(\.[0-9]+)?"),
         read_timestamp(text).isNotNull(),
     ]
-    return sum(fit.cast("int") * 2**bit for bit, fit in enumerate(fits))
+    bits = sum(fit.cast("int") * 2**bit for bit, fit in enumerate(fits))
+    # Text that sorts after the digits, as all words do, is spared the patterns.
+    return F.when(text > ":", 0).otherwise(bits)
 
 
 def narrowest_type(fitting: Column) -> Column:

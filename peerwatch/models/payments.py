@@ -67,7 +67,7 @@ def payment_features(ledger: Ledger) -> tuple[DataFrame, list[str]]:
     }
     rows = payments
     for key, of_key in totals.items():
-        rows = with_trailing_totals(rows, key, "tx_timestamp", of_key, like=payments)
+        rows = with_trailing_totals(rows, key, "tx_timestamp", of_key, source=payments)
     features = {
         **{name: F.col(name) for name in ("amount_factor", "night", "declined")},
         "user_recent": F.col("user_recent"),

@@ -25,8 +25,11 @@ SIMILAR_FROM = Fraction(3, 5)
 
 def scored_links(ledger: Ledger) -> DataFrame:
     """One row per user and merchant who traded: `payments`, `user_score` and `merchant_score`."""
-    links = ledger.window().groupBy("user_id", "merchant_id").agg(F.count("*").alias("payments"))
-    for entity, scores in Review.of(ledger).score_tables().items():
+    review = Review.of(ledger)
+    tables = review.score_tables()
+    pairs = review.activity.pairs()
+    links = pairs.select("user_id", "merchant_id", F.col("tx_count").alias("payments"))
+    for entity, scores in tables.items():
         own = scores.select(entity.id_column, F.col("risk_score").alias(f"{entity.name}_score"))
         links = links.join(own, entity.id_column)
     return materialize(links, "links")

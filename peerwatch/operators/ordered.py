@@ -168,8 +168,14 @@ class GroupOrder:
             return uncut
         return replace(uncut, cuts=uncut._sample_cuts(rows, row_count, slices))
 
-    def with_columns(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
-        """Add one column for each named window function."""
+    def with_columns(
+        self, rows: DataFrame, source: DataFrame | None = None, /, **functions: WindowFunction
+    ) -> DataFrame:
+        """Add one column for each named window function.
+
+        Hot groups are read a second time for their summaries. If `rows` only add columns to a
+        cheaper `source`, that is read instead.
+        """
         if self.cuts is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: f.within(window) for name, f in functions.items()})
@@ -182,7 +188,8 @@ class GroupOrder:
         windowed = salted.repartition(*pieces).withColumns(
             {f"_within_{name}": f.within(window) for name, f in functions.items()}
         )
-        carries = F.broadcast(self._carries(sliced, functions))
+        summarised = sliced if source is None else self._with_slices(source)
+        carries = F.broadcast(self._carries(summarised, functions))
         results = {
             name: f.combine(F.col(f"_within_{name}"), F.col(f"_carry_{name}"))
             for name, f in functions.items()

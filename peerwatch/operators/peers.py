@@ -59,7 +59,7 @@ def compare_with_peers(
     compared, candidates = entities, []
     for name, keys in (ranks or {}).items():
         order = GroupOrder.fit(entities, [*scope, *keys], [-F.col(measures[0])])
-        compared = order.with_columns(compared, **{name: rank()})
+        compared = order.with_columns(compared, entities, **{name: rank()})
     for index, level in enumerate(scheme.levels):
         keys, name = [*scope, *level.keys], f"_level{index}"
         totals = entities.groupBy(*keys).agg(_group_totals(level, measures).alias(name))

@@ -5,6 +5,7 @@ each candidate is verified exactly by a join. A set is never gathered into one r
 huge set nor an item that everyone holds needs to be left out.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,9 @@ def similar_sets(
     `holdings` has the columns `owner` and `item`. Only sets of `min_size` items and pairs from
     `threshold` up are returned; pairs with equal sets always are.
     """
-    items = materialize(holdings.distinct(), "items")
+    # Signatures are wide, so an owner's items are kept together; a huge set is still split.
+    together = holdings.distinct().hint("rebalance", "owner").sortWithinPartitions("owner")
+    items = materialize(together, "items")
     described = items.withColumn("hash", F.xxhash64("item")).groupBy("owner").agg(*_description())
     owners = materialize(described.where(F.col("size") >= min_size), "signatures")
     sets = materialize(
@@ -118,7 +121,9 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _tiled_pairs(rows: DataFrame, group: str, carried=("owner", "size")) -> DataFrame:
+def _tiled_pairs(
+    rows: DataFrame, group: str, carried: Sequence[str] = ("owner", "size")
+) -> DataFrame:
     """The pairs `a` < `b` within each group, with a large group's pairs spread over many tasks."""
     sized = with_group_totals(rows, [group], members=F.count("*")).where(F.col("members") > 1)
     tiles = F.ceil(F.col("members") / TILE_SIZE)

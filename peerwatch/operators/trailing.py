@@ -24,18 +24,18 @@ def with_trailing_totals(
     key: str,
     time: str,
     totals: Mapping[str, Trailing],
-    like: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add totals over the rows of the same key whose time lies in (time - span, time].
 
     A sliding frame would add up the whole span again for every row, which is quadratic for a busy
     key. A total is instead the running sum now less the running sum one span ago. That earlier sum
     may lie in another slice of a hot key, so there each row also sends a copy one span ahead that
-    takes its value back. `like` is a cheaper table in which to look for hot keys.
+    takes its value back. `source` is a cheaper table to which `rows` only add columns.
     """
     spans = {name: total.span // timedelta(microseconds=1) for name, total in totals.items()}
-    sampled = rows if like is None else like
-    order = GroupOrder.fit(sampled.withColumn("_at", epoch_micros(time)), [key], ["_at"])
+    source = rows if source is None else source
+    order = GroupOrder.fit(source.withColumn("_at", epoch_micros(time)), [key], ["_at"])
     delay = F.col("_delay")
 
     def trailing_sum(value: Column, span: int) -> WindowFunction:
@@ -47,12 +47,14 @@ def with_trailing_totals(
 
         return replace(running, within=within)
 
-    delays = F.when(order.is_hot(), F.lit([0, *sorted(set(spans.values()))])).otherwise(F.lit([0]))
-    changes = rows.withColumn("_delay", F.explode(delays)).withColumn(
-        "_at", epoch_micros(time) + delay
-    )
+    def changes(table: DataFrame) -> DataFrame:
+        with_copies = F.lit([0, *sorted(set(spans.values()))])
+        delays = F.explode(F.when(order.is_hot(), with_copies).otherwise(F.lit([0])))
+        return table.withColumn("_delay", delays).withColumn("_at", epoch_micros(time) + delay)
+
     functions = {name: trailing_sum(totals[name].value, span) for name, span in spans.items()}
-    return order.with_columns(changes, **functions).where(delay == 0).drop("_delay", "_at")
+    summed = order.with_columns(changes(rows), changes(source), **functions)
+    return summed.where(delay == 0).drop("_delay", "_at")
 
 
 def join_as_of(

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from peerwatch.operators.peers import Comparison, PeerLevel, PeerScheme
 from peerwatch.operators.scorecard import Scorecard
-from peerwatch.plans.ledger import Parties
-from peerwatch.plans.profiles import merchant_profiles, user_profiles
+from peerwatch.plans.profiles import WindowActivity, merchant_profiles, user_profiles
 from peerwatch.plans.rules import MERCHANT_SCORECARD, USER_SCORECARD
-from peerwatch.plans.windows import Windows
 from peerwatch.sources.schemas import Columns
 
 
@@ -25,7 +23,7 @@ class EntityType:
 
     name: str
     id_column: str
-    profiles: Callable[[DataFrame, Parties, Windows | None], DataFrame]
+    profiles: Callable[[WindowActivity], DataFrame]
     peers: PeerScheme
     comparisons: tuple[Comparison, ...]
     peer_ranks: Mapping[str, tuple[str, ...]]

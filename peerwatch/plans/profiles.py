@@ -21,11 +21,14 @@ from peerwatch.functions.payments import (
     is_out_of_home_city,
     tx_date,
 )
+from peerwatch.operators.relational import look_up
 from peerwatch.plans.ledger import Parties
-from peerwatch.plans.windows import Windows, scope_of
+from peerwatch.plans.windows import AS_OF_DATE, Windows
+from peerwatch.sources.scratch import materialize
 
 MEASURES = ("tx_count", "night_count", "declined_count", "approved_count", "approved_amount")
 _SUMS = (*MEASURES, "away_count")
+_PAIR = ("merchant_id", "user_id")
 
 
 def activity_of(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -50,13 +53,64 @@ def roll_up(
     return activity.groupBy(*keys).agg(*[total(name).alias(name) for name in measures])
 
 
-def merchant_profiles(
-    activity: DataFrame, parties: Parties, windows: Windows | None = None
-) -> DataFrame:
-    """One unrounded row per merchant with activity by known users, in each of any `windows`."""
-    totals = _totals(activity, parties, "merchant_id", windows)
-    return totals.join(parties.merchants, "merchant_id").select(
-        *scope_of(windows),
+class WindowActivity:
+    """The activity of one window, or of several `windows`, with the parties to it.
+
+    Everything but the daily peaks comes from `pairs`: one row for each known merchant and known
+    user who met. Rolling up to pairs first spreads a hot entity over all tasks, shrinks the joins
+    and turns distinct counts into plain ones. With several windows, a pair only notes those in
+    which it met, and the measures are summed per set of windows.
+    """
+
+    def __init__(self, rows: DataFrame, parties: Parties, windows: Windows | None = None):
+        self.parties = parties
+        self.scope = [] if windows is None else [AS_OF_DATE]
+        self._rows = rows
+        self._windows = windows
+        self._stored_pairs: DataFrame | None = None
+
+    def pairs(self) -> DataFrame:
+        if self._stored_pairs is not None:
+            return self._stored_pairs
+        if self._windows is None:
+            known = self.parties.enrich(roll_up(self._rows, _PAIR))
+            return _with_away_count(known).select(*_PAIR, *_SUMS)
+        met = self._rows.groupBy(*_PAIR).agg(F.bit_or(self._windows.of_date()).alias("windows"))
+        return self.parties.enrich(met).select(*met.columns)
+
+    def store_pairs(self) -> None:
+        """Compute the pairs once for all their readers."""
+        if self._stored_pairs is None:
+            self._stored_pairs = materialize(self.pairs(), "pairs")
+
+    def totals(self, entity: str) -> DataFrame:
+        """The summed measures and distinct `counterparties` of each value of an id column."""
+        parts = self.pairs().withColumn("counterparties", F.lit(1))
+        if self._windows is not None:
+            reach = roll_up(parts, [entity, "windows"], ["counterparties"])
+            known = _with_away_count(self.parties.enrich(self._rows))
+            sums = roll_up(known, [entity, self._windows.of_date()], _SUMS)
+            parts = self._windows.spread(sums.unionByName(reach, allowMissingColumns=True), entity)
+        return roll_up(parts, [*self.scope, entity], [*_SUMS, "counterparties"])
+
+    def daily_peaks(self) -> DataFrame:
+        """Each user's active days and busiest day at known merchants."""
+        rows = look_up(self._rows, self.parties.merchants, "merchant_id", "left_semi")
+        days = roll_up(rows, ["user_id", "tx_date"], ["tx_count", "approved_amount"])
+        if self._windows is not None:
+            days = self._windows.spread(days.select("*", self._windows.of_date()), "user_id")
+        return days.groupBy(*self.scope, "user_id").agg(
+            F.count("*").alias("active_days"),
+            F.max("tx_count").alias("max_daily_tx_count"),
+            F.max("approved_amount").alias("max_daily_amount"),
+        )
+
+
+def merchant_profiles(activity: WindowActivity) -> DataFrame:
+    """One unrounded row per window and merchant with activity by known users."""
+    described = activity.totals("merchant_id").join(activity.parties.merchants, "merchant_id")
+    return described.select(
+        *activity.scope,
         "merchant_id",
         "category",
         "city",
@@ -68,15 +122,11 @@ def merchant_profiles(
     )
 
 
-def user_profiles(
-    activity: DataFrame, parties: Parties, windows: Windows | None = None
-) -> DataFrame:
-    """One unrounded row per user with activity at known merchants, in each of any `windows`."""
-    user = [*scope_of(windows), "user_id"]
-    totals = _totals(activity, parties, "user_id", windows)
-    peaks = _daily_peaks(activity.join(parties.merchants, "merchant_id", "left_semi"), windows)
-    described = totals.join(peaks, user).join(parties.users, "user_id")
-    return described.select(
+def user_profiles(activity: WindowActivity) -> DataFrame:
+    """One unrounded row per window and user with activity at known merchants."""
+    user = [*activity.scope, "user_id"]
+    totals = activity.totals("user_id").join(activity.daily_peaks(), user)
+    return totals.join(activity.parties.users, "user_id").select(
         *user,
         "segment",
         "city",
@@ -92,38 +142,6 @@ def user_profiles(
     )
 
 
-def _totals(
-    activity: DataFrame, parties: Parties, entity: str, windows: Windows | None
-) -> DataFrame:
-    """Each entity's summed measures and its number of distinct `counterparties`.
-
-    Rolling up to merchant and user first spreads a hot entity over all tasks, shrinks the joins
-    and turns the distinct count into a plain one. With several windows, a pair only notes those in
-    which it met, and the measures are summed per set of windows.
-    """
-    pair, known = ["merchant_id", "user_id"], parties.enrich
-    if windows is None:
-        pairs = _with_away_count(known(roll_up(activity, pair)))
-        parts = pairs.withColumn("counterparties", F.lit(1))
-    else:
-        meetings = activity.groupBy(*pair).agg(F.bit_or(windows.of_date()).alias("windows"))
-        reach = known(meetings).groupBy(entity, "windows").agg(F.count("*").alias("counterparties"))
-        sums = roll_up(_with_away_count(known(activity)), [entity, windows.of_date()], _SUMS)
-        parts = windows.spread(sums.unionByName(reach, allowMissingColumns=True), entity)
-    return roll_up(parts, [*scope_of(windows), entity], [*_SUMS, "counterparties"])
-
-
-def _daily_peaks(activity: DataFrame, windows: Windows | None) -> DataFrame:
-    days = roll_up(activity, ["user_id", "tx_date"], ["tx_count", "approved_amount"])
-    if windows is not None:
-        days = windows.spread(days.select("*", windows.of_date()), "user_id")
-    return days.groupBy(*scope_of(windows), "user_id").agg(
-        F.count("*").alias("active_days"),
-        F.max("tx_count").alias("max_daily_tx_count"),
-        F.max("approved_amount").alias("max_daily_amount"),
-    )
-
-
 def _with_away_count(enriched: DataFrame) -> DataFrame:
     away = F.when(is_out_of_home_city(), F.col("tx_count")).otherwise(0)
     return enriched.withColumn("away_count", away)

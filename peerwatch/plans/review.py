@@ -11,9 +11,9 @@ from peerwatch.functions.numbers import round_half_away
 from peerwatch.operators.peers import compare_with_peers
 from peerwatch.plans.entities import ENTITY_TYPES, EntityType
 from peerwatch.plans.ledger import WINDOW_DATES, Ledger, Parties, in_window
-from peerwatch.plans.profiles import activity_of
+from peerwatch.plans.profiles import WindowActivity, activity_of
 from peerwatch.plans.queue import ScoreTables, scored_entities, whole_queue
-from peerwatch.plans.windows import Windows, scope_of
+from peerwatch.plans.windows import Windows
 from peerwatch.session import concurrently
 from peerwatch.sources.scratch import materialize
 
@@ -27,10 +27,9 @@ class Review:
     """
 
     def __init__(self, activity: DataFrame, parties: Parties, windows: Windows | None = None):
-        self._activity = activity
-        self._parties = parties
-        self._windows = windows
-        self._scope = scope_of(windows)
+        self.activity = WindowActivity(activity, parties, windows)
+        self._spark = activity.sparkSession
+        self._scope = self.activity.scope
         self._profiles: dict[str, DataFrame] = {}
 
     @classmethod
@@ -53,7 +52,7 @@ class Review:
     def profiles(self, entity: EntityType) -> DataFrame:
         """One unrounded row per active entity."""
         if entity.name not in self._profiles:
-            profiles = entity.profiles(self._activity, self._parties, self._windows)
+            profiles = entity.profiles(self.activity)
             self._profiles[entity.name] = materialize(profiles, f"{entity.name}-profiles")
         return self._profiles[entity.name]
 
@@ -81,8 +80,8 @@ class Review:
         self, entities: Sequence[EntityType] = ENTITY_TYPES, peer_ranks: bool = False
     ) -> ScoreTables:
         """The scores of several kinds of entity, profiled side by side."""
-        spark = self._activity.sparkSession
-        tables = concurrently(spark, lambda entity: self.scores(entity, peer_ranks), entities)
+        self.activity.store_pairs()
+        tables = concurrently(self._spark, lambda entity: self.scores(entity, peer_ranks), entities)
         return dict(zip(entities, tables, strict=True))
 
     def scored(self) -> DataFrame:

@@ -47,8 +47,3 @@ class Windows:
         each_end = F.posexplode(F.lit(list(self.ends)).cast("array<date>")).alias("bit", AS_OF_DATE)
         repeated = summaries.repartition(entity).select("*", each_end)
         return repeated.where(F.bit_get("windows", "bit") == 1)
-
-
-def scope_of(windows: Windows | None) -> list[str]:
-    """The columns that tell the results of one window from those of another."""
-    return [] if windows is None else [AS_OF_DATE]

@@ -27,6 +27,8 @@ profiles AS (
     JOIN merchants m USING (merchant_id)
     JOIN card_users u USING (user_id)
     GROUP BY ALL
+    -- Always true. With every measure in use, the three readers below share this one aggregation.
+    HAVING tx_count >= greatest(unique_users, sum(at_night), away, sum(declines), sum(tickets))
 ),
 -- Each merchant joins two groups. A band spans about 1% of turnover and keeps its order.
 members AS (

@@ -52,6 +52,11 @@ members AS (
            CAST(signum(paid) * floor(100 * log1p(abs(paid))) AS BIGINT) AS band
     FROM profiles
     JOIN card_users USING (user_id)
+    -- Always true. With every measure in use, the three readers below share one aggregation.
+    WHERE tx_count >= greatest(
+        distinct_merchants, active_days, at_night, away, declines, busiest_day,
+        signum(ticket), signum(costliest_day)
+    )
 ),
 ties AS (
     SELECT peer_group, band, paid,

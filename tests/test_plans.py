@@ -4,9 +4,8 @@ import re
 
 import pytest
 
-from peerwatch import MERCHANT, USER, Ledger
+from peerwatch import MERCHANT, USER, Ledger, Review
 from peerwatch.catalog import JOBS
-from peerwatch.plans.profiles import activity_of
 
 
 @pytest.fixture
@@ -20,8 +19,7 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("entity", [MERCHANT, USER], ids=lambda entity: entity.name)
 def test_profiles_read_only_their_window_and_columns(spark, awkward_dir, plan_of, entity):
-    books = Ledger.read(spark, awkward_dir)
-    plan = plan_of(entity.profiles(activity_of(books.window()), books.parties))
+    plan = plan_of(entity.profiles(Review.read(spark, awkward_dir).activity))
     assert "GreaterThanOrEqual(tx_timestamp,2025-12-20T00:00)" in plan
     read = " ".join(re.findall(r"ReadSchema: .*", plan))
     assert not re.search("tx_id|device_id|injected_scenario|channel|posted_at|signup_date", read)
