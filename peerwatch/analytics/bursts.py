@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import as_double, ratio, total
 from peerwatch.functions.payments import tx_date
-from peerwatch.operators.relational import with_group_totals
-from peerwatch.plans.ledger import WINDOW_DATES, Ledger
+from peerwatch.operators.relational import filled, with_group_totals
+from peerwatch.plans.ledger import WINDOW_DATES, Ledger, Parties
 from peerwatch.plans.profiles import activity_of, roll_up
 from peerwatch.sources.scratch import materialize
 
@@ -53,12 +53,18 @@ def recent_against_earlier(ledger: Ledger, recent_dates: int = RECENT_DATES) ->
     )
 
 
-def busiest_stretches(enriched_activity: DataFrame, dates: int = BURST_DATES) -> DataFrame:
+def busiest_stretches(
+    transactions: DataFrame, parties: Parties, dates: int = BURST_DATES
+) -> DataFrame:
     """Each user's stretch of consecutive dates with the most payments, the earliest on ties."""
+    dated = activity_of(filled(transactions, "tx_timestamp"))
+    daily = roll_up(dated, ["user_id", "merchant_id", "tx_date"])
+    activity = materialize(parties.enrich(daily).select(*daily.columns, "category"), "activity")
+
     day_number = F.unix_date("tx_date")
     stretch = Window.partitionBy("user_id").orderBy(day_number).rangeBetween(0, dates - 1)
     busiest = (
-        roll_up(enriched_activity, ["user_id", "tx_date"], ["tx_count"])
+        roll_up(activity, ["user_id", "tx_date"], ["tx_count"])
         .withColumn("stretch_count", F.sum("tx_count").over(stretch))
         .groupBy("user_id")
         .agg(
@@ -69,7 +75,7 @@ def busiest_stretches(enriched_activity: DataFrame, dates: int = BURST_DATES) ->
 
     its_dates = F.explode(F.sequence("burst_start", F.date_add("burst_start", dates - 1)))
     burst_days = busiest.withColumn("tx_date", its_dates)
-    inside = enriched_activity.join(burst_days, ["user_id", "tx_date"])
+    inside = activity.join(burst_days, ["user_id", "tx_date"])
     burst = ["user_id", "burst_start", "all_count"]
     per_merchant = roll_up(inside, [*burst, "merchant_id", "category"])
     described = per_merchant.groupBy(*burst).agg(
@@ -122,7 +128,7 @@ def merchant_spike_vs_history(spark: SparkSession, input_dir: str) -> DataFrame:
 def user_burst_windows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each user's busiest four days, which catch bursts that no single day reveals."""
     ledger = Ledger.read(spark, input_dir)
-    bursts = busiest_stretches(ledger.parties.enrich(activity_of(ledger.window())))
+    bursts = busiest_stretches(ledger.window(), ledger.parties)
     return bursts.drop("burst_night_share", "burst_declined_share")
 
 

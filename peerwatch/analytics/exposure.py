@@ -28,9 +28,10 @@ def largest_payments(
         for own, other in [(MERCHANT, USER), (USER, MERCHANT)]
     ]
     details = ["tx_id", "tx_timestamp", "amount", "status"]
-    payments = filled(ledger.enriched(), "amount").select(*details, F.inline(F.array(*sides)))
+    priced = filled(ledger.distinct_payments(*details), "amount")
+    payments = priced.select(*details, F.inline(F.array(*sides)))
     cases = entities.where(needs_review()).select(*ENTITY_KEY)
-    of_cases = attach(payments, cases, ENTITY_KEY, "left_semi").distinct()
+    of_cases = attach(payments, cases, ENTITY_KEY, "left_semi")
     order = [F.desc("amount"), F.desc("tx_timestamp"), "tx_id"]
     evidence = first_rows_per_group(of_cases, ENTITY_KEY, order, count, "evidence_no")
 

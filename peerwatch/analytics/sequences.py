@@ -111,7 +111,7 @@ def find_city_changes(
     in_person = timed.where(F.col("channel") == "card_present")
     rows = in_person.select("user_id", "merchant_id", *TIME_ORDER)
     cities = filled(merchants, "city").select("merchant_id", "city")
-    located = rows.join(cities, "merchant_id").drop("merchant_id").distinct()
+    located = rows.distinct().join(cities, "merchant_id")
     lagged = GroupOrder.fit(rows, ["user_id"], TIME_ORDER).with_columns(
         located, before=previous(F.struct(*TIME_ORDER, "city"))
     )

@@ -18,7 +18,7 @@ from peerwatch.plans.entities import ENTITY_KEY
 from peerwatch.plans.ledger import Ledger, Parties
 from peerwatch.plans.queue import whole_queue
 from peerwatch.plans.review import Review
-from peerwatch.review.cases import RECALL_DEPTHS, RECALL_ORDER, case_recall
+from peerwatch.review.cases import RECALL_DEPTHS, case_recall
 from peerwatch.session import concurrently
 from peerwatch.sources.inputs import read_table
 from peerwatch.sources.outputs import save_parquet, save_short_csv
@@ -78,7 +78,8 @@ def planted_case_backtest(
         table = planter.planted_table(*map(planter.payments, SCENARIOS))
         planted = replace(ledger, transactions=save_parquet(table, folder, PLANTED_TRANSACTIONS))
         scores = Review.of(planted).score_tables()
-        save_short_csv(case_recall(scores, labels), folder, PLANTED_RECALL, RECALL_ORDER)
+        recall = case_recall(scores, labels)
+        save_short_csv(recall, folder, PLANTED_RECALL, ["object_type", "top_n"])
         return whole_queue(scores)
 
     queues = {"before": Review.of(ledger).queue, "after": after_planting}

@@ -36,7 +36,8 @@ HASH_SLOTS = 1024
 def payment_features(ledger: Ledger) -> tuple[DataFrame, list[str]]:
     """One row per payment of the window, with features that use nothing after its own time."""
     amount_factor = ratio("amount", "base_amount")
-    history = ledger.parties.enrich(ledger.window(WINDOW_DATES + BASELINE_DAYS)).select(
+    used = ["tx_id", "tx_timestamp", "amount", "status", "injected_scenario"]
+    history = ledger.distinct_payments(*used, dates=WINDOW_DATES + BASELINE_DAYS).select(
         "tx_id",
         "user_id",
         "merchant_id",
@@ -47,7 +48,7 @@ def payment_features(ledger: Ledger) -> tuple[DataFrame, list[str]]:
         indicator(is_declined()).alias("declined"),
         indicator(amount_factor >= LARGE_MULTIPLE).alias("large"),
     )
-    payments = materialize(history.distinct(), "payments")
+    payments = materialize(history, "payments")
 
     one, usual = F.lit(1), timedelta(days=BASELINE_DAYS)
     burst, week = timedelta(days=3), timedelta(days=7)
@@ -109,7 +110,8 @@ def expected_amounts(ledger: Ledger, output_dir: str) -> DataFrame:
         "has_usual_amount": F.col("base_amount") > 0,
         "at_night": is_night(),
     }
-    paid = ledger.enriched().where(is_approved() & (F.col("amount") > 0))
+    known = ledger.distinct_payments("tx_id", "tx_timestamp", "amount", "status", "channel")
+    paid = known.where(is_approved() & (F.col("amount") > 0))
     described = paid.select(
         "tx_id",
         "amount",
@@ -120,7 +122,7 @@ def expected_amounts(ledger: Ledger, output_dir: str) -> DataFrame:
             for name, value in context.items()
         ],
     )
-    payments = materialize(described.distinct(), "payments")
+    payments = materialize(described, "payments")
     training = payments.where(~F.col("is_holdout")).withColumn("label", F.log("amount"))
     if training.isEmpty():
         predicted = payments.withColumn("prediction", F.col("usual_amount"))

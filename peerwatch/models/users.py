@@ -13,7 +13,6 @@ from peerwatch.models.training import report_quality, roc_auc, with_features, wi
 from peerwatch.operators.relational import attach
 from peerwatch.plans.entities import USER
 from peerwatch.plans.ledger import Ledger
-from peerwatch.plans.profiles import activity_of
 from peerwatch.plans.review import Review
 from peerwatch.review.cases import with_case_marks
 from peerwatch.sources.inputs import read_table
@@ -31,8 +30,7 @@ def case_probabilities(ledger: Ledger, cases: DataFrame, output_dir: str) -> Dat
     the whole history as well as the window's metrics.
     """
     scores = Review.of(ledger).scores(USER, peer_ranks=False)
-    history = ledger.parties.enrich(activity_of(ledger.transactions))
-    bursts = busiest_stretches(history.where(F.col("tx_date").isNotNull()))
+    bursts = busiest_stretches(ledger.transactions, ledger.parties)
     users = with_case_marks(scores.select("*", *USER.identity()), cases).join(bursts, "user_id")
     features = {
         "burst_size": F.log1p("burst_tx_count"),

@@ -83,6 +83,6 @@ def risk_propagation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_similar_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pairs of users who pay nearly the same merchants, a sign of coordinated accounts."""
-    holdings = Ledger.read(spark, input_dir).enriched().select("user_id", "merchant_id")
+    holdings = Ledger.read(spark, input_dir).distinct_payments().select("user_id", "merchant_id")
     pairs = similar_sets(holdings.toDF("owner", "item"), SIMILAR_MIN_MERCHANTS, SIMILAR_FROM)
     return pairs.toDF("user_a", "user_b", "shared_merchants", "similarity")

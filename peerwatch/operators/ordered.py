@@ -128,13 +128,17 @@ def last_known(value: Column | str) -> WindowFunction:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """The sorted points at which hot groups are cut, and the hashes of those groups' keys."""
+    """The sorted points at which hot groups are cut, as JSON, and those groups' key hashes."""
 
-    points: Column
+    points: Sequence[str]
     point_type: str
-    count: int
     groups: Sequence[int]
 
+    def constant(self, start: int = 0, step: int = 1) -> Column:
+        """Every `step`-th point, as an array that Spark evaluates once."""
+        text = f"[{','.join(self.points[start::step])}]"
+        return F.from_json(F.lit(text), f"array<{self.point_type}>", _JSON_OPTIONS)
+
 
 @dataclass(frozen=True)
 class GroupOrder:
@@ -225,33 +229,31 @@ class GroupOrder:
     def _sample_cuts(self, rows: DataFrame, row_count: int, slices: int) -> _Cuts | None:
         """Take evenly spaced points of a sorted sample; a group that gets two or more is hot."""
         stride = min(SAMPLE_ROWS_PER_SLICE, row_count // slices)
-        points = rows.sample(slices * stride / row_count, seed=0).select(
-            self._point().alias("point")
-        )
+        sample = rows.sample(slices * stride / row_count, seed=0)
+        points = sample.select(self._point().alias("point"))
         spaced = F.filter(F.sort_array(F.collect_list("point")), lambda _, at: at % stride == 0)
 
         def shares_group(point: Column, at: Column) -> Column:
             return point.group.isin(F.get("spaced", at - 1).group, F.get("spaced", at + 1).group)
 
         hot = F.filter("spaced", shares_group)
-        sampled = points.agg(spaced.alias("spaced"))
-        text, groups = sampled.select(F.to_json(hot, _JSON_OPTIONS), hot.group).first()
-        if not groups:
-            return None
+        texts = F.transform(hot, lambda point: F.to_json(point, _JSON_OPTIONS))
+        cuts, groups = points.agg(spaced.alias("spaced")).select(texts, hot.group).first()
         point_type = points.schema["point"].dataType.simpleString()
-        cuts = F.from_json(F.lit(text), f"array<{point_type}>", _JSON_OPTIONS)
-        return _Cuts(cuts, point_type, len(groups), sorted(set(groups)))
+        return _Cuts(cuts, point_type, sorted(set(groups))) if cuts else None
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         """Number a hot row's slice: twice the cuts below the row, plus 1 if it equals a cut.
 
-        The binary search takes one projection per step, which keeps it in generated code.
+        A binary search finds the number of cuts below, one bit at a time. Each bit has a projection
+        of its own, which keeps the search in generated code.
         """
-        cuts, point, below = self.cuts.points, F.col("_point"), F.col("_below")
+        point, below = F.col("_point"), F.col("_below")
         own_point = F.when(self.is_hot(), self._point().cast(self.cuts.point_type))
         searched = rows.withColumns({"_point": own_point, "_below": F.lit(0)})
-        for step in reversed([1 << bit for bit in range(self.cuts.count.bit_length())]):
-            is_beyond = point > F.get(cuts, below + (step - 1))
-            searched = searched.withColumn("_below", below + F.when(is_beyond, step).otherwise(0))
-        number = 2 * below + point.eqNullSafe(F.get(cuts, below)).cast("int")
+        for bit in reversed(range(len(self.cuts.points).bit_length())):
+            middles = self.cuts.constant(start=2**bit - 1, step=2 ** (bit + 1))
+            next_bit = F.when(point > F.get(middles, below), 1).otherwise(0)
+            searched = searched.withColumn("_below", 2 * below + next_bit)
+        number = 2 * below + point.eqNullSafe(F.get(self.cuts.constant(), below)).cast("int")
         return searched.select(*rows.columns, F.when(point.isNotNull(), number).alias(_SLICE))

@@ -35,25 +35,27 @@ def with_trailing_totals(
     """
     spans = {name: total.span // timedelta(microseconds=1) for name, total in totals.items()}
     source = rows if source is None else source
-    order = GroupOrder.fit(source.withColumn("_at", epoch_micros(time)), [key], ["_at"])
     delay = F.col("_delay")
 
+    def changes(table: DataFrame, sends_copies: Column) -> DataFrame:
+        with_copies = F.lit([0, *sorted(set(spans.values()))])
+        delays = F.explode(F.when(sends_copies, with_copies).otherwise(F.lit([0])))
+        return table.withColumn("_delay", delays).withColumn("_at", epoch_micros(time) + delay)
+
+    order = GroupOrder.fit(changes(source, F.lit(True)), [key], ["_at"])
+    is_hot = order.is_hot()
+
     def trailing_sum(value: Column, span: int) -> WindowFunction:
         running = running_sum(F.when(delay == 0, value).when(delay == span, -value))
 
         def within(window: WindowSpec) -> Column:
             expired = F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, -span))
-            return running.within(window) - F.coalesce(F.when(~order.is_hot(), expired), F.lit(0))
+            return running.within(window) - F.coalesce(F.when(~is_hot, expired), F.lit(0))
 
         return replace(running, within=within)
 
-    def changes(table: DataFrame) -> DataFrame:
-        with_copies = F.lit([0, *sorted(set(spans.values()))])
-        delays = F.explode(F.when(order.is_hot(), with_copies).otherwise(F.lit([0])))
-        return table.withColumn("_delay", delays).withColumn("_at", epoch_micros(time) + delay)
-
     functions = {name: trailing_sum(totals[name].value, span) for name, span in spans.items()}
-    summed = order.with_columns(changes(rows), changes(source), **functions)
+    summed = order.with_columns(changes(rows, is_hot), changes(source, is_hot), **functions)
     return summed.where(delay == 0).drop("_delay", "_at")
 
 

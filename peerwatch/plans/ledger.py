@@ -99,6 +99,11 @@ class Ledger:
         """The window's transactions between known parties, with the attributes of both."""
         return self.parties.enrich(self.window())
 
+    def distinct_payments(self, *columns: str, dates: int = WINDOW_DATES) -> DataFrame:
+        """`enriched`, with these columns of a payment only and repeats removed before the joins."""
+        narrow = self.window(dates).select("user_id", "merchant_id", *columns)
+        return self.parties.enrich(narrow.distinct())
+
     def is_recent(self, day: Column, dates: int) -> Column:
         """Whether a date of the window is among its last `dates`."""
         return day > days_before(self.latest_date, dates)

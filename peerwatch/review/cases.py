@@ -10,13 +10,12 @@ from peerwatch.operators.relational import union_all
 from peerwatch.plans.entities import ENTITY_KEY, EntityType
 from peerwatch.plans.queue import QUEUE_LENGTH, ScoreTables, head_of_queue, whole_queue
 from peerwatch.plans.review import Review
+from peerwatch.review.outputs import save_output
 from peerwatch.review.scoring import read_saved_scores
 from peerwatch.sources.inputs import read_table
-from peerwatch.sources.outputs import save_csv, save_short_csv
 from peerwatch.sources.schemas import check_table
 
 RECALL_DEPTHS = (5, 10, 20)
-RECALL_ORDER = ("object_type", "top_n")
 
 
 def distinct_labels(cases: DataFrame) -> DataFrame:
@@ -76,7 +75,7 @@ def injected_case_ranks(
     `scores_dir` names a folder of saved scores to use instead of computing them.
     """
     ranks = case_ranks(*_scores_and_cases(spark, input_dir, scores_dir))
-    return save_csv(ranks, output_dir, "injected_case_ranks", ["object_type", "rank"])
+    return save_output(ranks, output_dir, "injected_case_ranks")
 
 
 def injected_case_recall(
@@ -90,7 +89,7 @@ def injected_case_recall(
     `scores_dir` names a folder of saved scores to use instead of computing them.
     """
     recall = case_recall(*_scores_and_cases(spark, input_dir, scores_dir))
-    return save_short_csv(recall, output_dir, "injected_case_recall", RECALL_ORDER)
+    return save_output(recall, output_dir, "injected_case_recall")
 
 
 def top_case_ranks(spark: SparkSession, input_dir: str, length: int = QUEUE_LENGTH) -> DataFrame:

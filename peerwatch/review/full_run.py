@@ -15,11 +15,12 @@ from peerwatch.plans.ledger import Ledger
 from peerwatch.plans.queue import ScoreTables, head_of_queue
 from peerwatch.plans.review import Review
 from peerwatch.review.cases import case_ranks, case_recall
+from peerwatch.review.outputs import OUTPUTS, save_output
 from peerwatch.review.report import chart_tables, digest_lines, write_report
 from peerwatch.session import concurrently
 from peerwatch.sources.files import Journal, exists, fingerprint
 from peerwatch.sources.inputs import read_tables, table_path
-from peerwatch.sources.outputs import SAVERS, read_saved
+from peerwatch.sources.outputs import read_saved
 from peerwatch.sources.schemas import RAW_TABLES, Columns, check_table
 from peerwatch.sources.scratch import output_folder
 
@@ -28,24 +29,6 @@ logger = logging.getLogger(__name__)
 Outputs = Mapping[str, Callable[[], DataFrame]]
 """A stage's outputs by name. They are independent, and are computed and saved side by side."""
 
-# The column whose sum shows at a glance whether two runs saved the same output.
-CONTROL_COLUMNS = {
-    "merchant_risk_metrics": "turnover",
-    "user_behavior_metrics": "total_amount",
-    "merchant_risk_scores": "risk_score",
-    "user_risk_scores": "risk_score",
-    "top_risky_merchants": "risk_score",
-    "top_risky_users": "risk_score",
-    "top_merchants_labelled": "risk_score",
-    "data_quality_summary": "rows",
-    "daily_turnover": "amount",
-    "amount_histogram": "n",
-    "score_histogram": "n",
-    "review_digest": "position",
-    "injected_case_ranks": "rank",
-    "injected_case_recall": "injected_cases_found",
-}
-
 
 class ReviewRun:
     """Runs the stages in order. Each reads only the inputs and what earlier stages saved.
@@ -97,9 +80,9 @@ class ReviewRun:
             self.tables[name].agg(
                 F.lit(name).alias("output_name"),
                 F.count("*").alias("row_count"),
-                exact_total(column).alias("control_total"),
+                exact_total(output.control_column).alias("control_total"),
             )
-            for name, column in CONTROL_COLUMNS.items()
+            for name, output in OUTPUTS.items()
         )
 
     def _load(self) -> Outputs:
@@ -149,7 +132,7 @@ class ReviewRun:
         """Save a stage's outputs and return their columns for the journal."""
 
         def save(name: str) -> DataFrame:
-            return SAVERS[self._format_of(name)](outputs[name](), self._output_dir, name)
+            return save_output(outputs[name](), self._output_dir, name, self._format_of(name))
 
         saved = dict(zip(outputs, concurrently(self._spark, save, outputs), strict=True))
         if "review_digest" in saved:

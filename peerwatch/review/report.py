@@ -1,6 +1,6 @@
 """The analysts' report: data quality, the head of each queue, and the chart data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ from peerwatch.review.charts import (
     score_distribution,
     turnover_by_date,
 )
+from peerwatch.review.outputs import save_output
 from peerwatch.session import concurrently
 from peerwatch.sources.files import write_text
 from peerwatch.sources.inputs import read_tables
-from peerwatch.sources.outputs import save_short_csv
 from peerwatch.sources.schemas import RAW_TABLES
 from peerwatch.sources.scratch import output_folder
 
@@ -33,21 +33,13 @@ ENTITY_LINE = "- `%s` | score=%.1f | %s | reasons: %s."
 MISSING_TEXT = "nan"
 
 _SECTIONS = ("quality", *(f"{entity.name}s" for entity in ENTITY_TYPES))
-# The columns by which each saved table of the report is sorted.
-_ORDERS = {
-    "review_digest": ["section", "position"],
-    "amount_histogram": ["bin"],
-    "daily_turnover": ["tx_date"],
-    "score_histogram": ["object_type", "bin"],
-    "top_merchants_labelled": ["rank"],
-}
 
 
 def digest_lines(quality: DataFrame, scores: ScoreTables, length: int = DIGEST_LENGTH) -> DataFrame:
     """The report as rows of section, position and line."""
     quality_lines = quality.select(
         F.lit("quality").alias("section"),
-        _position_in(RAW_TABLES, "table").alias("position"),
+        F.array_position(F.lit(list(RAW_TABLES)), F.col("table")).alias("position"),
         F.format_string(QUALITY_LINE, *quality.columns).alias("line"),
     )
     entity_lines = [
@@ -90,7 +82,7 @@ def review_digest(spark: SparkSession, input_dir: str, output_dir: str | None =
         **chart_tables(tables["card_transactions"], scores),
     }
     digest, *_ = concurrently(
-        spark, lambda name: save_short_csv(outputs[name](), folder, name, _ORDERS[name]), outputs
+        spark, lambda name: save_output(outputs[name](), folder, name), outputs
     )
     write_report(digest, folder)
     return digest
@@ -101,8 +93,7 @@ def data_quality_summary(
 ) -> DataFrame:
     """Save the rows, columns, repeated rows and missing cells of each raw input."""
     summary = quality_summary(read_tables(spark, input_dir, RAW_TABLES))
-    order = [_position_in(RAW_TABLES, "table")]
-    return save_short_csv(summary, output_dir, "data_quality_summary", order)
+    return save_output(summary, output_dir, "data_quality_summary")
 
 
 def score_table_quality(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -135,10 +126,6 @@ def missing_values(spark: SparkSession, input_dir: str) -> DataFrame:
     return column_summary(read_tables(spark, input_dir, RAW_TABLES), count_distinct=False)
 
 
-def _position_in(names: Sequence[str], column: str) -> Column:
-    return F.array_position(F.lit(list(names)), F.col(column))
-
-
 def _entity_line(entity: EntityType) -> Column:
     attributes = [
         F.concat(F.lit(f"{key}="), F.coalesce(key, F.lit(MISSING_TEXT))) for key in entity.peer_keys

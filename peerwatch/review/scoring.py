@@ -1,13 +1,12 @@
 """Metrics, scores and queues, saved as the CSV files that analysts work from."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerwatch.plans.entities import ENTITY_KEY, ENTITY_TYPES, MERCHANT, USER, EntityType
-from peerwatch.plans.queue import ScoreTables, head_of_queue, queue_order
+from peerwatch.plans.queue import ScoreTables, head_of_queue
 from peerwatch.plans.review import Review
+from peerwatch.review.outputs import save_output
 from peerwatch.sources.csv_files import read_written_csv
-from peerwatch.sources.outputs import save_csv, save_short_csv
 from peerwatch.sources.scratch import output_folder
 
 
@@ -85,8 +84,7 @@ def read_saved_scores(spark: SparkSession, scores_dir: str) -> ScoreTables:
 
 
 def _save_metrics(review: Review, entity: EntityType, output_dir: str | None) -> DataFrame:
-    order = [F.desc(entity.ratio_column), entity.id_column]
-    return save_csv(review.metrics(entity), output_dir, entity.metrics_output, order)
+    return save_output(review.metrics(entity), output_dir, entity.metrics_output)
 
 
 def _save_scores(
@@ -102,11 +100,10 @@ def _save_scores(
     else:
         metrics = Review.read(spark, input_dir).metrics(entity)
     folder = output_folder(spark, output_dir)
-    order = queue_order(entity.ratio_column, entity.id_column)
-    scores = save_csv(entity.scorecard.apply(metrics), folder, entity.scores_output, order)
+    scores = save_output(entity.scorecard.apply(metrics), folder, entity.scores_output)
     _save_queue(scores, entity, folder)
     return scores
 
 
 def _save_queue(scores: DataFrame, entity: EntityType, output_dir: str | None) -> DataFrame:
-    return save_short_csv(head_of_queue(scores, entity), output_dir, entity.queue_output, ["rank"])
+    return save_output(head_of_queue(scores, entity), output_dir, entity.queue_output)

@@ -60,6 +60,3 @@ def read_saved(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     if path.endswith(".csv"):
         return read_written_csv(spark, path, columns)
     return spark.read.schema(ddl(columns)).parquet(path)
-
-
-SAVERS = {"parquet": save_parquet, "csv": save_csv}

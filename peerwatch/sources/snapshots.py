@@ -8,26 +8,43 @@ are never altered or removed, so a DataFrame that was read earlier stays valid.
 
 import uuid
 from collections.abc import Collection, Sequence
-from datetime import date
+from dataclasses import asdict, dataclass, replace
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerwatch.operators.relational import union_all, with_group_totals
+from peerwatch.operators.relational import filled, union_all, with_group_totals
 from peerwatch.sources.files import Journal
 
 _LAYER = "layer"
+_WEEK = "week"
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date]:
     """The non-null dates in a column. The calendar bounds their number, not the row count."""
-    return {row[0] for row in rows.select(column).dropna().distinct().collect()}
+    return {row[0] for row in filled(rows, column).select(column).distinct().collect()}
+
+
+@dataclass(frozen=True)
+class _Layer:
+    """A folder of a table. In a dated table only its `dates` count, perhaps not the `whole`."""
+
+    name: str
+    generation: int = 0
+    dates: list[str] | None = None
+    whole: bool = True
 
 
 class SnapshotTable:
     """A table that is replaced or appended to, once for each numbered batch."""
 
+    # This many layers of one generation are folded into one of the next. A row is thus rewritten
+    # a logarithmic number of times, and a read opens a logarithmic number of layers.
+    FOLD_AT = 8
+    _FOLDER_COLUMNS = {_LAYER: "string"}
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._data = f"{path}/data"
@@ -53,113 +70,133 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         self._journal.refresh()
-        return self._scan(self._layers).drop(_LAYER)
+        return self._rows(self._layers)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        if not self.includes(batch):
-            self._commit([self._write(rows)], rows.schema, batch)
+        self._update([], rows, batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        if not self.includes(batch):
-            self._commit([*self._layers, self._write(rows)], rows.schema, batch)
+        self._update(self._layers, rows, batch)
 
     @property
-    def _layers(self) -> list[dict]:
-        return self._journal.latest.get("layers", [])
+    def _layers(self) -> list[_Layer]:
+        return [_Layer(**entry) for entry in self._journal.latest.get("layers", [])]
 
     @property
     def _batch_ranges(self) -> list[list[int]]:
         return self._journal.latest.get("batches", [])
 
-    def _folder(self, layer: dict) -> str:
-        return f"{self._data}/{_LAYER}={layer['name']}"
+    def _update(self, kept: Sequence[_Layer], rows: DataFrame, batch: int | None) -> None:
+        if self.includes(batch):
+            return
+        self._commit([*kept, self._write(rows)], rows.schema, batch)
+        while self._can_fold():
+            older, folded = self._layers[: -self.FOLD_AT], self._layers[-self.FOLD_AT :]
+            merged = replace(self._write(self._rows(folded)), generation=folded[0].generation + 1)
+            self._commit([*older, merged], rows.schema, None)
+
+    def _can_fold(self) -> bool:
+        generations = [layer.generation for layer in self._layers[-self.FOLD_AT :]]
+        return len(generations) == self.FOLD_AT and len(set(generations)) == 1
 
-    def _write(self, rows: DataFrame) -> dict:
+    def _commit(self, layers: Sequence[_Layer], schema: StructType, batch: int | None) -> None:
+        ranges: list[list[int]] = []
+        for low, high in sorted(self._batch_ranges + ([] if batch is None else [[batch, batch]])):
+            if ranges and ranges[-1][1] + 1 == low:
+                ranges[-1][1] = high
+            else:
+                ranges.append([low, high])
+        in_use = [asdict(layer) for layer in layers if layer.dates != []]
+        self._journal.record({"schema": schema.jsonValue(), "layers": in_use, "batches": ranges})
+
+    def _folder(self, layer: _Layer) -> str:
+        return f"{self._data}/{_LAYER}={layer.name}"
+
+    def _write(self, rows: DataFrame) -> _Layer:
         """Write a layer under a new name that sorts after those of all earlier layers."""
-        layer = {"name": f"v{self._journal.version + 1:010d}-{uuid.uuid4().hex[:8]}"}
-        rows.write.parquet(self._folder(layer))
+        layer = _Layer(f"v{self._journal.version + 1:010d}-{uuid.uuid4().hex[:8]}")
+        subfolders = [name for name in self._FOLDER_COLUMNS if name != _LAYER]
+        rows.write.partitionBy(*subfolders).parquet(self._folder(layer))
         return layer
 
-    def _scan(self, layers: Sequence[dict]) -> DataFrame:
-        """The rows of these layers, with the name of the layer that holds each."""
+    def _rows(self, layers: Sequence[_Layer]) -> DataFrame:
+        """The table that these layers alone would make."""
+        return self._scan(layers).drop(*self._FOLDER_COLUMNS)
+
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        """Everything in these layers' files, with the names of the folders as further columns."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been stored in {self._data}")
-        schema = StructType.fromJson(self._journal.latest["schema"]).add(_LAYER, "string")
+        schema = StructType.fromJson(self._journal.latest["schema"])
+        for name, kind in self._FOLDER_COLUMNS.items():
+            schema.add(name, kind)
         reader = self._spark.read.schema(schema)
         if layers:
             reader = reader.option("basePath", self._data)
         return reader.parquet(*map(self._folder, layers))
 
-    def _commit(self, layers: list[dict], schema: StructType, batch: int | None) -> None:
-        ranges: list[list[int]] = []
-        for low, high in sorted(self._batch_ranges + ([] if batch is None else [[batch, batch]])):
-            if ranges and ranges[-1][1] + 1 == low:
-                ranges[-1][1] = high
-            else:
-                ranges.append([low, high])
-        self._journal.record({"schema": schema.jsonValue(), "layers": layers, "batches": ranges})
-
 
 class DatedTable(SnapshotTable):
     """A table with a non-null date column; an update reads and writes only the dates it touches."""
 
+    _FOLDER_COLUMNS = {_LAYER: "string", _WEEK: "date"}
+
     def __init__(self, spark: SparkSession, path: str, date_column: str):
         super().__init__(spark, path)
         self._date_column = date_column
 
     @property
     def dates(self) -> set[date]:
-        return {date.fromisoformat(day) for layer in self._layers for day in layer["dates"]}
+        return {date.fromisoformat(day) for layer in self._layers for day in layer.dates}
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given dates, or of all. Layers without such dates are not opened."""
+        """The rows of the given dates, or of all. Only the folders of their weeks are opened."""
         self._journal.refresh()
-        layers = self._layers if dates is None else self._without(self.dates.difference(dates))
-        day = F.col(self._date_column)
-        parts = [self._scan([layer for layer in layers if layer["whole"]])]
-        parts += [
-            self._scan([layer]).where(day.isin(*map(date.fromisoformat, layer["dates"])))
-            for layer in layers
-            if not layer["whole"]
-        ]
-        return union_all(parts).drop(_LAYER)
+        return self._rows(self._without(() if dates is None else self.dates.difference(dates)))
 
     def replace_dates(
         self, dates: Collection[date], rows: DataFrame, batch: int | None = None
     ) -> None:
         """Drop the stored rows of `dates` and add `rows`, in one step."""
-        if not self.includes(batch):
-            layers = [*self._without(dates), self._write(rows)]
-            self._commit([layer for layer in layers if layer["dates"]], rows.schema, batch)
+        self._update(self._without(dates), rows, batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self.replace_dates((), rows, batch)
-
-    def _write(self, rows: DataFrame) -> dict:
-        """Cluster the layer by date, so that Parquet statistics skip the dates not asked for."""
-        column = self._date_column
-        layer = super()._write(rows.hint("rebalance", column).sortWithinPartitions(column))
-        written = self._spark.read.schema(rows.schema).parquet(self._folder(layer))
-        return {**layer, "dates": sorted(map(str, distinct_dates(written, column))), "whole": True}
-
-    def _without(self, dates: Collection[date]) -> list[dict]:
+    def _without(self, dates: Collection[date]) -> list[_Layer]:
         """The layers as they stand once these dates are left out."""
         dropped = set(map(str, dates))
-        layers = []
-        for layer in self._layers:
-            if kept := [day for day in layer["dates"] if day not in dropped]:
-                whole = layer["whole"] and kept == layer["dates"]
-                layers.append({**layer, "dates": kept, "whole": whole})
-        return layers
+        return [
+            replace(layer, dates=kept, whole=layer.whole and kept == layer.dates)
+            for layer in self._layers
+            if (kept := [day for day in layer.dates if day not in dropped])
+        ]
+
+    def _write(self, rows: DataFrame) -> _Layer:
+        """Write a folder per week, sorted by date. Folders per date would mean many tiny files."""
+        filed = rows.withColumn(_WEEK, F.trunc(self._date_column, "week"))
+        clustered = filed.hint("rebalance", _WEEK).sortWithinPartitions(_WEEK, self._date_column)
+        layer = super()._write(clustered)
+        written = self._spark.read.schema(filed.schema).parquet(self._folder(layer))
+        return replace(layer, dates=sorted(map(str, distinct_dates(written, self._date_column))))
+
+    def _rows(self, layers: Sequence[_Layer]) -> DataFrame:
+        whole = self._scan([layer for layer in layers if layer.whole])
+        parts = [
+            self._scan([layer]).where(self._is_in(layer)) for layer in layers if not layer.whole
+        ]
+        return union_all([whole, *parts]).drop(*self._FOLDER_COLUMNS)
+
+    def _is_in(self, layer: _Layer) -> Column:
+        def is_among(column: str, days: Collection[date]) -> Column:
+            listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+            return F.expr(f"`{column}` IN ({listed})")
+
+        dates = [date.fromisoformat(day) for day in layer.dates]
+        mondays = {day - timedelta(days=day.weekday()) for day in dates}
+        return is_among(_WEEK, mondays) & is_among(self._date_column, dates)
 
 
 class KeyedTable(SnapshotTable):
     """A table with non-null keys; an upsert writes only the rows of the keys that it changes."""
 
-    # This many layers of one generation are folded into one of the next. A row is thus rewritten
-    # a logarithmic number of times, and a read opens a logarithmic number of layers.
-    FOLD_AT = 8
-
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         super().__init__(spark, path)
         self._keys = list(keys)
@@ -167,25 +204,16 @@ class KeyedTable(SnapshotTable):
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose key occurs in `matching`."""
         self._journal.refresh()
-        return self._resolve(self._layers, matching)
+        return self._rows(self._layers, matching)
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert `rows` in place of all stored rows that have any of their keys."""
         self.append(rows, batch)
-        while self._can_fold():
-            kept, folded = self._layers[: -self.FOLD_AT], self._layers[-self.FOLD_AT :]
-            merged = self._resolve(folded)
-            layer = {**self._write(merged), "generation": folded[0].get("generation", 0) + 1}
-            self._commit([*kept, layer], merged.schema, None)
-
-    def _can_fold(self) -> bool:
-        generations = [layer.get("generation", 0) for layer in self._layers[-self.FOLD_AT :]]
-        return len(generations) == self.FOLD_AT and len(set(generations)) == 1
 
-    def _resolve(self, layers: Sequence[dict], matching: DataFrame | None = None) -> DataFrame:
+    def _rows(self, layers: Sequence[_Layer], matching: DataFrame | None = None) -> DataFrame:
         """The newest rows of each key. The oldest layer, usually the bulk, is only filtered."""
 
-        def scan(some: Sequence[dict]) -> DataFrame:
+        def scan(some: Sequence[_Layer]) -> DataFrame:
             rows = self._scan(some)
             if matching is None:
                 return rows

@@ -44,20 +44,29 @@ class BurstAlerts(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._payments.append(self._parties.enrich(rows).select(*rows.columns), batch)
-        touched = rows.select(*self._DAY).distinct()
+        counted = rows.groupBy(*self._DAY, "merchant_id", "tx_timestamp").agg(
+            F.count("*").alias("payments"), total("paid").alias("paid")
+        )
+        self._payments.append(self._parties.enrich(counted).select(*counted.columns), batch)
+
         of_dates = self._payments.read(distinct_dates(rows, "tx_date"))
-        counts = attach(of_dates, touched, self._DAY, "left_semi").groupBy(*self._DAY).count()
-        busy_days = counts.where(F.col("count") >= BURST_PAYMENTS)
+        touched = attach(of_dates, rows.select(*self._DAY).distinct(), self._DAY, "left_semi")
+        sizes = touched.groupBy(*self._DAY).agg(F.sum("payments").alias("size"))
+        busy_days = sizes.where(F.col("size") >= BURST_PAYMENTS)
         bursts = materialize(attach(of_dates, busy_days, self._DAY, "left_semi"), "bursts")
 
         totals = bursts.groupBy(*self._DAY).agg(
-            F.count("*").alias("daily_tx_count"),
+            F.sum("payments").alias("daily_tx_count"),
             F.count_distinct("merchant_id").alias("distinct_merchants"),
-            as_double(total("paid")).alias("daily_amount"),
+            as_double(F.sum("paid")).alias("daily_amount"),
+        )
+        so_far = F.sum("payments").over(Window.partitionBy(*self._DAY).orderBy("place"))
+        reached = (
+            first_rows_per_group(bursts, self._DAY, ["tx_timestamp"], BURST_PAYMENTS, "place")
+            .withColumn("reached_at", F.when(so_far >= BURST_PAYMENTS, F.col("tx_timestamp")))
+            .groupBy(*self._DAY)
+            .agg(F.min("reached_at").alias("reached_at"))
         )
-        earliest = first_rows_per_group(bursts, self._DAY, ["tx_timestamp"], BURST_PAYMENTS, "no")
-        reached = earliest.groupBy(*self._DAY).agg(F.max("tx_timestamp").alias("reached_at"))
         alerts = totals.join(reached, self._DAY).join(self._parties.users, "user_id")
         measures = ["daily_tx_count", "distinct_merchants", "daily_amount", "reached_at"]
         self._alerts.upsert(alerts.select(*self._DAY, "segment", *measures), batch)

@@ -4,7 +4,8 @@ import pytest
 
 from peerwatch.review import full_run
 from peerwatch.review.cases import injected_case_ranks, injected_case_recall
-from peerwatch.review.full_run import CONTROL_COLUMNS, ReviewRun
+from peerwatch.review.full_run import ReviewRun
+from peerwatch.review.outputs import OUTPUTS
 from peerwatch.review.scoring import merchant_risk_metrics, merchant_risk_scores, user_risk_scores
 from peerwatch.review.sql_jobs import BUNDLED_SQL, run_sql_files
 from peerwatch.sources.csv_files import write_csv
@@ -61,7 +62,7 @@ def test_a_stopped_run_resumes_and_equals_a_clean_one(spark, awkward_dir, tmp_pa
     (tmp_path / "injected_case_ranks.parquet" / "_SUCCESS").unlink()
     run = start()
     assert run.run() == ["case check"]
-    for name in CONTROL_COLUMNS:
+    for name in OUTPUTS:
         assert_matches_sql(run.tables[name], spec_sql(name), awkward_dir)
 
     report = tmp_path / "summary_report.md"

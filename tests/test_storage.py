@@ -60,6 +60,15 @@ def test_replacing_dates_leaves_the_other_dates_files_alone(spark, tmp_path):
     assert stored.dates == {TUESDAY} and len(stored.live_folders) == 1
 
 
+def test_folding_dated_layers_revives_no_dropped_date(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DatedTable, "FOLD_AT", 2)
+    stored = DatedTable(spark, str(tmp_path), "day")
+    stored.append(frame(spark, "day date, id int", [(MONDAY, 1), (TUESDAY, 2)]))
+    stored.replace_dates([MONDAY], frame(spark, "day date, id int", [(TUESDAY, 3)]))
+    assert ids(stored.read()) == [2, 3]
+    assert stored.dates == {TUESDAY} and len(stored.live_folders) == 1
+
+
 def test_upserts_fold_their_layers_and_keep_the_newest_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "FOLD_AT", 3)
     stored, expected = KeyedTable(spark, str(tmp_path), ["key"]), {}
