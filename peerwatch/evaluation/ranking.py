@@ -159,6 +159,7 @@ def search_weights(
             ratio(F.sum(case_rank), F.count(case_rank)).alias("mean_case_rank"),
         )
     )
+    # One row per variant is left, so a window over all of them is small.
     best = F.min_by("weights", F.struct("mean_case_rank", "weights")).over(Window.partitionBy())
     is_best = F.col("mean_case_rank").isNotNull() & (F.col("weights") == best)
     return outcomes.withColumn("is_best", is_best)

@@ -1,64 +1,112 @@
 """Scores that follow new postings from a stored window, without rereading the history."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerwatch.plans.entities import USER
+from peerwatch.operators.relational import filled
+from peerwatch.plans.entities import USER, EntityType
 from peerwatch.plans.ledger import WINDOW_DATES, Ledger, Parties, in_window, latest_date_of
-from peerwatch.plans.profiles import activity_of, roll_up
+from peerwatch.plans.profiles import (
+    PAIR,
+    PARTY_MEASURES,
+    ProfileSource,
+    activity_of,
+    between_known_parties,
+    roll_up,
+)
 from peerwatch.plans.review import Review
 from peerwatch.sources.deliveries import Deliveries
-from peerwatch.sources.scratch import output_folder, scratch_scope
+from peerwatch.sources.files import Journal
+from peerwatch.sources.scratch import materialize, output_folder, scratch_scope
 from peerwatch.sources.snapshots import DatedTable, SnapshotTable
 
 REFRESH_PERIOD = timedelta(days=7)
 
+_STORED_MEASURES = (*PARTY_MEASURES, "counterparties")
 
-class StoredWindow:
-    """The trailing window's activity per user, merchant and date.
 
-    Measures add up, so a batch only appends its own roll-up, and dates that fall out of the window
-    are dropped without rewriting anything. Unknown parties are kept: their payments move the latest
-    date, and they may become known.
+class StoredWindow(ProfileSource):
+    """The trailing window of one kind of entity, as daily sums that batches only append to.
+
+    A counterparty is counted on the last date on which it met the entity, and moved when they meet
+    again. Distinct counts then add up over dates like any other measure, and dates that leave the
+    window are dropped without rewriting anything. Parties count as they stand when a batch arrives.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._activity = DatedTable(spark, path, "tx_date")
+    def __init__(self, spark: SparkSession, path: str, entity: EntityType, parties: Parties):
+        self.parties = parties
+        self.scope = []
+        self._spark = spark
+        self._entity = entity
+        self._clock = Journal(spark, f"{path}/clock")
+        self._days = DatedTable(spark, f"{path}/days", "tx_date")
+        self._meetings = DatedTable(spark, f"{path}/meetings", "tx_date")
 
     def add(self, transactions: DataFrame, batch: int) -> None:
-        if self._activity.includes(batch):
+        if self._meetings.includes(batch):
             return
-        stored = self._activity.dates
-        latest = max(filter(None, [*stored, latest_date_of(transactions)]), default=None)
+        latest = self._advance(latest_date_of(transactions))
+        stored = self._days.dates | self._meetings.dates
         expired = {day for day in stored if (latest - day).days >= WINDOW_DATES}
-        added = roll_up(
-            activity_of(in_window(transactions, latest)), ["user_id", "merchant_id", "tx_date"]
+        daily = roll_up(activity_of(in_window(transactions, latest)), [*PAIR, "tx_date"])
+        with scratch_scope(self._spark):
+            known = materialize(between_known_parties(daily, self.parties), "activity")
+            moves = materialize(self._moves(known, stored - expired), "moves")
+            ends = moves.unpivot(self._entity.id_column, ["last", "earlier"], "end", "tx_date")
+            change = F.when(F.col("end") == "last", 1).otherwise(-1)
+            recounts = filled(ends, "tx_date").withColumn("counterparties", change)
+            parts = known.unionByName(recounts, allowMissingColumns=True)
+            days = roll_up(parts, [self._entity.id_column, "tx_date"], _STORED_MEASURES)
+            # Meetings are recorded last: until then, a repeat of this batch finds the same moves.
+            self._days.replace_dates(expired, days, batch)
+            meetings = moves.select(*PAIR, F.col("last").alias("tx_date"))
+            self._meetings.replace_dates(expired, meetings, batch)
+
+    def scores(self) -> DataFrame:
+        """The scores that a review of all transactions added so far would give."""
+        return Review(self).scores(self._entity, peer_ranks=False)
+
+    def totals(self, entity: str) -> DataFrame:
+        return roll_up(self._days.read(), [entity], _STORED_MEASURES)
+
+    def days(self, entity: str) -> DataFrame:
+        return roll_up(self._days.read(), [entity, "tx_date"])
+
+    def _advance(self, seen: date | None) -> date | None:
+        """The latest date so far, which payments between unknown parties move too."""
+        if seen and str(seen) > self._clock.latest.get("date", ""):
+            self._clock.record({"date": str(seen)})
+        return date.fromisoformat(self._clock.latest["date"]) if self._clock.latest else None
+
+    def _moves(self, activity: DataFrame, dates: set[date]) -> DataFrame:
+        """The pairs whose `last` meeting is new, with any `earlier` one still in the window."""
+        sightings = activity.select(*PAIR, "tx_date", F.lit(None).cast("date").alias("earlier"))
+        if self._meetings.exists:
+            again = self._meetings.read(dates).join(activity, list(PAIR), "left_semi")
+            sightings = sightings.unionByName(again.withColumn("earlier", F.col("tx_date")))
+        pairs = sightings.groupBy(*PAIR).agg(
+            F.max("tx_date").alias("last"), F.max("earlier").alias("earlier")
         )
-        self._activity.replace_dates(expired, added, batch)
-
-    def review(self, parties: Parties) -> Review:
-        """The review that all transactions added so far would give."""
-        return Review(self._activity.read(), parties)
+        return pairs.where(~F.col("last").eqNullSafe(F.col("earlier")))
 
 
 class RollingUserScores:
     """Stored user scores, each with the score that it had before the last refresh."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, parties: Parties):
         self._spark = spark
-        self._window = StoredWindow(spark, f"{folder}/user_window")
+        self._window = StoredWindow(spark, f"{folder}/user_window", USER, parties)
         self._scores = SnapshotTable(spark, f"{folder}/rolling_user_scores")
 
-    def refresh(self, transactions: DataFrame, parties: Parties, batch: int) -> None:
+    def refresh(self, transactions: DataFrame, batch: int) -> None:
         """Add newly posted transactions and score again. A moved window moves every peer mean."""
         self._window.add(transactions, batch)
         if self._scores.includes(batch):
             return
         with scratch_scope(self._spark):
-            scores = self._window.review(parties).scores(USER, peer_ranks=False)
-            current = scores.select(
+            current = self._window.scores().select(
                 "user_id",
                 "tx_count",
                 "distinct_merchants",
@@ -81,9 +129,9 @@ def incremental_user_scores(
     """Score users as of a week ago, then refresh the scores with the last week's postings alone."""
     folder = output_folder(spark, output_dir)
     ledger = Ledger.read(spark, input_dir)
-    scores = RollingUserScores(spark, folder)
+    scores = RollingUserScores(spark, folder, ledger.parties)
     deliveries = Deliveries(spark, f"{folder}/rolling_user_scores/deliveries", "posted_at")
     a_week_ago = F.array(F.max("posted_at") - F.lit(REFRESH_PERIOD))
     for number, picks in enumerate(deliveries.split([ledger.transactions], a_week_ago)):
-        scores.refresh(ledger.transactions.where(picks), ledger.parties, number)
+        scores.refresh(ledger.transactions.where(picks), number)
     return scores.read()

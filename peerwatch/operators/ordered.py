@@ -249,11 +249,14 @@ class GroupOrder:
         of its own, which keeps the search in generated code.
         """
         point, below = F.col("_point"), F.col("_below")
+
+        def extended(next_bit: Column) -> Column:
+            return F.shiftleft(below, 1).bitwiseOR(F.when(next_bit, 1).otherwise(0))
+
         own_point = F.when(self.is_hot(), self._point().cast(self.cuts.point_type))
         searched = rows.withColumns({"_point": own_point, "_below": F.lit(0)})
         for bit in reversed(range(len(self.cuts.points).bit_length())):
             middles = self.cuts.constant(start=2**bit - 1, step=2 ** (bit + 1))
-            next_bit = F.when(point > F.get(middles, below), 1).otherwise(0)
-            searched = searched.withColumn("_below", 2 * below + next_bit)
-        number = 2 * below + point.eqNullSafe(F.get(self.cuts.constant(), below)).cast("int")
+            searched = searched.withColumn("_below", extended(point > F.get(middles, below)))
+        number = extended(point == F.get(self.cuts.constant(), below))
         return searched.select(*rows.columns, F.when(point.isNotNull(), number).alias(_SLICE))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from peerwatch.operators.peers import Comparison, PeerLevel, PeerScheme
 from peerwatch.operators.scorecard import Scorecard
-from peerwatch.plans.profiles import WindowActivity, merchant_profiles, user_profiles
+from peerwatch.plans.profiles import ProfileSource, merchant_profiles, user_profiles
 from peerwatch.plans.rules import MERCHANT_SCORECARD, USER_SCORECARD
 from peerwatch.sources.schemas import Columns
 
@@ -23,7 +23,7 @@ class EntityType:
 
     name: str
     id_column: str
-    profiles: Callable[[WindowActivity], DataFrame]
+    profiles: Callable[[ProfileSource], DataFrame]
     peers: PeerScheme
     comparisons: tuple[Comparison, ...]
     peer_ranks: Mapping[str, tuple[str, ...]]

@@ -8,6 +8,7 @@ Money stays decimal until it is published, so that no result depends on the orde
 """
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,8 @@ from peerwatch.plans.windows import AS_OF_DATE, Windows
 from peerwatch.sources.scratch import materialize
 
 MEASURES = ("tx_count", "night_count", "declined_count", "approved_count", "approved_amount")
-_SUMS = (*MEASURES, "away_count")
-_PAIR = ("merchant_id", "user_id")
+PARTY_MEASURES = (*MEASURES, "away_count")
+PAIR = ("merchant_id", "user_id")
 
 
 def activity_of(transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -53,7 +54,29 @@ def roll_up(
     return activity.groupBy(*keys).agg(*[total(name).alias(name) for name in measures])
 
 
-class WindowActivity:
+def between_known_parties(activity: DataFrame, parties: Parties) -> DataFrame:
+    """The activity between known parties, with `away_count`: payments outside the user's city."""
+    away = F.when(is_out_of_home_city(), F.col("tx_count")).otherwise(0)
+    return parties.enrich(activity).select(*activity.columns, away.alias("away_count"))
+
+
+class ProfileSource(Protocol):
+    """The two summaries of a window that profiles are made from, keyed also by `scope`."""
+
+    parties: Parties
+    scope: list[str]
+
+    def totals(self, entity: str) -> DataFrame:
+        """The summed measures and distinct `counterparties` of each value of an id column."""
+
+    def days(self, entity: str) -> DataFrame:
+        """The `tx_count` and `approved_amount` of each value of an id column on each date."""
+
+    def share_work(self) -> None:
+        """Prepare for both kinds of entity to be profiled."""
+
+
+class WindowActivity(ProfileSource):
     """The activity of one window, or of several `windows`, with the parties to it.
 
     Everything but the daily peaks comes from `pairs`: one row for each known merchant and known
@@ -73,40 +96,36 @@ class WindowActivity:
         if self._stored_pairs is not None:
             return self._stored_pairs
         if self._windows is None:
-            known = self.parties.enrich(roll_up(self._rows, _PAIR))
-            return _with_away_count(known).select(*_PAIR, *_SUMS)
-        met = self._rows.groupBy(*_PAIR).agg(F.bit_or(self._windows.of_date()).alias("windows"))
+            return between_known_parties(roll_up(self._rows, PAIR), self.parties)
+        met = self._rows.groupBy(*PAIR).agg(F.bit_or(self._windows.of_date()).alias("windows"))
         return self.parties.enrich(met).select(*met.columns)
 
-    def store_pairs(self) -> None:
+    def share_work(self) -> None:
         """Compute the pairs once for all their readers."""
         if self._stored_pairs is None:
             self._stored_pairs = materialize(self.pairs(), "pairs")
 
     def totals(self, entity: str) -> DataFrame:
-        """The summed measures and distinct `counterparties` of each value of an id column."""
         parts = self.pairs().withColumn("counterparties", F.lit(1))
         if self._windows is not None:
             reach = roll_up(parts, [entity, "windows"], ["counterparties"])
-            known = _with_away_count(self.parties.enrich(self._rows))
-            sums = roll_up(known, [entity, self._windows.of_date()], _SUMS)
+            known = between_known_parties(self._rows, self.parties)
+            sums = roll_up(known, [entity, self._windows.of_date()], PARTY_MEASURES)
             parts = self._windows.spread(sums.unionByName(reach, allowMissingColumns=True), entity)
-        return roll_up(parts, [*self.scope, entity], [*_SUMS, "counterparties"])
-
-    def daily_peaks(self) -> DataFrame:
-        """Each user's active days and busiest day at known merchants."""
-        rows = look_up(self._rows, self.parties.merchants, "merchant_id", "left_semi")
-        days = roll_up(rows, ["user_id", "tx_date"], ["tx_count", "approved_amount"])
-        if self._windows is not None:
-            days = self._windows.spread(days.select("*", self._windows.of_date()), "user_id")
-        return days.groupBy(*self.scope, "user_id").agg(
-            F.count("*").alias("active_days"),
-            F.max("tx_count").alias("max_daily_tx_count"),
-            F.max("approved_amount").alias("max_daily_amount"),
-        )
+        return roll_up(parts, [*self.scope, entity], [*PARTY_MEASURES, "counterparties"])
+
+    def days(self, entity: str) -> DataFrame:
+        """An unknown entity's days are left in; it has no totals to join them to."""
+        (other,) = set(PAIR) - {entity}
+        known = self.parties.users if other == "user_id" else self.parties.merchants
+        rows = look_up(self._rows, known, other, "left_semi")
+        days = roll_up(rows, [entity, "tx_date"], ["tx_count", "approved_amount"])
+        if self._windows is None:
+            return days
+        return self._windows.spread(days.select("*", self._windows.of_date()), entity)
 
 
-def merchant_profiles(activity: WindowActivity) -> DataFrame:
+def merchant_profiles(activity: ProfileSource) -> DataFrame:
     """One unrounded row per window and merchant with activity by known users."""
     described = activity.totals("merchant_id").join(activity.parties.merchants, "merchant_id")
     return described.select(
@@ -122,10 +141,19 @@ def merchant_profiles(activity: WindowActivity) -> DataFrame:
     )
 
 
-def user_profiles(activity: WindowActivity) -> DataFrame:
+def user_profiles(activity: ProfileSource) -> DataFrame:
     """One unrounded row per window and user with activity at known merchants."""
     user = [*activity.scope, "user_id"]
-    totals = activity.totals("user_id").join(activity.daily_peaks(), user)
+    peaks = (
+        activity.days("user_id")
+        .groupBy(*user)
+        .agg(
+            F.count("*").alias("active_days"),
+            F.max("tx_count").alias("max_daily_tx_count"),
+            F.max("approved_amount").alias("max_daily_amount"),
+        )
+    )
+    totals = activity.totals("user_id").join(peaks, user)
     return totals.join(activity.parties.users, "user_id").select(
         *user,
         "segment",
@@ -142,11 +170,6 @@ def user_profiles(activity: WindowActivity) -> DataFrame:
     )
 
 
-def _with_away_count(enriched: DataFrame) -> DataFrame:
-    away = F.when(is_out_of_home_city(), F.col("tx_count")).otherwise(0)
-    return enriched.withColumn("away_count", away)
-
-
 def _average_ticket() -> Column:
     amount = F.col("approved_amount").cast("decimal(38,18)")
     return F.try_divide(amount, F.col("approved_count")).alias("avg_ticket")

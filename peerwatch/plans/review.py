@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from peerwatch.functions.numbers import round_half_away
 from peerwatch.operators.peers import compare_with_peers
 from peerwatch.plans.entities import ENTITY_TYPES, EntityType
-from peerwatch.plans.ledger import WINDOW_DATES, Ledger, Parties, in_window
-from peerwatch.plans.profiles import WindowActivity, activity_of
+from peerwatch.plans.ledger import WINDOW_DATES, Ledger, in_window
+from peerwatch.plans.profiles import ProfileSource, WindowActivity, activity_of
 from peerwatch.plans.queue import ScoreTables, scored_entities, whole_queue
 from peerwatch.plans.windows import Windows
 from peerwatch.session import concurrently
@@ -22,21 +22,20 @@ class Review:
     """The tables of a review, derived from the activity in its window.
 
     The activity is aggregated once per kind of entity, into a stored profile table. Everything
-    after that works on one row per entity. With several `windows`, each has its own peers and
+    after that works on one row per entity. With several windows, each has its own peers and
     queue, and every table starts with the column `as_of_date`.
     """
 
-    def __init__(self, activity: DataFrame, parties: Parties, windows: Windows | None = None):
-        self.activity = WindowActivity(activity, parties, windows)
-        self._spark = activity.sparkSession
-        self._scope = self.activity.scope
+    def __init__(self, activity: ProfileSource):
+        self.activity = activity
+        self._scope = activity.scope
         self._profiles: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, ledger: Ledger, as_of: date | None = None, dates: int = WINDOW_DATES) -> "Review":
         """Review the window that ends on `as_of`, by default the ledger's latest date."""
         window = in_window(ledger.transactions, as_of or ledger.latest_date, dates)
-        return cls(activity_of(window), ledger.parties)
+        return cls(WindowActivity(activity_of(window), ledger.parties))
 
     @classmethod
     def read(cls, spark: SparkSession, input_dir: str) -> "Review":
@@ -47,7 +46,8 @@ class Review:
     def as_of_each(cls, ledger: Ledger, as_of_dates: Collection[date]) -> "Review":
         """Review the windows that end on each of several dates, all in the same passes."""
         windows = Windows(tuple(sorted(set(as_of_dates))))
-        return cls(activity_of(windows.select(ledger.transactions)), ledger.parties, windows)
+        activity = activity_of(windows.select(ledger.transactions))
+        return cls(WindowActivity(activity, ledger.parties, windows))
 
     def profiles(self, entity: EntityType) -> DataFrame:
         """One unrounded row per active entity."""
@@ -80,8 +80,9 @@ class Review:
         self, entities: Sequence[EntityType] = ENTITY_TYPES, peer_ranks: bool = False
     ) -> ScoreTables:
         """The scores of several kinds of entity, profiled side by side."""
-        self.activity.store_pairs()
-        tables = concurrently(self._spark, lambda entity: self.scores(entity, peer_ranks), entities)
+        self.activity.share_work()
+        spark = self.activity.parties.users.sparkSession
+        tables = concurrently(spark, lambda entity: self.scores(entity, peer_ranks), entities)
         return dict(zip(entities, tables, strict=True))
 
     def scored(self) -> DataFrame:

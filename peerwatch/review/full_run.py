@@ -92,7 +92,7 @@ class ReviewRun:
 
     def _metrics(self) -> Outputs:
         review = Review.of(Ledger.of(self.tables))
-        review.activity.store_pairs()
+        review.activity.share_work()
         raw = {name: self.tables[name] for name in RAW_TABLES}
         return {
             **{entity.metrics_output: partial(review.metrics, entity) for entity in ENTITY_TYPES},

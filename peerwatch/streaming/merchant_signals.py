@@ -104,8 +104,7 @@ class MerchantScores(StreamJob):
 
     def __init__(self, spark: SparkSession, parties: Parties, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._parties = parties
-        self._window = StoredWindow(spark, f"{self.folder}/window")
+        self._window = StoredWindow(spark, f"{self.folder}/window", MERCHANT, parties)
         self._scores = SnapshotTable(spark, f"{self.folder}/scores")
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -113,7 +112,7 @@ class MerchantScores(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._window.add(rows, batch)
-        scores = self._window.review(self._parties).scores(MERCHANT, peer_ranks=False)
+        scores = self._window.scores()
         order = GroupOrder.fit(scores, [], queue_order(MERCHANT.ratio_column, MERCHANT.id_column))
         queue = order.with_columns(scores, rank=rank()).select(
             "merchant_id",

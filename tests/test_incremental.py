@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from peerwatch import MERCHANT
 from peerwatch.incremental.corrections import TransactionStore
 from peerwatch.incremental.merchant_days import MerchantDays, incremental_merchant_days
-from peerwatch.incremental.rolling_scores import RollingUserScores
+from peerwatch.incremental.rolling_scores import RollingUserScores, StoredWindow
 from peerwatch.incremental.score_history import CaseTable, backfill
 from peerwatch.incremental.user_history import UserHistory
 from peerwatch.sources.snapshots import DatedTable
@@ -81,12 +82,27 @@ def test_a_refresh_expires_old_dates_and_remembers_the_last_score(spark, tmp_pat
         [payment("2026-04-02 12:00", "joins"), payment("2026-02-01 12:00", "stays")],
     ]
     for batch in (0, 1, 1):
-        scores = RollingUserScores(spark, str(tmp_path))
-        scores.refresh(table(spark, "card_transactions", loads[batch]), known, batch)
+        scores = RollingUserScores(spark, str(tmp_path), known)
+        scores.refresh(table(spark, "card_transactions", loads[batch]), batch)
     rows = scores.read().orderBy("user_id").select("user_id", "tx_count", "previous_score")
     assert rows.collect() == [("joins", 1, None), ("stays", 2, 16.0)]
 
 
+def test_a_counterparty_counts_once_until_its_last_meeting_expires(spark, tmp_path):
+    window = StoredWindow(spark, str(tmp_path), MERCHANT, parties(spark, [user("a"), user("b")]))
+    batches = [
+        [payment("2026-01-01", "a"), payment("2026-01-05", "b")],
+        [payment("2026-02-01", "a"), payment("2026-01-02", "b")],
+        [payment("2026-04-06", "stranger")],
+        [payment("2026-03-01", "b"), payment("2026-01-03", "b")],
+    ]
+    states = []
+    for number, payments in enumerate(batches):
+        window.add(table(spark, "card_transactions", payments), number)
+        states.append(window.scores().select("tx_count", "unique_users").first())
+    assert states == [(2, 2), (4, 2), (1, 1), (2, 2)]
+
+
 def test_backfilling_a_date_again_replaces_only_that_date(spark, tmp_path):
     history = DatedTable(spark, str(tmp_path), "as_of_date")
     days = [date(2026, 3, 1), date(2026, 3, 8)]

@@ -1,33 +1,47 @@
 """Every job with an exact result against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from peerwatch.catalog import JOBS
+from peerwatch.operators.ordered import MIN_SLICE_SETTING
 from peerwatch.specs import has_spec, spec_sql
 from tests.compare import assert_matches_sql
 
 EXACT_JOBS = [name for name in JOBS if has_spec(name)]
-
-
-def check(spark, name, folder):
-    assert_matches_sql(JOBS[name](spark, folder), spec_sql(name), folder)
-
-
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_rows(spark, tiny_slices, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "load_csv_tables"])
-def test_empty_tables(spark, empty_dir, name):
-    if has_spec(name):
-        check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).isEmpty()
+PARQUET_JOBS = [name for name in JOBS if name != "load_csv_tables"]
+CASES = [
+    *[("awkward_dir", name) for name in EXACT_JOBS],
+    *[pytest.param("sample_dir", name, marks=pytest.mark.thorough) for name in EXACT_JOBS],
+    *[pytest.param("empty_dir", name, marks=pytest.mark.thorough) for name in PARQUET_JOBS],
+]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Start the selected cases a few at a time, since one job on tiny tables leaves cores idle."""
+
+    def check(inputs, folder, name):
+        session = spark.newSession()
+        if inputs == "awkward_dir":
+            session.conf.set(MIN_SLICE_SETTING, "2")
+        result = JOBS[name](session, folder)
+        if has_spec(name):
+            assert_matches_sql(result, spec_sql(name), folder)
+        else:
+            assert result.isEmpty()
+
+    own_items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["inputs"], item.callspec.params["name"]) for item in own_items]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (inputs, name): pool.submit(check, inputs, request.getfixturevalue(inputs), name)
+        for inputs, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("inputs", "name"), CASES)
+def test_job_equals_its_statement(checks, inputs, name):
+    checks[inputs, name].result()

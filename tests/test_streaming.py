@@ -1,4 +1,6 @@
-"""Streams give their batch results in any order of arrival, and across a stop in mid-batch."""
+"""Streams give their batch results in any order of arrival, and across stops in mid-batch."""
+
+from contextlib import suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -33,7 +35,7 @@ def deliver(job, inbox, number, **tables):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrivals_with_a_stop(spark, awkward_dir, tmp_path, name):
+def test_shuffled_arrivals_with_stops(spark, awkward_dir, tmp_path, name):
     kind, inbox = STREAMS[name], tmp_path / "inbox"
     needs = [Parties.read(spark, awkward_dir)] if kind in (BurstAlerts, MerchantScores) else []
 
@@ -45,6 +47,8 @@ def test_shuffled_arrivals_with_a_stop(spark, awkward_dir, tmp_path, name):
     deliver(new_job(), inbox, 0, **halves[0])
     with stop_after_one_commit(), pytest.raises(StreamingQueryException, match="Stopped"):
         deliver(new_job(), inbox, 1, **halves[1])
+    with stop_after_one_commit(), suppress(StreamingQueryException):
+        deliver(new_job(), inbox, 2)
     deliver(new_job(), inbox, 2)
     assert_matches_sql(new_job().read(), spec_sql(name), awkward_dir)
 
