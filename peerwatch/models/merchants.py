@@ -1,5 +1,6 @@
 """Models that question a merchant's declared peer group."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer
@@ -75,22 +76,8 @@ def predict_categories(ledger: Ledger, output_dir: str) -> DataFrame:
     if training.isEmpty():
         predicted = merchants.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
-        labels = StringIndexer(
-            inputCol="declared", outputCol="label", stringOrderType="alphabetAsc"
-        )
-        training = training.withColumnRenamed("category", "declared")
-        indexer = labels.fit(training)
-        stages = [
-            assembler(features),
-            RandomForestClassifier(
-                numTrees=30, maxDepth=8, featureSubsetStrategy="0.5", seed=MODEL_SEED
-            ),
-            IndexToString(
-                inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
-            ),
-        ]
-        path = f"{output_dir}/merchant_category_model"
-        predicted = fit_saved_model(stages, indexer.transform(training), path).transform(merchants)
+        model = _fit_categories(training, list(features), f"{output_dir}/merchant_category_model")
+        predicted = model.transform(merchants)
 
     differs = F.coalesce(F.col("category") != F.col("predicted_category"), F.lit(False))
     checked = predicted.select(
@@ -103,6 +90,17 @@ def predict_categories(ledger: Ledger, output_dir: str) -> DataFrame:
     return checked
 
 
+def _fit_categories(training: DataFrame, features: list[str], path: str) -> PipelineModel:
+    """A random forest. Its labels are numbered beforehand, so the saved model reads no category."""
+    numbers = StringIndexer(inputCol="category", outputCol="label").fit(training)
+    forest = RandomForestClassifier(
+        numTrees=30, maxDepth=8, featureSubsetStrategy="0.5", seed=MODEL_SEED
+    )
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category")
+    stages = [assembler(features), forest, names.setLabels(numbers.labels)]
+    return fit_saved_model(stages, numbers.transform(training), path)
+
+
 def _payment_habits() -> dict[str, Column]:
     """Aggregates of a merchant's payments. None uses what the merchant has declared."""
     amount = F.col("amount")

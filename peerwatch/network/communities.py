@@ -14,7 +14,12 @@ from peerwatch.functions.numbers import exact_total, ratio, total
 from peerwatch.functions.payments import indicator
 from peerwatch.network.trade import scored_links
 from peerwatch.operators.ordered import GroupOrder, rank
-from peerwatch.operators.relational import attach, first_rows_per_group, with_group_totals
+from peerwatch.operators.relational import (
+    attach,
+    clustered_by,
+    first_rows_per_group,
+    with_group_totals,
+)
 from peerwatch.plans.entities import ENTITY_KEY, MERCHANT, USER
 from peerwatch.plans.ledger import Ledger
 from peerwatch.sources.scratch import materialize
@@ -46,7 +51,7 @@ class CommunitySearch:
         for side in (USER, MERCHANT):
             volume = F.sum("payments").alias(f"{side.name}_volume")
             weighted = attach(weighted, links.groupBy(side.id_column).agg(volume), [side.id_column])
-        self._links = materialize(weighted, "links")
+        self._links = materialize(clustered_by(weighted, "user_id"), "links")
 
     def members(self) -> DataFrame:
         """Every user and merchant with its `community_id`, its `payments` and those `inside`."""

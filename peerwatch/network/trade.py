@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerwatch.operators.relational import attach, union_all
+from peerwatch.operators.relational import attach, clustered_by, union_all
 from peerwatch.operators.similarity import similar_sets
 from peerwatch.plans.entities import MERCHANT, USER, EntityType
 from peerwatch.plans.ledger import Ledger
@@ -46,17 +46,21 @@ def propagate_scores(links: DataFrame, tolerance: float = SCORE_TOLERANCE) -> Da
     angles = [math.pi * (index + 0.5) / ACCELERATED_SWEEPS for index in range(ACCELERATED_SWEEPS)]
     long_steps = [1 / (1 - contraction * (1 + math.cos(angle)) / 2) for angle in angles]
 
-    merchants = links.groupBy("merchant_id").agg(F.max("merchant_score").alias("network_score"))
+    of_users, of_merchants = (
+        materialize(clustered_by(links, side.id_column), "links") for side in (USER, MERCHANT)
+    )
+    start = F.max("merchant_score").alias("network_score")
+    merchants = of_merchants.groupBy("merchant_id").agg(start)
     for step in itertools.chain(long_steps, itertools.repeat(1.0)):
-        users = _blend(links, USER, merchants, MERCHANT)
+        users = _blend(of_users, USER, merchants, MERCHANT)
         before = merchants.select("merchant_id", F.col("network_score").alias("before"))
         move = F.col("network_score") - F.col("before")
-        swept = _blend(links, MERCHANT, users, USER).join(before, "merchant_id")
+        swept = _blend(of_merchants, MERCHANT, users, USER).join(before, "merchant_id")
         moved = {"network_score": F.col("before") + step * move, "move": F.abs(move)}
         merchants = materialize(swept.withColumns(moved), "network-scores")
         if step == 1.0 and merchants.where(F.col("move") > tolerance).isEmpty():
             break
-    sides = {MERCHANT: merchants, USER: _blend(links, USER, merchants, MERCHANT)}
+    sides = {MERCHANT: merchants, USER: _blend(of_users, USER, merchants, MERCHANT)}
     return union_all(
         side.select(*entity.identity(), "risk_score", "network_score")
         for entity, side in sides.items()

@@ -19,15 +19,15 @@ def histogram(
     that each row's value occurs.
     """
     occurrences = F.col(weight) if weight else F.lit(1)
-    values = filled(rows, value).select(*keys, as_double(value).alias("x"), occurrences.alias("n"))
-    margin = F.when(F.min("x") == F.max("x"), 0.5).otherwise(0.0)
-    extent = F.struct((F.min("x") - margin).alias("low"), (F.max("x") + margin).alias("high"))
+    values = filled(rows, value).select(*keys, F.col(value).alias("x"), occurrences.alias("n"))
+    least, greatest = as_double(F.min("x")), as_double(F.max("x"))
+    margin = F.when(least == greatest, 0.5).otherwise(0.0)
+    extent = F.struct((least - margin).alias("low"), (greatest + margin).alias("high"))
     ranges = values.groupBy(*keys).agg(extent.alias("range"))
     placed = attach(values, ranges, keys) if keys else values.withColumn("range", ranges.scalar())
 
-    counts = placed.groupBy(*keys, "range", _bin_of(F.col("x"), bins).alias("bin")).agg(
-        F.sum("n").alias("n")
-    )
+    binned = placed.withColumn("x", as_double("x")).withColumn("bin", _bin_of(F.col("x"), bins))
+    counts = binned.groupBy(*keys, "range", "bin").agg(F.sum("n").alias("n"))
     # A group has at most `bins` rows by now.
     heights = F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("heights")
     every_bin = F.explode(F.sequence(F.lit(0), F.lit(bins - 1).cast("long")))

@@ -18,6 +18,14 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(operator.and_, map(F.isnotnull, columns)))
 
 
+def clustered_by(rows: DataFrame, key: str, *within: str) -> DataFrame:
+    """Bring each key's rows together before a write; a hot key is still split between tasks.
+
+    Later aggregations by the key then shrink their input before the shuffle.
+    """
+    return rows.hint("rebalance", key).sortWithinPartitions(key, *within)
+
+
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a table with one row per group, where a null key is a group of its own.
 

@@ -5,14 +5,13 @@ each candidate is verified exactly by a join. A set is never gathered into one r
 huge set nor an item that everyone holds needs to be left out.
 """
 
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerwatch.operators.ordered import GroupOrder, rank
-from peerwatch.operators.relational import attach, with_group_totals
+from peerwatch.operators.relational import attach, clustered_by, with_group_totals
 from peerwatch.sources.scratch import materialize
 
 # A pair with Jaccard similarity s is proposed with probability 1 - (1 - s^4)^40: 99.6% at 0.6.
@@ -32,9 +31,7 @@ def similar_sets(
     `holdings` has the columns `owner` and `item`. Only sets of `min_size` items and pairs from
     `threshold` up are returned; pairs with equal sets always are.
     """
-    # Signatures are wide, so an owner's items are kept together; a huge set is still split.
-    together = holdings.distinct().hint("rebalance", "owner").sortWithinPartitions("owner")
-    items = materialize(together, "items")
+    items = materialize(clustered_by(holdings.distinct(), "owner"), "items")
     described = items.withColumn("hash", F.xxhash64("item")).groupBy("owner").agg(*_description())
     owners = materialize(described.where(F.col("size") >= min_size), "signatures")
     sets = materialize(
@@ -49,9 +46,8 @@ def similar_sets(
         .join(members.toDF("content_b", "other"), F.col("b.content") == F.col("content_b"))
         .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
     )
-    equal = _tiled_pairs(owners.drop("bands"), "content").select(
-        "a.owner", "b.owner", "a.size", F.lit(1.0)
-    )
+    twins = _tiled_pairs(owners, "content")
+    equal = twins.select("a.owner", "b.owner", "a.size", F.lit(1.0))
     return equal.union(near).toDF("owner_a", "owner_b", "shared", "similarity")
 
 
@@ -81,7 +77,7 @@ def _candidates(sets: DataFrame, items: DataFrame, threshold: Fraction, crowded:
         narrowed = crowds.join(rarest, "owner").withColumn("bucket", F.xxhash64("bucket", "item"))
         buckets = buckets.unionByName(narrowed.drop("item"))
     smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    pairs = _tiled_pairs(buckets.drop("sets"), "bucket", carried=("owner", "size", "content"))
+    pairs = _tiled_pairs(buckets, "bucket")
     return pairs.where(_reaches(smaller, larger, threshold)).distinct()
 
 
@@ -112,27 +108,21 @@ def _verified(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> D
         .agg(F.count("*").alias("shared"))
     )
     shared, either = F.col("shared"), F.col("a.size") + F.col("b.size") - F.col("shared")
-    return common.where(_reaches(shared, either, threshold)).withColumn(
-        "similarity", shared / either
-    )
+    similar = common.where(_reaches(shared, either, threshold))
+    return similar.withColumn("similarity", shared / either)
 
 
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 
 
-def _tiled_pairs(
-    rows: DataFrame, group: str, carried: Sequence[str] = ("owner", "size")
-) -> DataFrame:
+def _tiled_pairs(rows: DataFrame, group: str) -> DataFrame:
     """The pairs `a` < `b` within each group, with a large group's pairs spread over many tasks."""
     sized = with_group_totals(rows, [group], members=F.count("*")).where(F.col("members") > 1)
     tiles = F.ceil(F.col("members") / TILE_SIZE)
-    own_tile = F.pmod(F.xxhash64("owner"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    member = F.struct(*carried)
-    left = sized.select(group, own_tile.alias("row"), every_tile.alias("column"), member.alias("a"))
-    right = sized.select(
-        group, every_tile.alias("row"), own_tile.alias("column"), member.alias("b")
-    )
+    own, every = F.pmod(F.xxhash64("owner"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    member = F.struct("owner", "size", "content")
+    left = sized.select(group, own.alias("row"), every.alias("column"), member.alias("a"))
+    right = sized.select(group, every.alias("row"), own.alias("column"), member.alias("b"))
     paired = left.join(right, [group, "row", "column"])
     return paired.where(F.col("a.owner") < F.col("b.owner")).select("a", "b")

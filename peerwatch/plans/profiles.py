@@ -1,8 +1,8 @@
 """What each merchant and user did in a window.
 
 Profiles are built from *activity*: rows with user_id, merchant_id, tx_date and the additive
-`MEASURES`. A transaction is an activity row with a count of 1, and a stored daily roll-up is one
-with larger counts, so batch, incremental and streaming jobs share these definitions.
+`MEASURES`. A transaction is an activity row with a count of 1, and a roll-up is one with larger
+counts, so batch, incremental and streaming jobs share these definitions.
 
 Money stays decimal until it is published, so that no result depends on the order of rows.
 """

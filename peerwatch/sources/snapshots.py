@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerwatch.operators.relational import filled, union_all, with_group_totals
+from peerwatch.operators.relational import clustered_by, filled, union_all, with_group_totals
 from peerwatch.sources.files import Journal
 
 _LAYER = "layer"
@@ -172,8 +172,7 @@ class DatedTable(SnapshotTable):
     def _write(self, rows: DataFrame) -> _Layer:
         """Write a folder per week, sorted by date. Folders per date would mean many tiny files."""
         filed = rows.withColumn(_WEEK, F.trunc(self._date_column, "week"))
-        clustered = filed.hint("rebalance", _WEEK).sortWithinPartitions(_WEEK, self._date_column)
-        layer = super()._write(clustered)
+        layer = super()._write(clustered_by(filed, _WEEK, self._date_column))
         written = self._spark.read.schema(filed.schema).parquet(self._folder(layer))
         return replace(layer, dates=sorted(map(str, distinct_dates(written, self._date_column))))
 
