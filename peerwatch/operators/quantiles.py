@@ -56,9 +56,8 @@ def exact_quantile(
         "next_value": lambda size: F.ceil(offset(size)) + 1,
     }
     found = order_statistics(rows, keys, value, neighbours, weight)
-    excess = as_double(offset(F.col("n")) % 1)
-    gap = as_double(F.col("next_value") - F.col("floor_value"))
-    quantile = as_double("floor_value") + excess * gap
+    gap = F.col("next_value") - F.col("floor_value")
+    quantile = as_double(F.col("floor_value") + (offset(F.col("n")) % 1) * gap)
     return found.select(*keys, "n", quantile.alias("quantile"), "floor_value")
 
 

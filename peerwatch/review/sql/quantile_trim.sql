@@ -1,4 +1,3 @@
--- The percentile has at most four places; rounding to six sheds floating-point noise.
 -- uses: amount_quantile
 SELECT tx_id, merchant_id, amount, amount_p99 AS upper_bound
 FROM card_transactions, amount_quantile
