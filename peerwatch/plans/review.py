@@ -22,8 +22,8 @@ class Review:
     """The tables of a review, derived from the activity in its window.
 
     The activity is aggregated once per kind of entity, into a stored profile table. Everything
-    after that works on one row per entity. With several windows, each has its own peers and
-    queue, and every table starts with the column `as_of_date`.
+    after that works on one row per entity. With several windows, each has its own peers and queue,
+    and every table starts with the column `as_of_date`.
     """
 
     def __init__(self, activity: ProfileSource):

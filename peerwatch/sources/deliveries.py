@@ -37,12 +37,18 @@ class Deliveries:
             return F.lit(False) if end is None else F.col(self._arrival) <= bound
 
         ends = self._journal.latest.get("ends", [])
-        new = arrivals.where(~up_to(ends[-1] if ends else None)).agg(
-            cuts.alias("cuts"), F.min(self._arrival).alias("min"), F.max(self._arrival).alias("max")
+        arrival = F.col(self._arrival)
+        new = arrivals.where(~up_to(ends[-1] if ends else None) | arrival.isNull()).agg(
+            cuts.alias("cuts"),
+            F.min(arrival).alias("oldest"),
+            F.max(arrival).cast("string").alias("newest"),
+            F.count_if(arrival.isNull()).alias("unplaced"),
         )
-        inside = F.filter("cuts", lambda cut: cut >= F.col("min"))
         # As text, a value of any type comes back unchanged, whatever the local time zone.
-        inner, newest = new.select(inside.cast("array<string>"), new["max"].cast("string")).first()
+        inside = F.filter("cuts", lambda cut: cut >= F.col("oldest")).cast("array<string>")
+        inner, newest, unplaced = new.select(inside, "newest", "unplaced").first()
+        if unplaced:
+            raise ValueError(f"{unplaced} rows have no {self._arrival} and would be in no batch")
         if newest is not None or not ends:
             ends = [*ends, *(inner or []), newest]
             self._journal.record({"ends": ends})

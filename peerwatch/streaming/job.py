@@ -50,7 +50,7 @@ class StreamJob(ABC):
     batches that they already include, so every row takes effect exactly once.
 
     Where no row is ever too late, a watermark could never release Spark's state. Such jobs keep
-    their memory in stored tables, of which a batch reads only the dates or keys that it touches.
+    their memory in stored tables, of which a batch rewrites only its own dates or keys.
     """
 
     name: str

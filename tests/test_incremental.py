@@ -75,6 +75,12 @@ def test_a_later_run_adds_only_the_new_postings(spark, tmp_path):
         assert sum(row.tx_count for row in days.collect()) == len(payments)
 
 
+def test_rows_without_a_posting_time_are_refused(spark, tmp_path):
+    inputs = write_inputs(tmp_path, card_transactions=[payment(), {**payment(), "posted_at": None}])
+    with pytest.raises(ValueError, match="1 rows have no posted_at"):
+        incremental_merchant_days(spark, inputs)
+
+
 def test_a_refresh_expires_old_dates_and_remembers_the_last_score(spark, tmp_path):
     known = parties(spark, [user("leaves"), user("stays"), user("joins")])
     loads = [
