@@ -72,6 +72,8 @@ _JOBS = (
     full_run.full_review_run,
     loading.load_csv_tables,
     loading.table_load,
+    loading.conform_tables,
+    loading.load_inferred_tables,
     export.csv_sink,
     payment_files.csv_scan,
     payment_files.csv_file_audit,

@@ -12,32 +12,53 @@ from peerwatch.session import build_session
 from peerwatch.sources.outputs import save_csv, save_parquet
 
 SAVERS = {"parquet": save_parquet, "csv": save_csv}
+# Options that only some jobs take.
+_JOB_OPTIONS = ("metrics_dir", "scores_dir", "sql_files", "csv_files")
 
 
 def run_job(
-    spark: SparkSession, name: str, input_dir: str, output_dir: str, file_format: str = "parquet"
+    spark: SparkSession,
+    name: str,
+    input_dir: str,
+    output_dir: str,
+    file_format: str = "parquet",
+    **job_options: object,
 ) -> DataFrame:
     """Run a job. One that saves nothing by itself has its result saved under the job's name."""
     job = JOBS[name]
     offered = {"output_dir": output_dir, "file_format": file_format}
     taken = {key: offered[key] for key in inspect.signature(job).parameters if key in offered}
-    result = job(spark, input_dir, **taken)
+    result = job(spark, input_dir, **taken, **job_options)
     return result if taken else SAVERS[file_format](result, output_dir, name)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in JOBS.items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "describe":
         print(inspect.getdoc(JOBS[options.job]))
     else:
+        given = {key: value for key in _JOB_OPTIONS if (value := getattr(options, key))}
+        if unknown := given.keys() - inspect.signature(JOBS[options.job]).parameters.keys():
+            parser.error(f"{options.job} takes no {', '.join(sorted(unknown))}")
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("peerwatch").setLevel(logging.INFO)
-        spark = build_session(options.master, dict(options.conf))
-        result = run_job(spark, options.job, options.input_dir, options.output_dir, options.format)
-        result.show(options.show)
+        spark = build_session(options.master, options.conf)
+        folders = options.input_dir, options.output_dir
+        run_job(spark, options.job, *folders, options.format, **given).show(options.show)
+
+
+class _AddPair(argparse.Action):
+    """Gathers repeated `KEY=VALUE` arguments in a dictionary."""
+
+    def __call__(self, parser, namespace, pair, option_string=None) -> None:
+        key, separator, value = pair.partition("=")
+        if not separator:
+            parser.error(f"{option_string} needs {self.metavar}")
+        setattr(namespace, self.dest, {**(getattr(namespace, self.dest) or {}), key: value})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,14 +73,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input_dir", help="folder that holds <table>.parquet or <table>.csv")
     run.add_argument("output_dir", help="folder for the outputs and stored tables")
     run.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    run.add_argument(
-        "--conf",
-        action="append",
-        default=[],
-        type=lambda setting: setting.partition("=")[::2],
-        metavar="KEY=VALUE",
-        help="a Spark setting; may be repeated",
-    )
+    run.add_argument("--metrics-dir", help="score the metrics that an earlier run saved there")
+    run.add_argument("--scores-dir", help="check cases against the scores saved there")
+    repeatable = [
+        ("--conf", "conf", "KEY=VALUE", "a Spark setting"),
+        ("--sql", "sql_files", "OUTPUT=FILE", "a SQL file for run_sql_jobs"),
+        ("--csv", "csv_files", "TABLE=PATH", "a CSV file or folder for load_inferred_tables"),
+    ]
+    for flag, dest, metavar, meaning in repeatable:
+        run.add_argument(
+            flag, dest=dest, action=_AddPair, metavar=metavar, help=f"{meaning}; may be repeated"
+        )
     run.add_argument(
         "--format", choices=SAVERS, default="parquet", help="for outputs without a fixed format"
     )

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Field texts that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
+# A decimal number, optionally with a sign and an exponent.
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -76,13 +79,3 @@ def narrowest_type(fitting: Column) -> Column:
     """The name of the first fitting type: `string` if there is none, `empty` without values."""
     named = [F.when(fitting.bitwiseAND(2**bit) > 0, name) for bit, name in enumerate(_INFERABLE)]
     return F.coalesce(F.when(fitting.isNull(), "empty"), *named, F.lit("string"))
-
-
-def join_record(fields: Sequence[Column]) -> Column:
-    """One record from text fields, quoting only those that need it; null is an empty field."""
-
-    def written(text: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
-
-    return F.concat_ws(",", *map(written, fields))

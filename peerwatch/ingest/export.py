@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerwatch.functions.csv_text import join_record
+from peerwatch.functions.csv_text import unquoted
 from peerwatch.functions.times import whole_second_text
-from peerwatch.sources.csv_files import read_written_csv, write_minimal_csv
+from peerwatch.sources.csv_files import write_minimal_csv
+from peerwatch.sources.csv_records import CsvRecords
 from peerwatch.sources.inputs import read_table
 from peerwatch.sources.schemas import PAYMENT_FIELDS, check_table
 from peerwatch.sources.scratch import output_folder
@@ -19,9 +20,8 @@ def export_transactions(transactions: DataFrame, path: str) -> None:
 
 
 def csv_sink(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all transactions as CSV, and return each record found in the written files."""
+    """Export all transactions as CSV, and return the exact text of each written record."""
     path = f"{output_folder(spark, output_dir)}/exported_transactions.csv"
     export_transactions(read_table(spark, input_dir, "card_transactions"), path)
-    written = read_written_csv(spark, path, dict.fromkeys(PAYMENT_FIELDS, "string"))
-    record = join_record([F.col(name) for name in PAYMENT_FIELDS])
-    return written.select(F.coalesce("tx_id", F.lit("")).alias("tx_id"), record.alias("record"))
+    first_field = F.regexp_extract("record", r'\A(?:(?:"[^"]*+")++|[^,]*+)', 0)
+    return CsvRecords(spark, path).read().select(unquoted(first_field).alias("tx_id"), "record")

@@ -1,55 +1,104 @@
-"""Storing the raw inputs as typed, named tables."""
+"""Storing raw inputs as typed, named tables."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from peerwatch.functions.conversions import converted, named, rejections
+from peerwatch.functions.csv_text import DECIMAL_NUMBER, matches_whole
+from peerwatch.functions.numbers import as_double, total
 from peerwatch.functions.payments import tx_date
 from peerwatch.operators.quality import column_summary
 from peerwatch.operators.relational import union_all
 from peerwatch.session import concurrently
-from peerwatch.sources.files import is_same_path
-from peerwatch.sources.inputs import read_csv_table, read_tables, table_path
+from peerwatch.sources.csv_files import read_csv_text
+from peerwatch.sources.files import exists, is_same_path, names_in, rename
+from peerwatch.sources.inputs import read_loose_table, table_path
 from peerwatch.sources.outputs import save_parquet
-from peerwatch.sources.schemas import RAW_TABLES, check_table
+from peerwatch.sources.schemas import RAW_TABLES, TABLES
 from peerwatch.sources.scratch import output_folder
 
 logger = logging.getLogger(__name__)
 
+QUARANTINE = "rejected_values"
+CONFORMED_TABLES = ("card_users", "merchants", "card_transactions")
 
-def store_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str
-) -> dict[str, DataFrame]:
-    """Replace each table's stored copy and make it available to SQL under its name.
+_COLUMN_KEY = ["table_name", "column_name"]
+_QUARANTINE_SCHEMA = "table_name string, row_id string, column_name string, original_text string"
+_NUMBER_TYPES = ("int", "bigint", "double", "decimal")
+
+
+class TableLoad:
+    """Writes tables to a new folder, and puts them in place only once all have been written.
 
-    A table with a `tx_date` column is partitioned by it. The folder serves as any job's input.
+    A load that fails leaves every stored table as it was. Tables that a load replaces are set aside
+    under `_replaced`, for a retention job. The output folder serves as any job's input.
     """
 
-    def store(name: str) -> DataFrame:
-        partition_by = ["tx_date"] if "tx_date" in tables[name].columns else []
-        stored = save_parquet(tables[name], output_dir, name, partition_by)
-        stored.createOrReplaceTempView(name)
-        logger.info("stored %s: %d rows", name, stored.count())
+    def __init__(self, spark: SparkSession, output_dir: str | None):
+        self._spark = spark
+        self._folder = output_folder(spark, output_dir)
+        self._name = uuid.uuid4().hex
+        self._draft = f"{self._folder}/_loading/{self._name}"
+        self._written: dict[str, DataFrame] = {}
+
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._written[name] = save_parquet(rows, self._draft, name, partition_by)
+
+    def write_declared(self, paths: Mapping[str, str], by_date: bool = False) -> None:
+        """Write input tables in their declared types, and quarantine the values that do not fit.
+
+        The files are read a second time only if the first pass has counted such values.
+        """
+
+        def write_one(name: str) -> list[DataFrame]:
+            loose, counts = read_loose_table(self._spark, paths[name], name), Observation()
+            unfit = rejections(loose, TABLES[name])
+            rejected = sum(map(F.count_if, unfit.values()), F.count(F.lit(None))).alias("rejected")
+            typed = loose.observe(counts, rejected).select(*converted(loose, TABLES[name]))
+            if by_date and "tx_timestamp" in typed.columns:
+                self.write(name, typed.withColumn("tx_date", tx_date()), ["tx_date"])
+            else:
+                self.write(name, typed)
+            if not (unfit and counts.get.get("rejected")):
+                return []
+            logger.warning("%s: %d values went to %s", name, counts.get["rejected"], QUARANTINE)
+            return [_rejected_values(name, loose, unfit)]
+
+        found = [rows for part in concurrently(self._spark, write_one, paths) for rows in part]
+        nothing = self._spark.read.schema(_QUARANTINE_SCHEMA).parquet()
+        self.write(QUARANTINE, union_all([nothing, *found]))
+
+    def publish(self) -> dict[str, DataFrame]:
+        """Switch to the written tables, and make each available to SQL under its name."""
+        stored = {}
+        for name, rows in self._written.items():
+            path = f"{self._folder}/{name}.parquet"
+            if exists(self._spark, path):
+                rename(self._spark, path, f"{self._folder}/_replaced/{self._name}/{name}.parquet")
+            rename(self._spark, f"{self._draft}/{name}.parquet", path)
+            stored[name] = self._spark.read.schema(rows.schema).parquet(path)
+            stored[name].createOrReplaceTempView(f"`{name}`")
+            if logger.isEnabledFor(logging.INFO):
+                logger.info("stored %s: %d rows", name, stored[name].count())
         return stored
 
-    return dict(zip(tables, concurrently(spark, store, tables), strict=True))
-
 
 def load_csv_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the four raw CSV inputs, and count each stored column's rows, nulls and values.
 
-    Every header is checked before any stored table is replaced.
+    A header that lacks a column, in any file, is refused and leaves the stored tables as they were.
+    Values that do not fit their type load as null and are listed in the table `rejected_values`.
     """
-
-    def read(name: str) -> DataFrame:
-        return read_csv_table(spark, table_path(spark, input_dir, name, ["csv"]), name)
-
-    tables = dict(zip(RAW_TABLES, concurrently(spark, read, RAW_TABLES), strict=True))
-    return column_summary(store_tables(spark, tables, output_folder(spark, output_dir)))
+    load = TableLoad(spark, output_dir)
+    load.write_declared({name: table_path(spark, input_dir, name, ["csv"]) for name in RAW_TABLES})
+    stored = load.publish()
+    return column_summary({name: stored[name] for name in RAW_TABLES})
 
 
 def table_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,14 +106,107 @@ def table_load(spark: SparkSession, input_dir: str, output_dir: str | None = Non
 
     Reviews of the stored folder read only the partitions of their window.
     """
+    stored = _load_from(spark, input_dir, RAW_TABLES, output_dir, by_date=True)
+    return union_all(
+        stored[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name in RAW_TABLES
+    )
+
+
+def conform_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Convert loosely typed users, merchants and transactions, and report what did not fit.
+
+    The inputs are Parquet or CSV, with numbers as text or in any numeric type. Each stored column
+    is described by its rows, nulls, rejected and distinct values, and its sum if it is numeric.
+    """
+    stored = _load_from(spark, input_dir, CONFORMED_TABLES, output_dir, by_date=False)
+    rejected = stored.pop(QUARANTINE).groupBy(*_COLUMN_KEY).count()
+    summary = column_summary(stored).join(_value_totals(stored, text_lengths=False), _COLUMN_KEY)
+    return summary.join(rejected, _COLUMN_KEY, "left").select(
+        *_COLUMN_KEY,
+        "row_count",
+        "null_count",
+        F.zeroifnull("count").alias("rejected_count"),
+        "distinct_count",
+        "value_total",
+    )
+
+
+def load_inferred_tables(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    csv_files: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load CSV inputs that have no declared schema, with types inferred from all their values.
+
+    `csv_files` maps table names to files or folders; by default, each `<name>.csv` of the input
+    folder is a table. A column is `bigint` if every value is a whole number and none is missing,
+    else `double` if all that are present are numbers, else `string`. Each stored column is
+    described by its type, rows, nulls and distinct values, and the sum of its numbers or text
+    lengths.
+    """
+    if not csv_files:
+        found = [name for name in names_in(spark, input_dir) if name.endswith(".csv")]
+        csv_files = {name.removesuffix(".csv"): f"{input_dir}/{name}" for name in found}
+    if not csv_files:
+        raise FileNotFoundError(f"{input_dir} holds no CSV table")
+    load = TableLoad(spark, output_dir)
+
+    def write_one(name: str) -> None:
+        load.write(name, _with_inferred_numbers(read_csv_text(spark, csv_files[name])))
+
+    concurrently(spark, write_one, csv_files)
+    stored = load.publish()
+    summary = column_summary(stored).join(_value_totals(stored, text_lengths=True), _COLUMN_KEY)
+    counts = ["row_count", "null_count", "distinct_count"]
+    return summary.select(*_COLUMN_KEY, "stored_type", *counts, "value_total")
+
+
+def _load_from(
+    spark: SparkSession, input_dir: str, names: Sequence[str], output_dir: str | None, by_date: bool
+) -> dict[str, DataFrame]:
     if output_dir and is_same_path(spark, input_dir, output_dir):
         raise ValueError("the stored tables would replace the inputs that they are read from")
-    tables = read_tables(spark, input_dir, RAW_TABLES)
-    for name, table in tables.items():
-        check_table(table, name)
-    tables["card_transactions"] = tables["card_transactions"].withColumn("tx_date", tx_date())
-    stored = store_tables(spark, tables, output_folder(spark, output_dir))
+    load = TableLoad(spark, output_dir)
+    load.write_declared({name: table_path(spark, input_dir, name) for name in names}, by_date)
+    return load.publish()
+
+
+def _rejected_values(table: str, loose: DataFrame, unfit: Mapping[str, Column]) -> DataFrame:
+    """One row per value that does not fit. The first declared column identifies its row."""
+    row_id = F.col(next(iter(TABLES[table]))).cast("string").alias("row_id")
+    texts = [F.when(is_unfit, F.col(name).cast("string")) for name, is_unfit in unfit.items()]
+    cells = loose.select(row_id, *map(Column.alias, texts, unfit))
+    listed = cells.unpivot("row_id", list(unfit), "column_name", "original_text")
+    return listed.where(F.isnotnull("original_text")).withColumn("table_name", F.lit(table))
+
+
+def _with_inferred_numbers(text: DataFrame) -> DataFrame:
+    kinds = ("bigint", "double", "string")
+
+    def narrowest(field: Column) -> Column:
+        is_number = field.isNull() | matches_whole(field, DECIMAL_NUMBER)
+        return F.when(matches_whole(field, "[+-]?[0-9]{1,18}"), 0).when(is_number, 1).otherwise(2)
+
+    widest = text.agg(*[F.max(narrowest(named(name))) for name in text.columns]).first()
+    chosen = ["string" if index is None else kinds[index] for index in widest]
+    return text.select(*[named(name).cast(kind) for name, kind in zip(text.columns, chosen)])
+
+
+def _value_totals(tables: Mapping[str, DataFrame], text_lengths: bool) -> DataFrame:
+    """Each column's `stored_type` and `value_total`: a sum of numbers, or of lengths, or null."""
+
+    def described(name: str, kind: str) -> Column:
+        value_total = total(F.length(named(name))) if text_lengths else F.lit(None)
+        if kind.startswith(_NUMBER_TYPES):
+            value_total = total(named(name).cast("decimal(28,0)" if kind == "bigint" else kind))
+        fields = [F.lit(name), F.lit(kind), as_double(value_total)]
+        return F.struct(*map(Column.alias, fields, ("column_name", "stored_type", "value_total")))
+
     return union_all(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, table in stored.items()
+        rows.agg(F.array(*[described(*column) for column in rows.dtypes]).alias("columns")).select(
+            F.lit(table).alias("table_name"), F.inline("columns")
+        )
+        for table, rows in tables.items()
     )

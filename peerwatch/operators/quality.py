@@ -7,13 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerwatch.functions.conversions import named
 from peerwatch.functions.numbers import total
 from peerwatch.operators.relational import union_all
 
 
 def is_missing(name: str, kind: str) -> Column:
     """Whether a cell is null, or NaN in a floating-point column."""
-    return F.isnull(name) | F.isnan(name) if kind in ("float", "double") else F.isnull(name)
+    cell = named(name)
+    return F.isnull(cell) | F.isnan(cell) if kind in ("float", "double") else F.isnull(cell)
 
 
 def copy_counts(table: DataFrame) -> DataFrame:
@@ -46,13 +48,16 @@ def column_summary(tables: Mapping[str, DataFrame], count_distinct: bool = True)
     The distinct counts shuffle every distinct value; without them this is a plain scan.
     """
 
+    def distinct_count(column: str) -> Column:
+        return F.count_distinct(named(column)).alias("distinct_count")
+
     def summarise(name: str, table: DataFrame) -> DataFrame:
         per_column = [
             F.struct(
                 F.lit(column).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count_if(is_missing(column, kind)).alias("null_count"),
-                *([F.count_distinct(column).alias("distinct_count")] if count_distinct else []),
+                *([distinct_count(column)] if count_distinct else []),
             )
             for column, kind in table.dtypes
         ]

@@ -12,8 +12,9 @@ from peerwatch.operators.relational import union_all
 from peerwatch.plans.entities import ENTITY_TYPES
 from peerwatch.plans.ledger import SCORED_COLUMNS
 from peerwatch.session import concurrently
-from peerwatch.sources.inputs import read_tables
+from peerwatch.sources.inputs import has_table, read_tables
 from peerwatch.sources.outputs import save_csv
+from peerwatch.sources.schemas import TABLES
 from peerwatch.sources.scratch import output_folder
 
 logger = logging.getLogger(__name__)
@@ -40,23 +41,38 @@ def run_sql_files(
     return dict(zip(texts, concurrently(spark, run, texts), strict=True))
 
 
-def run_sql_jobs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the SQL editions of the two metric tables, and return control totals of what was saved.
+def run_sql_jobs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    sql_files: Mapping[str, str | Path] | None = None,
+) -> DataFrame:
+    """Run SQL files over the input tables, save each result, and return control totals.
 
-    They are starting points for analysts who prefer SQL. Both cover the same payments, so their
-    totals must agree.
+    `sql_files` maps output names to one's own files, which may query any input table that the
+    folder holds. The default is the SQL editions of the two metric tables, as starting points for
+    analysts. Both cover the same payments, so their totals must agree; other outputs only have
+    their sizes.
     """
-    entities = {f"{entity.metrics_output}_sql": entity for entity in ENTITY_TYPES}
-    files = {name: BUNDLED_SQL / f"{kind.metrics_output}.sql" for name, kind in entities.items()}
-    tables = read_tables(spark, input_dir, list(SCORED_COLUMNS))
-    outputs = run_sql_files(spark, tables, files, output_folder(spark, output_dir))
-    return union_all(
-        saved.agg(
+    entities, names = {}, list(SCORED_COLUMNS)
+    if sql_files:
+        names = [name for name in TABLES if has_table(spark, input_dir, name)]
+    else:
+        entities = {f"{entity.metrics_output}_sql": entity for entity in ENTITY_TYPES}
+        sql_files = {key: BUNDLED_SQL / f"{entities[key].metrics_output}.sql" for key in entities}
+    tables = read_tables(spark, input_dir, names)
+    outputs = run_sql_files(spark, tables, sql_files, output_folder(spark, output_dir))
+
+    def control_totals(name: str, saved: DataFrame) -> DataFrame:
+        payments = amount = F.lit(None)
+        if name in entities:
+            payments, amount = total("tx_count"), exact_total(entities[name].amount_column)
+        return saved.agg(
             F.lit(name).alias("output_name"),
             F.count("*").alias("row_count"),
             F.lit(len(saved.columns)).cast("long").alias("column_count"),
-            total("tx_count").alias("tx_count_total"),
-            exact_total(entities[name].amount_column).alias("amount_total"),
+            payments.cast("long").alias("tx_count_total"),
+            amount.cast("double").alias("amount_total"),
         )
-        for name, saved in outputs.items()
-    )
+
+    return union_all(control_totals(name, saved) for name, saved in outputs.items())

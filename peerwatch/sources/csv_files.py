@@ -1,16 +1,21 @@
 """CSV folders: UTF-8, a header in every file, and inner quotes doubled."""
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Collection, Sequence
+from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerwatch.functions.conversions import converted, named
 from peerwatch.functions.csv_text import (
     MISSING_TOKENS,
     fitting_types,
     narrowest_type,
     null_if_missing,
 )
+from peerwatch.sources.csv_records import CsvRecords
 from peerwatch.sources.schemas import Columns, SchemaError, ddl
 
 # The reader turns every field that equals its null marker into null, even a quoted one. A pair of
@@ -23,6 +28,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_READING = {**_DIALECT, "nullValue": _NULL_MARKER}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -40,52 +46,73 @@ def write_minimal_csv(text_rows: DataFrame, path: str) -> None:
 
 
 def read_written_csv(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read back a folder from `write_csv` that has exactly these columns."""
-    text = _text_reader(spark, multi_line=True).schema(ddl(dict.fromkeys(columns, "string")))
-    return text.csv(path).select(*[F.col(name).cast(kind) for name, kind in columns.items()])
+    """Read back a folder from `write_csv` that has exactly these columns.
+
+    One task wrote each file, so one task can read it.
+    """
+    reader = spark.read.options(**_READING, multiLine=True, enforceSchema=False)
+    text = reader.schema(ddl(dict.fromkeys(columns, "string"))).csv(path)
+    return text.select(*[F.col(name).cast(kind) for name, kind in columns.items()])
 
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    paths: str | Sequence[str],
     columns: Columns | None = None,
     *,
     optional: Sequence[str] = (),
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV files by their header into the declared `columns`, or infer the types.
+    """`read_csv_text` into the declared `columns`, or with inferred types.
+
+    Values that do not fit their type become null; the loading jobs list them.
+    """
+    text = read_csv_text(spark, paths, columns, optional, missing_tokens)
+    return text.select(*converted(text, columns or _inferred_columns(text)))
+
+
+def read_csv_text(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    names: Collection[str] | None = None,
+    optional: Sequence[str] = (),
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
+    """The named fields of CSV files of any size, or all fields, with missing tokens as null.
 
-    A header that lacks a column is refused unless the column is `optional`. Missing tokens and
-    values that do not fit their type become null. Files without quoted line breaks can be read
-    with `multi_line=False`, which lets Spark split a large file between tasks.
+    Each file is read by its own header. If any header lacks a name that is not `optional`, a
+    `SchemaError` is raised at once.
     """
-    raw = _text_reader(spark, multi_line).csv(path)
-    text = raw.select(
-        *[null_if_missing(raw[f"`{name}`"], missing_tokens).alias(name) for name in raw.columns]
-    )
-    columns = columns or _inferred_columns(text)
-    lacking = [name for name in columns if name not in text.columns]
-    if required := [name for name in lacking if name not in optional]:
-        raise SchemaError(f"{path}: the header lacks {', '.join(required)}")
-    text = text.withColumns({name: F.lit(None).cast("string") for name in lacking})
-    return text.select(*[text[f"`{name}`"].try_cast(kind) for name, kind in columns.items()])
+    files = CsvRecords(spark, paths)
+    layouts = {header: next(csv.reader([header])) for header in files.headers}
+    names = names or dict.fromkeys(name for layout in layouts.values() for name in layout)
+    for layout in layouts.values() or [[]]:
+        lacking = [name for name in names if name not in (*layout, *optional)]
+        if lacking or not layout:
+            raise SchemaError(f"{paths}: a header lacks {', '.join(lacking) or 'all names'}")
+
+    def parsed(header: str, layout: list[str]) -> DataFrame:
+        schema = ", ".join(f"field{index} string" for index in range(len(layout)))
+        fields = F.from_csv("record", schema, _READING).alias("fields")
+        texts = [
+            F.col(f"fields.field{layout.index(name)}") if name in layout else F.lit(None)
+            for name in names
+        ]
+        rows = files.read().where(F.col("header") == header).select(fields)
+        cleared = [null_if_missing(text.cast("string"), missing_tokens) for text in texts]
+        return rows.select(*cleared).toDF(*names)
+
+    return reduce(DataFrame.union, starmap(parsed, layouts.items()))
 
 
 def _inferred_columns(text: DataFrame) -> Columns:
     """Infer types in one scan. Spark's own inference would take `NA` among numbers for text."""
-    kinds = [narrowest_type(F.bit_and(fitting_types(text[f"`{name}`"]))) for name in text.columns]
+    kinds = [narrowest_type(F.bit_and(fitting_types(named(name)))) for name in text.columns]
     stored_as = {"timestamp": "timestamp_ntz", "empty": "string"}
     inferred = zip(text.columns, text.agg(*kinds).first(), strict=True)
     return {name: stored_as.get(kind, kind) for name, kind in inferred}
 
 
-def _text_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
-    return spark.read.options(
-        **_DIALECT, multiLine=multi_line, nullValue=_NULL_MARKER, enforceSchema=False
-    )
-
-
 def _field_text(name: str, kind: str) -> Column:
     """A value as text; doubles avoid the exponent form that Java uses from ten million up."""
     text = F.col(name).cast("string")

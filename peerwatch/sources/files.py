@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -52,6 +52,20 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"another writer has created {path}")
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is not yet taken."""
+    file_system, located = _locate(spark, target)
+    file_system.mkdirs(located.getParent())
+    if file_system.exists(located) or not file_system.rename(_locate(spark, source)[1], located):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder."""
+    file_system, located = _locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+
+
 def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
     located = [_locate(spark, path) for path in (one, other)]
     return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
@@ -59,8 +73,17 @@ def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
     """A number that changes when a file under `paths` does. No file's content is read."""
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listed.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return _listing(spark, paths).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+
+
+def file_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """The size and time of each data file under `path`: the listing that any scan plans from."""
+    return {name: version for name, *version in _listing(spark, [path]).collect()}
+
+
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return files.select("path", "length", F.unix_micros("modificationTime"))
 
 
 class TemporaryFolder:

@@ -5,35 +5,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from peerwatch.session import concurrently
-from peerwatch.sources.csv_files import read_csv
-from peerwatch.sources.files import exists
-from peerwatch.sources.schemas import TABLES
+from peerwatch.sources.csv_files import read_csv, read_csv_text
+from peerwatch.sources.files import exists, is_same_path
+from peerwatch.sources.schemas import TABLES, SchemaError
 
+_FORMATS = ("parquet", "csv")
 # Payment files from merchants have no posting time; the review itself does not need one.
 _OPTIONAL_IN_CSV = {"card_transactions": ("posted_at",)}
 
 
 def table_path(
-    spark: SparkSession, folder: str, table: str, formats: Sequence[str] = ("parquet", "csv")
+    spark: SparkSession, folder: str, table: str, formats: Sequence[str] = _FORMATS
 ) -> str:
     """The file or folder `<table>.parquet`, else `<table>.csv`, or either under a short name."""
-    names = dict.fromkeys([table, table.removeprefix("card_")])
-    candidates = [f"{name}.{extension}" for extension in formats for name in names]
+    candidates = _file_names(table, formats)
     for candidate in candidates:
         if exists(spark, f"{folder}/{candidate}"):
             return f"{folder}/{candidate}"
     raise FileNotFoundError(f"{folder} holds none of {', '.join(candidates)}")
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV files with the declared schema of an input table."""
-    return read_csv(spark, path, TABLES[table], optional=_OPTIONAL_IN_CSV.get(table, ()))
+def has_table(spark: SparkSession, folder: str, table: str) -> bool:
+    return any(exists(spark, f"{folder}/{name}") for name in _file_names(table, _FORMATS))
+
+
+def _file_names(table: str, formats: Sequence[str]) -> list[str]:
+    names = dict.fromkeys([table, table.removeprefix("card_")])
+    return [f"{name}.{extension}" for extension in formats for name in names]
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read one input table, from Parquet as stored or from CSV as declared."""
     path = table_path(spark, folder, table)
-    return read_csv_table(spark, path, table) if path.endswith(".csv") else spark.read.parquet(path)
+    return _read_csv(spark, [path], table) if path.endswith(".csv") else spark.read.parquet(path)
+
+
+def read_table_files(spark: SparkSession, path: str, table: str, files: list[str]) -> DataFrame:
+    """Read only some files of the input table that lies at `path`."""
+    if path.endswith(".csv"):
+        return _read_csv(spark, files, table)
+    if is_same_path(spark, path, files[0]):
+        return spark.read.parquet(path)
+    return spark.read.option("basePath", path).parquet(*files)
+
+
+def read_loose_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The declared columns of an input table in whatever types its files hold; CSV gives text."""
+    if path.endswith(".csv"):
+        return read_csv_text(spark, path, TABLES[table], _OPTIONAL_IN_CSV.get(table, ()))
+    rows = spark.read.parquet(path)
+    if lacking := [name for name in TABLES[table] if name not in rows.columns]:
+        raise SchemaError(f"{path} lacks {', '.join(lacking)}")
+    return rows.select(*TABLES[table])
+
+
+def _read_csv(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
+    return read_csv(spark, paths, TABLES[table], optional=_OPTIONAL_IN_CSV.get(table, ()))
 
 
 def read_tables(spark: SparkSession, folder: str, tables: Sequence[str]) -> dict[str, DataFrame]:

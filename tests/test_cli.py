@@ -2,7 +2,7 @@ import pytest
 
 from peerwatch.catalog import JOBS
 from peerwatch.cli import main
-from tests.builders import payment, write_inputs
+from tests.builders import merchant, payment, user, write_inputs
 from tests.compare import csv_records
 
 
@@ -21,3 +21,28 @@ def test_a_run_saves_its_result(spark, tmp_path, job, column, value):
     inputs = write_inputs(tmp_path / "in", card_transactions=[payment()])
     main(["run", job, inputs, str(tmp_path), "--format", "csv"])
     assert csv_records(tmp_path / f"{job}.csv")[0][column] == value
+
+
+def test_steps_start_from_saved_files_and_own_sql_runs(spark, tmp_path):
+    case = {"object_type": "merchant", "object_id": "m1"}
+    tables = {"card_users": [user()], "merchants": [merchant()], "injected_cases": [case]}
+    at_night = [payment("2026-03-01 03:00")]
+    full = write_inputs(tmp_path / "full", card_transactions=at_night, **tables)
+    without_payments, out = write_inputs(tmp_path / "bare", **tables), str(tmp_path)
+    main(["run", "merchant_risk_metrics", full, out])
+    main(["run", "user_risk_scores", full, out])
+    main(["run", "merchant_risk_scores", without_payments, out, "--metrics-dir", out])
+    main(["run", "injected_case_ranks", without_payments, out, "--scores-dir", out])
+    assert csv_records(tmp_path / "injected_case_ranks.csv")[0]["risk_score"] == "15.0"
+
+    (tmp_path / "mine.sql").write_text("SELECT count(*) AS n FROM injected_cases")
+    main(["run", "run_sql_jobs", full, out, "--sql", f"labels={tmp_path}/mine.sql"])
+    assert csv_records(tmp_path / "labels.csv") == [{"n": "1"}]
+    main(["run", "load_inferred_tables", full, out, "--csv", f"counts={tmp_path}/labels.csv"])
+    assert spark.table("counts").collect() == [(1,)]
+
+
+def test_an_option_that_the_job_does_not_take_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "daily_turnover", "in", "out", "--scores-dir", "saved"])
+    assert "daily_turnover takes no scores_dir" in capsys.readouterr().err

@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from peerwatch import Ledger
 from peerwatch.ingest.export import csv_sink
-from peerwatch.ingest.loading import load_csv_tables, table_load
+from peerwatch.ingest.loading import (
+    conform_tables,
+    load_csv_tables,
+    load_inferred_tables,
+    table_load,
+)
 from peerwatch.ingest.numbering import number_in_time_order
 from peerwatch.ingest.payment_files import csv_scan
 from peerwatch.ingest.validation import transaction_validation
 from peerwatch.sources.csv_files import read_csv, write_csv
 from peerwatch.sources.outputs import save_csv
 from peerwatch.sources.schemas import PAYMENT_FIELDS, RAW_TABLES, SchemaError
-from tests.builders import by, frame, payment, table, write_inputs
+from tests.builders import by, frame, merchant, payment, table, user, write_inputs
 from tests.compare import assert_same_rows, csv_records
 
 HOSTILE_TEXTS = [
@@ -55,6 +60,62 @@ def test_loading_keeps_every_value_but_the_missing_tokens(spark, tmp_path):
     assert_same_rows(stored.collect(), table(spark, "card_transactions", expected).collect())
 
 
+def test_a_bad_header_in_any_file_leaves_the_stored_tables_as_they_were(spark, tmp_path):
+    for name in RAW_TABLES:
+        write_csv(table(spark, name, []), f"{tmp_path}/{name}.csv")
+    header = "user_id,signup_date,age,city,segment,risk_profile\n"
+    records = "u1,,1200.0,,,\nu2,someday,4.5,,,\n"
+    (tmp_path / "card_users.csv" / "a.csv").write_text(header + records)
+    load_csv_tables(spark, str(tmp_path), f"{tmp_path}/db")
+    assert sorted(spark.table("rejected_values").collect()) == [
+        ("card_users", "u2", "age", "4.5"),
+        ("card_users", "u2", "signup_date", "someday"),
+    ]
+
+    write_csv(table(spark, "merchants", [merchant()]), f"{tmp_path}/merchants.csv")
+    (tmp_path / "card_users.csv" / "z.csv").write_text("user_id\nu3\n")
+    with pytest.raises(SchemaError, match="header lacks signup_date"):
+        load_csv_tables(spark, str(tmp_path), f"{tmp_path}/db")
+    stored = spark.read.parquet(f"{tmp_path}/db/card_users.parquet").select("user_id", "age")
+    assert sorted(stored.collect()) == [("u1", 1200), ("u2", None)]
+    assert spark.read.parquet(f"{tmp_path}/db/merchants.parquet").isEmpty()
+
+
+def test_loose_numbers_are_converted_or_quarantined(spark, tmp_path):
+    amounts = [1.005, -2.675, 1e7, float("nan"), None, 1e17, float("inf")]
+    ages = ["7", "-3.0", "1.2e3", "0.5", "3000000000", "old"]
+    loose = {
+        "card_transactions": ([payment()], "amount", F.lit(amounts)),
+        "card_users": ([user()], "age", F.lit(ages)),
+        "merchants": ([merchant()], "mcc", F.lit([5411.0, float("nan")])),
+    }
+    for name, (rows, column, values) in loose.items():
+        spoilt = table(spark, name, rows).withColumn(column, F.explode(values))
+        spoilt.write.parquet(f"{tmp_path}/{name}.parquet")
+    report = by(conform_tables(spark, str(tmp_path), f"{tmp_path}/db"), "table_name", "column_name")
+    assert report["card_transactions", "amount"][2:] == (7, 4, 2, 3, 9999998.33)
+    assert report["card_users", "age"][2:] == (6, 3, 3, 3, 1204)
+    assert report["merchants", "mcc"][2:] == (2, 1, 0, 1, 5411)
+    assert report["merchants", "city"].value_total is None
+    assert Ledger.read(spark, f"{tmp_path}/db").window().count() == 7
+
+
+def test_tables_without_a_schema_get_the_narrowest_type_of_all_values(spark, tmp_path):
+    lines = ["n,gap,x.y,none,day", "+1,1,1e3,,2026-01-01", "-2,NA,.5,NA,7"]
+    (tmp_path / "my-data.csv").write_text("\n".join(lines))
+    (tmp_path / "empty.csv").write_text("nothing\n")
+    report = by(load_inferred_tables(spark, str(tmp_path)), "column_name")
+    assert {name: (row.stored_type, row.value_total) for name, row in report.items()} == {
+        "n": ("bigint", -1),
+        "gap": ("double", 1),
+        "x.y": ("double", 1000.5),
+        "none": ("double", 0),
+        "day": ("string", 11),
+        "nothing": ("string", 0),
+    }
+    assert spark.sql("SELECT sum(n) FROM `my-data`").first()[0] == -1
+
+
 def test_csv_columns_are_found_by_header(spark, tmp_path):
     file = tmp_path / "t.csv"
     file.write_text('\N{BOM}extra,n,day\r\nx,"NA",2026-01-02\r\ny,7,someday\r\n', encoding="utf-8")
