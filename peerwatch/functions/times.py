@@ -23,11 +23,6 @@ def epoch_micros(time: Column | str) -> Column:
     return (seconds * MICROS_PER_SECOND).cast("long")
 
 
-def as_instant(time: Column | str) -> Column:
-    """The wall-clock time read as UTC, for watermarks, which need an instant."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def whole_second_text(time: Column | str) -> Column:
     """The time as `yyyy-MM-dd HH:mm:ss`, with any fraction dropped."""
     return F.substring_index(as_column(time).cast("string"), ".", 1)

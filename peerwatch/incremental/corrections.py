@@ -80,10 +80,10 @@ def merge_tx_corrections(
     folder = output_folder(spark, output_dir)
     store = TransactionStore(spark, folder)
     store.start(read_table(spark, input_dir, "card_transactions"))
-    feed = read_table(spark, input_dir, "tx_corrections")
-    deliveries = Deliveries(spark, f"{folder}/corrected_transactions/deliveries", "posted_at")
-    for number, picks in enumerate(deliveries.split_evenly([feed], batches)):
-        store.merge(feed.where(picks), number)
+    feed = {"tx_corrections": list(TABLES["tx_corrections"])}
+    deliveries = Deliveries(spark, f"{folder}/corrected_transactions/deliveries", feed, "posted_at")
+    for number in deliveries.take_evenly(input_dir, batches):
+        store.merge(deliveries.batch("tx_corrections", number), number)
     return store.read()
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from peerwatch.functions.numbers import total
 from peerwatch.functions.payments import indicator
 from peerwatch.operators.relational import filled
+from peerwatch.plans.ledger import SCORED_COLUMNS
 from peerwatch.plans.profiles import activity_of
 from peerwatch.sources.deliveries import Deliveries
-from peerwatch.sources.inputs import read_table
 from peerwatch.sources.outputs import decimals_as_doubles
 from peerwatch.sources.scratch import materialize, output_folder, scratch_scope
 from peerwatch.sources.snapshots import DatedTable, distinct_dates
@@ -76,8 +76,8 @@ def incremental_merchant_days(
     """Add the postings that the merchant-by-day summary lacks, in batches, and return it."""
     folder = output_folder(spark, output_dir)
     summary = MerchantDays(spark, folder)
-    transactions = read_table(spark, input_dir, "card_transactions")
-    deliveries = Deliveries(spark, f"{folder}/merchant_days/deliveries", "posted_at")
-    for number, picks in enumerate(deliveries.split_evenly([transactions], batches)):
-        summary.add(transactions.where(picks), number)
+    feed = {"card_transactions": [*SCORED_COLUMNS["card_transactions"], "posted_at"]}
+    deliveries = Deliveries(spark, f"{folder}/merchant_days/deliveries", feed, "posted_at")
+    for number in deliveries.take_evenly(input_dir, batches):
+        summary.add(deliveries.batch("card_transactions", number), number)
     return summary.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerwatch.operators.relational import filled
 from peerwatch.plans.entities import USER, EntityType
-from peerwatch.plans.ledger import WINDOW_DATES, Ledger, Parties, in_window, latest_date_of
+from peerwatch.plans.ledger import SCORED_COLUMNS, WINDOW_DATES, Parties, in_window, latest_date_of
 from peerwatch.plans.profiles import (
     PAIR,
     PARTY_MEASURES,
@@ -128,10 +128,10 @@ def incremental_user_scores(
 ) -> DataFrame:
     """Score users as of a week ago, then refresh the scores with the last week's postings alone."""
     folder = output_folder(spark, output_dir)
-    ledger = Ledger.read(spark, input_dir)
-    scores = RollingUserScores(spark, folder, ledger.parties)
-    deliveries = Deliveries(spark, f"{folder}/rolling_user_scores/deliveries", "posted_at")
+    scores = RollingUserScores(spark, folder, Parties.read(spark, input_dir))
+    feed = {"card_transactions": [*SCORED_COLUMNS["card_transactions"], "posted_at"]}
+    deliveries = Deliveries(spark, f"{folder}/rolling_user_scores/deliveries", feed, "posted_at")
     a_week_ago = F.array(F.max("posted_at") - F.lit(REFRESH_PERIOD))
-    for number, picks in enumerate(deliveries.split([ledger.transactions], a_week_ago)):
-        scores.refresh(ledger.transactions.where(picks), number)
+    for number in deliveries.take(input_dir, a_week_ago):
+        scores.refresh(deliveries.batch("card_transactions", number), number)
     return scores.read()

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from peerwatch.functions.payments import indicator, is_out_of_home_city
 from peerwatch.operators.ordered import GroupOrder, following, previous, rank
-from peerwatch.operators.relational import filled, latest_per_key, look_up
+from peerwatch.operators.relational import filled, latest_per_key
 from peerwatch.operators.trailing import join_as_of
 from peerwatch.sources.deliveries import Deliveries
 from peerwatch.sources.inputs import read_table, read_tables
-from peerwatch.sources.schemas import check_table
+from peerwatch.sources.schemas import TABLES, check_table
 from peerwatch.sources.scratch import materialize, output_folder
-from peerwatch.sources.snapshots import KeyedTable, SnapshotTable
+from peerwatch.sources.snapshots import KeyedLog, KeyedTable
 
 PROFILE = ("city", "segment", "risk_profile")
 
@@ -54,7 +54,7 @@ class UserHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._states = SnapshotTable(spark, f"{folder}/user_states")
+        self._states = KeyedLog(spark, f"{folder}/user_states", ["user_id"])
         self._versions = KeyedTable(spark, f"{folder}/user_history", ["user_id"])
 
     def start(self, users: DataFrame) -> None:
@@ -67,9 +67,7 @@ class UserHistory:
     def merge(self, updates: DataFrame, batch: int) -> None:
         self._states.append(_updated_states(updates), batch)
         if not self._versions.includes(batch):
-            named = updates.select("user_id").distinct()
-            touched = look_up(self._states.read(), named, "user_id", "left_semi")
-            self._versions.upsert(_versions(touched), batch)
+            self._versions.upsert(_versions(self._states.read(matching=updates)), batch)
 
     def read(self) -> DataFrame:
         return self._versions.read()
@@ -109,10 +107,10 @@ def user_history_merge(
     folder = output_folder(spark, output_dir)
     history = UserHistory(spark, folder)
     history.start(read_table(spark, input_dir, "card_users"))
-    feed = read_table(spark, input_dir, "user_updates")
-    deliveries = Deliveries(spark, f"{folder}/user_history/deliveries", "update_id")
-    for number, picks in enumerate(deliveries.split_evenly([feed], batches)):
-        history.merge(feed.where(picks), number)
+    feed = {"user_updates": list(TABLES["user_updates"])}
+    deliveries = Deliveries(spark, f"{folder}/user_history/deliveries", feed, "update_id")
+    for number in deliveries.take_evenly(input_dir, batches):
+        history.merge(deliveries.batch("user_updates", number), number)
     return history.read()
 
 

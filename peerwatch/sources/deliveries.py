@@ -1,55 +1,127 @@
-"""Cutting a growing table into numbered batches, in the order in which its rows arrived."""
+"""Cutting growing tables into numbered batches, so that a job takes every row exactly once."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.operators.relational import union_all
-from peerwatch.sources.files import Journal
+from peerwatch.sources.files import Journal, exists, file_versions, rename
+from peerwatch.sources.inputs import read_table_files, table_path
+from peerwatch.sources.schemas import TABLES, check_table, ddl
+
+_BATCH = "batch"
 
 
 class Deliveries:
-    """The batches of one job, as ranges of a non-null column that rises as rows arrive.
+    """The batches of one job, as copies of the rows under `<folder>/<table>`.
+
+    New rows are recognised by their files, never by a time or id, so they may be of any age. Where
+    files were only added, only those are read. Where a known file was rewritten or removed, as by a
+    compaction, the table is compared with the copies, counting repeats. A row that leaves the input
+    stays delivered.
 
-    The ranges are recorded before any batch is used. A batch number therefore means the same rows
-    after a restart, and a later run adds batches only for the rows that have arrived since.
+    The copies become visible only once the journal lists them, so a batch number means the same
+    rows after a restart. `columns` names the tables and the columns that the job needs of each;
+    `arrival` is a non-null one by which new rows are divided.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, arrival: str):
-        self._journal = Journal(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, columns: Mapping[str, Sequence[str]], arrival: str
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._columns = columns
         self._arrival = arrival
+        self._journal = Journal(spark, f"{folder}/_journal")
 
-    def split_evenly(self, tables: Iterable[DataFrame], count: int) -> list[Column]:
-        """`split`, with the new rows in `count` batches of about the same size."""
+    def take_evenly(self, input_dir: str, count: int) -> range:
+        """`take`, with the new rows in `count` batches of about the same size."""
         fractions = F.lit([index / count for index in range(1, count)]).cast("array<double>")
-        return self.split(tables, F.percentile_approx(self._arrival, fractions, 1000))
+        return self.take(input_dir, F.percentile_approx(self._arrival, fractions, 1000))
 
-    def split(self, tables: Iterable[DataFrame], cuts: Column) -> list[Column]:
-        """The condition that picks each batch so far, in order.
+    def take(self, input_dir: str, cuts: Column) -> range:
+        """Add batches for the rows not yet delivered, and return the numbers of all batches so far.
 
-        `cuts` aggregates the new rows into a rising array of the points at which to divide them.
+        `cuts` aggregates the new rows into a rising array of the arrivals that end a batch.
         """
-        arrivals = union_all(table.select(self._arrival) for table in tables)
+        self._publish()
+        paths = {table: table_path(self._spark, input_dir, table) for table in self._columns}
+        files = {table: file_versions(self._spark, path) for table, path in paths.items()}
+        if files != self._journal.latest.get("files"):
+            new = {table: self._new_rows(table, paths[table], files[table]) for table in paths}
+            ends, draft = self._batch_ends(new, cuts), f"_draft-{uuid.uuid4().hex}"
+            for table, rows in new.items():
+                self._write_batches(rows, ends, f"{self._folder}/{draft}/{table}")
+            totals = [*self._totals, self._totals[-1] + len(ends) + 1]
+            self._journal.record({"files": files, "totals": totals, "draft": draft})
+            self._publish()
+        return range(self._totals[-1])
+
+    def batch(self, table: str, number: int) -> DataFrame:
+        """The rows of one table in one batch, which may be none."""
+        intake = sum(total <= number for total in self._totals)
+        path = f"{self._intake_folder(table, intake)}/{_BATCH}={number}"
+        return self._copies(table, [path] if exists(self._spark, path) else [])
+
+    def newest_files(self, table: str) -> list[str]:
+        """The files of the rows that came last."""
+        return self._copies(table, [self._intake_folder(table, self._journal.version)]).inputFiles()
+
+    @property
+    def _totals(self) -> list[int]:
+        """The number of batches at the start and after each intake."""
+        return self._journal.latest.get("totals", [0])
 
-        def up_to(end: str | None) -> Column:
-            bound = F.lit(end).cast(arrivals.schema[self._arrival].dataType)
-            return F.lit(False) if end is None else F.col(self._arrival) <= bound
+    def _intake_folder(self, table: str, intake: int) -> str:
+        return f"{self._folder}/{table}/intake-{intake}"
 
-        ends = self._journal.latest.get("ends", [])
+    def _copies(self, table: str, paths: Sequence[str]) -> DataFrame:
+        schema = ddl({name: TABLES[table][name] for name in self._columns[table]})
+        return self._spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _new_rows(self, table: str, path: str, files: Mapping[str, list[int]]) -> DataFrame:
+        known = self._journal.latest.get("files", {}).get(table, {})
+        only_added = all(files.get(name) == version for name, version in known.items())
+        unread = [name for name in files if name not in known or not only_added]
+        if not unread:
+            return self._copies(table, [])
+        rows = read_table_files(self._spark, path, table, unread)
+        rows = check_table(rows, table, self._columns[table]).select(*self._columns[table])
+        if only_added:
+            return rows
+        intakes = [self._intake_folder(table, done + 1) for done in range(self._journal.version)]
+        return rows.exceptAll(self._copies(table, intakes))
+
+    def _batch_ends(self, new: Mapping[str, DataFrame], cuts: Column) -> list[str]:
+        """The cuts as text, in which any type comes back unchanged whatever the local time zone."""
         arrival = F.col(self._arrival)
-        new = arrivals.where(~up_to(ends[-1] if ends else None) | arrival.isNull()).agg(
+        summary = union_all(rows.select(arrival) for rows in new.values()).agg(
             cuts.alias("cuts"),
             F.min(arrival).alias("oldest"),
-            F.max(arrival).cast("string").alias("newest"),
             F.count_if(arrival.isNull()).alias("unplaced"),
         )
-        # As text, a value of any type comes back unchanged, whatever the local time zone.
         inside = F.filter("cuts", lambda cut: cut >= F.col("oldest")).cast("array<string>")
-        inner, newest, unplaced = new.select(inside, "newest", "unplaced").first()
+        ends, unplaced = summary.select(inside, "unplaced").first()
         if unplaced:
             raise ValueError(f"{unplaced} rows have no {self._arrival} and would be in no batch")
-        if newest is not None or not ends:
-            ends = [*ends, *(inner or []), newest]
-            self._journal.record({"ends": ends})
-        return [~up_to(start) & up_to(end) for start, end in zip([None, *ends], ends)]
+        return ends or []
+
+    def _write_batches(self, rows: DataFrame, ends: Sequence[str], path: str) -> None:
+        """Write all batches in one pass. A lone batch has a file even if it has no rows."""
+        first, arrival = self._totals[-1], F.col(self._arrival)
+        if not ends:
+            rows.write.parquet(f"{path}/{_BATCH}={first}")
+            return
+        kind = rows.schema[self._arrival].dataType
+        number = first + sum((arrival > F.lit(end).cast(kind)).cast("int") for end in ends)
+        rows.withColumn(_BATCH, number).write.partitionBy(_BATCH).parquet(path)
+
+    def _publish(self) -> None:
+        """Put the newest recorded copies in place, also if an earlier run stopped just before."""
+        for table in self._columns if self._journal.latest else ():
+            target = self._intake_folder(table, self._journal.version)
+            if not exists(self._spark, target):
+                draft = f"{self._folder}/{self._journal.latest['draft']}/{table}"
+                rename(self._spark, draft, target)

@@ -60,7 +60,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the table survives the loss of executors and cuts the lineage. It also gives
     later plans column pruning and the true size from which Spark chooses its joins.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+class Iterate:
+    """The stored state of a loop. Each version is removed once its successor has been written."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        self._parent = scratch_path(rows.sparkSession, label)
+        self._folder: TemporaryFolder | None = None
+        self.advance(rows)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Make `rows`, which may be computed from the present version, the only one."""
+        superseded, self._folder = self._folder, TemporaryFolder(rows.sparkSession, self._parent)
+        self.rows = _stored(rows, f"{self._folder.path}/rows")
+        if superseded:
+            superseded.remove()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,7 +7,7 @@ are never altered or removed, so a DataFrame that was read earlier stays valid.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 
@@ -15,11 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerwatch.operators.relational import clustered_by, filled, union_all, with_group_totals
+from peerwatch.operators.relational import (
+    attach,
+    clustered_by,
+    filled,
+    union_all,
+    with_group_totals,
+)
 from peerwatch.sources.files import Journal
 
 _LAYER = "layer"
 _WEEK = "week"
+_BUCKET = "key_bucket"
+_BYTES_PER_HASHED_ROW = 64
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date]:
@@ -37,18 +45,21 @@ class _Layer:
     whole: bool = True
 
 
+_Scan = Callable[[Sequence[_Layer]], DataFrame]
+
+
 class SnapshotTable:
     """A table that is replaced or appended to, once for each numbered batch."""
 
     # This many layers of one generation are folded into one of the next. A row is thus rewritten
     # a logarithmic number of times, and a read opens a logarithmic number of layers.
     FOLD_AT = 8
-    _FOLDER_COLUMNS = {_LAYER: "string"}
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._data = f"{path}/data"
         self._journal = Journal(spark, f"{path}/journal")
+        self._layout_columns = {_LAYER: "string"}
 
     @property
     def exists(self) -> bool:
@@ -115,20 +126,20 @@ class SnapshotTable:
     def _write(self, rows: DataFrame) -> _Layer:
         """Write a layer under a new name that sorts after those of all earlier layers."""
         layer = _Layer(f"v{self._journal.version + 1:010d}-{uuid.uuid4().hex[:8]}")
-        subfolders = [name for name in self._FOLDER_COLUMNS if name != _LAYER]
+        subfolders = [_WEEK] if _WEEK in self._layout_columns else []
         rows.write.partitionBy(*subfolders).parquet(self._folder(layer))
         return layer
 
     def _rows(self, layers: Sequence[_Layer]) -> DataFrame:
         """The table that these layers alone would make."""
-        return self._scan(layers).drop(*self._FOLDER_COLUMNS)
+        return self._scan(layers).drop(*self._layout_columns)
 
     def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
-        """Everything in these layers' files, with the names of the folders as further columns."""
+        """Everything in these layers' files, with the columns by which they are laid out."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been stored in {self._data}")
         schema = StructType.fromJson(self._journal.latest["schema"])
-        for name, kind in self._FOLDER_COLUMNS.items():
+        for name, kind in self._layout_columns.items():
             schema.add(name, kind)
         reader = self._spark.read.schema(schema)
         if layers:
@@ -139,11 +150,10 @@ class SnapshotTable:
 class DatedTable(SnapshotTable):
     """A table with a non-null date column; an update reads and writes only the dates it touches."""
 
-    _FOLDER_COLUMNS = {_LAYER: "string", _WEEK: "date"}
-
     def __init__(self, spark: SparkSession, path: str, date_column: str):
         super().__init__(spark, path)
         self._date_column = date_column
+        self._layout_columns[_WEEK] = "date"
 
     @property
     def dates(self) -> set[date]:
@@ -181,44 +191,94 @@ class DatedTable(SnapshotTable):
         parts = [
             self._scan([layer]).where(self._is_in(layer)) for layer in layers if not layer.whole
         ]
-        return union_all([whole, *parts]).drop(*self._FOLDER_COLUMNS)
+        return union_all([whole, *parts]).drop(*self._layout_columns)
 
     def _is_in(self, layer: _Layer) -> Column:
-        def is_among(column: str, days: Collection[date]) -> Column:
-            listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-            return F.expr(f"`{column}` IN ({listed})")
+        return _is_on(self._date_column, [date.fromisoformat(day) for day in layer.dates])
 
-        dates = [date.fromisoformat(day) for day in layer.dates]
-        mondays = {day - timedelta(days=day.weekday()) for day in dates}
-        return is_among(_WEEK, mondays) & is_among(self._date_column, dates)
 
+class KeyedLog(SnapshotTable):
+    """An appended table that is laid out for looking up the rows of some non-null `keys`.
 
-class KeyedTable(SnapshotTable):
-    """A table with non-null keys; an upsert writes only the rows of the keys that it changes."""
+    Rows are sorted into buckets by a hash of the first key, and before that by `date_column`, one
+    of the keys, if there is one. A lookup hands its dates and buckets to the scan, which skips the
+    others, so their rows are neither shuffled nor rewritten.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    KEY_BUCKETS = 4096
+    # Up to this size, the wanted keys are sent to the scan, and no stored row is shuffled to them.
+    MAX_BROADCAST_KEY_BYTES = 32 << 20
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], date_column: str | None = None
+    ):
         super().__init__(spark, path)
         self._keys = list(keys)
+        self._date_column = date_column
+        self._layout_columns = {_BUCKET: "integer", _LAYER: "string"}
+        if date_column:
+            self._layout_columns[_WEEK] = "date"
+
+    def read(
+        self, matching: DataFrame | None = None, period: tuple[date, date] | None = None
+    ) -> DataFrame:
+        """All rows, or those that agree with a row of `matching` in the keys that it has.
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those whose key occurs in `matching`."""
+        It must have the first key. `period` gives the first and the last date to look at.
+        """
         self._journal.refresh()
-        return self._rows(self._layers, matching)
+        if matching is None:
+            return self._rows(self._layers)
+        keys = [key for key in self._keys if key in matching.columns]
+        wanted = matching.select(*keys).distinct()
+        day = F.col(self._date_column) if self._date_column in keys else F.lit(None).cast("date")
+        buckets, dates, key_bytes = wanted.agg(
+            F.collect_set(self._bucket()),
+            F.collect_set(day),
+            F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASHED_ROW),
+        ).first()
+        nearby = _is_among(_BUCKET, map(str, buckets))
+        if dates:
+            nearby &= _is_on(self._date_column, dates)
+        if period:
+            nearby &= F.col(_WEEK).between(*map(_monday, period))
+            nearby &= F.col(self._date_column).between(*period)
+        if (key_bytes or 0) <= self.MAX_BROADCAST_KEY_BYTES:
+            wanted = F.broadcast(wanted)
+
+        def scan(layers: Sequence[_Layer]) -> DataFrame:
+            return attach(self._scan(layers).where(nearby), wanted, keys, "left_semi")
+
+        return self._current(self._layers, scan).drop(*self._layout_columns)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self._keys[0]).cast("string")), self.KEY_BUCKETS).cast("int")
+
+    def _write(self, rows: DataFrame) -> _Layer:
+        filed = rows.withColumn(_BUCKET, self._bucket())
+        if not self._date_column:
+            return super()._write(clustered_by(filed, _BUCKET))
+        filed = filed.withColumn(_WEEK, F.trunc(self._date_column, "week"))
+        return super()._write(clustered_by(filed, _WEEK, self._date_column, _BUCKET))
+
+    def _rows(self, layers: Sequence[_Layer]) -> DataFrame:
+        return self._current(layers, self._scan).drop(*self._layout_columns)
+
+    def _current(self, layers: Sequence[_Layer], scan: _Scan) -> DataFrame:
+        """The rows that count, of those that `scan` finds in the layers."""
+        return scan(layers)
+
+
+class KeyedTable(KeyedLog):
+    """A keyed table in which only the newest layer with a key counts for that key."""
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert `rows` in place of all stored rows that have any of their keys."""
         self.append(rows, batch)
 
-    def _rows(self, layers: Sequence[_Layer], matching: DataFrame | None = None) -> DataFrame:
+    def _current(self, layers: Sequence[_Layer], scan: _Scan) -> DataFrame:
         """The newest rows of each key. The oldest layer, usually the bulk, is only filtered."""
-
-        def scan(some: Sequence[_Layer]) -> DataFrame:
-            rows = self._scan(some)
-            if matching is None:
-                return rows
-            return rows.join(matching.select(*self._keys).distinct(), self._keys, "left_semi")
-
-        oldest = scan(layers[:1]).drop(_LAYER)
+        oldest = scan(layers[:1])
         if len(layers) < 2:
             return oldest
         newer = scan(layers[1:])
@@ -227,3 +287,19 @@ class KeyedTable(SnapshotTable):
             marked = with_group_totals(newer, self._keys, _newest=F.max(_LAYER))
             newer = marked.where(F.col(_LAYER) == F.col("_newest"))
         return newer.select(*oldest.columns).unionByName(unchanged)
+
+
+def _monday(day: date) -> date:
+    return day - timedelta(days=day.weekday())
+
+
+def _is_among(column: str, literals: Iterable[str]) -> Column:
+    """Built as text, since `isin` would call into the JVM once for each of thousands of values."""
+    listed = ", ".join(sorted(literals))
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
+def _is_on(column: str, dates: Collection[date]) -> Column:
+    """Whether a row is of one of the dates, in a form that also prunes the folders of weeks."""
+    weeks = _is_among(_WEEK, {f"DATE '{_monday(day)}'" for day in dates})
+    return weeks & _is_among(column, (f"DATE '{day}'" for day in dates))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.functions.payments import tx_date
-from peerwatch.functions.times import as_instant, seconds_between
+from peerwatch.functions.times import seconds_between
 from peerwatch.ingest.payment_files import (
     LINE_COLUMNS,
     MALFORMED,
@@ -18,11 +18,18 @@ from peerwatch.ingest.payment_files import (
 from peerwatch.operators.relational import filled
 from peerwatch.sources.schemas import PAYMENT_FIELDS
 from peerwatch.sources.scratch import materialize
-from peerwatch.sources.snapshots import DatedTable, KeyedTable, SnapshotTable
-from peerwatch.streaming.job import POSTED_DATE, StreamJob, is_late, unseen_payments
+from peerwatch.sources.snapshots import KeyedTable, SnapshotTable
+from peerwatch.streaming.job import (
+    POSTED_DATE,
+    StreamJob,
+    is_late,
+    payment_log,
+    unseen_payments,
+    with_posted_date,
+)
 
 MATCH_WITHIN = timedelta(hours=168)
-_COMPARED = ("status", "amount", "posted_at")
+_COMPARED = ("tx_id", "status", "amount", "posted_at")
 
 
 class TransactionIngest(StreamJob):
@@ -32,7 +39,7 @@ class TransactionIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._stored = DatedTable(spark, f"{self.folder}/transactions", POSTED_DATE)
+        self._stored = payment_log(spark, f"{self.folder}/transactions")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         arrival = (
@@ -83,56 +90,55 @@ class PaymentFileUpsert(StreamJob):
 class CorrectionMatch(StreamJob):
     """Joins the stream of corrections to the stream of payments, whichever arrives first.
 
-    `max_disorder`, such as "2 days", promises that no row's `posted_at` lags further than that
-    behind both streams. Spark then forgets a payment once its week has passed. Without the promise
-    nothing is forgotten, so rows may come in any order, but the state grows with the history.
+    Both sides are kept in one stored log, not in Spark's state, so rows may be any number of days
+    out of order. A batch looks up only its own payments, within a week of its own posting dates.
     """
 
     name = "correction_match"
     source_tables = ("card_transactions", "tx_corrections")
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str | None = None, max_disorder: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._max_disorder = max_disorder
+        self._postings = payment_log(spark, f"{self.folder}/postings")
         self._matches = SnapshotTable(spark, f"{self.folder}/matches")
 
     def plan(self, stream: DataFrame, corrections: DataFrame) -> DataFrame:
-        originals = self._side(stream, "old", "tx_id").withColumnRenamed("tx_id", "old_tx_id")
-        changes = self._side(corrections, "new", "correction_id", "tx_id", "change_type")
-        # An hour's slack covers a change of clocks in the session's zone; `store` tests exactly.
-        deadline = F.col("old_instant") + F.lit(MATCH_WITHIN + timedelta(hours=1))
-        is_near = F.col("new_instant").between(F.col("old_instant"), deadline)
-        matched = changes.join(originals, (F.col("tx_id") == F.col("old_tx_id")) & is_near)
-        return matched.select(
-            "correction_id",
-            "tx_id",
-            "change_type",
-            "old_status",
-            "new_status",
-            "old_amount",
-            "new_amount",
-            seconds_between("old_posted_at", "new_posted_at").alias("delay_seconds"),
-        )
+        """Both streams as one, in which payments have no `correction_id`."""
+        changes = corrections.select(*_COMPARED, "correction_id", "change_type")
+        postings = changes.unionByName(stream.select(*_COMPARED), allowMissingColumns=True)
+        return with_posted_date(postings)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        delay = F.col("delay_seconds")
-        # Spark commits the join's state only if the batch is read, even one that is stored already.
-        timely = materialize(rows, "matches").where(delay <= int(MATCH_WITHIN.total_seconds()))
-        self._matches.append(timely.withColumn("delay_seconds", F.floor(delay).cast("long")), batch)
+        sightings = rows.withColumn("is_new", F.lit(True))
+        first, last = rows.agg(F.min(POSTED_DATE), F.max(POSTED_DATE)).first()
+        if first and self._postings.exists:
+            period = (first - MATCH_WITHIN, last + MATCH_WITHIN)
+            earlier = self._postings.read(rows.select("tx_id"), period)
+            sightings = sightings.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        once_each = sightings.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+        postings = materialize(once_each, "postings")
+        # The postings are recorded last: until then, a repeat of this batch finds the same news.
+        self._matches.append(_new_matches(postings), batch)
+        self._postings.append(postings.where("is_new").drop("is_new"), batch)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
-    def _side(self, stream: DataFrame, prefix: str, key: str, *others: str) -> DataFrame:
-        """One stream's compared columns under a prefix, free of repeats."""
-        instant = f"{prefix}_instant"
-        compared = [F.col(name).alias(f"{prefix}_{name}") for name in _COMPARED]
-        rows = stream.select(key, *others, *compared, as_instant("posted_at").alias(instant))
-        if self._max_disorder:
-            rows = rows.withWatermark(instant, self._max_disorder)
-        return rows.dropDuplicates([key, instant])
+
+def _new_matches(postings: DataFrame) -> DataFrame:
+    """The timely pairs of a payment and a correction of which at least one `is_new`."""
+    old = postings.where(F.isnull("correction_id")).alias("old")
+    new = filled(postings, "correction_id").alias("new")
+    delay = seconds_between("old.posted_at", "new.posted_at")
+    is_timely = delay.between(0, int(MATCH_WITHIN.total_seconds()))
+    matched = new.join(old, "tx_id").where(is_timely & (F.col("old.is_new") | F.col("new.is_new")))
+    compared = [
+        F.col(f"{side}.{name}").alias(f"{side}_{name}")
+        for name in ("status", "amount")
+        for side in ("old", "new")
+    ]
+    whole_seconds = F.floor(delay).cast("long").alias("delay_seconds")
+    return matched.select("new.correction_id", "tx_id", "new.change_type", *compared, whole_seconds)
 
 
 def stream_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -151,5 +157,4 @@ def stream_correction_match(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream payments and corrections, and show what changed within a week of posting."""
-    # A replay delivers both tables in the order of posting.
-    return CorrectionMatch(spark, output_dir, max_disorder="1 hour").replay(input_dir)
+    return CorrectionMatch(spark, output_dir).replay(input_dir)

@@ -8,11 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerwatch.functions.times import seconds_between
 from peerwatch.sources.deliveries import Deliveries
-from peerwatch.sources.files import exists
-from peerwatch.sources.inputs import read_tables
-from peerwatch.sources.schemas import TABLES, check_table, ddl
+from peerwatch.sources.schemas import TABLES, ddl
 from peerwatch.sources.scratch import output_folder, scratch_scope
-from peerwatch.sources.snapshots import DatedTable, distinct_dates
+from peerwatch.sources.snapshots import KeyedLog
 
 # A payment is late if it is posted more than a day after it was made.
 LATE_AFTER_SECONDS = 24 * 3600
@@ -24,17 +22,23 @@ def is_late() -> Column:
     return seconds_between("tx_timestamp", "posted_at") > LATE_AFTER_SECONDS
 
 
-def unseen_payments(payments: DataFrame, seen: DatedTable) -> DataFrame:
+def payment_log(spark: SparkSession, path: str) -> KeyedLog:
+    """A stored table of rows that are looked up by `tx_id` and `posted_date`."""
+    return KeyedLog(spark, path, ["tx_id", POSTED_DATE], POSTED_DATE)
+
+
+def with_posted_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(POSTED_DATE, F.col("posted_at").cast("date"))
+
+
+def unseen_payments(payments: DataFrame, seen: KeyedLog) -> DataFrame:
     """The payments, once each and with their `posted_date`, whose `tx_id` is not in `seen`.
 
     Repeats are equal in all columns, so a repeat can only lie under its own posting date. However
     long the history grows, only the batch's dates are searched.
     """
-    rows = payments.withColumn(POSTED_DATE, F.col("posted_at").cast("date"))
-    if not seen.exists:
-        return rows.distinct()
-    earlier = seen.read(distinct_dates(rows, POSTED_DATE))
-    return rows.distinct().join(earlier, "tx_id", "left_anti")
+    rows = with_posted_date(payments).distinct()
+    return rows.join(seen.read(matching=rows), "tx_id", "left_anti") if seen.exists else rows
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, **options: object) -> DataFrame:
@@ -50,7 +54,7 @@ class StreamJob(ABC):
     batches that they already include, so every row takes effect exactly once.
 
     Where no row is ever too late, a watermark could never release Spark's state. Such jobs keep
-    their memory in stored tables, of which a batch rewrites only its own dates or keys.
+    their memory in stored tables, of which a batch reads and writes only its own keys.
     """
 
     name: str
@@ -105,20 +109,15 @@ class StreamJob(ABC):
         return self.start(*streams, interval=interval)
 
     def replay(self, input_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Deliver the tables' whole history to the job's inbox in order, and return the result.
+        """Deliver the tables' whole history to the job's inbox, and return the result.
 
-        This fills a new job before it goes live. Rows that an earlier call delivered are skipped.
+        This fills a new job before it goes live. A later call delivers just the rows that the input
+        has gained, however old they are. The rows are copied once and read by one query, in about
+        as many `batches` as asked for.
         """
-        history = read_tables(self.spark, input_dir, self.source_tables)
-        for table, rows in history.items():
-            check_table(rows, table)
-        deliveries = Deliveries(self.spark, f"{self.folder}/deliveries", self.arrival_column)
-        conditions = deliveries.split_evenly(history.values(), batches)
-        for number, picks in enumerate(conditions, start=1):
-            paths = {table: f"{self.folder}/inbox/{table}/history-{number}" for table in history}
-            due = [table for table in history if not exists(self.spark, f"{paths[table]}/_SUCCESS")]
-            for table in due:
-                history[table].where(picks).write.mode("overwrite").parquet(paths[table])
-            if due or number == len(conditions):
-                self.watch().awaitTermination()
+        columns = {table: list(TABLES[table]) for table in self.source_tables}
+        deliveries = Deliveries(self.spark, f"{self.folder}/inbox", columns, self.arrival_column)
+        deliveries.take_evenly(input_dir, batches)
+        files = max(len(deliveries.newest_files(table)) for table in self.source_tables)
+        self.watch(maxFilesPerTrigger=max(files // batches, 1)).awaitTermination()
         return self.read()

@@ -14,7 +14,7 @@ from peerwatch.plans.profiles import activity_of, roll_up
 from peerwatch.plans.queue import queue_order
 from peerwatch.sources.outputs import decimals_as_doubles
 from peerwatch.sources.scratch import materialize
-from peerwatch.sources.snapshots import DatedTable, SnapshotTable, distinct_dates
+from peerwatch.sources.snapshots import DatedTable, KeyedTable, SnapshotTable, distinct_dates
 from peerwatch.streaming.job import StreamJob, is_late
 
 ALERT_WINDOW, ALERT_SLIDE = "24 hours", "6 hours"
@@ -66,8 +66,8 @@ class MerchantAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._windows = DatedTable(spark, f"{self.folder}/windows", "window_date")
-        self._alerts = DatedTable(spark, f"{self.folder}/alerts", "window_date")
+        self._windows = KeyedTable(spark, f"{self.folder}/windows", self._KEY, "window_date")
+        self._alerts = KeyedTable(spark, f"{self.folder}/alerts", self._KEY, "window_date")
 
     def plan(self, stream: DataFrame) -> DataFrame:
         timely = filled(stream, "merchant_id", "tx_timestamp").where(~is_late())
@@ -80,21 +80,29 @@ class MerchantAlerts(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        dates = distinct_dates(rows, "window_date")
-        parts = rows.unionByName(self._windows.read(dates)) if self._windows.exists else rows
-        self._windows.replace_dates(dates, roll_up(parts, self._KEY, self._COUNTS), batch)
+        added = materialize(roll_up(rows, self._KEY, self._COUNTS), "windows")
+        before = added.limit(0)
+        if self._windows.exists:
+            before = materialize(self._windows.read(matching=added), "windows")
+        after = roll_up(added.unionByName(before), self._KEY, self._COUNTS)
+        # A row of keys alone takes the place of an earlier alert, and is all that a withdrawal is.
+        restated = self._raised(before).select(*self._KEY)
+        alerts = self._raised(after).unionByName(restated, allowMissingColumns=True)
+        # The windows are recorded last: until then, a repeat of this batch finds the same alerts.
+        self._alerts.upsert(alerts, batch)
+        self._windows.upsert(after, batch)
 
+    def read(self) -> DataFrame:
+        return filled(self._alerts.read(), "tx_count").drop("window_date")
+
+    def _raised(self, windows: DataFrame) -> DataFrame:
         shares = {
             "night_tx_share": ratio("night_count", "tx_count"),
             "declined_share": ratio("declined_count", "tx_count"),
         }
-        busy = self._windows.read(dates).where(F.col("tx_count") >= ALERT_MIN_PAYMENTS)
+        busy = windows.where(F.col("tx_count") >= ALERT_MIN_PAYMENTS).withColumns(shares)
         at_night, declined = (MERCHANT.scorecard.rule_for(share).is_raised() for share in shares)
-        alerts = busy.withColumns(shares).where(at_night | declined)
-        self._alerts.replace_dates(dates, alerts.select(*self._KEY, "tx_count", *shares), batch)
-
-    def read(self) -> DataFrame:
-        return self._alerts.read().drop("window_date")
+        return busy.where(at_night | declined).select(*self._KEY, "tx_count", *shares)
 
 
 class MerchantScores(StreamJob):

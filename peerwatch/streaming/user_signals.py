@@ -1,6 +1,6 @@
 """Live signals about users: burst alerts, spending sessions and shared devices."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from peerwatch.plans.entities import USER
 from peerwatch.plans.ledger import Parties
 from peerwatch.sources.outputs import decimals_as_doubles
 from peerwatch.sources.scratch import materialize
-from peerwatch.sources.snapshots import DatedTable, KeyedTable, distinct_dates
-from peerwatch.streaming.job import POSTED_DATE, StreamJob, is_late, unseen_payments
+from peerwatch.sources.snapshots import KeyedLog, KeyedTable
+from peerwatch.streaming.job import POSTED_DATE, StreamJob, is_late, payment_log, unseen_payments
 
 BURST_PAYMENTS = int(USER.scorecard.rule_for("max_daily_tx_count").threshold)
 SESSION_GAP_SECONDS = 30 * 60
@@ -35,7 +35,7 @@ class BurstAlerts(StreamJob):
     def __init__(self, spark: SparkSession, parties: Parties, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self._parties = parties
-        self._payments = DatedTable(spark, f"{self.folder}/payments", "tx_date")
+        self._payments = KeyedLog(spark, f"{self.folder}/payments", self._DAY, "tx_date")
         self._alerts = KeyedTable(spark, f"{self.folder}/alerts", self._DAY)
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -49,11 +49,10 @@ class BurstAlerts(StreamJob):
         )
         self._payments.append(self._parties.enrich(counted).select(*counted.columns), batch)
 
-        of_dates = self._payments.read(distinct_dates(rows, "tx_date"))
-        touched = attach(of_dates, rows.select(*self._DAY).distinct(), self._DAY, "left_semi")
+        touched = materialize(self._payments.read(matching=rows), "user-days")
         sizes = touched.groupBy(*self._DAY).agg(F.sum("payments").alias("size"))
         busy_days = sizes.where(F.col("size") >= BURST_PAYMENTS)
-        bursts = materialize(attach(of_dates, busy_days, self._DAY, "left_semi"), "bursts")
+        bursts = materialize(attach(touched, busy_days, self._DAY, "left_semi"), "bursts")
 
         totals = bursts.groupBy(*self._DAY).agg(
             F.sum("payments").alias("daily_tx_count"),
@@ -104,11 +103,12 @@ class UserSessions(StreamJob):
     """Each user's spending sessions, including those that are still open."""
 
     name = "user_sessions"
+    _KEY = ["user_id", "session_end", "end_date"]
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._seen = DatedTable(spark, f"{self.folder}/seen", POSTED_DATE)
-        self._sessions = DatedTable(spark, f"{self.folder}/sessions", "end_date")
+        self._seen = payment_log(spark, f"{self.folder}/seen")
+        self._sessions = KeyedTable(spark, f"{self.folder}/sessions", self._KEY, "end_date")
 
     def plan(self, stream: DataFrame) -> DataFrame:
         timely = filled(stream, "user_id", "tx_timestamp").where(~is_late())
@@ -124,20 +124,29 @@ class UserSessions(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         fresh = materialize(unseen_payments(rows, self._seen), "payments")
         pieces = fresh.withColumns({"session_end": F.col("session_start"), "tx_count": F.lit(1)})
-        dates = set()
-        if self._sessions.exists:
-            # Only sessions that end later than one gap before the earliest new payment can change.
-            horizon = F.min("session_start") - F.lit(timedelta(seconds=SESSION_GAP_SECONDS))
-            first_date = fresh.agg(horizon.cast("date")).first()[0]
-            dates = {day for day in self._sessions.dates if first_date and day >= first_date}
-            pieces = pieces.unionByName(self._sessions.read(dates), allowMissingColumns=True)
-        merged = merge_sessions(pieces).withColumn("end_date", F.col("session_end").cast("date"))
+        reached = self._sessions_near(pieces)
+        merged = merge_sessions(pieces.select(*reached.columns).union(reached))
+        # A row of keys alone takes the place of each stored session that was merged again.
+        rewritten = merged.unionByName(reached["user_id", "session_end"], allowMissingColumns=True)
+        end_date = F.col("session_end").cast("date")
         # The ids are recorded last: until then, a repeat of this batch finds the same payments new.
-        self._sessions.replace_dates(dates, merged, batch)
+        self._sessions.upsert(rewritten.withColumn("end_date", end_date), batch)
         self._seen.append(fresh.select("tx_id", POSTED_DATE), batch)
 
     def read(self) -> DataFrame:
-        return decimals_as_doubles(self._sessions.read()).drop("end_date")
+        return decimals_as_doubles(filled(self._sessions.read(), "tx_count")).drop("end_date")
+
+    def _sessions_near(self, pieces: DataFrame) -> DataFrame:
+        """The stored sessions that come within one gap of the span of their user's new payments."""
+        gap = F.lit(timedelta(seconds=SESSION_GAP_SECONDS))
+        first, last = F.min("session_start") - gap, F.max("session_end") + gap
+        first_date = self._sessions.exists and pieces.agg(first.cast("date")).first()[0]
+        if not first_date:
+            return merge_sessions(pieces.limit(0))
+        spans = pieces.groupBy("user_id").agg(first.alias("first"), last.alias("last"))
+        stored = self._sessions.read(spans, (first_date, date.max)).drop("end_date")
+        near = attach(stored, spans, ["user_id"]).where("session_end >= first")
+        return materialize(near.where("session_start <= last").select(*stored.columns), "sessions")
 
 
 class SharedDevices(StreamJob):

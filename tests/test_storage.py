@@ -8,7 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerwatch.sources.files import Journal
-from peerwatch.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from peerwatch.sources.scratch import (
+    CHECKPOINT_SETTING,
+    Iterate,
+    materialize,
+    scratch_scope,
+    shared_folder,
+)
 from peerwatch.sources.snapshots import DatedTable, KeyedTable, SnapshotTable
 from tests.builders import frame
 
@@ -81,6 +87,36 @@ def test_upserts_fold_their_layers_and_keep_the_newest_rows(spark, tmp_path, mon
     assert len(stored.live_folders) == 2
 
 
+def _shuffled_rows(plan):
+    """The rows that an executed plan has written to shuffles."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return _shuffled_rows(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    children = plan.children()
+    return own + sum(_shuffled_rows(children.apply(index)) for index in range(children.size()))
+
+
+@pytest.mark.parametrize("key_bytes", [0, 1000], ids=["shuffled keys", "broadcast keys"])
+def test_a_lookup_shuffles_no_row_of_an_untouched_bucket(spark, tmp_path, monkeypatch, key_bytes):
+    monkeypatch.setattr(KeyedTable, "MAX_BROADCAST_KEY_BYTES", key_bytes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = KeyedTable(session, str(tmp_path), ["id"])
+    for version, size in enumerate((40_000, 20_000, 10_000)):
+        stored.upsert(session.range(size).withColumn("version", F.lit(version)))
+    found = stored.read(matching=session.range(5, 40_000, 15_000))
+    assert sorted(found.collect()) == [(5, 2), (15_005, 1), (30_005, 0)]
+    assert _shuffled_rows(found._jdf.queryExecution().executedPlan()) < 200
+
+
+def test_a_loop_keeps_only_its_newest_table(spark):
+    state = Iterate(spark.range(3), "loop")
+    first_file = Path(state.rows.inputFiles()[0].removeprefix("file:"))
+    state.advance(state.rows.where("id > 0"))
+    assert not first_file.exists() and ids(state.rows) == [1, 2]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
     for number in range(11):

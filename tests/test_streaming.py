@@ -31,7 +31,9 @@ STREAMS = {
 def deliver(job, inbox, number, **tables):
     for name, rows in tables.items():
         write_table(inbox / name / f"{number}.parquet", name, rows)
-    job.watch(str(inbox)).awaitTermination()
+    query = job.watch(str(inbox))
+    query.awaitTermination()
+    return query
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -75,6 +77,30 @@ def test_a_late_payment_joins_two_sessions_across_midnight(spark, tmp_path):
     ]
 
 
+def test_a_match_survives_weeks_of_disorder_without_any_state_in_spark(spark, tmp_path):
+    def change(number, posted_at):
+        return payment(tx_id="old", posted_at=posted_at, correction_id=number, change_type="upsert")
+
+    job, inbox = CorrectionMatch(spark, str(tmp_path)), tmp_path / "inbox"
+    early = [change(1, "2026-01-08 12:00:00"), change(2, "2026-01-08 12:00:01")]
+    deliver(job, inbox, 0, card_transactions=[payment("2026-03-01")], tx_corrections=early)
+    deliver(job, inbox, 1, card_transactions=[payment("2026-01-01 12:00", tx_id="old")])
+    late = [change(3, "2026-01-01 12:00:00"), change(4, "2026-01-01 11:59:59"), early[0]]
+    query = deliver(job, inbox, 2, tx_corrections=late)
+    matches = job.read().select("correction_id", "delay_seconds")
+    assert sorted(matches.collect()) == [(1, 168 * 3600), (3, 0)]
+    assert query.lastProgress["stateOperators"] == []
+
+
+def test_an_alert_is_withdrawn_when_further_payments_dilute_its_share(spark, tmp_path):
+    job, counts = MerchantAlerts(spark, str(tmp_path)), []
+    for number, statuses in enumerate([["declined"] + ["approved"] * 9, ["approved"] * 2, [None]]):
+        payments = [payment(status=status) for status in statuses]
+        deliver(job, tmp_path / "inbox", number, card_transactions=payments)
+        counts.append([row.tx_count for row in job.read().collect()])
+    assert counts == [[10] * 4, [12] * 4, []]
+
+
 def test_replaying_again_changes_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         result = DailyTurnover(spark, str(tmp_path)).replay(awkward_dir, batches=2)
