@@ -1,153 +1,138 @@
 """Groups of users and merchants that mostly trade with each other.
 
-This is label propagation towards bipartite modularity (Barber, "Modularity and community detection
-in bipartite networks", 2007). A tie to a community counts only by its *surplus*: the payments
-beyond what the community's size would lead one to expect. A merchant whom everybody pays therefore
-cannot pull everybody together.
+The search maximises bipartite modularity (Barber, "Modularity and community detection in bipartite
+networks", 2007) at a fixed resolution. Every user has one unit of *custom*, divided over merchants
+by payments. A community earns the custom that stays inside it, less its number of users times its
+merchants' custom over a `horizon` of some tens of users. A closed ring below that size is best left
+whole, whereas a city falls into loose parts, however large the whole graph is; and a merchant whom
+everybody pays cannot pull everybody together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerwatch.functions.lots import draw
 from peerwatch.functions.numbers import exact_total, ratio, total
-from peerwatch.functions.payments import indicator
 from peerwatch.network.trade import scored_links
 from peerwatch.operators.ordered import GroupOrder, rank
-from peerwatch.operators.relational import (
-    attach,
-    clustered_by,
-    first_rows_per_group,
-    with_group_totals,
-)
-from peerwatch.plans.entities import ENTITY_KEY, MERCHANT, USER
+from peerwatch.operators.relational import attach, clustered_by, filled, with_group_totals
+from peerwatch.plans.entities import ENTITY_KEY, MERCHANT, USER, EntityType
 from peerwatch.plans.ledger import Ledger
-from peerwatch.sources.scratch import materialize
-
-# Only this percentage of merchants may move at once, or neighbours would swap places for ever.
-MOVING_PERCENT = 70
-# The search ends once a smaller share of merchants wants to move.
-SETTLED_SHARE = 0.05
-# It also ends once that share has not fallen by a tenth within this many iterations.
-PATIENCE = 4
+from peerwatch.sources.scratch import Iterate, materialize
+
+HORIZON_USERS = 60
 # A community is tight if more than this share of its members' payments stays inside it.
 TIGHT_SHARE = 0.5
 
-
-def _has_settled(unrest: list[float]) -> bool:
-    is_stalled = len(unrest) > PATIENCE and min(unrest) > 0.9 * min(unrest[:-PATIENCE])
-    return is_stalled or min(unrest, default=1.0) < SETTLED_SHARE
+# Custom is counted in whole parts of this unit, so that no sum depends on the order of rows.
+_UNIT = 1 << 16
 
 
 class CommunitySearch:
-    """Each merchant starts alone and repeatedly joins the community that its users recommend.
+    """Moves users, moves merchants and merges communities until the objective stops rising.
 
-    All sums are of whole payments, so the result does not depend on the order of rows.
+    Given the merchants' communities, the users' best choices are independent, and the other way
+    about; merges are made in disjoint pairs. So no step lowers the objective, and the search ends.
     """
 
-    def __init__(self, links: DataFrame):
-        self._all_payments = links.agg(total("payments")).first()[0]
-        weighted = links
-        for side in (USER, MERCHANT):
-            volume = F.sum("payments").alias(f"{side.name}_volume")
-            weighted = attach(weighted, links.groupBy(side.id_column).agg(volume), [side.id_column])
-        self._links = materialize(clustered_by(weighted, "user_id"), "links")
+    def __init__(self, links: DataFrame, horizon: int = HORIZON_USERS):
+        shares = with_group_totals(links, ["user_id"], all_payments=F.sum("payments"))
+        custom = F.ceil(F.col("payments") * _UNIT / F.col("all_payments"))
+        weighted = shares.withColumns({"custom": custom, "user_volume": F.lit(_UNIT).cast("long")})
+        sized = with_group_totals(weighted, ["merchant_id"], merchant_volume=F.sum("custom"))
+        self._links = materialize(clustered_by(sized, "user_id"), "links")
+        self._horizon = min(horizon * _UNIT, self._links.agg(total("custom")).first()[0] or 1)
+        self.objectives: list[int] = []
 
     def members(self) -> DataFrame:
-        """Every user and merchant with its `community_id`, its `payments` and those `inside`."""
-        alone = self._links.select("merchant_id", "merchant_volume").distinct()
-        merchants = alone.withColumn("community_id", F.col("merchant_id"))
-        unrest: list[float] = []
-        while not _has_settled(unrest):
-            merchants = materialize(self._moved(merchants, len(unrest)), "merchants")
-            unrest.append(merchants.agg(F.avg("wants_to_move")).first()[0] or 0.0)
-
-        homes = {MERCHANT: F.col("home.id"), USER: F.col("first.community.id")}
+        """The users and merchants with a `community_id`, their `payments` and those `inside`."""
+        own = {"volume": F.col("merchant_volume"), "community_id": F.col("merchant_id")}
+        alone = self._links.withColumns(own).select("merchant_id", *own).distinct()
+        merchants = Iterate(alone, "merchants")
+        users = Iterate(self._best_homes(USER, MERCHANT, merchants.rows), "users")
+        merchants.advance(self._best_homes(MERCHANT, USER, users.rows))
+        ties = Iterate(self._ties(users.rows, merchants.rows), "ties")
+        while self._has_risen(ties.rows):
+            users.advance(self._best_homes(USER, MERCHANT, _merged(merchants.rows, ties.rows)))
+            merchants.advance(self._best_homes(MERCHANT, USER, users.rows))
+            ties.advance(self._ties(users.rows, merchants.rows))
+
         ends = [
             F.struct(
                 *entity.identity(),
                 F.col(f"{entity.name}_score").alias("risk_score"),
-                home.alias("community_id"),
+                F.col(f"{entity.name}_home").alias("community_id"),
             )
-            for entity, home in homes.items()
+            for entity in (MERCHANT, USER)
         ]
-        inside = F.when(homes[MERCHANT] == homes[USER], F.col("payments")).alias("inside")
+        inside = F.when(F.col("user_home") == F.col("merchant_home"), F.col("payments"))
+        listed = self._housed(users.rows, merchants.rows, "left").select(
+            F.inline(F.array(*ends)), "payments", inside.alias("inside")
+        )
         return (
-            self._with_favourites(materialize(self._merged(merchants), "merchants"))
-            .select(F.inline(F.array(*ends)), "payments", inside)
+            filled(listed, "community_id")
             .groupBy(*ENTITY_KEY, "risk_score", "community_id")
             .agg(F.sum("payments").alias("payments"), total("inside").alias("inside"))
         )
 
-    def _surplus(self, payments: Column, volume: str, other_volume: Column | str) -> Column:
-        return payments - F.col(volume) * ratio(other_volume, F.lit(self._all_payments))
-
-    def _with_favourites(self, merchants: DataFrame) -> DataFrame:
-        """The links with the merchant's `home` and the user's `first` and `second` favourite."""
-        sized = with_group_totals(merchants, ["community_id"], volume=F.sum("merchant_volume"))
-        home = F.struct(F.col("community_id").alias("id"), "volume").alias("home")
-        housed = attach(self._links, sized.select("merchant_id", home), ["merchant_id"])
-
-        surplus = self._surplus(F.sum("payments"), "user_volume", "home.volume")
-        ties = housed.groupBy("user_id", "user_volume", "home").agg(
-            F.struct(surplus.alias("surplus"), F.col("home").alias("community")).alias("tie")
+    def _has_risen(self, ties: DataFrame) -> bool:
+        within = ties.where(F.col("one") == F.col("other"))
+        self.objectives.append(within.agg(total("surplus")).first()[0])
+        return len(self.objectives) < 2 or self.objectives[-1] > self.objectives[-2]
+
+    def _expected(self, volume: str, other_volume: str) -> Column:
+        return F.round(F.col(volume) / self._horizon * F.col(other_volume)).cast("long")
+
+    def _best_homes(self, side: EntityType, other: EntityType, others: DataFrame) -> DataFrame:
+        """The community in which each of one side has the greatest surplus, if it has any."""
+        sized = with_group_totals(others, ["community_id"], opposite=F.sum("volume")).drop("volume")
+        volume = F.col(f"{side.name}_volume").alias("volume")
+        surplus = (F.sum("custom") - self._expected("volume", "opposite")).alias("surplus")
+        options = (
+            attach(self._links.withColumn("volume", volume), sized, [other.id_column])
+            .groupBy(side.id_column, "volume", "community_id", "opposite")
+            .agg(surplus)
+            .where(F.col("surplus") > 0)
         )
-        favourites = (
-            first_rows_per_group(ties, ["user_id"], [F.desc("tie")], 2, "place")
-            .groupBy("user_id")
-            .agg(F.max("tie").alias("first"), F.min("tie").alias("second"))
+        best = F.max(F.struct("surplus", "community_id"))["community_id"].alias("community_id")
+        return options.groupBy(side.id_column, "volume").agg(best)
+
+    def _housed(self, users: DataFrame, merchants: DataFrame, how: str) -> DataFrame:
+        """The links with their `user_home` and `merchant_home`."""
+        links = self._links
+        for entity, side in ((USER, users), (MERCHANT, merchants)):
+            homes = side.drop("volume").withColumnRenamed("community_id", f"{entity.name}_home")
+            links = attach(links, homes, [entity.id_column], how)
+        return links
+
+    def _ties(self, users: DataFrame, merchants: DataFrame) -> DataFrame:
+        """The `surplus` within each community, and what merging `one` with an `other` would add."""
+        sides = users.select("community_id", F.col("volume").alias("users")).unionByName(
+            merchants.select("community_id", F.col("volume").alias("merchants")), True
         )
-        return attach(housed, favourites, ["user_id"])
-
-    def _moved(self, merchants: DataFrame, iteration: int) -> DataFrame:
-        """Move merchants to the community that their users recommend most.
-
-        A user's advice to a merchant leaves out the payments to that very merchant. Otherwise each
-        merchant would mostly hear its own echo, and the search would stall in tiny communities.
-        """
-        echo = self._surplus(F.col("payments"), "user_volume", "merchant_volume")
-        is_only_echo = (F.col("first.community.id") == F.col("home.id")) & (
-            F.col("first.surplus") - echo < F.col("second.surplus")
-        )
-        advice = F.when(is_only_echo, F.col("second.community")).otherwise(F.col("first.community"))
-        merchant = ["merchant_id", "merchant_volume", "home"]
-        own_part = F.when(F.col("advice.id") == F.col("home.id"), F.col("merchant_volume"))
-        others = F.col("advice.volume") - F.zeroifnull(own_part)
-        surplus = self._surplus(F.sum("payments"), "merchant_volume", others)
-        chosen = (
-            self._with_favourites(merchants)
-            .withColumn("advice", advice)
-            .groupBy(*merchant, "advice")
-            .agg(F.struct(surplus.alias("surplus"), "advice.id").alias("option"))
-            .groupBy(*merchant)
-            .agg(F.max("option").id.alias("choice"))
-        )
-        may_move = draw(f"move {iteration}", 100, "merchant_id") < MOVING_PERCENT
-        return chosen.select(
-            "merchant_id",
-            "merchant_volume",
-            F.when(may_move, F.col("choice")).otherwise(F.col("home.id")).alias("community_id"),
-            indicator(F.col("choice") != F.col("home.id")).alias("wants_to_move"),
-        )
-
-    def _merged(self, merchants: DataFrame) -> DataFrame:
-        """Merge each community into a larger one with which it trades more than within itself.
-
-        Single moves cannot join the two halves of one circle, since each half holds its members.
-        """
-        ends = [F.col(name) for name in ("home", "first.community")]
-        sized = [F.struct(end.volume.alias("volume"), end.id.alias("id")) for end in ends]
-        partners = (
-            self._with_favourites(merchants)
-            .groupBy(
-                F.least(*sized).id.alias("community_id"), F.greatest(*sized).id.alias("larger")
-            )
-            .agg(F.sum("payments").alias("payments"))
-            .groupBy("community_id")
-            .agg(F.max(F.struct("payments", "larger")).larger.alias("partner"))
+        sizes = sides.groupBy("community_id").agg(total("users"), total("merchants"))
+        homes = ["user_home", "merchant_home"]
+        ties = (
+            self._housed(users, merchants, "inner")
+            .groupBy(F.least(*homes).alias("one"), F.greatest(*homes).alias("other"))
+            .agg(F.sum("custom").alias("custom"))
         )
-        merged = attach(merchants, partners, ["community_id"], "left")
-        return merged.withColumn("community_id", F.coalesce("partner", "community_id"))
+        for end in ("one", "other"):
+            ties = attach(ties, sizes.toDF(end, f"{end}_users", f"{end}_merchants"), [end])
+        is_pair = F.col("one") != F.col("other")
+        back = F.when(is_pair, self._expected("other_users", "one_merchants"))
+        expected = self._expected("one_users", "other_merchants") + F.zeroifnull(back)
+        return ties.select("one", "other", (F.col("custom") - expected).alias("surplus"))
+
+
+def _merged(merchants: DataFrame, ties: DataFrame) -> DataFrame:
+    """Merge each pair of communities that gain most from each other."""
+    gainful = ties.where((F.col("one") != F.col("other")) & (F.col("surplus") > 0))
+    offers = gainful.select(F.explode(F.array("one", "other")).alias("end"), "*")
+    choices = offers.groupBy("end").agg(F.max(F.struct("surplus", "one", "other")).alias("tie"))
+    mutual = choices.groupBy("tie.other", "tie.one").count().where(F.col("count") == 2)
+    moves = mutual.drop("count").toDF("community_id", "into")
+    moved = attach(merchants, moves, ["community_id"], "left")
+    return moved.withColumn("community_id", F.coalesce("into", "community_id")).drop("into")
 
 
 def rank_tight_communities(members: DataFrame, tight_share: float = TIGHT_SHARE) -> DataFrame:

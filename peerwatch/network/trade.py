@@ -12,7 +12,7 @@ from peerwatch.operators.similarity import similar_sets
 from peerwatch.plans.entities import MERCHANT, USER, EntityType
 from peerwatch.plans.ledger import Ledger
 from peerwatch.plans.review import Review
-from peerwatch.sources.scratch import materialize
+from peerwatch.sources.scratch import Iterate, materialize
 
 # The part of a network score that comes from the neighbours.
 NEIGHBOUR_SHARE = 0.5
@@ -50,17 +50,17 @@ def propagate_scores(links: DataFrame, tolerance: float = SCORE_TOLERANCE) -> Da
         materialize(clustered_by(links, side.id_column), "links") for side in (USER, MERCHANT)
     )
     start = F.max("merchant_score").alias("network_score")
-    merchants = of_merchants.groupBy("merchant_id").agg(start)
+    merchants = Iterate(of_merchants.groupBy("merchant_id").agg(start), "network-scores")
     for step in itertools.chain(long_steps, itertools.repeat(1.0)):
-        users = _blend(of_users, USER, merchants, MERCHANT)
-        before = merchants.select("merchant_id", F.col("network_score").alias("before"))
+        users = _blend(of_users, USER, merchants.rows, MERCHANT)
+        before = merchants.rows.select("merchant_id", F.col("network_score").alias("before"))
         move = F.col("network_score") - F.col("before")
         swept = _blend(of_merchants, MERCHANT, users, USER).join(before, "merchant_id")
         moved = {"network_score": F.col("before") + step * move, "move": F.abs(move)}
-        merchants = materialize(swept.withColumns(moved), "network-scores")
-        if step == 1.0 and merchants.where(F.col("move") > tolerance).isEmpty():
+        merchants.advance(swept.withColumns(moved))
+        if step == 1.0 and merchants.rows.where(F.col("move") > tolerance).isEmpty():
             break
-    sides = {MERCHANT: merchants, USER: _blend(of_users, USER, merchants, MERCHANT)}
+    sides = {MERCHANT: merchants.rows, USER: _blend(of_users, USER, merchants.rows, MERCHANT)}
     return union_all(
         side.select(*entity.identity(), "risk_score", "network_score")
         for entity, side in sides.items()

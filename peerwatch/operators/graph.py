@@ -4,17 +4,11 @@ Every iteration ends in a written table, so lineage stays short and a lost execu
 current step.
 """
 
-from collections import defaultdict
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerwatch.operators.relational import attach, union_all, with_group_totals
-from peerwatch.sources.scratch import materialize
-
-HOPS_BETWEEN_SPLITS = 12
-MAX_TASK_MEMBERSHIPS = 500_000
+from peerwatch.operators.relational import attach
+from peerwatch.sources.scratch import Iterate, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,10 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.select(
         F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     )
-    edges = materialize(ends.where(F.col("high") != F.col("low")).distinct(), "edges")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    leaves = edges.toDF("node", "component")
+    edges = Iterate(ends.where(F.col("high") != F.col("low")).distinct(), "edges")
+    while not _is_star_forest(edges.rows):
+        edges.advance(_small_star(_large_star(edges.rows)))
+    leaves = edges.rows.toDF("node", "component")
     centres = leaves.select(F.col("component").alias("node"), "component").distinct()
     return leaves.unionByName(centres)
 
@@ -69,59 +63,76 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     `memberships` has the columns `node` and `hub`; nodes that share a hub are one hop apart. The
     search passes through the hubs, so a hub with n members costs n rows and not n squared.
 
-    A few hops cover the dense part of a graph. What is left are mostly thin chains, which would
-    take one job per link. The unreached part is therefore split into its components from time to
-    time, and each that is small enough is finished within one task.
+    Nodes and hubs are the vertices of one graph. Its *junctions* are the sources and all vertices
+    with other than two neighbours. The chains between junctions are contracted into weighted edges,
+    so their length adds only logarithmically to the number of steps. Distances spread over the
+    junctions, and a vertex within a chain then takes the better of its two ends.
+    """
+    no_node, no_hub = (F.lit(None).cast(memberships.schema[n].dataType) for n in ("node", "hub"))
+    node, hub = _vertex(F.col("node"), no_hub), _vertex(no_node, F.col("hub"))
+    one_way = memberships.select(node.alias("tail"), hub.alias("head")).distinct()
+    origins = sources.toDF("node").distinct()
+    labels = origins.select(node.alias("vertex"), _label(F.lit(0).cast("long"), F.col("node")))
+    walks = _walks_to_junctions(one_way.union(one_way["head", "tail"]), labels.select("vertex"))
+
+    junctions = _spread(labels, walks.where("from_junction"))
+    in_chains = _best_offers(junctions, walks.where(~F.col("from_junction")))
+    found = junctions.union(in_chains).where(F.isnull("vertex.hub"))
+    return found.select("vertex.node", F.shiftright("label.steps", 1).alias("hops"), "label.source")
+
+
+def _vertex(node: Column, hub: Column) -> Column:
+    return F.struct(node.alias("node"), hub.alias("hub"))
+
+
+def _label(steps: Column, source: Column) -> Column:
+    """A way to a source; the least label is the best."""
+    return F.struct(steps.alias("steps"), source.alias("source")).alias("label")
+
+
+def _walks_to_junctions(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each edge from `tail` to `head`, the first junction that way, `end`, and its `length`.
+
+    Every unfinished walk is extended by the walk that leaves its end on the far side, which doubles
+    it. Once no further walk finishes, those that are left circle in rings without a junction.
     """
-    node = F.col(sources.columns[0])
-    start = sources.select(node, F.lit(0).cast("long"), node).toDF("node", "hops", "source")
-    levels, found = [materialize(start.distinct(), "frontier")], []
-    while not levels[-1].isEmpty():
-        if len(levels) > HOPS_BETWEEN_SPLITS:
-            passed = materialize(union_all(levels[:-1]), "passed")
-            ahead = attach(memberships, passed.select("node"), ["node"], "left_anti")
-            small, memberships = _split_by_size(ahead)
-            found += [passed, _search_within_tasks(small, levels[-1])]
-            levels = levels[-1:]
-        levels.append(materialize(_next_level(memberships, levels), "frontier"))
-    return union_all([*found, *levels])
-
-
-def _next_level(memberships: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Links run both ways, so a step can lead back only into the last two levels."""
-    nearest = [F.min(name).alias(name) for name in ("hops", "source")]
-    hubs = attach(memberships, levels[-1], ["node"]).groupBy("hub").agg(*nearest)
-    reached = attach(memberships, hubs, ["hub"]).groupBy("node").agg(*nearest)
-    new = reached.join(union_all(levels[-2:]), "node", "left_anti")
-    return new.withColumn("hops", F.col("hops") + 1)
-
-
-def _split_by_size(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The memberships of components that fit in a task, with their `component`, and the rest."""
-    stars = with_group_totals(memberships, ["hub"], first=F.min("node")).select("node", "first")
-    placed = attach(memberships, connected_components(stars), ["node"])
-    sized = materialize(with_group_totals(placed, ["component"], size=F.count("*")), "components")
-    fits = F.col("size") <= MAX_TASK_MEMBERSHIPS
-    return sized.where(fits), sized.where(~fits).select("node", "hub")
-
-
-def _search_within_tasks(small: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The nodes beyond the frontier in each small component."""
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        hubs_of, nodes_of = defaultdict(list), defaultdict(list)
-        for node, hub in zip(rows["node"], rows["hub"]):
-            hubs_of[node].append(hub)
-            nodes_of[hub].append(node)
-        # Each level stays in the order of its sources, so the smallest source arrives first.
-        starts = rows[["node", "hops", "source"]].dropna().drop_duplicates().sort_values("source")
-        queue, seen = list(starts.itertuples(index=False)), set(starts["node"])
-        for node, hops, source in queue:
-            for hub in hubs_of[node]:
-                unseen = set(nodes_of.pop(hub, ())) - seen
-                seen.update(unseen)
-                queue.extend((other, hops + 1, source) for other in unseen)
-        return pd.DataFrame(queue[len(starts) :], columns=starts.columns)
-
-    marked = small.join(frontier, "node", "left")
-    return marked.groupBy("component").applyInPandas(search, frontier.schema)
+    degrees = edges.groupBy("tail").count().where(F.col("count") != 2)
+    junctions = materialize(sources.union(degrees.select("tail")).distinct(), "junctions")
+    marked = junctions.select("vertex", F.lit(True))
+    for end, mark in (("tail", "from_junction"), ("head", "finished")):
+        edges = attach(edges, marked.toDF(end, mark), [end], "left")
+    one = F.lit(1).cast("long")
+    first_steps = {"before_end": F.col("tail"), "end": F.col("head"), "length": one}
+    walks = Iterate(edges.fillna(False).withColumns(first_steps), "walks")
+
+    open_before = None
+    while (still_open := walks.rows.where(~F.col("finished")).count()) not in (0, open_before):
+        walk = walks.rows.where(~F.col("finished")).alias("walk")
+        onward = walks.rows.where(~F.col("from_junction")).alias("onward")
+        continues = F.expr("walk.end = onward.tail AND walk.before_end != onward.head")
+        doubled = walk.join(onward, continues).select(
+            *(f"walk.{name}" for name in ("tail", "head", "from_junction")),
+            *(f"onward.{name}" for name in ("finished", "before_end", "end")),
+            (F.col("walk.length") + F.col("onward.length")).alias("length"),
+        )
+        walks.advance(walks.rows.where("finished").unionByName(doubled))
+        open_before = still_open
+    return walks.rows.where("finished")
+
+
+def _best_offers(labels: DataFrame, walks: DataFrame) -> DataFrame:
+    """The best label that each vertex gets by walking to a labelled junction."""
+    reached = attach(walks, labels.toDF("end", "label"), ["end"])
+    offer = _label(F.col("label.steps") + F.col("length"), F.col("label.source"))
+    return reached.groupBy(F.col("tail").alias("vertex")).agg(F.min(offer).alias("label"))
+
+
+def _spread(labels: DataFrame, walks: DataFrame) -> DataFrame:
+    """Pass labels on until none improves. Only those that have just improved are sent again."""
+    best = Iterate(labels.withColumn("is_new", F.lit(True)), "labels")
+    while not (frontier := best.rows.where("is_new").drop("is_new")).isEmpty():
+        offers = _best_offers(frontier, walks).withColumn("is_new", F.lit(True))
+        rivals = best.rows.withColumn("is_new", F.lit(False)).union(offers)
+        winners = rivals.groupBy("vertex").agg(F.min(F.struct("label", "is_new")).alias("winner"))
+        best.advance(winners.select("vertex", "winner.*"))
+    return best.rows.drop("is_new")

@@ -185,7 +185,9 @@ class GroupOrder:
             return rows.withColumns({name: f.within(window) for name, f in functions.items()})
 
         sliced = self._with_slices(rows)
-        salted = sliced.withColumn(_SALT, F.when(_is_tied_slice(), F.hash(*rows.columns)))
+        # Wholly equal rows hash alike, but stay as spread out as the tasks that hold them.
+        salt = F.hash(*rows.columns, F.spark_partition_id())
+        salted = sliced.withColumn(_SALT, F.when(_is_tied_slice(), salt))
         pieces = [*self.keys, _SLICE, _SALT]
         window = Window.partitionBy(*pieces).orderBy(*self.order)
         # Left to itself, Spark would keep rows that are already partitioned by the keys alone.

@@ -62,10 +62,14 @@ def exact_quantile(
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """One row per group with the exact median of each named expression, from one shared sort."""
+    """One row per group with the exact median of each named expression, from one shared sort.
+
+    Equal values are counted before the sort, so a value that most rows share is a single row.
+    """
     named = rows.select(*keys, *[as_double(value).alias(name) for name, value in values.items()])
     stacked = named.unpivot(list(keys), list(values), "_measure", "_value")
-    medians = exact_quantile(stacked, [*keys, "_measure"], "_value", 0.5)
+    counts = materialize(stacked.groupBy(*stacked.columns).agg(F.count("*").alias("_n")), "values")
+    medians = exact_quantile(counts, [*keys, "_measure"], "_value", 0.5, weight="_n")
     return medians.groupBy(*keys).pivot("_measure", list(values)).max("quantile")
 
 

@@ -39,13 +39,7 @@ def similar_sets(
     )
 
     candidates = _candidates(sets, items, threshold, crowded)
-    members = owners.select("content", "owner")
-    near = (
-        _verified(candidates, items, threshold)
-        .join(members.toDF("content_a", "one"), F.col("a.content") == F.col("content_a"))
-        .join(members.toDF("content_b", "other"), F.col("b.content") == F.col("content_b"))
-        .select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
-    )
+    near = _owner_pairs(_verified(candidates, items, threshold), owners)
     twins = _tiled_pairs(owners, "content")
     equal = twins.select("a.owner", "b.owner", "a.size", F.lit(1.0))
     return equal.union(near).toDF("owner_a", "owner_b", "shared", "similarity")
@@ -112,6 +106,23 @@ def _verified(candidates: DataFrame, items: DataFrame, threshold: Fraction) -> D
     return similar.withColumn("similarity", shared / either)
 
 
+def _owner_pairs(similar: DataFrame, owners: DataFrame) -> DataFrame:
+    """Expand each pair of sets into the pairs of their owners, a tile of each at a time."""
+    sized = with_group_totals(owners.select("content", "owner"), ["content"], members=F.count("*"))
+    tile = F.pmod(F.xxhash64("owner"), F.ceil(F.col("members") / TILE_SIZE))
+    tiles = sized.groupBy("content", tile).agg(F.collect_list("owner"))
+    # Spark would merge partitions that are small in bytes, whatever they are about to grow into.
+    tasks = int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["a", "b"]
+    for side in ("a", "b"):
+        own = tiles.toDF("content", f"tile_{side}", f"owners_{side}")
+        keys.append(f"tile_{side}")
+        similar = similar.join(own, F.col(f"{side}.content") == F.col("content"))
+        similar = similar.drop("content").repartition(tasks, *keys)
+    pairs = similar.withColumns({"one": F.explode("owners_a"), "other": F.explode("owners_b")})
+    return pairs.select(F.least("one", "other"), F.greatest("one", "other"), "shared", "similarity")
+
+
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part * threshold.denominator >= whole * threshold.numerator
 

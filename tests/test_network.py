@@ -6,13 +6,18 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from peerwatch import Ledger
-from peerwatch.network.communities import CommunitySearch, rank_tight_communities
-from peerwatch.network.trade import approx_similar_users, propagate_scores, scored_links
-from peerwatch.operators import graph, similarity
+from peerwatch.network.communities import (
+    CommunitySearch,
+    rank_tight_communities,
+    user_merchant_communities,
+)
+from peerwatch.network.trade import approx_similar_users, risk_propagation, scored_links
+from peerwatch.operators import similarity
 from peerwatch.operators.graph import connected_components, nearest_sources
-from tests.builders import by, frame
+from tests.builders import by, frame, merchant, payment, user, write_inputs
 
 LINKS = (
     "user_id string, merchant_id string, payments bigint, merchant_score double, user_score double"
@@ -60,9 +65,7 @@ def test_nearest_source_breaks_ties_by_id(spark):
     }
 
 
-def test_long_chains_are_finished_whole_once_they_fit_in_a_task(spark, monkeypatch):
-    monkeypatch.setattr(graph, "HOPS_BETWEEN_SPLITS", 2)
-    monkeypatch.setattr(graph, "MAX_TASK_MEMBERSHIPS", 990)
+def test_a_chain_of_500_links_is_contracted(spark):
     chain = [(f"n{end:03d}", f"h{link}") for link in range(500) for end in (link, link + 1)]
     spur = [(f"s{end}", f"g{link}") for link in range(8) for end in (link, link + 1)]
     found = nearest_sources(
@@ -74,9 +77,28 @@ def test_long_chains_are_finished_whole_once_they_fit_in_a_task(spark, monkeypat
     assert {node: (row.hops, row.source) for node, row in by(found, "node").items()} == expected
 
 
+def test_nearest_sources_of_a_sparse_random_graph_match_a_breadth_first_search(spark):
+    chance = random.Random(2)
+    hubs = [chance.sample(range(150), chance.choice([1, 2, 2, 2, 3])) for _ in range(150)]
+    # A ring without any junction, and a ring that returns to its source.
+    hubs += [[start + step, start + (step + 1) % 7] for start in (200, 300) for step in range(7)]
+    sources = [5, 17, 90, 300]
+    expected = {source: (0, source) for source in sources}
+    for hops in range(1, 150):
+        for hub in hubs:
+            near = [expected[node][1] for node in hub if expected.get(node, [None])[0] == hops - 1]
+            for node in hub if near else ():
+                expected[node] = min(expected.get(node, (hops, 999)), (hops, min(near)))
+    memberships = [(node, f"h{number}") for number, hub in enumerate(hubs) for node in hub]
+    found = nearest_sources(
+        frame(spark, "node int, hub string", memberships), frame(spark, "node int", zip(sources))
+    )
+    assert {node: (row.hops, row.source) for node, row in by(found, "node").items()} == expected
+
+
 def test_propagation_solves_its_linear_system(spark, awkward_dir):
     links = scored_links(Ledger.read(spark, awkward_dir))
-    found = by(propagate_scores(links), "object_type", "object_id")
+    found = by(risk_propagation(spark, awkward_dir), "object_type", "object_id")
     index = {key: number for number, key in enumerate(found)}
     weights = np.zeros((len(index), len(index)))
     for link in links.collect():
@@ -96,7 +118,10 @@ def test_closed_circles_are_found_despite_a_merchant_that_everyone_pays(spark):
         for payee in chance.sample(range(5), 4)
     ]
     links += {(link[0], "giant", 1, 20.0, link[4]) for link in links}
-    members = rank_tight_communities(CommunitySearch(frame(spark, LINKS, links)).members())
+    search = CommunitySearch(frame(spark, LINKS, links))
+    members = rank_tight_communities(search.members())
+    assert search.objectives == sorted(search.objectives)
+    assert search.objectives[-1] == search.objectives[-2]
     rows = [row for row in members.collect() if row.object_id != "giant"]
     assert len(rows) == 45
     circles = {
@@ -106,6 +131,58 @@ def test_closed_circles_are_found_despite_a_merchant_that_everyone_pays(spark):
     assert min(row.internal_share for row in rows) > 0.9
 
 
+def test_small_rings_inside_a_city_come_back_one_by_one_in_order_of_risk(spark, tmp_path):
+    chance, shops = random.Random(3), [f"city-m{number}" for number in range(300)]
+    popularity = [1 / (place + 5) for place in range(len(shops))]
+    payments = [
+        payment(user=f"city-u{number}", merchant=shop)
+        for number in range(2000)
+        for shop in chance.choices(shops, popularity, k=12)
+    ]
+    rings = {
+        "worst": (5, "03:00", "declined"),
+        "bad": (15, "03:00", None),
+        "mild": (9, "12:00", None),
+    }
+    for ring, (size, hour, status) in rings.items():
+        for number in range(size):
+            own = [f"{ring}-m{shop}" for shop in chance.choices(range(3), k=11)]
+            payments += [
+                payment(f"2026-03-01 {hour}", f"{ring}-u{number}", shop, status=status)
+                for shop in [*own, chance.choice(shops)]
+            ]
+    inputs = write_inputs(
+        tmp_path,
+        card_transactions=payments,
+        card_users=map(user, {row["user_id"] for row in payments}),
+        merchants=map(merchant, {row["merchant_id"] for row in payments}),
+    )
+    members = user_merchant_communities(spark, inputs).collect()
+    assert {
+        (
+            row.object_id.split("-")[0],
+            row.community_rank,
+            row.community_users,
+            row.community_merchants,
+        )
+        for row in members
+    } == {("worst", 1, 5, 3), ("bad", 2, 15, 3), ("mild", 3, 9, 3)}
+
+
+def test_the_pairs_of_two_large_near_equal_groups_are_spread_over_tasks(spark):
+    holdings = [
+        (f"{group}{number}", item)
+        for group in "xy"
+        for number in range(1000)
+        for item in (*"abcde", group)
+    ]
+    table = frame(spark, "owner string, item string", holdings)
+    pairs = similarity.similar_sets(table, 5, Fraction(3, 5))
+    tasks = pairs.where("similarity < 1").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in tasks) == 1_000_000
+    assert max(count for _, count in tasks) <= 2 * 1_000_000 / 4
+
+
 def test_similar_sets_in_crowded_buckets_and_tiles(spark, tiny_slices, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_SIZE", 4)
     chance = random.Random(6)

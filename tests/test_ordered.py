@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from peerwatch.operators.ordered import (
+    MIN_SLICE_SETTING,
     GroupOrder,
     following,
     group_sum,
@@ -68,6 +69,18 @@ def test_cuts_from_other_rows_change_nothing(rows):
     assert_same_rows(order.with_columns(rows, place=rank()).collect(), expected.collect())
 
 
+def test_wholly_equal_rows_do_not_meet_in_one_task(spark):
+    session = spark.newSession()
+    session.conf.set(MIN_SLICE_SETTING, "2")
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    value = F.when(F.col("id") % 5 < 3, 0).otherwise(F.col("id")).alias("value")
+    mostly_zero = session.range(0, 40_000, numPartitions=64).select(value)
+    ranked = GroupOrder.fit(mostly_zero, [], ["value"]).with_columns(mostly_zero, place=rank())
+    tasks = ranked.where("place > 0").groupBy(F.spark_partition_id()).count().toDF("task", "rows")
+    assert max(task.rows for task in tasks.collect()) <= 3 * 40_000 / 16
+
+
 def test_even_groups_are_not_cut(spark):
     even = spark.range(5000).withColumn("key", F.col("id") % 1000)
     assert GroupOrder.fit(even, ["key"], ["id"]).cuts is None
