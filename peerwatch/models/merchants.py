@@ -11,6 +11,7 @@ from peerwatch.functions.lots import is_held_out
 from peerwatch.functions.numbers import as_double
 from peerwatch.functions.payments import indicator, is_declined, is_out_of_home_city
 from peerwatch.models.training import (
+    MAX_ITERATIONS,
     MODEL_SEED,
     assembler,
     fit_saved_model,
@@ -45,10 +46,11 @@ def cluster_merchants(metrics: DataFrame, model_path: str, clusters: int = CLUST
     if not merchants.agg(varies).first()[0]:
         placed = merchants.withColumn("cluster_id", F.lit(0))
     else:
+        k_means = KMeans(k=clusters, maxIter=MAX_ITERATIONS, tol=0.02, seed=MODEL_SEED)
         stages = [
             assembler(features, "unscaled"),
             StandardScaler(withMean=True, inputCol="unscaled", outputCol="features"),
-            KMeans(k=clusters, maxIter=50, tol=0.02, seed=MODEL_SEED, predictionCol="cluster_id"),
+            k_means.setPredictionCol("cluster_id"),
         ]
         placed = fit_saved_model(stages, merchants, model_path).transform(merchants)
     members = placed.select("merchant_id", "turnover", F.col("cluster_id").cast("long"))

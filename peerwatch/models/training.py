@@ -4,21 +4,28 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import as_double, ratio, zero_if_missing
+from peerwatch.operators.ordered import GroupOrder, running_sum
 from peerwatch.sources.outputs import save_short_csv
+from peerwatch.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 MODEL_SEED = 42
 # Models of single payments are judged on the window's last dates, which they never train on.
 HOLDOUT_DATES = 14
-# ROC AUC is computed on scores from 0 to 1 rounded to this many places, which bounds its window.
-_AUC_PLACES = 4
+# Iterative fits end by their tolerance. One that gets this far has not converged, and is refused.
+MAX_ITERATIONS = 1000
+
+
+class NotConvergedError(RuntimeError):
+    """A fit used up its iterations before it met its tolerance."""
 
 
 def with_features(
@@ -37,8 +44,18 @@ def assembler(features: Sequence[str], output: str = "features") -> VectorAssemb
 def fit_saved_model(
     stages: Sequence[Estimator | Transformer], training: DataFrame, path: str
 ) -> PipelineModel:
-    """Fit a pipeline, replace the model saved at `path`, and return that saved copy."""
-    Pipeline(stages=list(stages)).fit(training).write().overwrite().save(path)
+    """Fit a pipeline, replace the model saved at `path`, and return that saved copy.
+
+    If an iterative stage does not converge, nothing is saved.
+    """
+    fitted = Pipeline(stages=list(stages)).fit(training)
+    for stage in fitted.stages:
+        if stage.hasParam("maxIter"):
+            summary = stage.summary
+            used = summary.numIter if isinstance(stage, KMeansModel) else summary.totalIterations
+            if used >= stage.getMaxIter():
+                raise NotConvergedError(f"{stage.uid} has not converged in {used} iterations")
+    fitted.write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
@@ -59,22 +76,21 @@ def with_probability(
 
 
 def roc_auc(rows: DataFrame, label: str, **scores: Column) -> DataFrame:
-    """One row per named score from 0 to 1: `rows`, `positives` and `roc_auc`."""
+    """One row per named score: `rows`, `positives` and the exact `roc_auc`; a tie counts half."""
     named = [score.alias(name) for name, score in scores.items()]
     stacked = rows.unpivot(label, named, "score", "value")
-    steps = stacked.groupBy("score", F.round("value", _AUC_PLACES).alias("step")).agg(
+    counted = stacked.groupBy("score", "value").agg(
         F.count_if(label).alias("hits"), F.count_if(~F.col(label)).alias("misses")
     )
-    below = F.sum("misses").over(Window.partitionBy("score").orderBy("step")) - F.col("misses") / 2
-    pairs = as_double(F.sum("hits")) * F.sum("misses")
-    return (
-        steps.withColumn("won", F.col("hits") * below)
-        .groupBy("score")
-        .agg(
-            F.sum(F.col("hits") + F.col("misses")).alias("rows"),
-            F.sum("hits").alias("positives"),
-            ratio(F.sum("won"), pairs).alias("roc_auc"),
-        )
+    steps = materialize(counted, "score-steps")
+    ranked = GroupOrder.fit(steps, ["score"], ["value"]).with_columns(
+        steps, up_to=running_sum("misses")
+    )
+    won = F.col("hits") * (F.col("up_to") - F.col("misses") / 2)
+    return ranked.groupBy("score").agg(
+        F.sum(F.col("hits") + F.col("misses")).alias("rows"),
+        F.sum("hits").alias("positives"),
+        ratio(F.sum(won), as_double(F.sum("hits")) * F.sum("misses")).alias("roc_auc"),
     )
 
 

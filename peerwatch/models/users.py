@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from peerwatch.analytics.bursts import busiest_stretches
 from peerwatch.functions.lots import is_held_out
-from peerwatch.models.training import report_quality, roc_auc, with_features, with_probability
+from peerwatch.models.training import (
+    MAX_ITERATIONS,
+    report_quality,
+    roc_auc,
+    with_features,
+    with_probability,
+)
 from peerwatch.operators.relational import attach
 from peerwatch.plans.entities import USER
 from peerwatch.plans.ledger import Ledger
@@ -50,7 +56,7 @@ def case_probabilities(ledger: Ledger, cases: DataFrame, output_dir: str) -> Dat
     keep = ["user_id", "is_case", "is_holdout"]
     examples = materialize(with_features(split, [*keep, "risk_score"], features), "user-features")
 
-    classifier = LogisticRegression(regParam=0.001, maxIter=40, tol=1e-4)
+    classifier = LogisticRegression(regParam=0.001, maxIter=MAX_ITERATIONS, tol=1e-4)
     path = f"{output_dir}/user_case_model"
     scored = with_probability(examples, "is_case", list(features), classifier, path)
     rivals = {"model": F.col("probability"), "rules": F.col("risk_score") / 100}

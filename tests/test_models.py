@@ -5,10 +5,16 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from peerwatch import MERCHANT, USER, Ledger, Review
-from peerwatch.models.merchants import cluster_merchants, merchant_category_check
+from peerwatch.models.merchants import (
+    cluster_merchants,
+    learned_peer_groups,
+    merchant_category_check,
+)
 from peerwatch.models.payments import (
     expected_amount_model,
     expected_amounts,
@@ -16,6 +22,7 @@ from peerwatch.models.payments import (
     transaction_scenario_model,
 )
 from peerwatch.models.scorecards import WEIGHT_PENALTY, fitted_scorecard_weights, logistic_optimum
+from peerwatch.models.training import NotConvergedError, assembler, fit_saved_model, roc_auc
 from peerwatch.models.users import user_case_model, user_multivariate_anomaly
 from peerwatch.specs import spec_sql
 from tests.builders import by, frame, ledger, merchant, payment, user, write_inputs
@@ -98,7 +105,7 @@ def test_categories_are_recognised_from_payments(spark, sample_dir):
 
 def test_clusters_are_compact_and_their_model_is_saved(spark, sample_dir, tmp_path):
     metrics = Review.read(spark, sample_dir).metrics(MERCHANT)
-    clusters = cluster_merchants(metrics, f"{tmp_path}/model").toPandas()
+    clusters = learned_peer_groups(spark, sample_dir, str(tmp_path)).toPandas()
     rows = clusters.merge(metrics.toPandas(), on="merchant_id", suffixes=("", "_declared"))
     points = np.column_stack(
         [np.log(rows[["tx_count", "avg_ticket"]]), rows.filter(regex="_share$")]
@@ -110,7 +117,7 @@ def test_clusters_are_compact_and_their_model_is_saved(spark, sample_dir, tmp_pa
     assert distances.min(axis=1).sum() < 0.5 * (points**2).sum()
     others = rows.groupby("cluster_id").turnover.transform("sum") - rows.turnover
     assert np.allclose(rows.turnover_peer_ratio, rows.turnover / (others / rows.peer_group_size))
-    assert len(PipelineModel.load(f"{tmp_path}/model").stages[-1].clusterCenters()) == 8
+    assert len(PipelineModel.load(f"{tmp_path}/peer_group_model").stages[-1].clusterCenters()) == 8
 
 
 def test_models_cope_with_a_single_payment(spark, tmp_path):
@@ -160,3 +167,20 @@ def test_the_optimum_is_found_for_one_separable_case_among_many(spark):
     weights = np.array(logistic_optimum(examples, ["x", "constant"], WEIGHT_PENALTY))
     table = np.array(rows)
     assert np.abs(logistic_gradient(table[:, :2], table[:, 2], weights)).max() < 1e-12
+
+
+def test_the_reported_auc_tells_tiny_probabilities_apart(spark, tiny_slices):
+    rng = np.random.default_rng(1)
+    labels = rng.random(300) < 0.3
+    values = (rng.integers(0, 40, 300) + 15 * labels) * 1e-9
+    rows = frame(spark, "is_case boolean, probability double", zip(labels.tolist(), values))
+    reported = roc_auc(rows, "is_case", model=F.col("probability")).first().roc_auc
+    assert reported == pytest.approx(auc(rows.toPandas(), "is_case")) and reported > 0.7
+
+
+@pytest.mark.parametrize("kind", [KMeans, LogisticRegression])
+def test_a_fit_that_reaches_its_cap_is_refused(spark, tmp_path, kind):
+    rows = frame(spark, "x double, label double", [(n * n, n % 3 // 2) for n in range(30)])
+    with pytest.raises(NotConvergedError):
+        fit_saved_model([assembler(["x"]), kind(maxIter=1, tol=0.0)], rows, f"{tmp_path}/model")
+    assert not (tmp_path / "model").exists()
