@@ -23,7 +23,12 @@ SCORED_COLUMNS = {
 
 
 def latest_date_of(transactions: DataFrame) -> date | None:
-    """The date of the latest payment, whatever its status and whoever its parties are."""
+    """The date of the latest payment, whatever its status and whoever its parties are.
+
+    A table that is partitioned by `tx_date` answers from its folder names and reads no column.
+    """
+    if "tx_date" in transactions.columns:
+        return transactions.agg(F.max("tx_date")).first()[0]
     return transactions.agg(F.max("tx_timestamp").cast("date")).first()[0]
 
 

@@ -16,7 +16,7 @@ from peerwatch.plans.queue import ScoreTables, head_of_queue
 from peerwatch.plans.review import Review
 from peerwatch.review.cases import case_ranks, case_recall
 from peerwatch.review.outputs import OUTPUTS, save_output
-from peerwatch.review.report import chart_tables, digest_lines, write_report
+from peerwatch.review.report import REPORT_NAME, chart_tables, digest_lines, write_report
 from peerwatch.session import concurrently
 from peerwatch.sources.files import Journal, exists, fingerprint
 from peerwatch.sources.inputs import read_tables, table_path
@@ -143,7 +143,10 @@ class ReviewRun:
     def _reopen(self, outputs: Mapping[str, Columns]) -> bool:
         """Continue from a finished stage's outputs, unless one of them has since gone missing."""
         paths = {name: f"{self._output_dir}/{name}.{self._format_of(name)}" for name in outputs}
-        if not all(exists(self._spark, f"{path}/_SUCCESS") for path in paths.values()):
+        needed = [f"{path}/_SUCCESS" for path in paths.values()]
+        if "review_digest" in outputs:
+            needed.append(f"{self._output_dir}/{REPORT_NAME}")
+        if not all(exists(self._spark, path) for path in needed):
             return False
         for name, path in paths.items():
             self.tables[name] = read_saved(self._spark, path, outputs[name])

@@ -6,6 +6,9 @@ import pytest
 
 from peerwatch import MERCHANT, USER, Ledger, Review
 from peerwatch.catalog import JOBS
+from peerwatch.plans.ledger import SCORED_COLUMNS
+from peerwatch.review.sql_jobs import BUNDLED_SQL
+from peerwatch.sources.inputs import read_tables
 
 
 @pytest.fixture
@@ -33,6 +36,18 @@ def test_parties_are_never_broadcast_by_force(spark, awkward_dir, plan_of):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("entity", [MERCHANT, USER], ids=lambda entity: entity.name)
+def test_the_sql_editions_aggregate_the_payments_once(spark, sample_dir, capsys, entity):
+    session = spark.newSession()
+    for name, table in read_tables(session, sample_dir, list(SCORED_COLUMNS)).items():
+        table.createOrReplaceTempView(name)
+    metrics = session.sql((BUNDLED_SQL / f"{entity.metrics_output}.sql").read_text())
+    metrics.collect()
+    metrics.explain()
+    final_plan = capsys.readouterr().out.split("\n+- == Initial Plan")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*amount#", final_plan)) == 1
+
+
 def test_evidence_is_limited_before_the_shuffle(spark, awkward_dir, plan_of):
     assert re.search(
         r"row_number\(\), 5, Partial", plan_of(JOBS["case_evidence"](spark, awkward_dir))

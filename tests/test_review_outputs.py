@@ -66,6 +66,9 @@ def test_a_stopped_run_resumes_and_equals_a_clean_one(spark, awkward_dir, tmp_pa
         assert_matches_sql(run.tables[name], spec_sql(name), awkward_dir)
 
     report = tmp_path / "summary_report.md"
+    report.unlink()
+    run = start()
+    assert run.run() == ["report", "case check"]
     lines = {(row.section, row.position): row.line for row in run.tables["review_digest"].collect()}
     sections = ["quality", "merchants", "users"]
     in_order = sorted(lines, key=lambda key: (sections.index(key[0]), key[1]))
