@@ -6,45 +6,58 @@ from decimal import Decimal
 import pytest
 
 from peerwatch import Ledger, Review
-from peerwatch.evaluation.backtest import inject_user_burst, planted_case_backtest
+from peerwatch.evaluation.backtest import (
+    inject_merchant_spike,
+    inject_user_burst,
+    planted_case_backtest,
+)
 from peerwatch.evaluation.scenarios import SCENARIOS, Planter
 from tests.builders import by
 from tests.compare import assert_same_rows, csv_records
 
+# Targets, payments each, night and declined shares, amount factors, days ago of the start, dates.
+LAWS = {
+    "merchant_spike": (6, 260, (0.42, 0.04), ("2.2", "4.2"), (20, 20), 21),
+    "user_burst": (12, 85, (0.35, 0.12), ("0.6", "1.9"), (5, 27), 4),
+}
+
 
 @pytest.mark.parametrize("scenario", SCENARIOS, ids=lambda scenario: scenario.name)
 def test_planted_payments_follow_the_scenario(spark, awkward_dir, scenario):
+    targets, payments, shares, factors, start_days_ago, dates = LAWS[scenario.name]
     books, target = Ledger.read(spark, awkward_dir), scenario.entity.id_column
     rows = list(by(Planter(books).payments(scenario), "tx_id").values())
     usual = dict(books.parties.merchants.select("merchant_id", "base_amount").collect())
 
-    assert len({(row[target], row.seq) for row in rows}) == scenario.targets * scenario.payments
+    assert len({(row[target], row.seq) for row in rows}) == targets * payments
     assert not {row.tx_id for row in rows} & {row.tx_id for row in books.transactions.collect()}
     assert {row.user_id for row in rows} <= set(by(books.parties.users, "user_id"))
     nights = sum(row.tx_timestamp.hour < 6 for row in rows) / len(rows)
     declines = sum(row.status == "declined" for row in rows) / len(rows)
-    shares = (scenario.night_share, scenario.declined_share)
     assert (nights, declines) == pytest.approx(shares, abs=0.005)
 
-    low, high = (Decimal(str(factor)) for factor in scenario.amount_factor)
+    low, high = map(Decimal, factors)
     ages = {}
     for row in rows:
         base = usual[row.merchant_id]
         assert row.amount is None if base is None else low * base <= row.amount <= high * base
         ages.setdefault(row[target], []).append((books.latest_date - row.tx_timestamp.date()).days)
     for days in ages.values():
-        assert scenario.start_days_ago[0] <= max(days) <= scenario.start_days_ago[1]
-        assert max(days) - min(days) == scenario.dates - 1
+        assert start_days_ago[0] <= max(days) <= start_days_ago[1]
+        assert max(days) - min(days) == dates - 1
 
     shuffled = replace(books.parties, users=books.parties.users.repartition(5))
     assert_same_rows(Planter(replace(books, parties=shuffled)).payments(scenario).collect(), rows)
 
 
-def test_the_saved_table_holds_every_original_row(spark, awkward_dir, tmp_path):
-    planted = inject_user_burst(spark, awkward_dir, str(tmp_path))
+@pytest.mark.parametrize(
+    ("job", "added"), [(inject_merchant_spike, 6 * 260), (inject_user_burst, 12 * 85)]
+)
+def test_the_saved_table_holds_every_original_row(spark, awkward_dir, tmp_path, job, added):
+    planted = job(spark, awkward_dir, str(tmp_path))
     saved = spark.read.parquet(f"{tmp_path}/planted_transactions.parquet")
     original = Ledger.read(spark, awkward_dir).transactions
-    assert saved.count() == original.count() + 12 * 85
+    assert saved.count() == original.count() + added
     assert_same_rows(saved.join(planted, "tx_id", "left_anti").collect(), original.collect())
 
 
