@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from peerwatch.llm.arrays import offsets_of, ranges
 from peerwatch.llm.frames import Batches, map_batches
 from peerwatch.llm.spans import text_blocks
-from peerwatch.llm.tokenizing import BlockEncoder, read_tokenizer
+from peerwatch.llm.tokenizing import read_tokenizer, shared_encoder
 
 _SEQUENCES = pa.schema(
     {
@@ -62,7 +63,7 @@ def save_buckets(sequences: DataFrame, path: str) -> None:
 
 
 def _decompose(definition: str, end_id: int, max_length: int, batches: Batches) -> Batches:
-    encoder = BlockEncoder(definition)
+    encoder = shared_encoder(definition)
     task = TaskContext.get().partitionId() << _TASK_SHIFT
     next_ids = [bucket << _BUCKET_SHIFT | task for bucket in range(max_length.bit_length())]
     for block in text_blocks(batches):
@@ -73,21 +74,25 @@ def _decompose(definition: str, end_id: int, max_length: int, batches: Batches)
         for bucket, next_id in enumerate(next_ids):
             length = 1 << bucket
             rows, starts = _pieces(totals, length, max_length)
-            lengths = np.full(len(rows), length)
-            pieces = ids[ranges(firsts[rows] + starts, lengths)]
-            packed = pa.Array.from_buffers(pa.binary(4 * length), len(rows), [None, pa.py_buffer(pieces)])
             columns = {
                 "sequence_id": next_id + np.arange(len(rows)),
-                "length": lengths,
+                "length": np.full(len(rows), length),
                 "doc_id": block["doc_id"].take(rows),
                 "start": starts,
                 "doc_tokens": totals[rows],
-                "token_ids": packed.cast(pa.binary()),
+                "token_ids": _slices(ids, firsts[rows] + starts, length),
             }
             yield pa.record_batch(columns, schema=_SEQUENCES)
             next_ids[bucket] += len(rows)
 
 
+def _slices(ids: np.ndarray, starts: np.ndarray, length: int) -> pa.Array:
+    """The bytes of `length` ids from each start."""
+    pieces = sliding_window_view(ids, min(length, len(ids)))[starts]
+    kind = pa.binary(length * ids.itemsize)
+    return pa.Array.from_buffers(kind, len(starts), [None, pa.py_buffer(pieces)]).cast(pa.binary())
+
+
 def _pieces(totals: np.ndarray, length: int, max_length: int) -> tuple[np.ndarray, np.ndarray]:
     """The document and the start of every piece of the given length."""
     if length == max_length:

@@ -1,6 +1,7 @@
 """Token ids for blocks of texts, from a `tokenizers` vocabulary file."""
 
 import os
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from peerwatch.llm.arrays import distinct, find, offsets_of, ranges
 from peerwatch.llm.spans import Spans
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_REMEMBERED_IDS = 1 << 22
+MAX_REMEMBERED_IDS = 1 << 23
 _CHUNKS_PER_CALL = 512
 
 
@@ -86,6 +87,12 @@ class BlockEncoder:
         self._pool = np.append(self._pool, ids)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> BlockEncoder:
+    """One encoder per worker process, so that a task knows the chunks of the tasks before it."""
+    return BlockEncoder(definition)
+
+
 def _starts_tokens_at_spaces(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
