@@ -8,7 +8,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from peerwatch.analytics import anomaly, baselines, bursts, exposure, sequences, sketches, trends
+from peerwatch.analytics import (
+    anomaly,
+    baselines,
+    bursts,
+    drift,
+    exposure,
+    refunds,
+    sequences,
+    sketches,
+    trends,
+)
 from peerwatch.evaluation import audit, backtest, ranking
 from peerwatch.incremental import (
     corrections,
@@ -100,6 +110,8 @@ _JOBS = (
     sequences.decline_runs,
     sequences.double_charges,
     sequences.rapid_city_changes,
+    refunds.refund_matching,
+    drift.metric_drift,
     exposure.case_evidence,
     exposure.risky_merchant_exposure,
     baselines.multi_level_peer_ratios,

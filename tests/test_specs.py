@@ -10,7 +10,9 @@ from peerwatch.specs import has_spec, spec_sql
 from tests.compare import assert_matches_sql
 
 EXACT_JOBS = [name for name in JOBS if has_spec(name)]
-PARQUET_JOBS = [name for name in JOBS if name != "load_csv_tables"]
+# These read CSV, or list a fixed set of rows even for empty tables; they have tests of their own.
+TESTED_APART = ("load_csv_tables", "load_inferred_tables", "conform_tables", "metric_drift")
+PARQUET_JOBS = [name for name in JOBS if name not in TESTED_APART]
 CASES = [
     *[("awkward_dir", name) for name in EXACT_JOBS],
     *[pytest.param("sample_dir", name, marks=pytest.mark.thorough) for name in EXACT_JOBS],
