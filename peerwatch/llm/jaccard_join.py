@@ -7,10 +7,12 @@
    too many sets choose the same atom, they are dealt over several trees of bounded size.
 4. A set probes its own tree and those with which it shares a prefix atom. Of two trees, only one
    sends probes to the other, so every pair is met once.
-5. Searches return link counts and a spanning forest, never the pairs; components are joined in Spark.
+5. Searches return a spanning forest and link counts, never pairs. Components are joined in Spark.
 
-A large group of near copies that are not twins takes quadratic comparing, since every link is
-counted, but that work is cut into bounded tiles and spread over the cluster.
+A huge group of near copies would still make all its trees meet. Its sets are therefore first
+searched in two random trees each, which already connects them, and trees of one such *cluster*
+never meet. That loses no component. Only counting the links needs every meeting, in tiles of
+bounded size.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,7 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerwatch.llm.frames import (
@@ -35,17 +37,21 @@ from peerwatch.llm.frames import (
 from peerwatch.llm.prefix_tree import PrefixTree
 from peerwatch.llm.shingle_sets import shingle_sets
 from peerwatch.operators.graph import connected_components
-from peerwatch.operators.relational import attach, filled, with_group_totals
+from peerwatch.operators.relational import attach, filled, union_all, with_group_totals
 from peerwatch.sources.scratch import materialize
 
 # A tree holds about so many bytes of atoms, where each set also counts for its nodes.
 TREE_BYTES = 4 << 20
 BYTES_PER_SET = 2048
 
+_NO_CLUSTER = -1
+_TILE_COLUMNS = ("tree", "lane", "node", "is_probe")
 _FOUND = pa.schema({"node": pa.int64(), "partner": pa.int64(), "links": pa.int64()})
 
 
-def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+def near_copy_groups(
+    docs: DataFrame, width: int = 5, percent: int = 75, count_links: bool = False
+) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a similarity of `percent` or more.
 
     Letters A-Z are lower-cased. A text with fewer words is one shingle; a null text or one without
@@ -55,7 +61,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     - `doc_id`, and `text_hash`, Spark's `xxhash64` of the text, which tells apart rows of one id.
     - `n_shingles`: the size of the set.
     - `component_id`: the smallest id that can be reached by links, the row's own included.
-    - `n_links`: the number of other rows that it links with directly.
+    - `n_links`, with `count_links`: the number of other rows that it links with directly. This
+      takes time quadratic in the size of a group of near copies that all differ.
 
     Repeated rows link like any other copies. A row with a null id links as usual, but its id never
     names a component that has another. An empty table gives an empty one.
@@ -65,14 +72,14 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
     sets = materialize(shingle_sets(docs, width, percent), "shingle-sets")
     candidates = filled(sets, "twin_key")
     twins = materialize(_twin_classes(candidates), "twins")
-    linked = _linked_classes(twins, _search(twins, percent), percent)
+    linked = _linked_classes(twins, _search(twins, percent, count_links), percent)
     placed = attach(candidates, linked, ["twin_key"], "left")
     return placed.unionByName(sets.where(F.isnull("twin_key")), allowMissingColumns=True).select(
         "doc_id",
         "text_hash",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -93,18 +100,67 @@ def _twin_classes(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("twin_key").agg(F.count("*").alias("copies"), *least, *alike)
 
 
-def _placed_in_trees(twins: DataFrame) -> DataFrame:
-    """Each class that shares a prefix atom, with those `atoms` and the `tree` that stores it."""
+def _search(twins: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Rows of a `node`, a `partner` in its component, and `links` to add to its count."""
+    homes = materialize(_homes(twins), "homes")
+    crowded = filled(homes, "second_home")
+    found = []
+    if count_links or crowded.isEmpty():
+        placed = _in_trees(homes.withColumn("cluster", F.lit(_NO_CLUSTER)))
+    else:
+        found.append(_search_tiles(_random_tiles(crowded), twins, percent))
+        placed = materialize(_in_trees(_with_clusters(homes, found[0])), "trees")
+    return union_all([*found, _search_tiles(_tiles(placed), twins, percent)])
+
+
+def _homes(twins: DataFrame) -> DataFrame:
+    """Each class that shares a prefix atom, with those `atoms` and the commonest as its `home`.
+
+    If some of them have more sets than one tree holds, a hash picks one as `second_home`.
+    """
     load = (F.octet_length("atoms") + BYTES_PER_SET).alias("load")
     entries = twins.select("node", load, F.explode("prefix").alias("atom"))
-    shared = with_group_totals(entries, ["atom"], sets=F.count("*")).where(F.col("sets") > 1)
-    homes = shared.groupBy("node", "load").agg(
-        F.max(F.struct("sets", "atom"))["atom"].alias("home"), F.collect_list("atom").alias("atoms")
+    weighed = with_group_totals(entries, ["atom"], atom_load=F.sum("load"))
+    lot = F.when(F.col("atom_load") > TREE_BYTES, F.xxhash64("atom"))
+    homes = (
+        weighed.where(F.col("atom_load") > F.col("load"))
+        .groupBy("node", "load")
+        .agg(
+            F.max(F.struct("atom_load", "atom"))["atom"].alias("home"),
+            F.min_by("atom", lot).alias("second_home"),
+            F.collect_list("atom").alias("atoms"),
+        )
     )
-    sized = with_group_totals(homes, ["home"], home_load=F.sum("load"))
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("home_load") / TREE_BYTES)).alias("part")
-    # The load comes first in a tree's name, so that small trees send probes to large ones.
-    return sized.select("node", "atoms", F.struct("home_load", "home", part).alias("tree"))
+    return with_group_totals(homes, ["home"], home_load=F.sum("load"))
+
+
+def _tree(*drawn_by: str) -> Column:
+    """A tree's name. The load comes first, so that small trees send probes to large ones."""
+    part = F.pmod(F.xxhash64(*drawn_by), F.ceil(F.col("home_load") / TREE_BYTES)).alias("part")
+    return F.struct("home_load", "home", "cluster", part).alias("tree")
+
+
+def _in_trees(homes: DataFrame) -> DataFrame:
+    return homes.select("node", "atoms", _tree("node"))
+
+
+def _random_tiles(crowded: DataFrame) -> DataFrame:
+    """Deal the sets out at both their homes, so that the trees of the two deals overlap."""
+    both_homes = F.posexplode(F.array("home", "second_home")).alias("deal", "home")
+    dealt = crowded.select("node", "load", F.lit(_NO_CLUSTER).alias("cluster"), both_homes)
+    sized = with_group_totals(dealt, ["deal", "home"], home_load=F.sum("load"))
+    tree = _tree("node", "deal").withField("deal", F.col("deal"))
+    return sized.select(tree, tree["part"], "node", F.lit(False)).toDF(*_TILE_COLUMNS)
+
+
+def _with_clusters(homes: DataFrame, found: DataFrame) -> DataFrame:
+    """Give each known component that exceeds one tree a `cluster` name and homes of its own."""
+    known = homes.join(connected_components(found.select("node", "partner")), "node")
+    sized = with_group_totals(known, ["component"], component_load=F.sum("load"))
+    large = sized.where(F.col("component_load") > TREE_BYTES).select("node", "component")
+    named = homes.drop("home_load").join(large.toDF("node", "cluster"), "node", "left")
+    named = named.fillna(_NO_CLUSTER, "cluster")
+    return with_group_totals(named, ["home", "cluster"], home_load=F.sum("load"))
 
 
 def _tiles(placed: DataFrame) -> DataFrame:
@@ -114,43 +170,46 @@ def _tiles(placed: DataFrame) -> DataFrame:
     """
     entries = placed.select("tree", "node", F.explode("atoms").alias("atom"))
     postings = entries.groupBy("atom", "tree").agg(F.collect_list("node").alias("nodes"))
-    targets = postings.select("atom", F.col("tree").alias("target"))
-    meetings = attach(postings, targets, ["atom"]).where(F.col("tree") < F.col("target"))
+    # Clusters are paired before their trees, so the pairs of trees within one are never formed.
+    targets = postings.select("atom", "tree.cluster", F.col("tree").alias("target"))
+    is_foreign = (F.col("cluster") != F.col("tree.cluster")) | (F.col("cluster") == _NO_CLUSTER)
+    visits = attach(postings, targets.drop("target").distinct(), ["atom"]).where(is_foreign)
+    meetings = attach(visits, targets, ["atom", "cluster"]).where(F.col("tree") < F.col("target"))
     travellers = F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes")
     routes = meetings.groupBy("tree", "target").agg(travellers)
     routes = routes.select("target", "tree.part", "nodes").toDF("tree", "lane", "nodes")
 
     probes = routes.select("tree", "lane", F.explode("nodes").alias("node"))
-    further_lanes = routes.where(F.col("lane") != F.col("tree.part")).select("tree", "lane")
-    at_home = placed.select("tree", F.col("tree.part").alias("lane"), "node")
-    replicas = placed.select("tree", "node").join(further_lanes.distinct(), "tree")
+    is_open = F.col("tree.cluster") == _NO_CLUSTER
+    at_home = placed.where(is_open).select("tree", F.col("tree.part").alias("lane"), "node")
+    further = routes.where(~is_open | (F.col("lane") != F.col("tree.part")))
+    replicas = placed.select("tree", "node").join(further.select("tree", "lane").distinct(), "tree")
     stored = at_home.unionByName(replicas).withColumn("is_probe", F.lit(False))
     return stored.unionByName(probes.withColumn("is_probe", F.lit(True)))
 
 
-def _search(twins: DataFrame, percent: int) -> DataFrame:
-    """Stored rows of a `node`, a `partner` in its component, and `links` to add to its count."""
-    tiles = _tiles(materialize(_placed_in_trees(twins), "trees"))
+def _search_tiles(tiles: DataFrame, twins: DataFrame, percent: int) -> DataFrame:
+    """The stored findings of all tiles. A tree's members meet each other in its own lane."""
     loaded = tiles.join(twins.select("node", "size", "copies", "atoms"), "node")
     grouped = grouped_for_tasks(loaded, ["tree", "lane"], "is_probe", "node")
 
+    def findings(batches: Batches) -> Iterator[dict]:
+        for (tree, lane), sets in groupby(records(batches), itemgetter("tree", "lane")):
+            among_members = lane == tree["part"] and tree["cluster"] == _NO_CLUSTER
+            yield from _search_tile(sets, among_members, percent)
+
     def search_tiles(batches: Batches) -> Batches:
-        found = (
-            row
-            for (tree, lane), sets in groupby(records(batches), itemgetter("tree", "lane"))
-            for row in _search_tile(sets, lane == tree["part"], percent)
-        )
-        return batched_records(found, _FOUND)
+        return batched_records(findings(batches), _FOUND)
 
     return materialize(map_batches(grouped, search_tiles, _FOUND), "links")
 
 
-def _search_tile(sets: Iterator[dict], is_own_lane: bool, percent: int) -> Iterator[dict]:
+def _search_tile(sets: Iterator[dict], among_members: bool, percent: int) -> Iterator[dict]:
     """Build a tree of the stored sets, which come first, and stream the probes through it."""
     roles = groupby(sets, itemgetter("is_probe"))
     members = list(next(roles)[1])
     search = _TreeSearch(members, percent)
-    if is_own_lane:
+    if among_members:
         yield from search.probe(iter(members), are_members=True)
     for _, visitors in roles:
         yield from search.probe(visitors, are_members=False)
@@ -214,8 +273,11 @@ def _linked_classes(twins: DataFrame, found: DataFrame, percent: int) -> DataFra
     are_alike = 100 * F.col("shared") >= percent * (2 * F.col("size") - F.col("shared"))
     n_links = F.coalesce("links", F.lit(0)) + F.when(are_alike, F.col("copies") - 1).otherwise(0)
     classes = twins.join(links, "node", "left").join(components, "node", "left")
-    linked = classes.where(n_links > 0).select(
-        "twin_key", "doc_id", n_links.alias("n_links"), F.coalesce("component", "node").alias("root")
+    linked = classes.where(F.isnotnull("component") | (n_links > 0)).select(
+        "twin_key",
+        "doc_id",
+        n_links.alias("n_links"),
+        F.coalesce("component", "node").alias("root"),
     )
     named = with_group_totals(materialize(linked, "linked"), ["root"], component_id=F.min("doc_id"))
     return named.select("twin_key", "component_id", "n_links")

@@ -73,7 +73,6 @@ reach AS (
     SELECT reach.doc_id, links.other_id FROM reach JOIN links ON links.doc_id = reach.reached
 )
 SELECT doc_id, size AS n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """

@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from peerwatch.llm import jaccard_join
 from peerwatch.llm.jaccard_join import drop_near_copies, near_copy_groups
 from peerwatch.llm.prefix_tree import PrefixTree, pack_atoms
 from tests.llm.corpus import (
@@ -67,7 +69,8 @@ def _counting(name, start, stop):
     return " ".join(f"{name}{at}" for at in range(start, stop))
 
 
-def test_groups_and_link_counts_match_brute_force(spark, either_scale):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_groups_and_link_counts_match_brute_force(spark, either_scale, count_links):
     rng = random.Random(3)
     hot, template, footer, long = (prose(rng, length) for length in (120, 80, 40, 5000))
     texts = [edited(rng, hot, rng.randint(0, 4)) for _ in range(120)]
@@ -82,8 +85,24 @@ def test_groups_and_link_counts_match_brute_force(spark, either_scale):
     texts += [_counting("at", 0, 34), _counting("at", 0, 44)]
     texts += [_counting("below", 0, 34), _counting("below", 0, 45)]
     rows = numbered(texts)
-    groups = near_copy_groups(documents(spark, rows)).drop("text_hash")
-    assert sorted(groups.collect()) == _brute_force(rows)
+    groups = near_copy_groups(documents(spark, rows), count_links=count_links).drop("text_hash")
+    assert sorted(groups.collect()) == [row[: 3 + count_links] for row in _brute_force(rows)]
+
+
+def test_the_work_on_one_large_group_grows_with_its_size_and_not_its_square(spark, monkeypatch):
+    search_tiles, shipped = jaccard_join._search_tiles, []
+
+    def counting(tiles, *others):
+        shipped.append(tiles.count())
+        return search_tiles(tiles, *others)
+
+    monkeypatch.setattr(jaccard_join, "_search_tiles", counting)
+    monkeypatch.setattr(jaccard_join, "TREE_BYTES", 150_000)
+    rng = random.Random(15)
+    text = prose(rng, 200)
+    groups = near_copy_groups(documents(spark, [(n, edited(rng, text, 2)) for n in range(2000)]))
+    assert groups.select("component_id").distinct().collect() == [(0,)]
+    assert sum(shipped) <= 3 * 2000
 
 
 def test_dropping_with_repeated_rows_null_ids_and_clashing_columns(spark):
