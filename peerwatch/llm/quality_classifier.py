@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from peerwatch.llm.frames import uniform, unused_name, with_text_results
 from peerwatch.llm.text_measures import TextMeasures
+from peerwatch.operators.relational import attach, filled
 from peerwatch.sources.scratch import materialize
 
-RIDGE = 1e-4
+# The penalty on the squared weights, relative to the loss of one trusted example.
+RIDGE = 0.3
 STEPS = 400
 STEP_SIZE = 0.05
 PRIOR_BINS = 200
@@ -66,9 +68,9 @@ class QualityClassifier:
         """Learn from `docs`, of which those with a `doc_id` in `trusted_ids` are known to be good.
 
         All of `docs` are the unlabelled set. The weights are fitted on at most `max_examples`
-        trusted and as many unlabelled texts, drawn by hash. Repeated rows count as often as they
-        occur, and a null id is never trusted. Without any trusted text, as with an empty table,
-        nothing can be learned and every score is 0.5.
+        trusted and as many unlabelled texts, drawn by hash. Repeated rows and copies count once, so
+        a much-copied text cannot tilt the prior. A null id is never trusted. Without any trusted
+        text, as with an empty table, nothing can be learned and every score is 0.5.
         """
         described = _described(docs, trusted_ids)
         positives = _sample(described.where("trusted"), max_examples)
@@ -132,15 +134,16 @@ class QualityClassifier:
 
 
 def _described(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """The stored `features` of every document, and whether it is `trusted`."""
+    """The stored distinct `features` of all documents, and whether any with them is `trusted`."""
 
     def describe(texts: pa.Array) -> dict:
         return {"features": list(text_features(texts))}
 
     schema = pa.schema({"features": pa.list_(pa.float32())})
     features = with_text_results(docs.select("doc_id", "text"), describe, schema).drop("text")
-    marks = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    return materialize(features.join(marks, "doc_id", "left").fillna(False), "text-features")
+    marks = filled(trusted_ids, "doc_id").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    marked = attach(features, marks, ["doc_id"], "left").groupBy("features")
+    return materialize(marked.agg((F.count("trusted") > 0).alias("trusted")), "text-features")
 
 
 def _matrix(features: pa.Array) -> np.ndarray:
@@ -149,8 +152,8 @@ def _matrix(features: pa.Array) -> np.ndarray:
 
 
 def _sample(described: DataFrame, limit: int) -> np.ndarray:
-    """The features with the smallest lots. A first cut keeps what the tasks forward near `limit`."""
-    lot = uniform("doc_id", "features")
+    """The features with the smallest lots. A first cut keeps what tasks forward near `limit`."""
+    lot = uniform("features")
     likely = described.where(lot < (2 * limit + 100) / max(described.count(), 1))
     drawn = likely.orderBy(lot).limit(limit).select("features").toArrow()
     return _matrix(drawn["features"].combine_chunks())
@@ -191,11 +194,11 @@ def _minimise_risk(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float, weights: np.ndarray
 ) -> np.ndarray:
     """Descend with Adam under a step size that falls to 0, and return the best weights met."""
-    best, least = weights, np.inf
+    best, least, ridge = weights, np.inf, RIDGE / len(positives)
     drift, energy = np.zeros((2, len(weights)))
     for step in range(1, STEPS + 1):
         risk, slope = non_negative_risk(weights, positives, unlabelled, prior)
-        risk, slope = risk + RIDGE * weights @ weights / 2, slope + RIDGE * weights
+        risk, slope = risk + ridge * weights @ weights / 2, slope + ridge * weights
         if risk < least:
             best, least = weights, risk
         drift, energy = 0.9 * drift + 0.1 * slope, 0.99 * energy + 0.01 * slope**2

@@ -31,14 +31,24 @@ def test_the_prior_and_unseen_texts_are_judged_without_any_bad_example(spark, go
     assert np.mean([(row.score >= 0.3) == (row.doc_id < 200) for row in scored]) >= 0.99
 
 
+def test_a_good_text_that_makes_up_half_the_corpus_is_kept_without_being_trusted(spark):
+    texts = _texts(7, 400, 100)
+    docs = documents(spark, enumerate(texts + [texts[399]] * 500))
+    classifier = QualityClassifier.fit(docs, docs.where("doc_id < 200"))
+    assert classifier.prior == pytest.approx(0.8, abs=0.02)
+    assert classifier.keep_good(docs, 0.3).count() == 900
+
+
 def test_the_risk_never_counts_a_negative_loss_and_has_the_stated_gradient():
     positives, unlabelled = np.array([[1.0, 2.0], [1.0, 3.0]]), np.array([[1.0, 2.0], [1.0, -9.0]])
     # Half of the unlabelled rows are accepted, fewer than a prior of 0.9 implies.
-    assert non_negative_risk(np.array([0.0, 50.0]), positives, unlabelled, 0.9)[0] == pytest.approx(0)
+    clipped, _ = non_negative_risk(np.array([0.0, 50.0]), positives, unlabelled, 0.9)
+    assert clipped == pytest.approx(0)
     weights = np.array([0.1, 0.3])
     for prior in (0.2, 0.9):
         risk, slope = non_negative_risk(weights, positives, unlabelled, prior)
-        nudged = [non_negative_risk(weights + h, positives, unlabelled, prior)[0] for h in np.eye(2) * 1e-7]
+        nearby = weights + np.eye(2) * 1e-7
+        nudged = [non_negative_risk(point, positives, unlabelled, prior)[0] for point in nearby]
         assert (np.array(nudged) - risk) / 1e-7 == pytest.approx(slope, rel=1e-4)
 
 
