@@ -58,7 +58,8 @@ class ChatFormatter:
     """A tokenizer's definition, a template, and the roles whose texts the loss covers.
 
     With `train_on_closer` the loss also covers the marker after such a text, which teaches a model
-    to stop. A conversation of over `max_chars` characters is cut between turns into several records.
+    to stop. A conversation of over `max_chars` characters is cut between turns into several
+    records.
     """
 
     definition: str
@@ -95,7 +96,8 @@ class ChatFormatter:
             F.col("conv_id").cast("long"), "turn", role.alias("role"), whole_text().alias("text")
         )
         keys = ["conv_id", "section"]
-        ordered = grouped_for_tasks(self._in_sections(rows), keys, F.asc_nulls_last("turn"), "role", "text")
+        order = [F.asc_nulls_last("turn"), "role", "text"]
+        ordered = grouped_for_tasks(self._in_sections(rows), keys, *order)
 
         def format_records(batches: Batches) -> Batches:
             return batched_records(self._records(batches), _FORMATTED, lambda row: len(row["text"]))
@@ -103,7 +105,7 @@ class ChatFormatter:
         return map_batches(ordered, format_records, _FORMATTED)
 
     def read_back(self, formatted: DataFrame) -> DataFrame:
-        """What the tokens of each record say, to audit it: its `turns` and its masked `loss_text`."""
+        """What each record's tokens say, for an audit: its `turns` and its masked `loss_text`."""
 
         def decode_records(batches: Batches) -> Batches:
             tokenizer = load_tokenizer(self.definition)

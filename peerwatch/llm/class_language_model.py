@@ -99,7 +99,7 @@ class _Units:
 
 @dataclass(frozen=True)
 class ClassLanguageModel:
-    """A fitted model. `steps[a, b]` is log10 of P(class b | class a) / (b's emission denominator)."""
+    """A fitted model. `steps[a, b]` is log10 of P(class b | class a) over b's emission total."""
 
     vocabulary: DataFrame
     train_tokens: int
@@ -146,7 +146,8 @@ class ClassLanguageModel:
 
         A null or empty text is one end token. An empty table gives an empty one.
         """
-        in_tasks = partial(_score_block, self.units, self.classes, self.steps, *self._common_words())
+        tables = (self.units, self.classes, self.steps, *self._common_words())
+        in_tasks = partial(_score_block, *tables)
         scored = with_text_results(docs.select("doc_id", "text"), in_tasks, _PARTIAL_SCORES)
         numbered = scored.drop("text").withColumn("row", F.monotonically_increasing_id())
         stored = materialize(numbered, "partial-scores")

@@ -72,7 +72,7 @@ def _results(keep_id: Column, group_size: Column, kept: Column) -> Column:
 
 
 def _verified(suspects: DataFrame, key: str) -> DataFrame:
-    """Group the suspects by their bytes. Copies are reduced before the shuffle, then joined back."""
+    """Group suspects by their bytes. Copies are reduced before the shuffle, then joined back."""
     serial, group = unused_name(suspects, "serial"), unused_name(suspects, "group")
     # Once stored, the serial number tells apart rows that are equal in everything else.
     stored = materialize(suspects.withColumn(serial, F.monotonically_increasing_id()), "suspects")

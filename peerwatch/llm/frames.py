@@ -63,7 +63,9 @@ def with_text_results(
     return with_fields(rows, once("text", *more), schema.names)
 
 
-def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
+def map_batches(
+    rows: DataFrame, step: Callable[[Batches], Batches], schema: pa.Schema
+) -> DataFrame:
     """`mapInArrow` with the Arrow schema by which `step` builds its batches."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(step, from_arrow_schema(schema))

@@ -68,7 +68,7 @@ def _spectrum(text: str, folding: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Landmarks:
-    """The n-grams of all landmark texts in order, and the positions among them of each one's own."""
+    """The n-grams of all landmark texts in order, and where each landmark's own are among them."""
 
     folding: np.ndarray
     grams: np.ndarray
@@ -83,7 +83,7 @@ class Landmarks:
         return cls(folding, grams, [find(grams, own).astype(np.int32) for own in spectra])
 
     def presence(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
-        """Matrices of bounded size with a row per text: its unit vector, on the landmarks' n-grams."""
+        """Bounded matrices with a row per text: its unit vector, on the landmarks' n-grams."""
         height = _MAX_MATRIX_CELLS // len(self.grams) + 1
         for start in range(0, len(texts), height):
             batch = texts[start : start + height]
@@ -145,7 +145,8 @@ class LanguageIdentifier:
         sums = sum(np.frombuffer(part.sums) for part in parts).reshape(len(texts), -1)
         products, targets = np.hsplit(sums, [len(texts)])
         # Equal landmarks make the system singular, which least squares tolerates.
-        coefficients = np.linalg.lstsq(products + ridge * landmarks.kernel(texts), targets, 1e-12)[0]
+        system = products + ridge * landmarks.kernel(texts)
+        coefficients, *_ = np.linalg.lstsq(system, targets, rcond=1e-12)
         return cls(languages, landmarks, landmarks.gram_weights(coefficients))
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -170,12 +171,13 @@ class LanguageIdentifier:
 
 
 def _training_sample(docs: DataFrame, per_language: int) -> tuple[list[str], DataFrame]:
-    """The languages that have a usable example, and a stored sample in which rare ones are whole."""
+    """The languages with a usable example, and a stored sample in which rare ones are whole."""
     labelled = filled(docs, "lang").select("lang", "text", uniform("doc_id", "text").alias("lot"))
     sizes = materialize(labelled.groupBy("lang").count(), "languages")
     if sizes.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    drawn = labelled.join(F.broadcast(sizes), "lang").where(F.col("lot") * F.col("count") < per_language)
+    is_drawn = F.col("lot") * F.col("count") < per_language
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(is_drawn)
     usable = drawn.where(F.col("text").rlike(_LETTER)).select("lang", "text", "lot").distinct()
     sample = materialize(usable, "language-sample")
     return sorted(row.lang for row in sample.select("lang").distinct().collect()), sample

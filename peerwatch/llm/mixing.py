@@ -153,7 +153,8 @@ def _share_out(parents: DataFrame, children: DataFrame) -> DataFrame:
     """Give each child `rate * weight` or all its supply, at the rate that uses the parent's budget.
 
     Take the children with the most supply per weight first. If those so far share what is left once
-    all the others are exhausted, that gives a rate which is never too high, and right for one child.
+    all the others are exhausted, that gives a rate which is never too high, and right for one
+    child.
     """
     funded = attach(children, parents.toDF("parent", "parent_supply", "parent_budget"), ["parent"])
     order = GroupOrder.fit(children, ["parent"], [-F.col("supply") / F.col("weight")])

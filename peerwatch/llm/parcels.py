@@ -80,7 +80,7 @@ class Buckets:
         handle: Callable[[Mapping[str, Entries]], Batches],
         schema: pa.Schema,
     ) -> DataFrame:
-        """Call `handle` for each bucket with the entries of each kind present, in no fixed order."""
+        """Call `handle` on each bucket with the entries of each kind present, in any order."""
 
         def handle_buckets(batches: Batches) -> Batches:
             for _, arrived in groupby(records(batches), itemgetter("address")):
@@ -105,7 +105,9 @@ class Buckets:
             strides.insert(0, strides[0] * self.fan_out)
         return strides
 
-    def _pack(self, kind: str, buckets: np.ndarray, entries: Entries, stride: int) -> pa.RecordBatch:
+    def _pack(
+        self, kind: str, buckets: np.ndarray, entries: Entries, stride: int
+    ) -> pa.RecordBatch:
         addresses = buckets // stride
         order = np.argsort((addresses % self.fan_out).astype(np.uint16), kind="stable")
         table = np.stack([column[order] for column in (buckets, *entries.numbers, *entries.hashes)])

@@ -39,7 +39,9 @@ MAX_REPEATED_PERCENT = 50
 # any language that is written with spaces.
 PROSE_RULES = (
     Rule("too_short", lambda text: text.n_words < MIN_WORDS),
-    Rule("repetitive", lambda text: 100 * text.n_repeat_words > MAX_REPEATED_PERCENT * text.n_words),
+    Rule(
+        "repetitive", lambda text: 100 * text.n_repeat_words > MAX_REPEATED_PERCENT * text.n_words
+    ),
     Rule("short_words", lambda text: text.word_chars < 2 * text.n_words),
     Rule("long_words", lambda text: text.word_chars > 15 * text.n_words),
     Rule("symbols", lambda text: text.n_symbols > 0.25 * text.n_words),
@@ -78,7 +80,7 @@ class Cascade:
         return replace(self, rules=[self.rules[at] for at in best_order(seconds, verdicts)])
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """Every row with its columns, the reported measures, `kept` and the rule it is `rejected_by`.
+        """Every row with its columns, the reported measures, `kept` and `rejected_by`, a rule.
 
         These replace any columns of the same name. A null text is judged as an empty one. Only the
         text is read, so null ids and repeated rows pass through. An empty table gives an empty one.

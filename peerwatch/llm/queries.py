@@ -62,7 +62,7 @@ def is_held_out(folds: int, fold: int) -> Column:
 
 
 def fit_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> QualityClassifier:
-    """Learn from four fifths of the documents, trusting those labelled good; bad labels go unused."""
+    """Learn from four fifths of the documents, trusting those labelled 1; a 0 is never used."""
     trusted = spark.read.parquet(f"{folder}/labels.parquet").where(F.col("quality") == 1)
     return QualityClassifier.fit(docs.where(~is_held_out(5, 0)), trusted)
 
@@ -167,6 +167,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return draws.withColumns(nodes).drop("path")
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Format all `conversations` into token ids, with the loss on the assistant's texts."""
+    return ChatFormatter.load().format(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
 def conversation_digests(turns: DataFrame, formatter: ChatFormatter | None = None) -> DataFrame:
     """Format conversations, decode the tokens again, and digest the turns and the text under loss.
 

@@ -52,7 +52,7 @@ class CountingQuotientFilter:
         return fingerprints, self.counts[slots].astype(np.int64)
 
     def split(self, bits: int) -> Iterator[tuple[int, "CountingQuotientFilter"]]:
-        """For each value of the top `bits`, the filter of its fingerprints with those shifted out."""
+        """For each value of the top `bits`, a filter of its fingerprints with those shifted out."""
         fingerprints, counts = self.entries()
         prefixes = fingerprints >> (64 - bits)
         for start, length in zip(*runs(prefixes)):

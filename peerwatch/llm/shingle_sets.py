@@ -62,7 +62,7 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _postings(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingle hashes, how many texts have each, and those texts, shingle by shingle."""
+    """The distinct shingle hashes, how many texts have each, and those texts, in that order."""
     words = Spans.of_texts(pc.ascii_lower(texts)).words()
     per_text = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
     widths = np.repeat(np.minimum(words.counts, width), per_text)

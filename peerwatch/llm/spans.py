@@ -150,4 +150,5 @@ def rolling_hashes(
         return np.cumprod(np.full(len(hashes), factor, np.uint64)).view(np.int64)
 
     prefix_sums = offsets_of(hashes * powers(base))
-    return (prefix_sums[firsts + widths] - prefix_sums[firsts]) * powers(pow(base, -1, 2**64))[firsts]
+    inverse_powers = powers(pow(base, -1, 2**64))
+    return (prefix_sums[firsts + widths] - prefix_sums[firsts]) * inverse_powers[firsts]

@@ -20,7 +20,9 @@ positions AS (
 windows AS (
     SELECT doc_id, position, string_agg(word, ' ') OVER ahead AS passage
     FROM positions
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+    )
     QUALIFY count(*) OVER ahead = 20
 ),
 repeats AS (

@@ -6,8 +6,9 @@
    the earliest occurrence are repeats.
 3. Repeats are shuffled by document and merged into maximal intervals, which are cut from the texts.
 
-Two windows count as equal if they agree in a 64-bit hash and in the bucket that a second hash picks.
-Buckets have a fixed size, so a window's chance of a false match stays near 1e-13 at any scale.
+Two windows count as equal if they agree in a 64-bit hash and in the bucket that a second hash
+picks. Buckets have a fixed size, so a window's chance of a false match stays near 1e-13 at any
+scale.
 """
 
 from collections.abc import Mapping

@@ -1,4 +1,4 @@
-"""Counts that describe the surface of each text in a block. Each is computed when first asked for."""
+"""Counts that describe the surface of each text in a block, computed when first asked for."""
 
 import string
 from collections.abc import Callable

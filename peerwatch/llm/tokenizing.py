@@ -1,6 +1,7 @@
 """Token ids for blocks of texts, from a `tokenizers` vocabulary file."""
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -74,10 +75,13 @@ class BlockEncoder:
         self._pool = np.zeros(0, np.uint32)
         self._hashes, self._starts, self._lengths = np.zeros((3, 0), np.int64)
 
-    def _remember(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
-        """Encode new chunks many to a call, and part their ids by the bytes that these stand for."""
+    def _remember(
+        self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray
+    ) -> None:
+        """Encode new chunks many to a call, and part the ids by the bytes that they stand for."""
         chunks = [data[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist())]
-        calls = [chunks[at : at + _CHUNKS_PER_CALL] for at in range(0, len(chunks), _CHUNKS_PER_CALL)]
+        firsts = range(0, len(chunks), _CHUNKS_PER_CALL)
+        calls = [chunks[first : first + _CHUNKS_PER_CALL] for first in firsts]
         ids = np.fromiter(chain(*self._ids(calls, is_pretokenized=True)), np.uint32)
         bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(ends - starts))
         places = np.searchsorted(self._hashes, hashes)
@@ -101,7 +105,7 @@ def _starts_tokens_at_spaces(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(
-            added.content.isascii() and " " not in added.content and not (added.lstrip or added.rstrip)
+            re.fullmatch("[!-~]+", added.content) and not (added.lstrip or added.rstrip)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )

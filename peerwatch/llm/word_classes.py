@@ -15,8 +15,8 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
 def exchange_clusters(bigrams: np.ndarray, n_classes: int, tolerance: float = 1e-4) -> np.ndarray:
     """The class of each item of a table of bigram counts, whose row and column sums agree.
 
-    Items are dealt out by frequency. Then each in turn moves to the class that raises the likelihood
-    most, until a whole sweep gains no more than `tolerance` nats per token.
+    Items are dealt out by frequency. Then each in turn moves to the class that raises the
+    likelihood most, until a whole sweep gains no more than `tolerance` nats per token.
     """
     frequencies = bigrams.sum(axis=1)
     by_frequency = np.argsort(-frequencies, kind="stable")

@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "ONE",
     "  two\twords\n",
     "Two words",
-    "É é   no break space \x1c \x85 end",
+    "É é \u00a0 no\u00a0break\u2003space \x1c \x85 end",
     "日本語のテキスト 😀😀 \x00 nul\x00 nul",
     "12345 67890 !!!",
     "x" * 70_000,
@@ -71,7 +71,8 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     words = words_of(text)
     for _ in range(edits):
         at = rng.randrange(len(words))
-        words[at : at + 1] = rng.choice([[], ["the"], [f"new{rng.randrange(10**6)}"], [words[at]] * 2])
+        changes = [[], ["the"], [f"new{rng.randrange(10**6)}"], [words[at]] * 2]
+        words[at : at + 1] = rng.choice(changes)
     return " ".join(words)
 
 
@@ -88,5 +89,6 @@ def numbered(texts: Sequence[str | None], seed: int = 0) -> list[tuple]:
 
 def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
     """Extra columns named like an operator's results and like its working columns."""
-    working = "id id_ variant_ fingerprint_ serial_ group_ record_ row count size key rest lot".split()
+    working = ["id_", "variant_", "fingerprint_", "serial_", "group_", "record_"]
+    working += ["id", "row", "count", "size", "key", "rest", "lot"]
     return rows.withColumns({name: F.lit("mine") for name in (*names, *working, "odd.name")})

@@ -29,9 +29,12 @@ def test_any_turns_are_read_back_from_their_rendering(turns):
     ]
 
 
-@pytest.mark.parametrize(("train_on_closer", "masked"), [(False, " 😀 <\\/s> "), (True, " 😀 <\\/s> </s></s>")])
+@pytest.mark.parametrize(
+    ("train_on_closer", "masked"), [(False, " 😀 <\\/s> "), (True, " 😀 <\\/s> </s></s>")]
+)
 def test_the_mask_covers_the_assistant_and_nothing_else(spark, train_on_closer, masked):
-    turns = [("system", "Be brief."), ("user", "<s>Hi"), ("assistant", " 😀 </s> "), ("assistant", "")]
+    turns = [("system", "Be brief."), ("user", "<s>Hi")]
+    turns += [("assistant", " 😀 </s> "), ("assistant", "")]
     rows = spark.createDataFrame([(1, at, *turn) for at, turn in enumerate(turns)][::-1], SCHEMA)
     formatter = ChatFormatter.load(train_on_closer=train_on_closer)
     (record,) = formatter.format(rows).collect()
@@ -44,7 +47,8 @@ def test_the_mask_covers_the_assistant_and_nothing_else(spark, train_on_closer,
 
 def _odd_rows():
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", "ends in \\", "<|endoftext|>"]
-    rows = [(1, at, ("user", "assistant")[at % 2], text) for at, text in enumerate(texts * 2 + [""] + texts)]
+    turns = [(role, text) for text in texts for role in ("user", "assistant", "assistant")]
+    rows = [(1, at, *turn) for at, turn in enumerate(turns)]
     rows += [(2, 0, "assistant", "twice"), (2, 0, "assistant", "twice"), (2, 0, "assistant", "tie")]
     rows += [(2, None, "assistant", "last"), (2, 5, None, "no role"), (2, -1, "[SAYS]", "odd role")]
     return rows + [(None, 1, "assistant", "b"), (None, 0, "user", "a"), (3, None, None, None)]
@@ -52,7 +56,11 @@ def _odd_rows():
 
 def _expected_digests(rows):
     for conv_id in {row[0] for row in rows}:
-        own = sorted((t is None, t or 0, role or "", text or "") for c, t, role, text in rows if c == conv_id)
+        own = sorted(
+            (turn is None, turn or 0, role or "", text or "")
+            for conversation, turn, role, text in rows
+            if conversation == conv_id
+        )
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (transcript, loss)]

@@ -71,7 +71,8 @@ def test_a_grammar_is_found_and_scored_by_the_stated_formula(spark):
 def test_counts_match_brute_force_and_one_class_is_the_unigram_model(spark, either_scale):
     rng = random.Random(14)
     train = [prose(rng, rng.randint(1, 80)) for _ in range(80)] + ODD_TEXTS[::2]
-    rows = [*numbered([*train[:20], prose(rng, 20_000), prose(rng, 50, "bb"), *ODD_TEXTS]), (None, "la")]
+    rows = numbered([*train[:20], prose(rng, 20_000), prose(rng, 50, "bb"), *ODD_TEXTS])
+    rows.append((None, "la"))
     docs = with_clashing_columns(documents(spark, rows + rows[:3]), "score", "word", "n_tokens")
     model = ClassLanguageModel.fit(documents(spark, numbered(train)), 1, n_words=20, n_endings=10)
 

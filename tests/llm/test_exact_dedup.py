@@ -29,7 +29,9 @@ def test_filters_merge_and_split_without_loss(parts):
     merged = CountingQuotientFilter.merged(stored)
     expected = sorted(Counter(value for part in parts for value in part).items())
     assert _counts(merged) == expected
-    pieces = [(top << 61 | rest >> 3, n) for top, piece in merged.split(3) for rest, n in _counts(piece)]
+    pieces = [
+        (top << 61 | rest >> 3, n) for top, piece in merged.split(3) for rest, n in _counts(piece)
+    ]
     assert pieces == expected
 
 
@@ -40,8 +42,9 @@ def test_counts_outgrow_their_first_width_when_merged():
 def _rows():
     rng = random.Random(1)
     texts = [prose(rng, 20) for _ in range(150)]
-    near_misses = [texts[0] + " ", texts[0].lower(), "é", "é"]
-    return numbered(texts + rng.choices(texts, k=60) + texts[:1] * 120 + near_misses + ODD_TEXTS * 2)
+    near_misses = [texts[0] + " ", texts[0].lower(), "é", "e\u0301"]
+    copies = rng.choices(texts, k=60) + texts[:1] * 120
+    return numbered(texts + copies + near_misses + ODD_TEXTS * 2)
 
 
 def _expected(rows):
@@ -66,7 +69,8 @@ def test_one_of_repeated_rows_is_kept_and_null_ids_rank_last(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (None, "b"), (None, "b"), (1, "c")]
     marked = mark_copies(documents(spark, rows)).collect()
     assert len(marked) == 6
-    assert sorted((row.text, row.doc_id, row.keep_id, row.group_size) for row in marked if row.kept) == [
+    kept = [(row.text, row.doc_id, row.keep_id, row.group_size) for row in marked if row.kept]
+    assert sorted(kept) == [
         ("a", 1, 1, 3),
         ("b", None, None, 2),
         ("c", 1, 1, 1),
@@ -74,7 +78,8 @@ def test_one_of_repeated_rows_is_kept_and_null_ids_rank_last(spark):
 
 
 def test_clashing_columns_are_replaced_when_marking_and_untouched_when_dropping(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "a"), (2, "a"), (3, None)]), "kept", "keep_id")
+    rows = [(1, "a"), (2, "a"), (3, None)]
+    docs = with_clashing_columns(documents(spark, rows), "kept", "keep_id")
     marked = mark_copies(docs).select("doc_id", "kept", "key")
     assert sorted(marked.collect()) == [(1, False, "mine"), (2, True, "mine"), (3, True, "mine")]
     left = drop_copies(docs)

@@ -26,7 +26,7 @@ SETS = st.lists(
 
 
 def _packed(sets):
-    atoms = [pack_atoms(np.array([[2] * len(own), [-a for a in own], list(own)])) for own, _ in sets]
+    atoms = [pack_atoms(np.array([(2, -atom, atom) for atom in own]).T) for own, _ in sets]
     return atoms, np.array([sum(own) + private for own, private in sets])
 
 
@@ -79,7 +79,8 @@ def test_groups_and_link_counts_match_brute_force(spark, either_scale, count_lin
     texts += [_counting("chain", 5 * step, 5 * step + 50) for step in range(25)]
     texts += [long, edited(rng, long, 100).upper(), edited(rng, long, 400), *ODD_TEXTS]
     # Twins too unlike to link directly, which a shorter text joins; and the same without that text.
-    texts += [_counting("hub", 0, 34), *(f"{_counting('hub', 0, 34)} {_counting(n, 0, 9)}" for n in "pq")]
+    hub = _counting("hub", 0, 34)
+    texts += [hub, *(f"{hub} {_counting(name, 0, 9)}" for name in "pq")]
     texts += [f"{_counting('apart', 0, 34)} {_counting(name, 0, 9)}" for name in "rs"]
     # Exactly at the threshold, and one shingle short of it.
     texts += [_counting("at", 0, 34), _counting("at", 0, 44)]
@@ -106,7 +107,8 @@ def test_the_work_on_one_large_group_grows_with_its_size_and_not_its_square(spar
 
 
 def test_dropping_with_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (2, "c"), (None, "c"), (None, "d"), (3, None), (4, None)]
+    rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (2, "c"), (None, "c"), (None, "d")]
+    rows += [(3, None), (4, None)]
     docs = with_clashing_columns(documents(spark, rows), "component_id", "text_hash", "node")
     left = drop_near_copies(docs)
     assert left.dtypes == docs.dtypes

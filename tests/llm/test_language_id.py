@@ -65,4 +65,5 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     identifier = LanguageIdentifier.fit(empty)
     assert identifier.predict(empty).collect() == []
-    assert identifier.predict(spark.createDataFrame([(1, "a", None)], SCHEMA)).first()[3:] == ("und", 0)
+    unseen = spark.createDataFrame([(1, "a", None)], SCHEMA)
+    assert identifier.predict(unseen).first()[3:] == ("und", 0)

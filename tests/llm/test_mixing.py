@@ -57,7 +57,8 @@ def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(spark, either_scale):
     sizes = {doc_id: (rng.choice("aaaaaab"), rng.randint(1, 50)) for doc_id in range(400)}
     rows = [(doc_id, "w " * words, None, None, source) for doc_id, (source, words) in sizes.items()]
     docs = spark.createDataFrame(rows, SCHEMA)
-    epochs = docs.select("doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(3))).alias("epoch"))
+    passes = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(3)))
+    epochs = docs.select("doc_id", passes.alias("epoch"))
 
     expected, used = [], defaultdict(int)
     for doc_id, epoch in epochs.orderBy("epoch", uniform(F.lit(7), "epoch", "doc_id")).collect():
@@ -67,7 +68,8 @@ def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(spark, either_scale):
             expected.append((doc_id, [source], epoch, used[source], words, taken, 3500))
             used[source] += words
     assert {draw[2] for draw in expected} == {0, 1, 2, 3}
-    assert sorted(Mixture([Level("source")], 7000, seed=7).draws(docs).collect()) == sorted(expected)
+    draws = Mixture([Level("source")], 7000, seed=7).draws(docs)
+    assert sorted(draws.collect()) == sorted(expected)
 
 
 def test_odd_rows_under_a_budget_beyond_all_supply(spark):

@@ -14,7 +14,7 @@ from peerwatch.llm.packing import pack_by_powers_of_two, save_buckets
 from peerwatch.llm.tokenizing import BlockEncoder, read_tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashing_columns
 
-FRAGMENTS = [*" " * 6, *"\n\t\x1c\x85  aZ9.'é😀\x00", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" " * 6, *"\n\t\x1c\x85\u00a0\u2003aZ9.'é😀\x00", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1)
 
 
@@ -76,7 +76,7 @@ def test_repeated_rows_and_null_ids_are_packed_and_saved_by_length(spark, tmp_pa
     rows = [(1, "a b"), (1, "a b"), (None, None)]
     docs = with_clashing_columns(documents(spark, rows), "length", "start", "token_ids")
     save_buckets(pack_by_powers_of_two(docs, end_id=1), str(tmp_path / "buckets"))
-    sizes = {n: spark.read.parquet(str(tmp_path / "buckets" / f"length={n}")).count() for n in (1, 2)}
+    sizes = {n: spark.read.parquet(f"{tmp_path}/buckets/length={n}").count() for n in (1, 2)}
     assert sizes == {1: 3, 2: 2}
 
 

@@ -29,7 +29,8 @@ def _brute_force(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    covered = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    repeats = [at for at, window in enumerate(windows) if counts[window] > 1]
+    covered = {at + step for at in repeats for step in range(3)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

@@ -1,11 +1,17 @@
 """The jobs and the pipeline on the sample tables."""
 
+import zlib
+
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from peerwatch.llm import queries, statements
+from peerwatch.llm.__main__ import main
+from peerwatch.llm.tokenizing import read_tokenizer
 from peerwatch.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -43,7 +49,8 @@ def test_the_filters_agree_with_the_labels(spark, sample_dir):
 
 def test_held_out_languages_are_recognised(spark, sample_dir):
     unseen = queries.predicted_languages(spark, sample_dir).where("held_out")
-    assert _share(unseen.join(queries.read_documents(spark, sample_dir), "doc_id"), "lang_pred = lang") >= 0.98
+    labelled = unseen.join(queries.read_documents(spark, sample_dir), "doc_id")
+    assert _share(labelled, "lang_pred = lang") >= 0.98
 
 
 def test_classes_explain_held_out_texts_better_than_unigrams(spark, sample_dir):
@@ -52,9 +59,27 @@ def test_classes_explain_held_out_texts_better_than_unigrams(spark, sample_dir):
 
 
 def test_the_mix_meets_the_domain_weights(spark, sample_dir):
-    taken = dict(queries.source_mix(spark, sample_dir).groupBy("domain").sum("tokens_taken").collect())
+    draws = queries.source_mix(spark, sample_dir)
+    taken = dict(draws.groupBy("domain").sum("tokens_taken").collect())
     shares = {domain: tokens / sum(taken.values()) for domain, tokens in taken.items()}
-    assert shares == pytest.approx({"web": 0.45, "books": 0.2, "news": 0.15, "science": 0.2}, abs=1e-3)
+    weights = {"web": 0.45, "books": 0.2, "news": 0.15, "science": 0.2}
+    assert shares == pytest.approx(weights, abs=1e-3)
+
+
+def test_the_command_line_saves_a_result(spark, sample_dir, tmp_path):
+    main(["chat_examples", sample_dir, f"{tmp_path}/examples"])
+    conversations = spark.read.parquet(f"{sample_dir}/conversations.parquet").select("conv_id")
+    assert spark.read.parquet(f"{tmp_path}/examples").count() == conversations.distinct().count()
+
+
+def test_the_checksums_of_the_pieces_are_those_of_the_tokenizer(spark, sample_dir):
+    tokenizer = Tokenizer.from_str(read_tokenizer())
+    texts = queries.read_documents(spark, sample_dir).select("doc_id", "text").collect()
+    ids = {doc_id: np.array([*tokenizer.encode(text).ids, 1], "<u4") for doc_id, text in texts}
+    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
@@ -72,7 +97,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_takes_odd_rows(spark, sample_dir, name, stage):
     given = queries.read_documents(spark, sample_dir).where("doc_id < 60")
-    odd = spark.createDataFrame([(None, text, None, None, None) for text in ODD_TEXTS], given.schema)
+    odd_rows = [(None, text, None, None, None) for text in ODD_TEXTS]
+    odd = spark.createDataFrame(odd_rows, given.schema)
     docs = with_clashing_columns(given.union(given).union(odd), "score", "kept", "domain", "length")
     result = materialize(stage(spark, docs, sample_dir), name)
     assert result.count() > 0

@@ -21,7 +21,8 @@ def test_words_and_their_hashes_agree_with_a_regular_expression(texts):
 
 
 def test_every_byte_of_a_long_word_enters_its_hash():
-    variants = ["a" * at + "b" + "a" * (99 - at) for at in range(100)] + ["a" * n for n in range(1, 99)]
+    variants = ["a" * at + "b" + "a" * (99 - at) for at in range(100)]
+    variants += ["a" * length for length in range(1, 99)]
     assert len(set(Spans.of_texts(pa.array(variants)).words().hashes())) == len(variants)
 
 
