@@ -6,10 +6,14 @@ and a near copy of a long text is a few atoms instead of thousands of shingles.
 document can match nothing and only count towards its size.
 
 1. Each block of text sends every distinct shingle once, with its *holder*: the document that has
-   it, or the group of the block's documents that do. A hot shingle costs one entry per block.
+   it, or the group of the block's documents that do.
 2. Shingles meet by hash. Their holders give their document frequency and a signature that is equal
    for shingles of the same documents.
 3. The shared ones return to their block as atoms, and are dealt out to its documents.
+
+A shingle of very many blocks would still flood its bucket. Such shingles are found in a sample, and
+skip the second step as atoms of their own. Which ones are found affects only the balance of the
+work.
 """
 
 from collections.abc import Mapping
@@ -23,12 +27,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerwatch.llm.arrays import distinct, offsets_of, ranges, runs, scramble, sums_between
+from peerwatch.llm.arrays import distinct, find, offsets_of, ranges, runs, scramble, sums_between
 from peerwatch.llm.frames import Batches, map_batches
 from peerwatch.llm.parcels import PARCELS, Buckets, Entries
 from peerwatch.llm.prefix_tree import pack_atoms
 from peerwatch.llm.spans import Spans, rolling_hashes, text_blocks
 
+# Shingles of so many documents are hot. The sample holds such a shingle about sixteen times.
+HOT_FREQUENCY = 1 << 18
+MAX_HOT_SHINGLES = 1 << 20
+
+_HITS = pa.schema({"hash": pa.int64(), "hits": pa.int64()})
 _SETS = pa.schema(
     {
         "node": pa.int64(),
@@ -52,11 +61,13 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     leading atoms among which any similar set must have one; and a `twin_key`, which is equal for
     sets of the same size and atoms.
     """
-    buckets = Buckets.for_text(docs, docs.agg(F.sum(F.octet_length("text"))).first()[0])
+    row_count, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    buckets = Buckets.for_text(docs, text_bytes)
+    send = partial(_send_shingles, buckets, width, _hot_shingles(docs, row_count, width))
     slim = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     # Sorted rows get the same holder numbers when a lost task is run again.
     ordered = slim.sortWithinPartitions("doc_id", "text_hash")
-    shingles = map_batches(ordered, partial(_send_shingles, buckets, width), PARCELS)
+    shingles = map_batches(ordered, send, PARCELS)
     atoms = buckets.deliver(shingles, partial(_return_atoms, buckets), PARCELS)
     return buckets.deliver(atoms, partial(_assemble_sets, percent), _SETS)
 
@@ -73,7 +84,24 @@ def _postings(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[examples], np.bincount(pairs >> 32), pairs & 0xFFFFFFFF
 
 
-def _send_shingles(buckets: Buckets, width: int, batches: Batches) -> Batches:
+def _hot_shingles(docs: DataFrame, row_count: int, width: int) -> np.ndarray:
+    """Two rows: the sorted hashes of the shingles that may be hot, and their likely frequency."""
+    if row_count < HOT_FREQUENCY:
+        return np.zeros((2, 0), np.int64)
+
+    def count_hits(batches: Batches) -> Batches:
+        for block in text_blocks(batches):
+            yield pa.record_batch(list(_postings(block["text"], width)[:2]), schema=_HITS)
+
+    one_in = HOT_FREQUENCY // 16
+    sample = docs.select("text").sample(1 / one_in, seed=0)
+    hits = map_batches(sample, count_hits, _HITS).groupBy("hash").agg(F.sum("hits").alias("hits"))
+    top = hits.where(F.col("hits") >= 4).orderBy(F.desc("hits"), "hash").limit(MAX_HOT_SHINGLES)
+    hashes, counts = (column.to_numpy() for column in top.toArrow().sort_by("hash").columns)
+    return np.stack([hashes, counts * one_in])
+
+
+def _send_shingles(buckets: Buckets, width: int, hot: np.ndarray, batches: Batches) -> Batches:
     """A block is named by its first holder number. Its documents come first, then its groups."""
     block_name = TaskContext.get().partitionId() << _HOLDER_BITS_PER_TASK
     for block in text_blocks(batches):
@@ -84,7 +112,7 @@ def _send_shingles(buckets: Buckets, width: int, batches: Batches) -> Batches:
         examples, groups = distinct(sums_between(scramble(rows), bounds)[common])
         holders[common] = len(block) + groups
         names = np.full(len(hashes), block_name)
-        yield buckets.pack("shingles", hashes, Entries([names, holders, counts], [hashes]))
+        yield from _pack_shingles(buckets, hot, np.stack([names, holders, counts, hashes]))
 
         sizes = counts[common[examples]]
         group_numbers = np.repeat(len(block) + np.arange(len(sizes)), sizes)
@@ -103,6 +131,16 @@ def _send_shingles(buckets: Buckets, width: int, batches: Batches) -> Batches:
         block_name += len(block) + len(sizes)
 
 
+def _pack_shingles(buckets: Buckets, hot: np.ndarray, shingles: np.ndarray) -> Batches:
+    """Send shingles, given as block, holder, count and hash. Hot ones become atoms at once."""
+    places = find(hot[0], shingles[3])
+    blocks, holders, _, hashes = shingles[:, places >= 0]
+    numbers = [blocks, holders, hot[1, places[places >= 0]], np.ones_like(blocks)]
+    yield _by_block(buckets, "atoms", Entries(numbers, [hashes]))
+    others = shingles.compress(places < 0, axis=1)
+    yield buckets.pack("shingles", others[3], Entries(others[:3], others[3:]))
+
+
 def _to_block(buckets: Buckets, kind: str, name: int, numbers: list[np.ndarray]) -> pa.RecordBatch:
     return _by_block(buckets, kind, Entries([np.full(len(numbers[0]), name), *numbers]))
 

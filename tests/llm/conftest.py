@@ -3,7 +3,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from peerwatch.llm import class_language_model, exact_dedup, frames, jaccard_join, parcels
+from peerwatch.llm import (
+    class_language_model,
+    exact_dedup,
+    frames,
+    jaccard_join,
+    parcels,
+    shingle_sets,
+)
 
 _LARGE_CORPUS_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
@@ -21,6 +28,7 @@ def either_scale(
         monkeypatch.setattr(parcels, "FAN_OUT", 2)
         monkeypatch.setattr(exact_dedup, "BITS_PER_SPLIT", 1)
         monkeypatch.setattr(jaccard_join, "TREE_BYTES", 20_000)
+        monkeypatch.setattr(shingle_sets, "HOT_FREQUENCY", 320)
         monkeypatch.setattr(class_language_model, "MAX_WORDS_IN_TASKS", 40)
         for name, value in _LARGE_CORPUS_SETTINGS.items():
             spark.conf.set(name, value)

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from peerwatch.llm import jaccard_join
+from peerwatch.llm import jaccard_join, shingle_sets
 from peerwatch.llm.jaccard_join import drop_near_copies, near_copy_groups
 from peerwatch.llm.prefix_tree import PrefixTree, pack_atoms
 from tests.llm.corpus import (
@@ -90,6 +90,15 @@ def test_groups_and_link_counts_match_brute_force(spark, either_scale, count_lin
     assert sorted(groups.collect()) == [row[: 3 + count_links] for row in _brute_force(rows)]
 
 
+def test_only_the_shingles_of_a_common_passage_are_treated_as_hot(spark, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "HOT_FREQUENCY", 32)
+    rows = [(n, f"{_counting('shared', 0, 24)} own{n // 2}") for n in range(60)]
+    sets = shingle_sets.shingle_sets(documents(spark, rows), 5, 75).collect()
+    # Twenty unfused atoms of the passage and one that a pair has in common, at 24 bytes each.
+    assert {(row.size, row.shared, len(row.atoms)) for row in sets} == {(21, 21, 21 * 24)}
+    assert len({bytes(row.twin_key) for row in sets}) == 30
+
+
 def test_the_work_on_one_large_group_grows_with_its_size_and_not_its_square(spark, monkeypatch):
     search_tiles, shipped = jaccard_join._search_tiles, []
 
