@@ -1,7 +1,7 @@
 """Removing every passage that already occurs earlier in the corpus.
 
-1. Tasks take the Rabin-Karp hash of every window of consecutive words. Repeats within a block of
-   text are settled on the spot, so a passage in a billion documents is sent once per block.
+1. Tasks take the Rabin-Karp hash of every window of consecutive words. Repeats that a task sees
+   itself are settled on the spot, so a passage in a third of all documents is sent once per task.
 2. The other windows are shuffled by hash and counted. Where a hash occurs more than once, all but
    the earliest occurrence are repeats.
 3. Repeats are shuffled by document and merged into maximal intervals, which are cut from the texts.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerwatch.llm.arrays import repeated, runs, scramble
+from peerwatch.llm.arrays import distinct, repeated, runs, scramble
 from peerwatch.llm.frames import (
     Batches,
     broadcast_if_small,
@@ -31,6 +31,9 @@ from peerwatch.llm.parcels import PARCELS, Buckets, Entries
 from peerwatch.llm.spans import HASH_BASES, Spans, rolling_hashes, text_blocks
 from peerwatch.sources.scratch import materialize
 
+# A task carries so many of its most repeated windows from one block of text into the next.
+CARRIED_WINDOWS = 1 << 15
+
 _LAST_ID = 2**63 - 1
 _INTERVALS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _REMOVALS = pa.schema({"id": pa.int64(), "variant": pa.int64(), "removed": _INTERVALS})
@@ -80,17 +83,20 @@ def _removals(keyed: DataFrame, window: int, buckets: Buckets) -> DataFrame:
 
 
 def _send_windows(buckets: Buckets, window: int, batches: Batches) -> Batches:
+    hot = np.zeros((4, 0), np.int64)
     for block in text_blocks(batches):
         words = Spans.of_texts(block["text"]).words()
         firsts, owners = words.windows(window)
         word_hashes = words.hashes()
         hashes, routes = (rolling_hashes(word_hashes, firsts, window, base) for base in HASH_BASES)
         ids, variants = (block[name].to_numpy()[owners] for name in ("id", "variant"))
-        places = np.stack([ids, variants, firsts - words.offsets[owners]])
-        is_repeat = _is_repeat(hashes, places)
-        yield _pack_windows_as_intervals(buckets, places[:, is_repeat], window)
-        sent = ~is_repeat
-        yield buckets.pack("windows", routes[sent], Entries(places[:, sent], [hashes[sent]]))
+        seen = np.hstack([[hashes, ids, variants, firsts - words.offsets[owners]], hot])
+        is_repeat = _is_repeat(seen[0], seen[1:])[: len(hashes)]
+        repeats, news = (seen[:, np.flatnonzero(chosen)] for chosen in (is_repeat, ~is_repeat))
+        yield _pack_windows_as_intervals(buckets, repeats[1:], window)
+        yield buckets.pack("windows", routes[~is_repeat], Entries(news[1:], news[:1]))
+        examples, ranks = distinct(repeats[0])
+        hot = repeats[:, examples[np.argsort(np.bincount(ranks), kind="stable")[-CARRIED_WINDOWS:]]]
 
 
 def _send_repeats(buckets: Buckets, window: int, arrived: Mapping[str, Entries]) -> Batches:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from peerwatch.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import (
@@ -69,5 +70,11 @@ def test_repeated_rows_shared_ids_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_a_row_repeated_across_blocks_keeps_its_first_passage_in_every_copy(spark, either_scale):
+    rows = [(1, "a b a b c")] * 50 + [(doc_id, "a b") for doc_id in range(2, 50)]
+    cut = remove_repeated_passages(documents(spark, rows, partitions=1), window=2)
+    assert Counter(row.text for row in cut.collect()) == {"a b c": 50, "": 48}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
