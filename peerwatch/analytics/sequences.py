@@ -4,6 +4,7 @@ Repeated rows count once here. Users with very many payments are cut into slices
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from peerwatch.functions.payments import approved_amount, indicator, is_approved
 from peerwatch.functions.times import seconds_between
 from peerwatch.operators.ordered import GroupOrder, last_known, previous, running_sum
 from peerwatch.operators.relational import filled
-from peerwatch.operators.trailing import Trailing, with_trailing_totals
+from peerwatch.operators.trailing import Trailing, fit_trailing_totals
+from peerwatch.session import concurrently
 from peerwatch.sources.inputs import read_table
 from peerwatch.sources.scratch import materialize
 
@@ -38,10 +40,14 @@ def recent_activity(transactions: DataFrame) -> DataFrame:
         },
         "merchant_id": {"merchant_tx_1h": Trailing(one, hour)},
     }
-    order = GroupOrder.fit(payments, ["user_id"], TIME_ORDER)
+    fits = [
+        partial(GroupOrder.fit, payments, ["user_id"], TIME_ORDER),
+        *(partial(fit_trailing_totals, payments, by, "tx_timestamp", totals[by]) for by in totals),
+    ]
+    order, *steps = concurrently(payments.sparkSession, lambda fit: fit(), fits)
     rows = order.with_columns(payments, before=previous("tx_timestamp"))
-    for key, of_key in totals.items():
-        rows = with_trailing_totals(rows, key, "tx_timestamp", of_key, source=payments)
+    for add_totals in steps:
+        rows = add_totals(rows)
     pause = F.floor(seconds_between("before", "tx_timestamp")).cast("long")
     return rows.select(
         "tx_id",

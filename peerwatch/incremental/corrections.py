@@ -79,10 +79,14 @@ def merge_tx_corrections(
     """Store the transactions, merge the correction feed in batches, and return the final table."""
     folder = output_folder(spark, output_dir)
     store = TransactionStore(spark, folder)
-    store.start(read_table(spark, input_dir, "card_transactions"))
     feed = {"tx_corrections": list(TABLES["tx_corrections"])}
     deliveries = Deliveries(spark, f"{folder}/corrected_transactions/deliveries", feed, "posted_at")
-    for number in deliveries.take_evenly(input_dir, batches):
+    preparations = [
+        lambda: store.start(read_table(spark, input_dir, "card_transactions")),
+        lambda: deliveries.take_evenly(input_dir, batches),
+    ]
+    _, numbers = concurrently(spark, lambda prepare: prepare(), preparations)
+    for number in numbers:
         store.merge(deliveries.batch("tx_corrections", number), number)
     return store.read()
 

@@ -21,7 +21,7 @@ from peerwatch.models.training import (
     with_features,
     with_probability,
 )
-from peerwatch.operators.trailing import Trailing, with_trailing_totals
+from peerwatch.operators.trailing import Trailing, fit_trailing_totals
 from peerwatch.plans.ledger import WINDOW_DATES, Ledger
 from peerwatch.sources.scratch import materialize, output_folder
 
@@ -68,7 +68,7 @@ def payment_features(ledger: Ledger) -> tuple[DataFrame, list[str]]:
     }
     rows = payments
     for key, of_key in totals.items():
-        rows = with_trailing_totals(rows, key, "tx_timestamp", of_key, source=payments)
+        rows = fit_trailing_totals(payments, key, "tx_timestamp", of_key)(rows)
     features = {
         **{name: F.col(name) for name in ("amount_factor", "night", "declined")},
         "user_recent": F.col("user_recent"),

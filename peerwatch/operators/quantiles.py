@@ -73,11 +73,14 @@ def group_medians(rows: DataFrame, keys: Sequence[str], **values: Column) -> Dat
     return medians.groupBy(*keys).pivot("_measure", list(values)).max("quantile")
 
 
-def column_quantile(rows: DataFrame, value: str, fraction: float) -> DataFrame:
+def column_quantile(
+    rows: DataFrame, value: str, fraction: float, counts: DataFrame | None = None
+) -> DataFrame:
     """`exact_quantile` of a whole column, from two scans and without sorting it.
 
     A sketch gives two values that are certain to enclose the quantile. Moving all other values onto
     these two changes no position in between, and leaves only a few distinct values to count.
+    A stored table with the `count` of each value saves the second scan.
     """
     margin = 2 / _SKETCH_ACCURACY
     around = [max(fraction - margin, 0.0), min(fraction + margin, 1.0)]
@@ -87,5 +90,8 @@ def column_quantile(rows: DataFrame, value: str, fraction: float) -> DataFrame:
     # The margin must span the sketch's error and the step to the interpolated neighbour.
     if size > 2 * _SKETCH_ACCURACY:
         near = clamp(near, *bounds).cast(rows.schema[value].dataType)
-    counts = materialize(filled(rows, value).groupBy(near.alias(value)).count(), "values")
-    return exact_quantile(counts, [], value, fraction, weight="count")
+    if counts is None:
+        few = materialize(filled(rows, value).groupBy(near.alias(value)).count(), "values")
+    else:
+        few = counts.groupBy(near.alias(value)).agg(F.sum("count").alias("count"))
+    return exact_quantile(few, [], value, fraction, weight="count")

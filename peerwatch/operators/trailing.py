@@ -1,6 +1,6 @@
 """Looking back in time from each row: trailing totals and as-of matches."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -20,21 +20,23 @@ class Trailing:
 
 
 def with_trailing_totals(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    totals: Mapping[str, Trailing],
-    source: DataFrame | None = None,
+    rows: DataFrame, key: str, time: str, totals: Mapping[str, Trailing]
 ) -> DataFrame:
-    """Add totals over the rows of the same key whose time lies in (time - span, time].
+    """Add totals over the rows of the same key whose time lies in (time - span, time]."""
+    return fit_trailing_totals(rows, key, time, totals)(rows)
+
+
+def fit_trailing_totals(
+    source: DataFrame, key: str, time: str, totals: Mapping[str, Trailing]
+) -> Callable[[DataFrame], DataFrame]:
+    """`with_trailing_totals` as a step for any rows that only add columns to `source`.
 
     A sliding frame would add up the whole span again for every row, which is quadratic for a busy
     key. A total is instead the running sum now less the running sum one span ago. That earlier sum
     may lie in another slice of a hot key, so there each row also sends a copy one span ahead that
-    takes its value back. `source` is a cheaper table to which `rows` only add columns.
+    takes its value back.
     """
     spans = {name: total.span // timedelta(microseconds=1) for name, total in totals.items()}
-    source = rows if source is None else source
     delay = F.col("_delay")
 
     def changes(table: DataFrame, sends_copies: Column) -> DataFrame:
@@ -55,8 +57,12 @@ def with_trailing_totals(
         return replace(running, within=within)
 
     functions = {name: trailing_sum(totals[name].value, span) for name, span in spans.items()}
-    summed = order.with_columns(changes(rows, is_hot), changes(source, is_hot), **functions)
-    return summed.where(delay == 0).drop("_delay", "_at")
+
+    def add_totals(rows: DataFrame) -> DataFrame:
+        summed = order.with_columns(changes(rows, is_hot), changes(source, is_hot), **functions)
+        return summed.where(delay == 0).drop("_delay", "_at")
+
+    return add_totals
 
 
 def join_as_of(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerwatch.functions.numbers import as_double, total
 from peerwatch.functions.payments import is_approved, tx_date
 from peerwatch.operators.histogram import histogram
-from peerwatch.operators.quantiles import column_quantile, exact_quantile
+from peerwatch.operators.quantiles import column_quantile
 from peerwatch.operators.relational import filled
 from peerwatch.plans.entities import MERCHANT
 from peerwatch.plans.queue import ScoreTables, head_of_queue, scored_entities
@@ -33,9 +33,10 @@ def trim_amounts(payments: DataFrame, fraction: float = TRIM_QUANTILE) -> DataFr
 
 
 def amount_distribution(transactions: DataFrame, bins: int = AMOUNT_BINS) -> DataFrame:
-    """Bin the approved amounts up to their quantile, from one scan that counts each amount."""
-    counts = materialize(approved_payments(transactions).groupBy("amount").count(), "amounts")
-    bound = exact_quantile(counts, [], "amount", TRIM_QUANTILE, weight="count").first().floor_value
+    """Bin the approved amounts up to their quantile: one scan sketches them, one counts them."""
+    payments = approved_payments(transactions)
+    counts = materialize(payments.groupBy("amount").count(), "amounts")
+    bound = column_quantile(payments, "amount", TRIM_QUANTILE, counts).first().floor_value
     return histogram(counts.where(F.col("amount") <= F.lit(bound)), "amount", bins, weight="count")
 
 

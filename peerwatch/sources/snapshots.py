@@ -237,7 +237,9 @@ class KeyedLog(SnapshotTable):
             F.collect_set(day),
             F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASHED_ROW),
         ).first()
-        nearby = _is_among(_BUCKET, map(str, buckets))
+        # A list of most buckets would cost more to apply than it lets the scan skip.
+        is_selective = len(buckets) < self.KEY_BUCKETS / 2
+        nearby = _is_among(_BUCKET, map(str, buckets)) if is_selective else F.lit(True)
         if dates:
             nearby &= _is_on(self._date_column, dates)
         if period:
