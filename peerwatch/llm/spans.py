@@ -11,7 +11,7 @@ import xxhash
 from peerwatch.llm.arrays import offsets_of, ranges, scramble, sums_between
 
 # A task works on this much text at a time, or on one longer text.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 8192
 
 # The ASCII white space that separates words, as a regular-expression class body and as bytes.

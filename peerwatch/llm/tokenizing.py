@@ -3,18 +3,22 @@
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from peerwatch.llm.arrays import distinct, find, offsets_of, ranges
+from peerwatch.llm.arrays import distinct, offsets_of, ranges
 from peerwatch.llm.spans import Spans
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# An encoder's memory: a table of so many chunks, and a pool of their ids that is emptied when full.
+REMEMBERED_CHUNKS = 1 << 21
 MAX_REMEMBERED_IDS = 1 << 23
+
+_SLOT = np.dtype([("hash", np.int64), ("start", np.int32), ("length", np.int32)])
 _CHUNKS_PER_CALL = 512
 
 
@@ -49,46 +53,50 @@ class BlockEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._id_type = np.min_scalar_type(len(self._token_bytes))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids of each text. Null counts as empty."""
         if not self._works_in_chunks:
-            encoded = self._ids(texts.fill_null("").to_pylist(), is_pretokenized=False)
+            encoded = [self._ids(text, False) for text in texts.fill_null("").to_pylist()]
             return np.fromiter(chain(*encoded), np.uint32), np.array(list(map(len, encoded)))
         if len(self._pool) > MAX_REMEMBERED_IDS:
             self._forget()
         chunks = _chunks(Spans.of_texts(texts))
-        hashes = chunks.hashes()
-        examples, ranks = distinct(hashes)
-        new = examples[find(self._hashes, hashes[examples]) < 0]
-        self._remember(hashes[new], chunks.data.tobytes(), chunks.starts[new], chunks.ends[new])
-        known = find(self._hashes, hashes[examples])
-        starts, lengths = self._starts[known][ranks], self._lengths[known][ranks]
-        return self._pool[ranges(starts, lengths)], chunks.per_text(lengths)
+        starts, lengths = self._in_pool(chunks)
+        return self._pool[ranges(starts, lengths)].astype(np.uint32), chunks.per_text(lengths)
 
-    def _ids(self, inputs: list, is_pretokenized: bool) -> list[list[int]]:
+    def _ids(self, text: str | list[str], is_pretokenized: bool) -> list[int]:
         encode = self._tokenizer.encode_batch_fast
-        return [encode([item], is_pretokenized, add_special_tokens=False)[0].ids for item in inputs]
+        return encode([text], is_pretokenized, add_special_tokens=False)[0].ids
 
     def _forget(self) -> None:
-        self._pool = np.zeros(0, np.uint32)
-        self._hashes, self._starts, self._lengths = np.zeros((3, 0), np.int64)
-
-    def _remember(
-        self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray
-    ) -> None:
-        """Encode new chunks many to a call, and part the ids by the bytes that they stand for."""
-        chunks = [data[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist())]
-        firsts = range(0, len(chunks), _CHUNKS_PER_CALL)
-        calls = [chunks[first : first + _CHUNKS_PER_CALL] for first in firsts]
-        ids = np.fromiter(chain(*self._ids(calls, is_pretokenized=True)), np.uint32)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(ends - starts))
-        places = np.searchsorted(self._hashes, hashes)
-        self._hashes = np.insert(self._hashes, places, hashes)
-        self._starts = np.insert(self._starts, places, len(self._pool) + bounds[:-1])
-        self._lengths = np.insert(self._lengths, places, np.diff(bounds))
+        self._pool = np.zeros(0, self._id_type)
+        self._slots = np.zeros(REMEMBERED_CHUNKS, _SLOT)
+
+    def _in_pool(self, chunks: Spans) -> tuple[np.ndarray, np.ndarray]:
+        """Where each chunk's ids lie in the pool. A new chunk takes over the slot of its hash."""
+        hashes = chunks.hashes()
+        examples, ranks = distinct(hashes)
+        slots = hashes[examples] % REMEMBERED_CHUNKS
+        found = self._slots[slots]
+        is_new = found["hash"] != hashes[examples]
+        new = examples[is_new]
+        bounds = self._add_to_pool(chunks.data.tobytes(), chunks.starts[new], chunks.ends[new])
+        added = np.rec.fromarrays([hashes[new], bounds[:-1], np.diff(bounds)], _SLOT)
+        found[is_new] = self._slots[slots[is_new]] = added
+        return found["start"][ranks], found["length"][ranks]
+
+    def _add_to_pool(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Encode chunks many to a call, and part the ids by the bytes that they stand for."""
+        chunks = (data[start:end].decode() for start, end in zip(starts.tolist(), ends.tolist()))
+        calls = iter(lambda: list(islice(chunks, _CHUNKS_PER_CALL)), [])
+        encoded = chain.from_iterable(self._ids(call, True) for call in calls)
+        ids, first = np.fromiter(encoded, self._id_type), len(self._pool)
         self._pool = np.append(self._pool, ids)
+        bytes_before = offsets_of(self._token_bytes[ids])
+        return first + np.searchsorted(bytes_before, offsets_of(ends - starts))
 
 
 @lru_cache(maxsize=1)

@@ -46,6 +46,13 @@ def test_a_full_memory_is_cleared_without_harm(encoder, tokenizer, monkeypatch):
         _assert_encodes_like(encoder, tokenizer, texts)
 
 
+def test_chunks_that_compete_for_a_slot_keep_their_own_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_CHUNKS", 7)
+    crowded, rng = BlockEncoder(read_tokenizer()), random.Random(16)
+    for _ in range(20):
+        _assert_encodes_like(crowded, tokenizer, [prose(rng, 40)])
+
+
 def test_other_tokenizers_get_whole_texts():
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     _assert_encodes_like(BlockEncoder(definition), Tokenizer.from_str(definition), ODD_TEXTS[:11])
