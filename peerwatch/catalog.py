@@ -19,7 +19,7 @@ from peerwatch.analytics import (
     sketches,
     trends,
 )
-from peerwatch.evaluation import audit, backtest, ranking
+from peerwatch.evaluation import audit, backtest, delay, ranking
 from peerwatch.incremental import (
     corrections,
     merchant_days,
@@ -100,6 +100,7 @@ _JOBS = (
     backtest.inject_merchant_spike,
     backtest.inject_user_burst,
     backtest.planted_case_backtest,
+    delay.case_detection_delay,
     trends.monthly_trends,
     trends.merchant_cohorts,
     trends.dashboard_totals,

@@ -1,12 +1,13 @@
 """Comparing entities with the other members of their peer group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import ratio, ratio_or_zero
+from peerwatch.functions.payments import indicator
 from peerwatch.operators.ordered import GroupOrder, rank
 from peerwatch.operators.relational import attach
 
@@ -47,6 +48,7 @@ def compare_with_peers(
     comparisons: Sequence[Comparison],
     scope: Sequence[str] = (),
     ranks: Mapping[str, Sequence[str]] | None = None,
+    group_totals: Callable[[Sequence[str]], DataFrame] | None = None,
 ) -> DataFrame:
     """Add `peer_group_level`, `peer_group_size` and each comparison's mean and ratio, unrounded.
 
@@ -54,15 +56,22 @@ def compare_with_peers(
     a group. Entities are only peers within one value of the `scope` columns.
 
     `ranks` names groupings in which to rank the first measure, descending, with ties sharing.
+
+    If `entities` are only some members of their groups, `group_totals` gives the sums of
+    `member_terms` over all members, by `scope` and a level's keys.
     """
-    measures = [comparison.measure for comparison in comparisons]
+    terms = member_terms(comparisons)
+    sums = [F.sum(term).alias(name) for name, term in terms.items()]
     compared, candidates = entities, []
     for name, keys in (ranks or {}).items():
-        order = GroupOrder.fit(entities, [*scope, *keys], [-F.col(measures[0])])
+        order = GroupOrder.fit(entities, [*scope, *keys], [-F.col(comparisons[0].measure)])
         compared = order.with_columns(compared, entities, **{name: rank()})
     for index, level in enumerate(scheme.levels):
         keys, name = [*scope, *level.keys], f"_level{index}"
-        totals = entities.groupBy(*keys).agg(_group_totals(level, measures).alias(name))
+        if group_totals:
+            totals = group_totals(level.keys).select(*keys, _group(level, terms).alias(name))
+        else:
+            totals = entities.groupBy(*keys).agg(_group(level, sums).alias(name))
         compared = attach(compared, totals, keys)
         candidates.append(F.col(name))
 
@@ -82,10 +91,15 @@ def compare_with_peers(
     return compared.withColumns(added).drop("_peers", *candidates)
 
 
-def _group_totals(level: PeerLevel, measures: Sequence[str]) -> Column:
-    return F.struct(
-        F.lit(level.name).alias("level"),
-        F.count("*").alias("members"),
-        *[F.sum(measure).alias(f"sum_{measure}") for measure in measures],
-        *[F.count(measure).alias(f"count_{measure}") for measure in measures],
-    )
+def member_terms(comparisons: Sequence[Comparison]) -> dict[str, Column]:
+    """What one entity adds to each total of its group."""
+    measures = [comparison.measure for comparison in comparisons]
+    return {
+        "members": F.lit(1),
+        **{f"sum_{measure}": F.col(measure) for measure in measures},
+        **{f"count_{measure}": indicator(F.isnotnull(measure)) for measure in measures},
+    }
+
+
+def _group(level: PeerLevel, totals: Iterable[Column | str]) -> Column:
+    return F.struct(F.lit(level.name).alias("level"), *totals)

@@ -135,7 +135,7 @@ def merchant_profiles(activity: ProfileSource) -> DataFrame:
         "city",
         "tx_count",
         F.col("approved_amount").alias("turnover"),
-        _average_ticket(),
+        average_ticket(),
         F.col("counterparties").alias("unique_users"),
         *_shares(),
     )
@@ -163,14 +163,15 @@ def user_profiles(activity: ProfileSource) -> DataFrame:
         F.col("counterparties").alias("distinct_merchants"),
         "active_days",
         F.col("approved_amount").alias("total_amount"),
-        _average_ticket(),
+        average_ticket(),
         *_shares(),
         "max_daily_tx_count",
         "max_daily_amount",
     )
 
 
-def _average_ticket() -> Column:
+def average_ticket() -> Column:
+    """The mean approved amount of summed activity; null without any."""
     amount = F.col("approved_amount").cast("decimal(38,18)")
     return F.try_divide(amount, F.col("approved_count")).alias("avg_ticket")
 

@@ -1,8 +1,8 @@
 """One review of a window: profiles, peer metrics, scores and the queue."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from peerwatch.plans.windows import Windows
 from peerwatch.session import concurrently
 from peerwatch.sources.scratch import materialize
 
+PeerTotals = Callable[[EntityType, Sequence[str]], DataFrame]
+
 
 class Review:
     """The tables of a review, derived from the activity in its window.
@@ -24,10 +26,13 @@ class Review:
     The activity is aggregated once per kind of entity, into a stored profile table. Everything
     after that works on one row per entity. With several windows, each has its own peers and queue,
     and every table starts with the column `as_of_date`.
+
+    If the activity is that of some entities only, `peer_totals` supplies their whole groups' totals.
     """
 
-    def __init__(self, activity: ProfileSource):
+    def __init__(self, activity: ProfileSource, peer_totals: PeerTotals | None = None):
         self.activity = activity
+        self._peer_totals = peer_totals
         self._scope = activity.scope
         self._profiles: dict[str, DataFrame] = {}
 
@@ -62,8 +67,9 @@ class Review:
         No score depends on the peer ranks; `peer_ranks=False` saves the sorts behind them.
         """
         ranks = entity.peer_ranks if peer_ranks else None
+        totals = self._peer_totals and partial(self._peer_totals, entity)
         metrics = compare_with_peers(
-            self.profiles(entity), entity.peers, entity.comparisons, self._scope, ranks
+            self.profiles(entity), entity.peers, entity.comparisons, self._scope, ranks, totals
         )
         published = [
             _published(name, kind)

@@ -3,7 +3,8 @@
 The statements lie in the `sql` folder of the job's package. They favour clarity over speed and
 share no logic with the Spark plans, so the tests can hold one against the other. A line
 `-- uses: a, b` names other statements that a statement reads as tables, and `{{a}}` stands for the
-whole query of another statement, to run it over other input.
+whole query of another statement, to run it over other input. A line `-- reads a as b` puts
+statement `a` in the place of `b` for all statements used.
 """
 
 import functools
@@ -11,6 +12,7 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_STAND_INS = re.compile(r"^-- reads (\w+) as (\w+)$", re.MULTILINE)
 _EMBEDDED = re.compile(r"\{\{(\w+)\}\}")
 
 
@@ -20,11 +22,11 @@ def _statements() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
-def _with_dependencies(name: str) -> list[str]:
+def _with_dependencies(name: str, texts: dict[str, str]) -> list[str]:
     """The statement's name after the names of all that it needs."""
-    used = [part.strip() for line in _USES.findall(_statements()[name]) for part in line.split(",")]
+    used = [part.strip() for line in _USES.findall(texts[name]) for part in line.split(",")]
     return list(
-        dict.fromkeys([*(step for part in used for step in _with_dependencies(part)), name])
+        dict.fromkeys([*(step for part in used for step in _with_dependencies(part, texts)), name])
     )
 
 
@@ -34,6 +36,8 @@ def has_spec(name: str) -> bool:
 
 def spec_sql(name: str) -> str:
     """One self-contained query over the input tables, which must be views under their names."""
-    steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_dependencies(name))
+    texts = _statements()
+    texts = texts | {step: texts[other] for other, step in _STAND_INS.findall(texts[name])}
+    steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in _with_dependencies(name, texts))
     expanded = _EMBEDDED.sub(lambda found: spec_sql(found[1]), steps)
     return f"WITH {expanded}\nSELECT * FROM {name}"
