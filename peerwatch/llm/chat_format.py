@@ -8,16 +8,15 @@ token reaches across the edge of a turn.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from peerwatch.llm.arrays import ranges, runs
+from peerwatch.llm.arrays import offsets_of, ranges
 from peerwatch.llm.chat_template import ChatTemplate, Turn
 from peerwatch.llm.frames import (
     Batches,
@@ -28,13 +27,14 @@ from peerwatch.llm.frames import (
     records,
     whole_text,
 )
-from peerwatch.llm.tokenizing import load_tokenizer, read_tokenizer
+from peerwatch.llm.tokenizing import load_tokenizer, read_tokenizer, shared_encoder
 from peerwatch.operators.relational import attach
 from peerwatch.sources.scratch import materialize
 
 # What a turn counts towards the size of a record, besides its role and text.
 _CHARS_PER_TURN = 16
 _PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int64()}
+_RENDERED = pa.schema({**_PLACE, "text": pa.string(), "trained_edges": pa.list_(pa.int64())})
 _FORMATTED = pa.schema(
     {
         **_PLACE,
@@ -98,21 +98,11 @@ class ChatFormatter:
         keys = ["conv_id", "section"]
         order = [F.asc_nulls_last("turn"), "role", "text"]
         ordered = grouped_for_tasks(self._in_sections(rows), keys, *order)
-
-        def format_records(batches: Batches) -> Batches:
-            return batched_records(self._records(batches), _FORMATTED, lambda row: len(row["text"]))
-
-        return map_batches(ordered, format_records, _FORMATTED)
+        return map_batches(ordered, self._format_batches, _FORMATTED)
 
     def read_back(self, formatted: DataFrame) -> DataFrame:
         """What each record's tokens say, for an audit: its `turns` and its masked `loss_text`."""
-
-        def decode_records(batches: Batches) -> Batches:
-            tokenizer = load_tokenizer(self.definition)
-            decoded = (self._decoded(tokenizer, record) for record in records(batches))
-            return batched_records(decoded, _READ_BACK, itemgetter("formatted_chars"))
-
-        return map_batches(formatted.drop("text"), decode_records, _READ_BACK)
+        return map_batches(formatted.drop("text"), self._read_batches, _READ_BACK)
 
     def _in_sections(self, rows: DataFrame) -> DataFrame:
         """Cut overlong conversations into equal ranges of turn numbers."""
@@ -128,12 +118,22 @@ class ChatFormatter:
         marked = attach(rows, broadcast_if_small(overlong), ["conv_id"], "left")
         return marked.select(*rows.columns, section)
 
-    def _records(self, batches: Batches) -> Iterator[dict]:
-        tokenizer = load_tokenizer(self.definition)
+    def _format_batches(self, batches: Batches) -> Batches:
+        blocks = batched_records(self._rendered(batches), _RENDERED, lambda row: len(row["text"]))
+        return (self._encoded(block) for block in blocks if len(block))
+
+    def _rendered(self, batches: Batches) -> Iterator[dict]:
+        """Each record's text, and where its trained stretches start and end, in turn."""
         for (conv_id, section), rows in groupby(records(batches), itemgetter("conv_id", "section")):
             for part, turns in enumerate(self._parts(map(itemgetter("role", "text"), rows))):
-                place = {"conv_id": conv_id, "section": section, "part": part}
-                yield place | self._encoded(tokenizer, turns)
+                text, spans = self.template.render(turns)
+                edges = [
+                    edge
+                    for (role, _), (start, text_end, turn_end) in zip(turns, spans)
+                    if role in self.trained_roles
+                    for edge in (start, turn_end if self.train_on_closer else text_end)
+                ]
+                yield dict(zip(_RENDERED.names, (conv_id, section, part, text, edges)))
 
     def _parts(self, turns: Iterable[Turn]) -> Iterator[list[Turn]]:
         part, chars = [], 0
@@ -146,28 +146,34 @@ class ChatFormatter:
             chars += size
         yield part
 
-    def _encoded(self, tokenizer: Tokenizer, turns: Sequence[Turn]) -> dict:
-        text, spans = self.template.render(turns)
-        encoding = tokenizer.encode(text, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
-        is_trained = [role in self.trained_roles for role, _ in turns]
-        starts, text_ends, turn_ends = np.array(spans)[is_trained].T
-        firsts = np.searchsorted(token_ends, starts, "right")
-        lasts = np.searchsorted(token_starts, turn_ends if self.train_on_closer else text_ends)
-        mask = np.zeros(len(token_starts), bool)
+    def _encoded(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """Encode a block of records. With their texts laid end to end, one search serves all."""
+        texts, edges = block["text"].to_pylist(), block["trained_edges"]
+        encoder = shared_encoder(self.definition)
+        ids, counts, (token_starts, token_ends) = encoder.encode_with_offsets(texts)
+        text_starts = offsets_of(list(map(len, texts)))
+        placed = edges.flatten().to_numpy() + text_starts[edges.value_parent_indices().to_numpy()]
+        firsts = np.searchsorted(token_ends, placed[0::2], "right")
+        lasts = np.searchsorted(token_starts, placed[1::2])
+        mask = np.zeros(len(ids), bool)
         mask[ranges(firsts, lasts - firsts)] = True
-        return {"text": text, "token_ids": encoding.ids, "loss_mask": mask}
-
-    def _decoded(self, tokenizer: Tokenizer, record: dict) -> dict:
-        ids, mask = record["token_ids"], record["loss_mask"]
-        text = tokenizer.decode(ids, skip_special_tokens=False)
-        masked = (
-            tokenizer.decode(ids[start : start + length], skip_special_tokens=False)
-            for start, length in zip(*runs(np.array(mask)))
-            if mask[start]
-        )
-        return {name: record[name] for name in _PLACE} | {
-            "formatted_chars": len(text),
-            "turns": list(self.template.parse(text)),
-            "loss_text": "".join(map(self.template.unescape, masked)),
-        }
+        bounds = offsets_of(counts)
+        lists = [pa.ListArray.from_arrays(bounds, flat) for flat in (ids.astype(np.int32), mask)]
+        return pa.record_batch([*block.drop_columns("trained_edges").columns, *lists], _FORMATTED)
+
+    def _read_batches(self, batches: Batches) -> Batches:
+        decoded = (record for batch in batches for record in self._decoded(batch))
+        return batched_records(decoded, _READ_BACK, itemgetter("formatted_chars"))
+
+    def _decoded(self, batch: pa.RecordBatch) -> Iterator[dict]:
+        decode = shared_encoder(self.definition).decode
+        ids = batch["token_ids"].flatten().to_numpy()
+        mask = batch["loss_mask"].flatten().to_numpy(zero_copy_only=False)
+        bounds = offsets_of(batch["token_ids"].value_lengths().to_numpy())
+        for place, (start, end) in zip(records([batch.select(list(_PLACE))]), pairwise(bounds)):
+            text = decode(ids[start:end])
+            yield place | {
+                "formatted_chars": len(text),
+                "turns": list(self.template.parse(text)),
+                "loss_text": self.template.unescape(decode(ids[start:end][mask[start:end]])),
+            }

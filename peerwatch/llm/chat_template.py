@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 Turn = tuple[str, str]
 """A role and a text."""
@@ -27,11 +28,15 @@ class ChatTemplate:
     other: tuple[str, str, str] = ("[ROLE]", "[SAYS]", "[/ROLE]")
     reserved: Sequence[str] = ()
 
-    @property
+    @cached_property
     def control_strings(self) -> list[str]:
         pairs = self.markers.values()
         return list(dict.fromkeys([*(marker for pair in pairs for marker in pair), *self.other]))
 
+    @cached_property
+    def _any_marker(self) -> re.Pattern:
+        return re.compile(f"({'|'.join(map(re.escape, self.control_strings))})")
+
     def escape(self, text: str) -> str:
         text = text.replace("\\", "\\\\")
         for control in (*self.control_strings, *self.reserved):
@@ -47,8 +52,10 @@ class ChatTemplate:
         pieces, spans, length = [], [], 0
         before_name, after_name, after_text = self.other
         for role, text in turns:
-            unknown = f"{before_name}{self.escape(role)}{after_name}", after_text
-            opener, closer = self.markers.get(role, unknown)
+            if role in self.markers:
+                opener, closer = self.markers[role]
+            else:
+                opener, closer = f"{before_name}{self.escape(role)}{after_name}", after_text
             pieces.append(f"{opener}{self.escape(text)}{closer}")
             start, length = length + len(opener), length + len(pieces[-1])
             spans.append((start, length - len(closer), length))
@@ -57,7 +64,7 @@ class ChatTemplate:
     def parse(self, rendered: str) -> Iterator[Turn]:
         """The turns that `render` was given."""
         roles = {opener: role for role, (opener, _) in self.markers.items()}
-        pieces = re.split(f"({'|'.join(map(re.escape, self.control_strings))})", rendered)
+        pieces = self._any_marker.split(rendered)
         for before, marker, after in zip(pieces[::2], pieces[1::2], pieces[2::2]):
             if marker in roles:
                 yield roles[marker], self.unescape(after)

@@ -67,6 +67,27 @@ class BlockEncoder:
         starts, lengths = self._in_pool(chunks)
         return self._pool[ranges(starts, lengths)].astype(np.uint32), chunks.per_text(lengths)
 
+    def encode_with_offsets(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As `encode`, and two rows: the code points of the joined texts where tokens start and end.
+
+        Tokens that share the bytes of one character all cover that character.
+        """
+        if not self._works_in_chunks:
+            encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+            ids = np.fromiter(chain(*(each.ids for each in encoded)), np.uint32)
+            counts = np.array(list(map(len, encoded)))
+            within = np.fromiter(chain(*(each.offsets for each in encoded)), (np.int64, 2)).T
+            return ids, counts, within + np.repeat(offsets_of(list(map(len, texts)))[:-1], counts)
+        ids, counts = self.encode(pa.array(texts))
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        chars_begun = offsets_of((data & 0xC0) != 0x80)
+        edges = offsets_of(self._token_bytes[ids])
+        return ids, counts, np.stack([chars_begun[edges[:-1] + 1] - 1, chars_begun[edges[1:]]])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that the tokenizer itself reads in the ids, special tokens included."""
+        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
     def _ids(self, text: str | list[str], is_pretokenized: bool) -> list[int]:
         encode = self._tokenizer.encode_batch_fast
         return encode([text], is_pretokenized, add_special_tokens=False)[0].ids

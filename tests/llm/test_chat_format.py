@@ -1,7 +1,8 @@
 """All chat turns here are made up for the tests."""
 
+import os
 from hashlib import sha256
-from itertools import compress
+from itertools import accumulate, compress
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from peerwatch.llm.chat_format import ChatFormatter
 from peerwatch.llm.chat_template import ChatTemplate
 from peerwatch.llm.queries import conversation_digests
-from peerwatch.llm.tokenizing import load_tokenizer
+from peerwatch.llm.tokenizing import BlockEncoder, load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -29,6 +30,22 @@ def test_any_turns_are_read_back_from_their_rendering(turns):
     ]
 
 
+@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_block_gets_the_ids_and_offsets_of_its_whole_texts(vocabulary):
+    definition = ChatFormatter.load(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)).definition
+    said = [*(text or "" for text in ODD_TEXTS), "  two  spaces  ", " 😀é 語 ", "it 's\n\n </s> "]
+    texts = [TEMPLATE.render([("user", text), ("assistant", text)])[0] for text in said]
+    ids, counts, offsets = BlockEncoder(definition).encode_with_offsets(texts)
+    whole = load_tokenizer(definition).encode_batch(texts, add_special_tokens=False)
+    assert ids.tolist() == [token for each in whole for token in each.ids]
+    assert counts.tolist() == list(map(len, whole))
+    assert offsets.T.tolist() == [
+        [before + start, before + end]
+        for before, each in zip(accumulate(map(len, texts), initial=0), whole)
+        for start, end in each.offsets
+    ]
+
+
 @pytest.mark.parametrize(
     ("train_on_closer", "masked"), [(False, " 😀 <\\/s> "), (True, " 😀 <\\/s> </s></s>")]
 )
@@ -84,5 +101,11 @@ def test_an_overlong_conversation_is_spread_and_keeps_its_tokens(spark):
     assert [flag for part in parts for flag in part.loss_mask] == whole.loss_mask
 
 
+def test_a_conversation_without_an_assistant_has_no_loss(spark):
+    rows = spark.createDataFrame([(1, 0, "user", "Anyone there?")], SCHEMA)
+    (record,) = ChatFormatter.load().format(rows).collect()
+    assert record.loss_mask == [False] * len(record.token_ids)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert conversation_digests(spark.createDataFrame([], SCHEMA)).collect() == []
