@@ -103,9 +103,14 @@ class SnapshotTable:
         self._commit([*kept, self._write(rows)], rows.schema, batch)
         while self._can_fold():
             older, folded = self._layers[: -self.FOLD_AT], self._layers[-self.FOLD_AT :]
-            merged = replace(self._write(self._rows(folded)), generation=folded[0].generation + 1)
+            content = self._rows(folded) if older else self._live(self._rows(folded))
+            merged = replace(self._write(content), generation=folded[0].generation + 1)
             self._commit([*older, merged], rows.schema, None)
 
+    def _live(self, rows: DataFrame) -> DataFrame:
+        """The rows without those that only serve to hide rows of older layers."""
+        return rows
+
     def _can_fold(self) -> bool:
         generations = [layer.generation for layer in self._layers[-self.FOLD_AT :]]
         return len(generations) == self.FOLD_AT and len(set(generations)) == 1
@@ -228,7 +233,7 @@ class KeyedLog(SnapshotTable):
         """
         self._journal.refresh()
         if matching is None:
-            return self._rows(self._layers)
+            return self._live(self._rows(self._layers))
         keys = [key for key in self._keys if key in matching.columns]
         wanted = matching.select(*keys).distinct()
         day = F.col(self._date_column) if self._date_column in keys else F.lit(None).cast("date")
@@ -251,7 +256,7 @@ class KeyedLog(SnapshotTable):
         def scan(layers: Sequence[_Layer]) -> DataFrame:
             return attach(self._scan(layers).where(nearby), wanted, keys, "left_semi")
 
-        return self._current(self._layers, scan).drop(*self._layout_columns)
+        return self._live(self._current(self._layers, scan)).drop(*self._layout_columns)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self._keys[0]).cast("string")), self.KEY_BUCKETS).cast("int")
@@ -272,12 +277,30 @@ class KeyedLog(SnapshotTable):
 
 
 class KeyedTable(KeyedLog):
-    """A keyed table in which only the newest layer with a key counts for that key."""
+    """A keyed table in which only the newest layer with a key counts for that key.
+
+    A row whose `value_column` is null deletes the older rows of its key. Such a marker is never
+    read, and is dropped once it is folded into the oldest layer.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        date_column: str | None = None,
+        value_column: str | None = None,
+    ):
+        super().__init__(spark, path, keys, date_column)
+        self._value_column = value_column
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert `rows` in place of all stored rows that have any of their keys."""
         self.append(rows, batch)
 
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return filled(rows, self._value_column) if self._value_column else rows
+
     def _current(self, layers: Sequence[_Layer], scan: _Scan) -> DataFrame:
         """The newest rows of each key. The oldest layer, usually the bulk, is only filtered."""
         oldest = scan(layers[:1])

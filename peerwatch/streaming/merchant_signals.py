@@ -67,7 +67,9 @@ class MerchantAlerts(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self._windows = KeyedTable(spark, f"{self.folder}/windows", self._KEY, "window_date")
-        self._alerts = KeyedTable(spark, f"{self.folder}/alerts", self._KEY, "window_date")
+        self._alerts = KeyedTable(
+            spark, f"{self.folder}/alerts", self._KEY, "window_date", value_column="tx_count"
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
         timely = filled(stream, "merchant_id", "tx_timestamp").where(~is_late())
@@ -93,7 +95,7 @@ class MerchantAlerts(StreamJob):
         self._windows.upsert(after, batch)
 
     def read(self) -> DataFrame:
-        return filled(self._alerts.read(), "tx_count").drop("window_date")
+        return self._alerts.read().drop("window_date")
 
     def _raised(self, windows: DataFrame) -> DataFrame:
         shares = {

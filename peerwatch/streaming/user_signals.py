@@ -108,7 +108,9 @@ class UserSessions(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self._seen = payment_log(spark, f"{self.folder}/seen")
-        self._sessions = KeyedTable(spark, f"{self.folder}/sessions", self._KEY, "end_date")
+        self._sessions = KeyedTable(
+            spark, f"{self.folder}/sessions", self._KEY, "end_date", value_column="tx_count"
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
         timely = filled(stream, "user_id", "tx_timestamp").where(~is_late())
@@ -134,7 +136,7 @@ class UserSessions(StreamJob):
         self._seen.append(fresh.select("tx_id", POSTED_DATE), batch)
 
     def read(self) -> DataFrame:
-        return decimals_as_doubles(filled(self._sessions.read(), "tx_count")).drop("end_date")
+        return decimals_as_doubles(self._sessions.read()).drop("end_date")
 
     def _sessions_near(self, pieces: DataFrame) -> DataFrame:
         """The stored sessions that come within one gap of the span of their user's new payments."""

@@ -87,6 +87,21 @@ def test_upserts_fold_their_layers_and_keep_the_newest_rows(spark, tmp_path, mon
     assert len(stored.live_folders) == 2
 
 
+def test_delete_markers_outlast_older_layers_and_then_go(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FOLD_AT", 2)
+    stored = KeyedTable(spark, str(tmp_path), ["key"], value_column="id")
+
+    def upsert(*rows):
+        for row in rows:
+            stored.upsert(frame(spark, "key int, id int", [row]))
+
+    upsert((1, 10), (2, 20), (2, 21), (2, 22), (1, None), (2, 23))
+    assert len(stored.live_folders) == 2 and ids(stored.read()) == [23]
+    assert stored.read(matching=frame(spark, "key int", [(1,)])).isEmpty()
+    upsert((2, None), (3, 30))
+    assert spark.read.parquet(*stored.live_folders).select("key", "id").collect() == [(3, 30)]
+
+
 def _shuffled_rows(plan):
     """The rows that an executed plan has written to shuffles."""
     name = plan.nodeName()
