@@ -32,23 +32,19 @@ def recent_activity(transactions: DataFrame) -> DataFrame:
     payments = materialize(narrow.distinct(), "payments")
 
     one, hour, day = F.lit(1), timedelta(hours=1), timedelta(days=1)
-    totals = {
-        "user_id": {
-            "user_tx_1h": Trailing(one, hour),
-            "user_tx_24h": Trailing(one, day),
-            "user_amount_24h": Trailing(F.col("paid"), day),
-        },
-        "merchant_id": {"merchant_tx_1h": Trailing(one, hour)},
+    of_user = {
+        "user_tx_1h": Trailing(one, hour),
+        "user_tx_24h": Trailing(one, day),
+        "user_amount_24h": Trailing(F.col("paid"), day),
     }
+    of_merchant = {"merchant_tx_1h": Trailing(one, hour)}
     fits = [
-        partial(GroupOrder.fit, payments, ["user_id"], TIME_ORDER),
-        *(partial(fit_trailing_totals, payments, by, "tx_timestamp", totals[by]) for by in totals),
+        partial(fit_trailing_totals, payments, "user_id", "tx_timestamp", of_user, "tx_id"),
+        partial(fit_trailing_totals, payments, "merchant_id", "tx_timestamp", of_merchant),
     ]
-    order, *steps = concurrently(payments.sparkSession, lambda fit: fit(), fits)
-    rows = order.with_columns(payments, before=previous("tx_timestamp"))
-    for add_totals in steps:
-        rows = add_totals(rows)
-    pause = F.floor(seconds_between("before", "tx_timestamp")).cast("long")
+    by_user, by_merchant = concurrently(payments.sparkSession, lambda fit: fit(), fits)
+    rows = by_merchant(by_user(payments).drop("user_id", "paid"))
+    pause = F.floor(seconds_between("previous_time", "tx_timestamp")).cast("long")
     return rows.select(
         "tx_id",
         "user_tx_1h",

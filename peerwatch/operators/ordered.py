@@ -126,6 +126,26 @@ def last_known(value: Column | str) -> WindowFunction:
     )
 
 
+def greatest_before(value: Column | str) -> WindowFunction:
+    """The greatest value of the rows before this one and its ties. The order is one integer."""
+    return WindowFunction(
+        within=lambda window: F.max(value).over(window.rangeBetween(Window.unboundedPreceding, -1)),
+        summary=lambda place: F.max(value),
+        carry=lambda greatest, slices: F.max(greatest).over(_before(slices)),
+        combine=F.greatest,
+    )
+
+
+def least_among_ties(value: Column | str) -> WindowFunction:
+    """The least value of this row and all that tie with it."""
+    return WindowFunction(
+        within=lambda window: F.min(value).over(window.rangeBetween(0, 0)),
+        summary=lambda place: F.min(value),
+        carry=lambda least, slices: F.when(_is_tied_slice(), least),
+        combine=F.least,
+    )
+
+
 @dataclass(frozen=True)
 class _Cuts:
     """The sorted points at which hot groups are cut, as JSON, and those groups' key hashes."""

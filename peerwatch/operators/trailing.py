@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from peerwatch.functions.times import epoch_micros
-from peerwatch.operators.ordered import GroupOrder, WindowFunction, last_known, running_sum
+from peerwatch.operators.ordered import (
+    GroupOrder,
+    WindowFunction,
+    greatest_before,
+    last_known,
+    least_among_ties,
+    running_sum,
+)
 
 
 @dataclass(frozen=True)
@@ -27,7 +34,11 @@ def with_trailing_totals(
 
 
 def fit_trailing_totals(
-    source: DataFrame, key: str, time: str, totals: Mapping[str, Trailing]
+    source: DataFrame,
+    key: str,
+    time: str,
+    totals: Mapping[str, Trailing],
+    row_id: str | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """`with_trailing_totals` as a step for any rows that only add columns to `source`.
 
@@ -35,6 +46,9 @@ def fit_trailing_totals(
     key. A total is instead the running sum now less the running sum one span ago. That earlier sum
     may lie in another slice of a hot key, so there each row also sends a copy one span ahead that
     takes its value back.
+
+    With a unique `row_id` to order the rows of one instant, the same pass also adds
+    `previous_time`, the time of the key's preceding row.
     """
     spans = {name: total.span // timedelta(microseconds=1) for name, total in totals.items()}
     delay = F.col("_delay")
@@ -57,10 +71,16 @@ def fit_trailing_totals(
         return replace(running, within=within)
 
     functions = {name: trailing_sum(totals[name].value, span) for name, span in spans.items()}
+    if row_id:
+        functions["previous_time"] = greatest_before(F.when(delay == 0, F.col(time)))
+        functions["_first_id"] = least_among_ties(F.when(delay == 0, F.col(row_id)))
 
     def add_totals(rows: DataFrame) -> DataFrame:
         summed = order.with_columns(changes(rows, is_hot), changes(source, is_hot), **functions)
-        return summed.where(delay == 0).drop("_delay", "_at")
+        if row_id:
+            after_a_tie = F.when(F.col(row_id) > F.col("_first_id"), F.col(time))
+            summed = summed.withColumn("previous_time", F.coalesce(after_a_tie, "previous_time"))
+        return summed.where(delay == 0).drop("_delay", "_at", "_first_id")
 
     return add_totals
 

@@ -17,7 +17,12 @@ from peerwatch.operators.ordered import (
     rank,
     running_sum,
 )
-from peerwatch.operators.trailing import Trailing, join_as_of, with_trailing_totals
+from peerwatch.operators.trailing import (
+    Trailing,
+    fit_trailing_totals,
+    join_as_of,
+    with_trailing_totals,
+)
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -128,3 +133,16 @@ def test_as_of_join_takes_the_version_in_force(spark):
         join_as_of(events, versions, "key", "at", "since").collect(),
         [("a", 1, "old"), ("a", 5, None), ("a", 9, None), ("b", 2, "x")],
     )
+
+
+def test_the_previous_time_is_found_among_ties_that_span_tasks(spark):
+    hours = [0, 1, 1, 1, 1, 2, 5, 5, 9]
+    rows = [(at, "hot", datetime(2026, 3, 1, hours[at % 9])) for at in range(180)]
+    rows += [(200 + at, "cold", datetime(2026, 3, 1, hour)) for at, hour in enumerate((4, 3, 4))]
+    table = frame(spark, "id int, key string, time timestamp_ntz", rows)
+    totals = {"recent": Trailing(F.lit(1), timedelta(hours=1))}
+    found = fit_trailing_totals(table, "key", "time", totals, "id")(table)
+    expected, latest = {}, {}
+    for row_id, key, time in sorted(rows, key=lambda row: (row[2], row[0])):
+        expected[row_id], latest[key] = latest.get(key), time
+    assert dict(found.select("id", "previous_time").collect()) == expected
