@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import exact_total
+from peerwatch.ingest.loading import QUARANTINE, TableLoad
 from peerwatch.operators.quality import quality_summary
 from peerwatch.operators.relational import union_all
 from peerwatch.plans.entities import ENTITY_TYPES, EntityType
@@ -52,16 +53,16 @@ class ReviewRun:
         """Bring all outputs up to date, and return the names of the stages that had to run."""
         stages = {
             "load": self._load,
-            "metrics": self._metrics,
-            "scores": self._scores,
-            "report": self._report,
-            "case check": self._case_check,
+            "metrics": lambda: self._save(self._metrics()),
+            "scores": lambda: self._save(self._scores()),
+            "report": lambda: self._save(self._report()),
+            "case check": lambda: self._save(self._case_check()),
         }
         journal = Journal(self._spark, f"{self._output_dir}/_journal")
         inputs = [fingerprint(self._spark, list(self._paths.values())), self._file_format]
         earlier = journal.latest.get("stages", {}) if journal.latest.get("inputs") == inputs else {}
         finished, ran = {}, []
-        for stage, outputs in stages.items():
+        for stage, run_stage in stages.items():
             if not ran and stage in earlier and self._reopen(earlier[stage]):
                 finished[stage] = earlier[stage]
                 continue
@@ -69,7 +70,9 @@ class ReviewRun:
                 # Withdraw this stage and all later ones before any of their outputs is replaced.
                 journal.record({"inputs": inputs, "stages": finished})
             logger.info("running stage: %s", stage)
-            finished[stage] = self._save(outputs())
+            saved = run_stage()
+            self.tables.update(saved)
+            finished[stage] = {name: dict(table.dtypes) for name, table in saved.items()}
             journal.record({"inputs": inputs, "stages": finished})
             ran.append(stage)
         return ran
@@ -85,10 +88,16 @@ class ReviewRun:
             for name, output in OUTPUTS.items()
         )
 
-    def _load(self) -> Outputs:
-        """Store CSV inputs as typed tables. Parquet inputs are used where they lie."""
-        from_csv = [name for name, path in self._paths.items() if path.endswith(".csv")]
-        return {name: partial(self.tables.get, name) for name in from_csv}
+    def _load(self) -> dict[str, DataFrame]:
+        """Store CSV inputs as typed tables, and list their unfit values in `rejected_values`.
+
+        Parquet inputs are used where they lie.
+        """
+        from_csv = {name: path for name, path in self._paths.items() if path.endswith(".csv")}
+        load = TableLoad(self._spark, self._output_dir)
+        if from_csv:
+            load.write_declared(from_csv)
+        return load.publish()
 
     def _metrics(self) -> Outputs:
         review = Review.of(Ledger.of(self.tables))
@@ -128,8 +137,8 @@ class ReviewRun:
     def _score_tables(self) -> ScoreTables:
         return {entity: self.tables[entity.scores_output] for entity in ENTITY_TYPES}
 
-    def _save(self, outputs: Outputs) -> dict[str, Columns]:
-        """Save a stage's outputs and return their columns for the journal."""
+    def _save(self, outputs: Outputs) -> dict[str, DataFrame]:
+        """Save a stage's outputs and return them as saved."""
 
         def save(name: str) -> DataFrame:
             return save_output(outputs[name](), self._output_dir, name, self._format_of(name))
@@ -137,8 +146,7 @@ class ReviewRun:
         saved = dict(zip(outputs, concurrently(self._spark, save, outputs), strict=True))
         if "review_digest" in saved:
             write_report(saved["review_digest"], self._output_dir)
-        self.tables.update(saved)
-        return {name: dict(table.dtypes) for name, table in saved.items()}
+        return saved
 
     def _reopen(self, outputs: Mapping[str, Columns]) -> bool:
         """Continue from a finished stage's outputs, unless one of them has since gone missing."""
@@ -153,7 +161,7 @@ class ReviewRun:
         return True
 
     def _format_of(self, name: str) -> str:
-        return "parquet" if name in RAW_TABLES else self._file_format
+        return "parquet" if name in (*RAW_TABLES, QUARANTINE) else self._file_format
 
 
 def full_review_run(

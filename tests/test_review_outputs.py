@@ -92,6 +92,23 @@ def test_csv_inputs_are_loaded_and_a_change_starts_the_run_afresh(spark, tmp_pat
     assert ReviewRun(spark, f"{tmp_path}/in", f"{tmp_path}/out", "csv").run() == []
 
 
+def test_a_run_lists_the_csv_values_that_it_cannot_read(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    for name in ("card_transactions", "merchants", "injected_cases"):
+        write_table(tmp_path / "in" / f"{name}.parquet", name, [])
+    # The age is deliberately corrupted for the test.
+    (tmp_path / "in" / "users.csv").write_text(
+        "user_id,signup_date,age,city,segment,risk_profile\nu1,2020-01-01,forty,Alton,retail,low\n"
+    )
+    monkeypatch.setattr(full_run.Review, "of", stop)
+    with pytest.raises(InterruptedError):
+        ReviewRun(spark, f"{tmp_path}/in", f"{tmp_path}/out").run()
+    (rejected,) = spark.read.parquet(f"{tmp_path}/out/rejected_values.parquet").collect()
+    assert rejected == ("card_users", "u1", "age", "forty")
+
+
 def test_bad_inputs_are_refused_before_anything_is_written(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in")
     write_table(tmp_path / "in" / "merchants.parquet", "card_users", [user()])
