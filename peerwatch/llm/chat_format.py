@@ -8,7 +8,7 @@ token reaches across the edge of a turn.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -33,6 +33,7 @@ from peerwatch.sources.scratch import materialize
 
 # What a turn counts towards the size of a record, besides its role and text.
 _CHARS_PER_TURN = 16
+_RECORDS_PER_DECODE = 64
 _PLACE = {"conv_id": pa.int64(), "section": pa.int64(), "part": pa.int64()}
 _RENDERED = pa.schema({**_PLACE, "text": pa.string(), "trained_edges": pa.list_(pa.int64())})
 _FORMATTED = pa.schema(
@@ -162,7 +163,12 @@ class ChatFormatter:
         return pa.record_batch([*block.drop_columns("trained_edges").columns, *lists], _FORMATTED)
 
     def _read_batches(self, batches: Batches) -> Batches:
-        decoded = (record for batch in batches for record in self._decoded(batch))
+        blocks = (
+            batch[start : start + _RECORDS_PER_DECODE]
+            for batch in batches
+            for start in range(0, len(batch), _RECORDS_PER_DECODE)
+        )
+        decoded = (record for block in blocks for record in self._decoded(block))
         return batched_records(decoded, _READ_BACK, itemgetter("formatted_chars"))
 
     def _decoded(self, batch: pa.RecordBatch) -> Iterator[dict]:
@@ -170,10 +176,10 @@ class ChatFormatter:
         ids = batch["token_ids"].flatten().to_numpy()
         mask = batch["loss_mask"].flatten().to_numpy(zero_copy_only=False)
         bounds = offsets_of(batch["token_ids"].value_lengths().to_numpy())
-        for place, (start, end) in zip(records([batch.select(list(_PLACE))]), pairwise(bounds)):
-            text = decode(ids[start:end])
+        texts, masked = decode(ids, bounds), decode(ids[mask], offsets_of(mask)[bounds])
+        for place, text, under_loss in zip(records([batch.select(list(_PLACE))]), texts, masked):
             yield place | {
                 "formatted_chars": len(text),
                 "turns": list(self.template.parse(text)),
-                "loss_text": self.template.unescape(decode(ids[start:end][mask[start:end]])),
+                "loss_text": self.template.unescape(under_loss),
             }

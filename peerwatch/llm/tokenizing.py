@@ -2,13 +2,14 @@
 
 import os
 import re
-from functools import lru_cache
-from itertools import chain, islice
+from functools import cached_property, lru_cache
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from peerwatch.llm.arrays import distinct, offsets_of, ranges
 from peerwatch.llm.spans import Spans
@@ -68,7 +69,7 @@ class BlockEncoder:
         return self._pool[ranges(starts, lengths)].astype(np.uint32), chunks.per_text(lengths)
 
     def encode_with_offsets(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """As `encode`, and two rows: the code points of the joined texts where tokens start and end.
+        """As `encode`, and where tokens start and end, in code points of the joined texts.
 
         Tokens that share the bytes of one character all cover that character.
         """
@@ -84,9 +85,21 @@ class BlockEncoder:
         edges = offsets_of(self._token_bytes[ids])
         return ids, counts, np.stack([chars_begun[edges[:-1] + 1] - 1, chars_begun[edges[1:]]])
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text that the tokenizer itself reads in the ids, special tokens included."""
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of the ids from each bound up to the next, special tokens included."""
+        if not (self._works_in_chunks and isinstance(self._tokenizer.decoder, decoders.ByteLevel)):
+            stretches = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+            return self._tokenizer.decode_batch(stretches, skip_special_tokens=False)
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, self._spellings.take(ids)), b"")
+        return [text.decode(errors="replace") for text in joined.to_pylist()]
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """Each id's bytes. Tokens spell visible bytes as themselves, the others from U+0100 on."""
+        visible = set(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+        stand_ins = dict(enumerate((byte for byte in range(256) if byte not in visible), 256))
+        tokens = (self._tokenizer.id_to_token(at) or "" for at in range(len(self._token_bytes)))
+        return pa.array([token.translate(stand_ins).encode("latin-1") for token in tokens])
 
     def _ids(self, text: str | list[str], is_pretokenized: bool) -> list[int]:
         encode = self._tokenizer.encode_batch_fast

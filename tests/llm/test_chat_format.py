@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from peerwatch.llm.arrays import offsets_of
 from peerwatch.llm.chat_format import ChatFormatter
 from peerwatch.llm.chat_template import ChatTemplate
 from peerwatch.llm.queries import conversation_digests
@@ -32,13 +33,17 @@ def test_any_turns_are_read_back_from_their_rendering(turns):
 
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_a_block_gets_the_ids_and_offsets_of_its_whole_texts(vocabulary):
-    definition = ChatFormatter.load(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)).definition
+    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
+    definition = ChatFormatter.load(path).definition
     said = [*(text or "" for text in ODD_TEXTS), "  two  spaces  ", " 😀é 語 ", "it 's\n\n </s> "]
     texts = [TEMPLATE.render([("user", text), ("assistant", text)])[0] for text in said]
-    ids, counts, offsets = BlockEncoder(definition).encode_with_offsets(texts)
-    whole = load_tokenizer(definition).encode_batch(texts, add_special_tokens=False)
+    encoder, tokenizer = BlockEncoder(definition), load_tokenizer(definition)
+    ids, counts, offsets = encoder.encode_with_offsets(texts)
+    whole = tokenizer.encode_batch(texts, add_special_tokens=False)
     assert ids.tolist() == [token for each in whole for token in each.ids]
     assert counts.tolist() == list(map(len, whole))
+    decoded = [tokenizer.decode(each.ids, skip_special_tokens=False) for each in whole]
+    assert encoder.decode(ids, offsets_of(counts)) == decoded
     assert offsets.T.tolist() == [
         [before + start, before + end]
         for before, each in zip(accumulate(map(len, texts), initial=0), whole)
