@@ -1,4 +1,4 @@
-"""What a review on each past date would have said about some entities, from what was posted by then.
+"""What each past date's review would have said about some entities, from the postings by then.
 
 Scoring everybody on every date would read each payment once for each of its 91 windows. Here a
 payment is instead a spell, from the date on which it is both made and posted until it leaves the

@@ -27,7 +27,7 @@ class Review:
     after that works on one row per entity. With several windows, each has its own peers and queue,
     and every table starts with the column `as_of_date`.
 
-    If the activity is that of some entities only, `peer_totals` supplies their whole groups' totals.
+    If the activity covers only some entities, `peer_totals` supplies their whole groups' totals.
     """
 
     def __init__(self, activity: ProfileSource, peer_totals: PeerTotals | None = None):

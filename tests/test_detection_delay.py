@@ -25,7 +25,8 @@ def test_overlapping_spells_add_up_and_leave_gaps_out(spark):
 
 def test_a_case_is_detected_by_the_first_run_that_could_see_it(spark):
     def spike(time, merchant_id, amount, **others):
-        return payment(time, "u1", merchant_id, amount, injected_scenario="merchant_spike", **others)
+        marked = {"injected_scenario": "merchant_spike", **others}
+        return payment(time, "u1", merchant_id, amount, **marked)
 
     large = spike("2026-03-02 12:00", "late", "990", posted_at="2026-03-05 08:00")
     payments = [
