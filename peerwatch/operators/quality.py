@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from peerwatch.functions.conversions import named
 from peerwatch.functions.numbers import total
+from peerwatch.operators.grouping import count_copies, rows_per_task
 from peerwatch.operators.relational import union_all
+from peerwatch.session import concurrently
 
 
 def is_missing(name: str, kind: str) -> Column:
@@ -45,13 +47,16 @@ def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_summary(tables: Mapping[str, DataFrame], count_distinct: bool = True) -> DataFrame:
     """One row per table and column: row_count, null_count and the exact distinct_count.
 
-    The distinct counts shuffle every distinct value; without them this is a plain scan.
+    The distinct counts shuffle every distinct value; without them this is a plain scan. A large
+    table is counted column by column, so that no task holds the values of all columns at once.
     """
 
     def distinct_count(column: str) -> Column:
         return F.count_distinct(named(column)).alias("distinct_count")
 
     def summarise(name: str, table: DataFrame) -> DataFrame:
+        if count_distinct and (rows := table.count()) * len(table.columns) > rows_per_task(table):
+            return _summary_by_column(name, table, rows)
         per_column = [
             F.struct(
                 F.lit(column).alias("column_name"),
@@ -65,3 +70,19 @@ def column_summary(tables: Mapping[str, DataFrame], count_distinct: bool = True)
         return counted.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
     return union_all(summarise(name, table) for name, table in tables.items())
+
+
+def _summary_by_column(name: str, table: DataFrame, row_count: int) -> DataFrame:
+    kinds = dict(table.dtypes)
+
+    def summarise(column: str) -> DataFrame:
+        values = count_copies(table.select(named(column).alias("value")), row_count, "copies")
+        return values.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            total("copies").alias("row_count"),
+            total(F.when(is_missing("value", kinds[column]), F.col("copies"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+
+    return union_all(concurrently(table.sparkSession, summarise, kinds))
