@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from peerwatch.catalog import JOBS
 from peerwatch.operators.quality import column_summary
+from peerwatch.sources.schemas import RAW_TABLES, TABLES
 from tests.builders import by
 from tests.effort import as_if_large, largest_share, shuffles_of
 
@@ -27,3 +28,17 @@ def test_frequent_and_rare_floats_are_counted_alike_in_large_tables(spark):
         return by(column_summary({"t": table}), "column_name")["x"]
 
     assert summary(as_if_large(spark)) == summary(spark) == ("t", "x", 3000, 2, 3)
+
+
+def test_a_declared_load_counts_distinct_values_in_small_tasks(spark, tmp_path):
+    for name in RAW_TABLES:
+        count = 6000 if name == "injected_cases" else 0
+        lines = [",".join(TABLES[name]), *(f"user,u{number}," for number in range(count))]
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
+    summary = JOBS["load_csv_tables"](as_if_large(spark), str(tmp_path))
+    assert largest_share(shuffles_of(summary)) <= 1000
+    assert sorted(row[1:] for row in summary.collect() if row.row_count) == [
+        ("object_id", 6000, 0, 6000),
+        ("object_type", 6000, 0, 1),
+        ("scenario", 6000, 6000, 0),
+    ]
