@@ -8,13 +8,14 @@ whole, whereas a city falls into loose parts, however large the whole graph is;
 everybody pays cannot pull everybody together.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import exact_total, ratio, total
 from peerwatch.network.trade import scored_links
+from peerwatch.operators.grouping import held_by, task_count
 from peerwatch.operators.ordered import GroupOrder, rank
-from peerwatch.operators.relational import attach, clustered_by, filled, with_group_totals
+from peerwatch.operators.relational import attach, filled, with_group_totals
 from peerwatch.plans.entities import ENTITY_KEY, MERCHANT, USER, EntityType
 from peerwatch.plans.ledger import Ledger
 from peerwatch.sources.scratch import Iterate, materialize
@@ -39,23 +40,14 @@ class CommunitySearch:
         custom = F.ceil(F.col("payments") * _UNIT / F.col("all_payments"))
         weighted = shares.withColumns({"custom": custom, "user_volume": F.lit(_UNIT).cast("long")})
         sized = with_group_totals(weighted, ["merchant_id"], merchant_volume=F.sum("custom"))
-        self._links = materialize(clustered_by(sized, "user_id"), "links")
+        self._links = materialize(sized, "links")
+        self._tasks = task_count(self._links, self._links.count())
         self._horizon = min(horizon * _UNIT, self._links.agg(total("custom")).first()[0] or 1)
         self.objectives: list[int] = []
 
     def members(self) -> DataFrame:
         """The users and merchants with a `community_id`, their `payments` and those `inside`."""
-        own = {"volume": F.col("merchant_volume"), "community_id": F.col("merchant_id")}
-        alone = self._links.withColumns(own).select("merchant_id", *own).distinct()
-        merchants = Iterate(alone, "merchants")
-        users = Iterate(self._best_homes(USER, MERCHANT, merchants.rows), "users")
-        merchants.advance(self._best_homes(MERCHANT, USER, users.rows))
-        ties = Iterate(self._ties(users.rows, merchants.rows), "ties")
-        while self._has_risen(ties.rows):
-            users.advance(self._best_homes(USER, MERCHANT, _merged(merchants.rows, ties.rows)))
-            merchants.advance(self._best_homes(MERCHANT, USER, users.rows))
-            ties.advance(self._ties(users.rows, merchants.rows))
-
+        users, merchants = self._search()
         ends = [
             F.struct(
                 *entity.identity(),
@@ -65,7 +57,7 @@ class CommunitySearch:
             for entity in (MERCHANT, USER)
         ]
         inside = F.when(F.col("user_home") == F.col("merchant_home"), F.col("payments"))
-        listed = self._housed(users.rows, merchants.rows, "left").select(
+        listed = self._housed(users, merchants).select(
             F.inline(F.array(*ends)), "payments", inside.alias("inside")
         )
         return (
@@ -74,6 +66,35 @@ class CommunitySearch:
             .agg(F.sum("payments").alias("payments"), total("inside").alias("inside"))
         )
 
+    def _search(self) -> tuple[DataFrame, DataFrame]:
+        """The homes of the users and those of the merchants. The links stay in place throughout.
+
+        A merchant with more custom than the horizon costs any community more than it can earn. So
+        a hub never has a home or attracts a user, and its links cannot affect any step.
+        """
+        links = self._links.where(F.col("merchant_volume") <= self._horizon)
+        own = {"volume": F.col("merchant_volume"), "community_id": F.col("merchant_id")}
+        alone = links.withColumns(own).select("merchant_id", *own).distinct()
+        to_users, to_merchants = (
+            links.select("user_id", "merchant_id", "custom", F.col(volume).alias("volume"))
+            for volume in ("user_volume", "merchant_volume")
+        )
+        with (
+            held_by(to_users, self._tasks, "merchant_id") as to_users,
+            held_by(to_merchants, self._tasks, "user_id") as to_merchants,
+        ):
+            merchants = Iterate(alone, "merchants")
+            users = Iterate(self._user_homes(to_users, merchants.rows), "users")
+            options = Iterate(self._options(to_merchants, MERCHANT, USER, users.rows), "options")
+            merchants.advance(self._best_homes(MERCHANT, options.rows))
+            ties = Iterate(self._ties(users.rows, merchants.rows, options.rows), "ties")
+            while self._has_risen(ties.rows):
+                users.advance(self._user_homes(to_users, _merged(merchants.rows, ties.rows)))
+                options.advance(self._options(to_merchants, MERCHANT, USER, users.rows))
+                merchants.advance(self._best_homes(MERCHANT, options.rows))
+                ties.advance(self._ties(users.rows, merchants.rows, options.rows))
+        return users.rows, merchants.rows
+
     def _has_risen(self, ties: DataFrame) -> bool:
         within = ties.where(F.col("one") == F.col("other"))
         self.objectives.append(within.agg(total("surplus")).first()[0])
@@ -82,46 +103,69 @@ class CommunitySearch:
     def _expected(self, volume: str, other_volume: str) -> Column:
         return F.round(F.col(volume) / self._horizon * F.col(other_volume)).cast("long")
 
-    def _best_homes(self, side: EntityType, other: EntityType, others: DataFrame) -> DataFrame:
-        """The community in which each of one side has the greatest surplus, if it has any."""
+    def _options(
+        self, links: DataFrame, side: EntityType, other: EntityType, others: DataFrame
+    ) -> DataFrame:
+        """The `custom` between each of one side and each community in which it has partners.
+
+        `home` is the community in which it has the greatest surplus, if it has any.
+        """
         sized = with_group_totals(others, ["community_id"], opposite=F.sum("volume")).drop("volume")
-        volume = F.col(f"{side.name}_volume").alias("volume")
-        surplus = (F.sum("custom") - self._expected("volume", "opposite")).alias("surplus")
         options = (
-            attach(self._links.withColumn("volume", volume), sized, [other.id_column])
+            links.join(sized, other.id_column)
+            .repartition(self._tasks, side.id_column)
             .groupBy(side.id_column, "volume", "community_id", "opposite")
-            .agg(surplus)
-            .where(F.col("surplus") > 0)
+            .agg(F.sum("custom").alias("custom"))
+        )
+        surplus = F.col("custom") - self._expected("volume", "opposite")
+        best_first = Window.partitionBy(side.id_column).orderBy(
+            F.desc("surplus"), F.desc("community_id")
+        )
+        gainful = F.when(F.col("surplus") > 0, F.col("community_id"))
+        home = F.first(gainful).over(best_first.rowsBetween(Window.unboundedPreceding, 0))
+        return options.withColumn("surplus", surplus).select(
+            side.id_column, "volume", "community_id", "custom", home.alias("home")
         )
-        best = F.max(F.struct("surplus", "community_id"))["community_id"].alias("community_id")
-        return options.groupBy(side.id_column, "volume").agg(best)
 
-    def _housed(self, users: DataFrame, merchants: DataFrame, how: str) -> DataFrame:
+    def _best_homes(self, side: EntityType, options: DataFrame) -> DataFrame:
+        chosen = options.where(F.col("community_id") == F.col("home"))
+        return chosen.select(side.id_column, "volume", "community_id")
+
+    def _user_homes(self, links: DataFrame, merchants: DataFrame) -> DataFrame:
+        return self._best_homes(USER, self._options(links, USER, MERCHANT, merchants))
+
+    def _housed(self, users: DataFrame, merchants: DataFrame) -> DataFrame:
         """The links with their `user_home` and `merchant_home`."""
         links = self._links
         for entity, side in ((USER, users), (MERCHANT, merchants)):
             homes = side.drop("volume").withColumnRenamed("community_id", f"{entity.name}_home")
-            links = attach(links, homes, [entity.id_column], how)
+            links = attach(links, homes, [entity.id_column], "left")
         return links
 
-    def _ties(self, users: DataFrame, merchants: DataFrame) -> DataFrame:
-        """The `surplus` within each community, and what merging `one` with an `other` would add."""
+    def _ties(self, users: DataFrame, merchants: DataFrame, options: DataFrame) -> DataFrame:
+        """The `surplus` within each community, and any gain from merging `one` with an `other`.
+
+        The merchants' `options` already hold the custom between communities.
+        """
         sides = users.select("community_id", F.col("volume").alias("users")).unionByName(
             merchants.select("community_id", F.col("volume").alias("merchants")), True
         )
         sizes = sides.groupBy("community_id").agg(total("users"), total("merchants"))
-        homes = ["user_home", "merchant_home"]
+        homes = ["community_id", "home"]
         ties = (
-            self._housed(users, merchants, "inner")
-            .groupBy(F.least(*homes).alias("one"), F.greatest(*homes).alias("other"))
+            filled(options, "home")
+            .select(F.least(*homes).alias("one"), F.greatest(*homes).alias("other"), "custom")
+            .repartition(self._tasks, "one")
+            .groupBy("one", "other")
             .agg(F.sum("custom").alias("custom"))
         )
         for end in ("one", "other"):
-            ties = attach(ties, sizes.toDF(end, f"{end}_users", f"{end}_merchants"), [end])
+            ties = ties.join(sizes.toDF(end, f"{end}_users", f"{end}_merchants"), end)
         is_pair = F.col("one") != F.col("other")
         back = F.when(is_pair, self._expected("other_users", "one_merchants"))
         expected = self._expected("one_users", "other_merchants") + F.zeroifnull(back)
-        return ties.select("one", "other", (F.col("custom") - expected).alias("surplus"))
+        ties = ties.select("one", "other", (F.col("custom") - expected).alias("surplus"))
+        return ties.where(~is_pair | (F.col("surplus") > 0))
 
 
 def _merged(merchants: DataFrame, ties: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Shuffles whose number of tasks follows the row count, so that a task's share stays the same."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,18 @@ def spread_by(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame
     return rows.repartition(task_count(rows, row_count), *keys)
 
 
+@contextmanager
+def held_by(rows: DataFrame, tasks: int, *keys: str) -> Iterator[DataFrame]:
+    """Cache `rows` by their keys during the block. Joins on those keys move only the other side."""
+    held = rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # Spark plans with a cache's partitioning only once the cache is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
 def count_copies(rows: DataFrame, row_count: int, name: str) -> DataFrame:
     """The distinct rows among at most `row_count`, each with its exact number of copies.
 
