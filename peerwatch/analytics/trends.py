@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import as_double, ratio, total
+from peerwatch.operators.grouping import spread_by
 from peerwatch.operators.relational import filled
 from peerwatch.plans.entities import MERCHANT
 from peerwatch.plans.ledger import Ledger
@@ -68,7 +69,8 @@ def dashboard_cube(ledger: Ledger, merchant_scores: DataFrame) -> DataFrame:
     """The window's totals for every subset of the dashboard's dimensions.
 
     Rows are reduced to one per user and finest cell, and each user's cells are brought together.
-    Their sixteenfold repeats are then reduced in place, where `cube` would shuffle them all.
+    Their sixteenfold repeats are then reduced in place, where `cube` would shuffle them all. The
+    tasks are sized for those repeats, which the size of the shuffle does not show.
     """
     levels = merchant_scores.select(
         "merchant_id", "category", F.col("city").alias("merchant_city"), "risk_level"
@@ -79,8 +81,9 @@ def dashboard_cube(ledger: Ledger, merchant_scores: DataFrame) -> DataFrame:
         .join(materialize(levels, "levels"), "merchant_id")
     )
     cells = roll_up(payments, [*DASHBOARD_DIMENSIONS, "user_id"])
-    coarser = F.inline(F.array(*_cube_cells(DASHBOARD_DIMENSIONS)))
-    repeated = cells.repartition("user_id").select("user_id", *MEASURES, coarser)
+    subsets = _cube_cells(DASHBOARD_DIMENSIONS)
+    by_user = spread_by(cells, ledger.window().count() * len(subsets), "user_id")
+    repeated = by_user.select("user_id", *MEASURES, F.inline(F.array(*subsets)))
     cell = ["grouped_by", *DASHBOARD_DIMENSIONS]
     return (
         roll_up(repeated, [*cell, "user_id"])

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from peerwatch.catalog import JOBS
 from peerwatch.operators.quality import column_summary
 from peerwatch.sources.schemas import RAW_TABLES, TABLES
-from tests.builders import by
+from peerwatch.specs import spec_sql
+from tests.builders import by, merchant, payment, user, write_inputs
+from tests.compare import assert_matches_sql
 from tests.effort import as_if_large, largest_share, shuffles_of
 
 
@@ -42,3 +44,14 @@ def test_a_declared_load_counts_distinct_values_in_small_tasks(spark, tmp_path):
         ("object_type", 6000, 0, 1),
         ("scenario", 6000, 6000, 0),
     ]
+
+
+def test_dashboard_tasks_are_sized_for_all_sixteen_subsets(spark, tmp_path):
+    ids = [f"u{number}" for number in range(1000)]
+    payments = [payment(user=user_id) for user_id in ids]
+    inputs = write_inputs(
+        tmp_path, card_transactions=payments, card_users=map(user, ids), merchants=[merchant()]
+    )
+    totals = JOBS["dashboard_totals"](as_if_large(spark), inputs)
+    assert (1000, 16) in shuffles_of(totals)
+    assert_matches_sql(totals, spec_sql("dashboard_totals"), inputs)
