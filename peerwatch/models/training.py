@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import as_double, ratio, zero_if_missing
+from peerwatch.operators.grouping import rows_per_task, task_count
 from peerwatch.operators.ordered import GroupOrder, running_sum
 from peerwatch.sources.outputs import save_short_csv
 from peerwatch.sources.scratch import materialize
@@ -68,10 +69,18 @@ def with_probability(
     """
     labelled = examples.where(~F.col("is_holdout") & F.col(label).isNotNull())
     training = labelled.withColumn("label", as_double(label))
-    positive_share = training.agg(F.avg("label")).first()[0] or 0.0
+    positive_share, row_count = training.agg(zero_if_missing(F.avg("label")), F.count("*")).first()
     if positive_share in (0.0, 1.0):
         return examples.withColumn("probability", F.lit(positive_share))
-    scored = fit_saved_model([assembler(features), classifier], training, path).transform(examples)
+    if row_count > rows_per_task(training):
+        # A fit holds each partition as one block, many times the size that it has in Parquet. It
+        # reads its input several times, and the cache saves it from shuffling each time.
+        training = training.repartition(task_count(training, row_count)).persist()
+    try:
+        model = fit_saved_model([assembler(features), classifier], training, path)
+    finally:
+        training.unpersist()
+    scored = model.transform(examples)
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import as_column
+from peerwatch.operators.grouping import session_partitions, task_count
 from peerwatch.operators.relational import attach
 
 # Groups are not cut into slices smaller than this setting, in rows.
@@ -164,12 +165,14 @@ class _Cuts:
 class GroupOrder:
     """Rows grouped by `keys` and sorted by `order`, ascending with nulls first.
 
-    Negate a number to sort it descending. No keys make the whole table one group.
+    Negate a number to sort it descending. No keys make the whole table one group. `tasks` is set
+    where the rows need more tasks than the session has shuffle partitions.
     """
 
     keys: tuple[str, ...]
     order: tuple[Column, ...]
     cuts: _Cuts | None = None
+    tasks: int | None = None
 
     @classmethod
     def fit(
@@ -183,9 +186,12 @@ class GroupOrder:
         uncut = cls(tuple(keys), tuple(map(as_column, order)))
         settings = rows.sparkSession.conf
         row_count = rows.count()
+        tasks = task_count(rows, row_count)
+        if tasks > session_partitions(rows):
+            uncut = replace(uncut, tasks=tasks)
         slices = min(
             MAX_SLICES,
-            SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
+            SLICES_PER_PARTITION * tasks,
             row_count // int(settings.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
         )
         if slices < 3:
@@ -201,6 +207,8 @@ class GroupOrder:
         cheaper `source`, that is read instead.
         """
         if self.cuts is None:
+            if self.tasks and self.keys:
+                rows = rows.repartition(self.tasks, *self.keys)
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return rows.withColumns({name: f.within(window) for name, f in functions.items()})
 
@@ -211,7 +219,8 @@ class GroupOrder:
         pieces = [*self.keys, _SLICE, _SALT]
         window = Window.partitionBy(*pieces).orderBy(*self.order)
         # Left to itself, Spark would keep rows that are already partitioned by the keys alone.
-        windowed = salted.repartition(*pieces).withColumns(
+        sizing = [self.tasks] if self.tasks else []
+        windowed = salted.repartition(*sizing, *pieces).withColumns(
             {f"_within_{name}": f.within(window) for name, f in functions.items()}
         )
         summarised = sliced if source is None else self._with_slices(source)

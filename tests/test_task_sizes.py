@@ -1,8 +1,12 @@
 """More rows make more tasks, not larger ones, and leave the results as they are."""
 
+import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from peerwatch.catalog import JOBS
+from peerwatch.models import training
+from peerwatch.operators.ordered import GroupOrder, rank
 from peerwatch.operators.quality import column_summary
 from peerwatch.sources.schemas import RAW_TABLES, TABLES
 from peerwatch.specs import spec_sql
@@ -55,3 +59,27 @@ def test_dashboard_tasks_are_sized_for_all_sixteen_subsets(spark, tmp_path):
     totals = JOBS["dashboard_totals"](as_if_large(spark), inputs)
     assert (1000, 16) in shuffles_of(totals)
     assert_matches_sql(totals, spec_sql("dashboard_totals"), inputs)
+
+
+@pytest.mark.parametrize("groups", [1, 1000], ids=["a hot group", "small groups"])
+def test_ordered_groups_get_more_tasks_as_they_grow(spark, groups):
+    rows = as_if_large(spark).range(20_000).withColumn("key", F.col("id") % groups)
+    ranked = GroupOrder.fit(rows, ["key"], ["id"]).with_columns(rows, place=rank())
+    assert largest_share(shuffles_of(ranked)) <= 1000
+    assert all(row.place == row.id // groups + 1 for row in ranked.collect())
+
+
+def test_a_classifier_is_fitted_on_all_rows_in_small_partitions(spark, tmp_path, monkeypatch):
+    sizes, fit = [], training.fit_saved_model
+
+    def measure_and_fit(stages, rows, path):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(stages, rows, path)
+
+    monkeypatch.setattr(training, "fit_saved_model", measure_and_fit)
+    numbers = as_if_large(spark).range(6000, numPartitions=1)
+    examples = numbers.selectExpr("id % 2 AS x", "id % 2 = 1 AS is_odd", "false AS is_holdout")
+    tree, path = DecisionTreeClassifier(), str(tmp_path / "model")
+    scored = training.with_probability(examples, "is_odd", ["x"], tree, path)
+    assert sizes == [1000] * 6
+    assert scored.where("probability != x").isEmpty()
