@@ -235,12 +235,15 @@ class KeyedLog(SnapshotTable):
         if matching is None:
             return self._live(self._rows(self._layers))
         keys = [key for key in self._keys if key in matching.columns]
+        day = F.lit(None).cast("date")
+        if self._date_column in keys:
+            day, matching = F.col(self._date_column), self._on_stored_dates(matching)
         wanted = matching.select(*keys).distinct()
-        day = F.col(self._date_column) if self._date_column in keys else F.lit(None).cast("date")
-        buckets, dates, key_bytes = wanted.agg(
+        size = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASHED_ROW
+        buckets, dates, key_bytes = matching.agg(
             F.collect_set(self._bucket()),
             F.collect_set(day),
-            F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASHED_ROW),
+            F.least(F.sum(size), F.max(size) * F.approx_count_distinct(F.xxhash64(*keys))),
         ).first()
         # A list of most buckets would cost more to apply than it lets the scan skip.
         is_selective = len(buckets) < self.KEY_BUCKETS / 2
@@ -258,6 +261,13 @@ class KeyedLog(SnapshotTable):
 
         return self._live(self._current(self._layers, scan)).drop(*self._layout_columns)
 
+    def _on_stored_dates(self, rows: DataFrame) -> DataFrame:
+        """The rows of dates that the table has. No others can match, so they need no shuffle."""
+        column = self._date_column
+        stored = self._scan(self._layers).where(_is_on(column, distinct_dates(rows, column)))
+        shared = distinct_dates(stored, column)
+        return rows.where(_is_among(column, (f"DATE '{day}'" for day in shared)))
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self._keys[0]).cast("string")), self.KEY_BUCKETS).cast("int")
 

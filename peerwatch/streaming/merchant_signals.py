@@ -1,11 +1,14 @@
 """Live turnover, merchant alerts and merchant scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.functions.numbers import ratio, total
 from peerwatch.functions.payments import is_approved, tx_date
 from peerwatch.incremental.rolling_scores import StoredWindow
+from peerwatch.operators.grouping import spread_by
 from peerwatch.operators.ordered import GroupOrder, rank
 from peerwatch.operators.relational import filled
 from peerwatch.plans.entities import MERCHANT
@@ -14,10 +17,16 @@ from peerwatch.plans.profiles import activity_of, roll_up
 from peerwatch.plans.queue import queue_order
 from peerwatch.sources.outputs import decimals_as_doubles
 from peerwatch.sources.scratch import materialize
-from peerwatch.sources.snapshots import DatedTable, KeyedTable, SnapshotTable, distinct_dates
+from peerwatch.sources.snapshots import (
+    DatedTable,
+    KeyedLog,
+    KeyedTable,
+    SnapshotTable,
+    distinct_dates,
+)
 from peerwatch.streaming.job import StreamJob, is_late
 
-ALERT_WINDOW, ALERT_SLIDE = "24 hours", "6 hours"
+ALERT_WINDOW, ALERT_SLIDE = timedelta(hours=24), timedelta(hours=6)
 # Shares of fewer payments than this are too noisy to alert on.
 ALERT_MIN_PAYMENTS = 10
 
@@ -58,53 +67,81 @@ class MerchantAlerts(StreamJob):
     """Sliding 24-hour windows in which a merchant raises the night or the declined share rule.
 
     Further payments can dilute a share, so an alert is withdrawn as readily as it is raised.
+
+    A payment is counted and stored once, in its *slot* between two window starts. Windows are added
+    up from slots where a batch touches them, and only their alerts are stored.
     """
 
     name = "merchant_alerts"
     _KEY = ["merchant_id", "window_start", "window_date"]
+    _SLOT = ["merchant_id", "slot_start", "slot_date"]
     _COUNTS = ["tx_count", "night_count", "declined_count"]
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self._windows = KeyedTable(spark, f"{self.folder}/windows", self._KEY, "window_date")
+        if SnapshotTable(spark, f"{self.folder}/windows").exists:
+            raise ValueError(f"{self.folder} holds windows, not slots; replay into a new folder")
+        day = ["merchant_id", "slot_date"]
+        self._slots = KeyedLog(spark, f"{self.folder}/slots", day, "slot_date")
         self._alerts = KeyedTable(
             spark, f"{self.folder}/alerts", self._KEY, "window_date", value_column="tx_count"
         )
 
     def plan(self, stream: DataFrame) -> DataFrame:
         timely = filled(stream, "merchant_id", "tx_timestamp").where(~is_late())
-        windows = F.window("tx_timestamp", ALERT_WINDOW, ALERT_SLIDE)
+        slot = F.window("tx_timestamp", f"{ALERT_SLIDE.total_seconds():.0f} seconds")
         return (
             activity_of(timely, keep=["tx_timestamp"])
-            .withColumn("window_start", windows.start)
-            .withColumn("window_date", F.col("window_start").cast("date"))
-            .select(*self._KEY, *self._COUNTS)
+            .withColumn("slot_start", slot.start)
+            .withColumn("slot_date", F.col("slot_start").cast("date"))
+            .select(*self._SLOT, *self._COUNTS)
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        added = materialize(roll_up(rows, self._KEY, self._COUNTS), "windows")
-        before = added.limit(0)
-        if self._windows.exists:
-            before = materialize(self._windows.read(matching=added), "windows")
-        after = roll_up(added.unionByName(before), self._KEY, self._COUNTS)
-        # A row of keys alone takes the place of an earlier alert, and is all that a withdrawal is.
-        restated = self._raised(before).select(*self._KEY)
-        alerts = self._raised(after).unionByName(restated, allowMissingColumns=True)
-        # The windows are recorded last: until then, a repeat of this batch finds the same alerts.
-        self._alerts.upsert(alerts, batch)
-        self._windows.upsert(after, batch)
+        added = materialize(roll_up(rows, self._SLOT, self._COUNTS), "slots")
+        slots = added.withColumn("is_new", F.lit(True))
+        if self._slots.exists:
+            days = F.sequence(F.date_sub("slot_date", 1), F.date_add("slot_date", 1))
+            around = added.select("merchant_id", F.explode(days).alias("slot_date"))
+            earlier = materialize(self._slots.read(matching=around), "slots")
+            slots = slots.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        # The slots are recorded last: until then, a repeat of this batch finds the same alerts.
+        self._alerts.upsert(self._changed_alerts(slots), batch)
+        self._slots.append(added, batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("window_date")
 
-    def _raised(self, windows: DataFrame) -> DataFrame:
+    def _changed_alerts(self, slots: DataFrame) -> DataFrame:
+        """The alerts of windows with a slot that `is_new`. A row of keys alone is a withdrawal."""
+        steps = range(ALERT_WINDOW // ALERT_SLIDE)
+        starts = F.array(*[F.col("slot_start") - F.lit(step * ALERT_SLIDE) for step in steps])
+        before = [F.sum(F.when(~F.col("is_new"), F.col(name))) for name in self._COUNTS]
+        return (
+            spread_by(slots, slots.count() * len(steps), "merchant_id")
+            .withColumn("window_start", F.explode(starts))
+            .groupBy("merchant_id", "window_start")
+            .agg(
+                F.bool_or("is_new").alias("is_touched"),
+                self._alert(*before).alias("before"),
+                self._alert(*map(F.sum, self._COUNTS)).alias("after"),
+            )
+            .where(F.col("is_touched") & (F.isnotnull("before") | F.isnotnull("after")))
+            .withColumn("window_date", F.col("window_start").cast("date"))
+            .select(*self._KEY, "after.*")
+        )
+
+    def _alert(self, payments: Column, nights: Column, declines: Column) -> Column:
+        """A window's count and shares if they raise an alert, and otherwise null."""
         shares = {
-            "night_tx_share": ratio("night_count", "tx_count"),
-            "declined_share": ratio("declined_count", "tx_count"),
+            "night_tx_share": ratio(nights, payments),
+            "declined_share": ratio(declines, payments),
         }
-        busy = windows.where(F.col("tx_count") >= ALERT_MIN_PAYMENTS).withColumns(shares)
-        at_night, declined = (MERCHANT.scorecard.rule_for(share).is_raised() for share in shares)
-        return busy.where(at_night | declined).select(*self._KEY, "tx_count", *shares)
+        at_night, declined = (
+            share >= MERCHANT.scorecard.rule_for(name).threshold for name, share in shares.items()
+        )
+        values = F.struct(payments.alias("tx_count"), *map(Column.alias, shares.values(), shares))
+        return F.when((payments >= ALERT_MIN_PAYMENTS) & (at_night | declined), values)
 
 
 class MerchantScores(StreamJob):

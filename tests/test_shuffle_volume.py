@@ -1,7 +1,8 @@
 """Loops and streams move each row only a few times."""
 
 from peerwatch.network.communities import CommunitySearch
-from tests.builders import frame
+from peerwatch.streaming.merchant_signals import MerchantAlerts
+from tests.builders import frame, payment, table
 from tests.effort import as_if_large, shuffled_rows, shuffles_of_writes
 
 
@@ -17,6 +18,13 @@ def rings(spark):
     return frame(spark, f"{pair}, merchant_score double, user_score double", links)
 
 
+def store(job, payments, batch):
+    """Hand a stream job one batch, and return the number of rows that its writes shuffled."""
+    with shuffles_of_writes() as shuffles:
+        job.store(job.plan(table(job.spark, "card_transactions", payments)), batch)
+    return shuffled_rows(shuffles)
+
+
 def test_the_community_search_leaves_its_links_in_place(spark):
     search = CommunitySearch(rings(as_if_large(spark)))
     with shuffles_of_writes() as shuffles:
@@ -24,3 +32,12 @@ def test_the_community_search_leaves_its_links_in_place(spark):
     assert shuffled_rows(shuffles) < 3 * 2000 * len(search.objectives)
     homes = [(row.object_id[0], row.community_id) for row in members.collect()]
     assert sorted(homes) == [("a", "a-m9")] * 65 + [("b", "b-m9")] * 65
+
+
+def test_a_payment_is_not_shuffled_once_for_each_of_its_windows(spark, tmp_path):
+    job = MerchantAlerts(as_if_large(spark), str(tmp_path))
+    store(job, [payment("2026-03-07 23:00", status="declined")] * 9, 0)
+    payments = [payment("2026-03-08 13:00", merchant=f"m{number}") for number in range(1000)]
+    assert store(job, payments, 1) < 5 * 1000
+    alerts = job.read().selectExpr("merchant_id", "string(window_start)", "declined_share")
+    assert alerts.collect() == [("m1", "2026-03-07 18:00:00", 0.9)]
