@@ -28,6 +28,7 @@ _LAYER = "layer"
 _WEEK = "week"
 _BUCKET = "key_bucket"
 _BYTES_PER_HASHED_ROW = 64
+_VERSION_DIGITS = 10
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date]:
@@ -130,7 +131,7 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame) -> _Layer:
         """Write a layer under a new name that sorts after those of all earlier layers."""
-        layer = _Layer(f"v{self._journal.version + 1:010d}-{uuid.uuid4().hex[:8]}")
+        layer = _Layer(f"v{self._journal.version + 1:0{_VERSION_DIGITS}d}-{uuid.uuid4().hex[:8]}")
         subfolders = [_WEEK] if _WEEK in self._layout_columns else []
         rows.write.partitionBy(*subfolders).parquet(self._folder(layer))
         return layer
@@ -312,16 +313,15 @@ class KeyedTable(KeyedLog):
         return filled(rows, self._value_column) if self._value_column else rows
 
     def _current(self, layers: Sequence[_Layer], scan: _Scan) -> DataFrame:
-        """The newest rows of each key. The oldest layer, usually the bulk, is only filtered."""
-        oldest = scan(layers[:1])
+        """The newest layer, and the rows of the others whose key no later layer has."""
+        newest = scan(layers[-1:])
         if len(layers) < 2:
-            return oldest
-        newer = scan(layers[1:])
-        unchanged = oldest.join(newer.select(*self._keys).distinct(), self._keys, "left_anti")
-        if len(layers) > 2:
-            marked = with_group_totals(newer, self._keys, _newest=F.max(_LAYER))
-            newer = marked.where(F.col(_LAYER) == F.col("_newest"))
-        return newer.select(*oldest.columns).unionByName(unchanged)
+            return newest
+        version = F.substring(_LAYER, 2, _VERSION_DIGITS).cast("long")
+        latest = scan(layers[1:]).groupBy(*self._keys).agg(F.max(version).alias("_latest"))
+        older = scan(layers[:-1]).join(latest, self._keys, "left")
+        unchanged = older.where(F.isnull("_latest") | (version == F.col("_latest")))
+        return newest.unionByName(unchanged.drop("_latest"))
 
 
 def _monday(day: date) -> date:

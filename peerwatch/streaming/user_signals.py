@@ -19,7 +19,7 @@ from peerwatch.plans.entities import USER
 from peerwatch.plans.ledger import Parties
 from peerwatch.sources.outputs import decimals_as_doubles
 from peerwatch.sources.scratch import materialize
-from peerwatch.sources.snapshots import KeyedLog, KeyedTable
+from peerwatch.sources.snapshots import KeyedLog, KeyedTable, distinct_dates
 from peerwatch.streaming.job import POSTED_DATE, StreamJob, is_late, payment_log, unseen_payments
 
 BURST_PAYMENTS = int(USER.scorecard.rule_for("max_daily_tx_count").threshold)
@@ -139,16 +139,21 @@ class UserSessions(StreamJob):
         return decimals_as_doubles(self._sessions.read()).drop("end_date")
 
     def _sessions_near(self, pieces: DataFrame) -> DataFrame:
-        """The stored sessions that come within one gap of the span of their user's new payments."""
-        gap = F.lit(timedelta(seconds=SESSION_GAP_SECONDS))
-        first, last = F.min("session_start") - gap, F.max("session_end") + gap
-        first_date = self._sessions.exists and pieces.agg(first.cast("date")).first()[0]
-        if not first_date:
+        """The stored sessions that come within one gap of a new payment by their user."""
+        start, gap = F.col("session_start"), F.lit(timedelta(seconds=SESSION_GAP_SECONDS))
+        times = pieces.select("user_id", start, start.cast("date")).toDF("payer", "time", "paid_on")
+        days = self._sessions.exists and distinct_dates(times, "paid_on")
+        if not days:
             return merge_sessions(pieces.limit(0))
-        spans = pieces.groupBy("user_id").agg(first.alias("first"), last.alias("last"))
-        stored = self._sessions.read(spans, (first_date, date.max)).drop("end_date")
-        near = attach(stored, spans, ["user_id"]).where("session_end >= first")
-        return materialize(near.where("session_start <= last").select(*stored.columns), "sessions")
+        period = (min(days) - timedelta(days=1), date.max)
+        stored = self._sessions.read(pieces.select("user_id"), period).drop("end_date")
+        first, last = start - gap, F.col("session_end") + gap
+        reach = F.explode(F.sequence(first.cast("date"), last.cast("date")))
+        # A user has at most about 48 sessions a day, which bounds the comparisons per payment.
+        by_day = stored.withColumn("day", reach).where(F.col("day").isin(days))
+        is_near = F.expr("user_id = payer AND day = paid_on") & F.col("time").between(first, last)
+        near = by_day.join(times, is_near, "left_semi")
+        return materialize(near.drop("day").distinct(), "sessions")
 
 
 class SharedDevices(StreamJob):

@@ -2,6 +2,7 @@
 
 from peerwatch.network.communities import CommunitySearch
 from peerwatch.streaming.merchant_signals import MerchantAlerts
+from peerwatch.streaming.user_signals import UserSessions
 from tests.builders import frame, payment, table
 from tests.effort import as_if_large, shuffled_rows, shuffles_of_writes
 
@@ -41,3 +42,10 @@ def test_a_payment_is_not_shuffled_once_for_each_of_its_windows(spark, tmp_path)
     assert store(job, payments, 1) < 5 * 1000
     alerts = job.read().selectExpr("merchant_id", "string(window_start)", "declined_share")
     assert alerts.collect() == [("m1", "2026-03-07 18:00:00", 0.9)]
+
+
+def test_sessions_between_two_new_payments_are_not_written_again(spark, tmp_path):
+    job = UserSessions(spark, str(tmp_path))
+    store(job, [payment(f"2026-03-01 {hour:02d}:00") for hour in range(2, 22)], 0)
+    store(job, [payment("2026-03-01 00:00"), payment("2026-03-01 23:00")], 1)
+    assert spark.read.parquet(f"{job.folder}/sessions/data").count() == job.read().count() == 22
