@@ -22,11 +22,11 @@ def is_missing(name: str, kind: str) -> Column:
 
 def copy_counts(table: DataFrame) -> DataFrame:
     """The distinct whole rows, where null equals null, each with its number of `_copies`."""
-    return table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
+    return count_copies(table, table.count(), "_copies")
 
 
 def quality_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table: rows, columns, duplicate_rows and missing_values_total, from one scan."""
+    """One row per table: rows, columns, duplicate_rows and missing_values_total."""
 
     def summarise(name: str, table: DataFrame) -> DataFrame:
         copies = F.col("_copies")

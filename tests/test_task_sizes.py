@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from peerwatch.catalog import JOBS
 from peerwatch.models import training
 from peerwatch.operators.ordered import GroupOrder, rank
-from peerwatch.operators.quality import column_summary
+from peerwatch.operators.quality import column_summary, quality_summary
 from peerwatch.sources.schemas import RAW_TABLES, TABLES
 from peerwatch.specs import spec_sql
 from tests.builders import by, merchant, payment, user, write_inputs
@@ -83,3 +83,13 @@ def test_a_classifier_is_fitted_on_all_rows_in_small_partitions(spark, tmp_path,
     scored = training.with_probability(examples, "is_odd", ["x"], tree, path)
     assert sizes == [1000] * 6
     assert scored.where("probability != x").isEmpty()
+
+
+def test_repeated_rows_are_counted_in_small_tasks_and_a_stuck_one_before_the_shuffle(spark):
+    numbers = as_if_large(spark).range(30_000)
+    table = numbers.selectExpr("if(id < 10000, id % 9000, NULL) AS number", "'x' AS text")
+    summary = quality_summary({"t": table})
+    shuffles = shuffles_of(summary)
+    assert largest_share(shuffles) <= 1000
+    assert max(shuffle.rows for shuffle in shuffles) <= 10_000
+    assert summary.collect() == [("t", 30_000, 2, 30_000 - 9001, 20_000)]
