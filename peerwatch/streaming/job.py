@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerwatch.functions.times import seconds_between
+from peerwatch.operators.grouping import spread_by
 from peerwatch.sources.deliveries import Deliveries
 from peerwatch.sources.schemas import TABLES, ddl
 from peerwatch.sources.scratch import output_folder, scratch_scope
@@ -35,10 +36,14 @@ def unseen_payments(payments: DataFrame, seen: KeyedLog) -> DataFrame:
     """The payments, once each and with their `posted_date`, whose `tx_id` is not in `seen`.
 
     Repeats are equal in all columns, so a repeat can only lie under its own posting date. However
-    long the history grows, only the batch's dates are searched.
+    long the history grows, only the batch's dates are searched. One shuffle by id serves to drop
+    both the repeats within the batch and those of earlier batches.
     """
-    rows = with_posted_date(payments).distinct()
-    return rows.join(seen.read(matching=rows), "tx_id", "left_anti") if seen.exists else rows
+    rows = with_posted_date(payments)
+    once_each = spread_by(rows, rows.count(), "tx_id").distinct()
+    if not seen.exists:
+        return once_each
+    return once_each.join(seen.read(matching=rows), "tx_id", "left_anti")
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, **options: object) -> DataFrame:

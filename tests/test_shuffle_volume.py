@@ -1,6 +1,7 @@
 """Loops and streams move each row only a few times."""
 
 from peerwatch.network.communities import CommunitySearch
+from peerwatch.streaming.arrivals import TransactionIngest
 from peerwatch.streaming.merchant_signals import MerchantAlerts
 from peerwatch.streaming.user_signals import UserSessions
 from tests.builders import frame, payment, table
@@ -49,3 +50,12 @@ def test_sessions_between_two_new_payments_are_not_written_again(spark, tmp_path
     store(job, [payment(f"2026-03-01 {hour:02d}:00") for hour in range(2, 22)], 0)
     store(job, [payment("2026-03-01 00:00"), payment("2026-03-01 23:00")], 1)
     assert spark.read.parquet(f"{job.folder}/sessions/data").count() == job.read().count() == 22
+
+
+def test_ingest_shuffles_a_payment_once_for_repeats_and_once_to_store_it(spark, tmp_path):
+    job = TransactionIngest(as_if_large(spark, 200), str(tmp_path))
+    payments = [payment() for _ in range(1000)]
+    store(job, payments[:10], 0)
+    # The third shuffle holds only the keys to look up.
+    assert store(job, payments + payments[5:15], 1) < 3.1 * 1000
+    assert job.read().count() == 1000
