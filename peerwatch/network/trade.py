@@ -7,7 +7,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerwatch.operators.relational import attach, clustered_by, union_all
+from peerwatch.operators.grouping import held_by, rows_per_task, task_count
+from peerwatch.operators.relational import attach, union_all
 from peerwatch.operators.similarity import similar_sets
 from peerwatch.plans.entities import MERCHANT, USER, EntityType
 from peerwatch.plans.ledger import Ledger
@@ -18,6 +19,8 @@ from peerwatch.sources.scratch import Iterate, materialize
 NEIGHBOUR_SHARE = 0.5
 SCORE_TOLERANCE = 1e-8
 ACCELERATED_SWEEPS = 9
+# A hub's links are divided into parts, of which this many fill a task.
+PARTS_PER_TASK = 20
 
 SIMILAR_MIN_MERCHANTS = 5
 SIMILAR_FROM = Fraction(3, 5)
@@ -41,43 +44,70 @@ def propagate_scores(links: DataFrame, tolerance: float = SCORE_TOLERANCE) -> Da
     A sweep updates the users from the merchants and the merchants from the users, which leaves at
     most a quarter of the error. Chebyshev step lengths make that about a fourteenth. Plain sweeps
     then go on until no score moves by more than `tolerance`, which bounds the remaining error too.
+
+    The links are laid out once for each side. A sweep shuffles only scores and their partial sums.
     """
     contraction = NEIGHBOUR_SHARE**2
     angles = [math.pi * (index + 0.5) / ACCELERATED_SWEEPS for index in range(ACCELERATED_SWEEPS)]
     long_steps = [1 / (1 - contraction * (1 + math.cos(angle)) / 2) for angle in angles]
 
-    of_users, of_merchants = (
-        materialize(clustered_by(links, side.id_column), "links") for side in (USER, MERCHANT)
-    )
-    start = F.max("merchant_score").alias("network_score")
-    merchants = Iterate(of_merchants.groupBy("merchant_id").agg(start), "network-scores")
-    for step in itertools.chain(long_steps, itertools.repeat(1.0)):
-        users = _blend(of_users, USER, merchants.rows, MERCHANT)
-        before = merchants.rows.select("merchant_id", F.col("network_score").alias("before"))
-        move = F.col("network_score") - F.col("before")
-        swept = _blend(of_merchants, MERCHANT, users, USER).join(before, "merchant_id")
-        moved = {"network_score": F.col("before") + step * move, "move": F.abs(move)}
-        merchants.advance(swept.withColumns(moved))
-        if step == 1.0 and merchants.rows.where(F.col("move") > tolerance).isEmpty():
-            break
-    sides = {MERCHANT: merchants.rows, USER: _blend(of_users, USER, merchants.rows, MERCHANT)}
+    tasks = task_count(links, links.count())
+    users = materialize(_entities(links, USER), "users")
+    merchants = Iterate(_entities(links, MERCHANT), "network-scores")
+    of_users = _in_parts(links, USER, users)
+    of_merchants = _in_parts(links, MERCHANT, merchants.rows)
+    with (
+        held_by(of_users, tasks, "user_id", "part") as of_users,
+        held_by(of_merchants, tasks, "merchant_id", "part") as of_merchants,
+    ):
+        for step in itertools.chain(long_steps, itertools.repeat(1.0)):
+            blended = _blend(users, USER, of_merchants, merchants.rows, MERCHANT)
+            swept = _blend(merchants.rows, MERCHANT, of_users, blended, USER)
+            move = F.col("network_score") - F.col("before")
+            moved = {"network_score": F.col("before") + step * move, "move": F.abs(move)}
+            merchants.advance(swept.withColumns(moved).drop("before"))
+            if step == 1.0 and merchants.rows.where(F.col("move") > tolerance).isEmpty():
+                break
+        users = materialize(_blend(users, USER, of_merchants, merchants.rows, MERCHANT), "users")
     return union_all(
         side.select(*entity.identity(), "risk_score", "network_score")
-        for entity, side in sides.items()
+        for entity, side in {MERCHANT: merchants.rows, USER: users}.items()
     )
 
 
+def _entities(links: DataFrame, entity: EntityType) -> DataFrame:
+    """One side with its starting scores, its links' `weight` and their number of `parts`."""
+    own = F.max(f"{entity.name}_score")
+    return links.groupBy(entity.id_column).agg(
+        own.alias("risk_score"),
+        own.alias("network_score"),
+        F.sum("payments").alias("weight"),
+        F.ceil(F.count("*") * PARTS_PER_TASK / rows_per_task(links)).alias("parts"),
+    )
+
+
+def _in_parts(links: DataFrame, entity: EntityType, side: DataFrame) -> DataFrame:
+    """The links, each with the `part` of its entity's links that it belongs to."""
+    hubs = side.where(F.col("parts") > 1).select(entity.id_column, "parts")
+    part = F.zeroifnull(F.pmod(F.xxhash64("user_id", "merchant_id"), "parts")).alias("part")
+    marked = attach(links, materialize(hubs, "hubs"), [entity.id_column], "left")
+    return marked.select("user_id", "merchant_id", "payments", part)
+
+
 def _blend(
-    links: DataFrame, entity: EntityType, neighbours: DataFrame, other: EntityType
+    side: DataFrame, entity: EntityType, links: DataFrame, neighbours: DataFrame, other: EntityType
 ) -> DataFrame:
-    """One side's network scores, given those of the other side."""
-    joined = attach(links, neighbours.select(other.id_column, "network_score"), [other.id_column])
-    own = F.max(f"{entity.name}_score")
-    mean = F.sum(F.col("payments") * F.col("network_score")) / F.sum("payments")
-    blended = own + NEIGHBOUR_SHARE * (mean - own)
-    return joined.groupBy(entity.id_column).agg(
-        own.alias("risk_score"), blended.alias("network_score")
+    """One side's network scores, given those of the other side; its old ones become `before`."""
+    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    offers = neighbours.select(other.id_column, "network_score", parts)
+    received = (
+        links.join(offers, [other.id_column, "part"])
+        .groupBy(entity.id_column)
+        .agg(F.sum(F.col("payments") * F.col("network_score")).alias("received"))
     )
+    own, mean = F.col("risk_score"), F.col("received") / F.col("weight")
+    joined = side.withColumnRenamed("network_score", "before").join(received, entity.id_column)
+    return joined.withColumn("network_score", own + NEIGHBOUR_SHARE * (mean - own)).drop("received")
 
 
 def risk_propagation(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Loops and streams move each row only a few times."""
 
+import pytest
+
 from peerwatch.network.communities import CommunitySearch
+from peerwatch.network.trade import ACCELERATED_SWEEPS, propagate_scores
 from peerwatch.streaming.arrivals import TransactionIngest
 from peerwatch.streaming.merchant_signals import MerchantAlerts
 from peerwatch.streaming.user_signals import UserSessions
@@ -59,3 +62,11 @@ def test_ingest_shuffles_a_payment_once_for_repeats_and_once_to_store_it(spark,
     # The third shuffle holds only the keys to look up.
     assert store(job, payments + payments[5:15], 1) < 3.1 * 1000
     assert job.read().count() == 1000
+
+
+def test_propagation_leaves_its_links_in_place_also_those_of_hubs(spark):
+    with shuffles_of_writes() as shuffles:
+        scores = propagate_scores(rings(as_if_large(spark, 400)))
+    assert shuffled_rows(shuffles) < 2000 * ACCELERATED_SWEEPS
+    found = sorted(row.network_score for row in scores.collect())
+    assert found == pytest.approx([20] * 80 + [30] * 50, abs=1e-8)
