@@ -44,15 +44,20 @@ class BurstAlerts(StreamJob):
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        counted = rows.groupBy(*self._DAY, "merchant_id", "tx_timestamp").agg(
-            F.count("*").alias("payments"), total("paid").alias("paid")
+        known = self._parties.enrich(rows).select(
+            *self._DAY,
+            "merchant_id",
+            "tx_timestamp",
+            F.lit(1).cast("long").alias("payments"),
+            F.zeroifnull("paid").cast("decimal(28,2)").alias("paid"),
         )
-        self._payments.append(self._parties.enrich(counted).select(*counted.columns), batch)
+        self._payments.append(known, batch)
 
-        touched = materialize(self._payments.read(matching=rows), "user-days")
+        # Only keys and counts are read to find the few busy days, and whole rows only for those.
+        touched = self._payments.read(matching=rows)
         sizes = touched.groupBy(*self._DAY).agg(F.sum("payments").alias("size"))
-        busy_days = sizes.where(F.col("size") >= BURST_PAYMENTS)
-        bursts = materialize(attach(touched, busy_days, self._DAY, "left_semi"), "bursts")
+        busy_days = materialize(sizes.where(F.col("size") >= BURST_PAYMENTS), "user-days")
+        bursts = materialize(self._payments.read(matching=busy_days), "bursts")
 
         totals = bursts.groupBy(*self._DAY).agg(
             F.sum("payments").alias("daily_tx_count"),

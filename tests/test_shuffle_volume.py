@@ -6,8 +6,8 @@ from peerwatch.network.communities import CommunitySearch
 from peerwatch.network.trade import ACCELERATED_SWEEPS, propagate_scores
 from peerwatch.streaming.arrivals import TransactionIngest
 from peerwatch.streaming.merchant_signals import MerchantAlerts
-from peerwatch.streaming.user_signals import UserSessions
-from tests.builders import frame, payment, table
+from peerwatch.streaming.user_signals import BurstAlerts, UserSessions
+from tests.builders import frame, parties, payment, table, user
 from tests.effort import as_if_large, shuffled_rows, shuffles_of_writes
 
 
@@ -70,3 +70,11 @@ def test_propagation_leaves_its_links_in_place_also_those_of_hubs(spark):
     assert shuffled_rows(shuffles) < 2000 * ACCELERATED_SWEEPS
     found = sorted(row.network_score for row in scores.collect())
     assert found == pytest.approx([20] * 80 + [30] * 50, abs=1e-8)
+
+
+def test_payments_of_quiet_days_are_shuffled_only_to_be_checked_and_stored(spark, tmp_path):
+    session, ids = as_if_large(spark), [f"u{number}" for number in range(50)]
+    job = BurstAlerts(session, parties(session, list(map(user, ids))), str(tmp_path))
+    payments = [payment(f"2026-03-01 12:{at:02d}", payer) for payer in ids for at in range(20)]
+    assert store(job, payments + [payment()] * 5, 0) < 4 * 1000
+    assert job.read().select("user_id", "daily_tx_count").collect() == [("u1", 25)]
