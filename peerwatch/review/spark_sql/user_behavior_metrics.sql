@@ -1,40 +1,42 @@
 -- User metrics in Spark SQL. Peer groups are aggregated and joined back, and ranks are assembled
 -- from narrow bands of the total amount, so no step gathers a whole group in one task.
-WITH payments AS (
+WITH recent AS (
     SELECT user_id, merchant_id, status,
            CAST(tx_timestamp AS DATE) AS day,
            hour(tx_timestamp) < 6 AS is_night,
-           u.city <> m.city AS is_away,
            if(status = 'approved', amount, NULL) AS approved
     FROM card_transactions
-    JOIN card_users u USING (user_id)
-    JOIN merchants m USING (merchant_id)
     WHERE tx_timestamp >= (
         SELECT CAST(date_sub(CAST(max(tx_timestamp) AS DATE), 90) AS TIMESTAMP_NTZ)
         FROM card_transactions
     )
 ),
--- A cell is one of the user's days or one of the user's merchants. Only days carry totals.
-cells AS (
-    SELECT user_id, day, merchant_id,
-           count(day) AS payments,
-           count(day) FILTER (WHERE is_night) AS at_night,
-           count(day) FILTER (WHERE is_away) AS away,
-           count(day) FILTER (WHERE status = 'declined') AS declines,
-           count(approved) FILTER (WHERE day IS NOT NULL) AS tickets,
-           sum(coalesce(approved, 0)) FILTER (WHERE day IS NOT NULL) AS paid
-    FROM (
-        SELECT * EXCEPT (day, merchant_id),
-               stack(2, day, NULL, NULL, merchant_id) AS (day, merchant_id)
-        FROM payments
-    )
+-- A user's days and a user's merchants are grouped apart, so that no task holds both.
+days AS (
+    SELECT user_id, day,
+           count(*) AS payments,
+           count_if(is_night) AS at_night,
+           count_if(u.city <> m.city) AS away,
+           count_if(status = 'declined') AS declines,
+           count(approved) AS tickets,
+           sum(coalesce(approved, 0)) AS paid
+    FROM recent
+    -- With null-safe keys the join has a shuffle of its own, in which a hot user can be split.
+    JOIN (SELECT user_id AS known_id, city FROM card_users WHERE user_id IS NOT NULL) u
+        ON user_id <=> known_id
+    JOIN merchants m USING (merchant_id)
     GROUP BY ALL
 ),
+reach AS (
+    SELECT user_id, count(*) AS distinct_merchants
+    FROM (SELECT DISTINCT user_id, merchant_id FROM recent)
+    SEMI JOIN merchants USING (merchant_id)
+    GROUP BY user_id
+),
 profiles AS (
     SELECT user_id,
            sum(payments) AS tx_count,
-           count(merchant_id) AS distinct_merchants,
-           count(day) AS active_days,
+           count(*) AS active_days,
            sum(paid) AS paid,
            try_divide(CAST(sum(paid) AS DECIMAL(38, 18)), sum(tickets)) AS ticket,
            sum(at_night) AS at_night,
@@ -42,15 +44,16 @@ profiles AS (
            sum(declines) AS declines,
            max(payments) AS busiest_day,
            max(paid) AS costliest_day
-    FROM cells
+    FROM days
     GROUP BY user_id
 ),
 -- A band spans about 1% of the amount and keeps its order.
 members AS (
-    SELECT profiles.*, risk_profile,
+    SELECT profiles.*, distinct_merchants, risk_profile,
            struct(segment, city) AS peer_group,
            CAST(signum(paid) * floor(100 * log1p(abs(paid))) AS BIGINT) AS band
     FROM profiles
+    JOIN reach USING (user_id)
     JOIN card_users USING (user_id)
     -- Always true. With every measure in use, the three readers below share one aggregation.
     WHERE tx_count >= greatest(

@@ -48,6 +48,15 @@ def test_the_sql_editions_aggregate_the_payments_once(spark, sample_dir, capsys,
     assert len(re.findall(r"FileScan parquet \[[^\]]*amount#", final_plan)) == 1
 
 
+def test_no_aggregation_holds_both_the_days_and_the_merchants_of_users(spark, awkward_dir, plan_of):
+    session = spark.newSession()
+    for name, table in read_tables(session, awkward_dir, list(SCORED_COLUMNS)).items():
+        table.createOrReplaceTempView(name)
+    plan = plan_of(session.sql((BUNDLED_SQL / f"{USER.metrics_output}.sql").read_text()))
+    by_day = [keys for keys in re.findall(r"Keys \[\d+\]: .*", plan) if "day#" in keys]
+    assert by_day and not any("merchant_id#" in keys for keys in by_day)
+
+
 def test_evidence_is_limited_before_the_shuffle(spark, awkward_dir, plan_of):
     assert re.search(
         r"row_number\(\), 5, Partial", plan_of(JOBS["case_evidence"](spark, awkward_dir))
