@@ -2,11 +2,13 @@
 
 Spark's own multi-line reader gives a whole file to one task. Here files are read as lines, in
 ranges. Whether a line ends inside quotes depends only on its text and on whether it starts inside,
-so each line either *sets* that state, *flips* it or leaves it. A first pass sums up each range in
-the same terms, which gives the state at its start. Only ranges that hold part of a broken record
-are then put together again; all others pass without a shuffle.
+so each line either *sets* that state, *flips* it or leaves it. A first pass cuts the ranges into
+blocks of lines and sums up each block in the same terms, which gives the state at its start. Only
+blocks that hold part of a broken record are then put together again, a few in each task; all others
+pass without a shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -14,13 +16,18 @@ from pyspark.sql import functions as F
 
 from peerwatch.functions.csv_text import matches_whole, without_line_marks
 from peerwatch.functions.payments import indicator
+from peerwatch.operators.grouping import rows_per_task, spread_by
 from peerwatch.sources.scratch import materialize
 
 # A quote counts only at the start of a field, so a stray one elsewhere is ordinary text.
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_INSIDE = rf'(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}'
-_RANGE = ["file", "range"]
+_BLOCK = ["file", "range", "block"]
 _MAX_BROADCAST_BYTES = 64 << 20
+# Small enough to be dealt out evenly, and large enough that a range has few of them to sum up.
+_BLOCK_SHARE_OF_TASK = 0.1
+# Putting records together holds each line in several sorts and window buffers at once.
+_COPIES_PER_LINE = 4
 
 
 class CsvRecords:
@@ -30,27 +37,29 @@ class CsvRecords:
     """
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
-        self._lines = spark.read.text(paths, lineSep="\n").select(
+        lines = spark.read.text(paths, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("range"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("text"),
         )
-        self._ranges = materialize(_range_summaries(self._lines), "csv-ranges")
+        block_lines = math.ceil(rows_per_task(lines) * _BLOCK_SHARE_OF_TASK)
+        self._lines = lines.withColumn("block", F.expr(f"place div {block_lines}"))
+        self._blocks = materialize(_block_summaries(self._lines), "csv-blocks")
         size = F.sum(F.octet_length(F.concat_ws("", "*"))).alias("size")
-        broken = F.bool_or("is_broken").alias("is_broken")
-        kinds = self._ranges.groupBy("header").agg(size, broken).collect()
+        broken = F.sum(F.when(F.col("is_broken"), F.col("lines")).otherwise(0)).alias("broken")
+        kinds = self._blocks.groupBy("header").agg(size, broken).collect()
         self.headers: list[str] = sorted(kind.header for kind in kinds if kind.header is not None)
-        self._has_broken_records = any(kind.is_broken for kind in kinds)
+        self._lines_to_join = sum(kind.broken for kind in kinds)
         if sum(kind.size for kind in kinds) <= _MAX_BROADCAST_BYTES:
-            self._ranges = F.broadcast(self._ranges)
+            self._blocks = F.broadcast(self._blocks)
 
     def read(self) -> DataFrame:
         """Each `record` with the `header` of its file."""
-        lines = self._lines.join(self._ranges, _RANGE).where("place != header_place")
+        lines = self._lines.join(self._blocks, _BLOCK).where("place != header_place")
         records = lines.where(~F.col("is_broken")).select("header", "text")
-        if self._has_broken_records:
-            records = records.union(_reassembled(lines.where("is_broken")))
+        if self._lines_to_join:
+            records = records.union(_reassembled(lines.where("is_broken"), self._lines_to_join))
         text = F.col("text")
         record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
         return records.where(~_is_blank()).select("header", record.alias("record"))
@@ -83,14 +92,15 @@ def _with_states(rows: DataFrame, in_order: WindowSpec, initial: Column) -> Data
     return known.withColumn("before", F.coalesce(F.lag("after").over(in_order), initial))
 
 
-def _range_summaries(lines: DataFrame) -> DataFrame:
-    """Each range with its file's header, its `initial` state and whether it `is_broken`."""
+def _block_summaries(lines: DataFrame) -> DataFrame:
+    """Each block's `header`, number of `lines` and `initial` state, and whether it `is_broken`."""
     place = F.col("place")
     may_be_header = (F.col("range") == 0) & ~_is_blank()
-    ranges = (
+    blocks = (
         _with_effects(lines)
-        .groupBy(*_RANGE)
+        .groupBy(*_BLOCK)
         .agg(
+            F.count("*").alias("lines"),
             F.max(F.when(F.isnotnull("sets"), F.struct("place", "sets"))).alias("last_set"),
             F.collect_list(F.when(F.col("flips") == 1, place)).alias("flip_places"),
             F.bool_or(F.col("ends")[0]).alias("opens"),
@@ -98,11 +108,12 @@ def _range_summaries(lines: DataFrame) -> DataFrame:
         )
     )
     later_flips = F.filter("flip_places", lambda at: at > F.coalesce("last_set.place", F.lit(-1)))
-    effects = ranges.withColumns({"sets": F.col("last_set.sets"), "flips": F.size(later_flips)})
-    in_file = Window.partitionBy("file").orderBy("range")
+    effects = blocks.withColumns({"sets": F.col("last_set.sets"), "flips": F.size(later_flips)})
+    in_file = Window.partitionBy("file").orderBy("range", "block")
     stated = _with_states(effects, in_file, F.lit(0))
-    return stated.withColumn("first", F.first("first").over(in_file)).select(
-        *_RANGE,
+    return stated.withColumn("first", F.first("first", ignorenulls=True).over(in_file)).select(
+        *_BLOCK,
+        "lines",
         without_line_marks(F.col("first.text")).alias("header"),
         F.col("first.place").alias("header_place"),
         F.col("before").alias("initial"),
@@ -110,11 +121,12 @@ def _range_summaries(lines: DataFrame) -> DataFrame:
     )
 
 
-def _reassembled(lines: DataFrame) -> DataFrame:
-    """Join lines within each range, and then the at most two unfinished pieces of each range."""
-    in_range = Window.partitionBy(*_RANGE).orderBy("place")
-    stated = _with_states(_with_effects(lines), in_range, F.col("initial"))
-    pieces = _joined(stated, _RANGE, ["place"])
+def _reassembled(lines: DataFrame, line_count: int) -> DataFrame:
+    """Join lines within each block, and then the at most two unfinished pieces of each block."""
+    spread = spread_by(lines, line_count * _COPIES_PER_LINE, *_BLOCK)
+    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
+    stated = _with_states(_with_effects(spread), in_block, F.col("initial"))
+    pieces = _joined(stated, _BLOCK, ["place"])
     is_whole = (F.col("before") == 0) & (F.col("after") == 0)
     across = _joined(pieces.where(~is_whole), ["file"], ["range", "place"])
     return pieces.where(is_whole).select("header", "text").union(across.select("header", "text"))

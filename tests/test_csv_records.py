@@ -39,3 +39,18 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "2.csv").write_text('\nextra,"b.c",a\nx,4,3')
     read = read_csv_text(spark, str(tmp_path), ["a", "b.c", "extra"], optional=["extra"])
     assert sorted(read.collect()) == [("1", "2", None), ("3", "4", "x")]
+
+
+@pytest.mark.parametrize("rows_per_task", [30, 170])
+def test_headers_and_records_are_found_across_blocks_of_lines(tiny_ranges, tmp_path, rows_per_task):
+    tiny_ranges.conf.set("spark.peerwatch.rowsPerTask", rows_per_task)
+    rng, pieces = random.Random(3), ["a", ",", '"', "\n", "\n\n", "\r\n", '",']
+    rows = [[str(n), "".join(rng.choices(pieces, k=4))] for n in range(150)]
+    rows[20][1] = "long\n" * 200
+    rows[80:140] = [[str(n), "plain"] for n in range(80, 140)]
+    for name, part in {"1.csv": rows[:70], "2.csv": rows[70:]}.items():
+        with (tmp_path / name).open("w", newline="") as out:
+            csv.writer(out).writerows([*[[]] * 40, ["id", "text"], *part])
+
+    read = read_csv_text(tiny_ranges, str(tmp_path))
+    assert sorted(map(list, read.collect())) == sorted(rows)

@@ -50,6 +50,20 @@ def test_a_declared_load_counts_distinct_values_in_small_tasks(spark, tmp_path):
     ]
 
 
+def test_a_load_joins_quoted_line_breaks_in_small_tasks(spark, tmp_path):
+    # The ids with line breaks are made up for the test.
+    ids = [f"u{number}" if number % 7 else f"u\n{number}" for number in range(6000)]
+    for name in RAW_TABLES:
+        records = [f'user,"{text}",' for text in ids if name == "injected_cases"]
+        (tmp_path / f"{name}.csv").write_text("\n".join([",".join(TABLES[name]), *records]))
+    session = as_if_large(spark)
+    JOBS["load_csv_tables"](session, str(tmp_path))
+    stored = session.table("injected_cases")
+    written = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(size for _, size in written.collect()) <= 1500
+    assert sorted(row.object_id for row in stored.collect()) == sorted(ids)
+
+
 def test_dashboard_tasks_are_sized_for_all_sixteen_subsets(spark, tmp_path):
     ids = [f"u{number}" for number in range(1000)]
     payments = [payment(user=user_id) for user_id in ids]
